@@ -1,0 +1,22 @@
+"""Replacing a damaged history by a sound one."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from cardvigil.model import Dimension
+from cardvigil.operators.history import repair_history
+from cardvigil.storage.tables import BatchTable
+from cardvigil.storage.warehouse import Warehouse
+
+
+def version_quarantine(warehouse: Warehouse, dimension: Dimension) -> BatchTable:
+    return warehouse.quarantine(f"{dimension.name}_versions", dimension.history_schema)
+
+
+def repair_stored_history(warehouse: Warehouse, dimension: Dimension) -> None:
+    """Quarantine the versions without a key, then write the repaired history as a new snapshot."""
+    table = warehouse.history(dimension)
+    history = table.read()
+    version_quarantine(warehouse, dimension).append_new(history.where(F.isnull(dimension.key)))
+    table.replace(repair_history(dimension, history))

@@ -5,21 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardvigil.fraud.context import as_of
 from cardvigil.fraud.guessing import card_operations
 from cardvigil.functions.measures import rejected, success_total, total
-from cardvigil.functions.times import (
-    DAY_SECONDS,
-    HOUR,
-    MINUTE,
-    day_of,
-    floor_time,
-    plus_seconds,
-    seconds_between,
-)
+from cardvigil.functions.times import HOUR, MINUTE, day_of, floor_time, plus_seconds
 from cardvigil.model import LONG, TEXT, TIME, TOTAL, schema_of
 from cardvigil.operators.periods import Periods, merge_periods
-from cardvigil.operators.sequences import Sequences, running_sum
-from cardvigil.operators.skew import find_hot_groups, lookup
 
 BURST_PAUSE = 20 * MINUTE
 BURST_SCHEMA = schema_of(
@@ -29,57 +20,14 @@ BURST_SCHEMA = schema_of(
 WINDOW_LENGTH = HOUR
 WINDOW_STEP = 20 * MINUTE
 
-# Each velocity feature, with the measure that it sums and how far it looks back.
-LOOK_BACKS = {
-    "ops_20m": ("operations", 20 * MINUTE),
-    "rejects_20m": ("rejects", 20 * MINUTE),
-    "ops_1h": ("operations", HOUR),
-    "success_amt_24h": ("success_amt", DAY_SECONDS),
-}
-
 
 def _counts() -> list[Column]:
     return [F.count("*").alias("operations"), F.count_if(rejected()).alias("rejects")]
 
 
-def velocity_features(transactions: DataFrame) -> DataFrame:
-    """Each transaction with its card's activity up to and including its second.
-
-    A sliding frame adds up all its rows again for every row. Here each second's totals instead
-    enter a running sum once, and leave it again when their look-back ends.
-    """
-    operations = card_operations(transactions)
-    second = ["card_num", "trans_date"]
-    totals = operations.groupBy(*second).agg(*_counts(), success_total().alias("success_amt"))
-
-    def movement(delay: int) -> Column:
-        moves = [
-            (F.col(measure) * (1 if delay == 0 else -1 if delay == length else 0)).alias(name)
-            for name, (measure, length) in LOOK_BACKS.items()
-        ]
-        time = plus_seconds("trans_date", delay).alias("trans_date")
-        return F.struct(time, F.lit(delay == 0).alias("enters"), *moves)
-
-    delays = sorted({0, *(length for _, length in LOOK_BACKS.values())})
-    movements = totals.select("card_num", F.inline(F.array(*map(movement, delays))))
-    hot = find_hot_groups(operations, ["card_num"])
-    features = (
-        Sequences.split(movements, ["card_num"], ["trans_date", "enters"], hot)
-        .running(**{name: running_sum(name) for name in LOOK_BACKS})
-        .where(F.col("enters"))
-        .shift(last_dt=("trans_date", -1))
-        .rows()
-    )
-    return lookup(operations, features, second, "inner").select(
-        *["trans_id", "card_num", "trans_date", "amt", "ops_20m", "rejects_20m", "ops_1h"],
-        F.col("success_amt_24h").cast(TOTAL),
-        seconds_between("last_dt", "trans_date").alias("idle_s"),
-    )
-
-
 def city_turnover(transactions: DataFrame, cities: Periods) -> DataFrame:
     """Each day's totals by type, and by the city in which the terminal then stood."""
-    located = cities.attach(transactions.where(F.isnotnull("trans_date")), "trans_date", "left")
+    located = as_of(transactions.where(F.isnotnull("trans_date")), cities)
     return located.groupBy(day_of("trans_date").alias("trans_day"), "terminal_city", "oper_type").agg(
         *_counts(),
         F.count_distinct("card_num").alias("cards"),

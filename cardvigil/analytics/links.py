@@ -65,5 +65,5 @@ def blacklist_distances(stored: Stored) -> DataFrame:
 def spread_risk(transactions: DataFrame, chains: DataFrame, steps: int = 10) -> DataFrame:
     """Score cards and terminals by how close they are to the cards with guessing chains."""
     edges = transactions.selectExpr("card_num AS card", "terminal").dropna().distinct()
-    ranked = personalised_rank(edges, chains.select("card_num"), steps)
+    ranked = personalised_rank(edges, chains.selectExpr("card_num AS card"), steps)
     return ranked.withColumnsRenamed({"side": "node_type", "node": "node_id"})

@@ -9,7 +9,7 @@ from cardvigil.fraud.enrichment import linkable
 from cardvigil.functions.measures import total
 from cardvigil.functions.times import day_of
 from cardvigil.model import ACCOUNTS, CARDS, CLIENTS, TERMINALS, TOTAL, TRANSACTIONS
-from cardvigil.operators.skew import lookup
+from cardvigil.operators.skew import find_hot_groups, lookup
 from cardvigil.sources.export import Stored
 from cardvigil.storage.scratch import pin
 
@@ -33,15 +33,13 @@ def orphan_counts(stored: Stored) -> DataFrame:
         F.get(F.lit(BROKEN_LINKS), F.coalesce("links", F.lit(0))),
         F.when(F.col("known"), "linked").otherwise("no_terminal"),
     )
-    located = lookup(stored.read(TRANSACTIONS), terminals.dropna().distinct(), ["terminal"])
-    return (
-        lookup(located, cards, ["card_num"])
-        .groupBy(day_of("trans_date").alias("trans_day"), status.alias("link_status"))
-        .agg(
-            F.count("*").alias("transactions"),
-            F.count_distinct("card_num").alias("cards"),
-            total("amt").alias("amt_total"),
-        )
+    linked = transactions = stored.read(TRANSACTIONS)
+    for key, table in {"terminal": terminals.dropna().distinct(), "card_num": cards}.items():
+        linked = lookup(linked, pin(table, "links"), [key], hot=find_hot_groups(transactions, [key]))
+    return linked.groupBy(day_of("trans_date").alias("trans_day"), status.alias("link_status")).agg(
+        F.count("*").alias("transactions"),
+        F.count_distinct("card_num").alias("cards"),
+        total("amt").alias("amt_total"),
     )
 
 
@@ -50,14 +48,15 @@ def duplicate_ids(transactions: DataFrame) -> DataFrame:
 
     The id column alone finds them, so that whole rows are compared only for those few.
     """
-    counts = transactions.where(F.isnotnull("trans_id")).groupBy("trans_id").count()
+    identified = transactions.where(F.isnotnull("trans_id"))
+    counts = identified.groupBy("trans_id").count()
     repeated = pin(counts.where("count > 1").select("trans_id"), "repeated-ids")
     varying = [
         F.when((F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1), name)
         for name in TRANSACTIONS.attributes
     ]
     return (
-        lookup(transactions, repeated, ["trans_id"], "semi")
+        lookup(identified, repeated, ["trans_id"], "semi", find_hot_groups(identified, ["trans_id"]))
         .groupBy(*TRANSACTIONS.columns)
         .count()
         .groupBy("trans_id")

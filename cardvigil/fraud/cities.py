@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardvigil.fraud.context import as_of
 from cardvigil.fraud.rules import CITY_SECONDS, next_in_other_city
 from cardvigil.functions.times import seconds_between
 from cardvigil.operators.periods import Periods
@@ -16,7 +17,7 @@ SIGHTING = ["card_num", "trans_date", "terminal_city"]
 
 def sightings(transactions: DataFrame, cities: Periods) -> DataFrame:
     """Where and when each card was used, as far as all three are known. Repeats are still in."""
-    return cities.attach(transactions, "trans_date").select(*SIGHTING).dropna()
+    return as_of(transactions, cities, how="inner").select(*SIGHTING).dropna()
 
 
 def _journeys(seen: DataFrame, sized_by: DataFrame) -> Sequences:
@@ -47,15 +48,17 @@ def multi_city_sightings(
     city = F.col("terminal_city")
     left_other = F.when(F.col("last_city") != city, F.col("last_dt"))
     reaches_other = F.when(F.col("next_city") != city, F.col("next_dt"))
-    nearest = F.least(
-        seconds_between("elsewhere_before", "trans_date"),
-        seconds_between("trans_date", "elsewhere_after"),
-    )
+
+    def gap(before: str, after: str) -> Column:
+        return F.least(seconds_between(before, "trans_date"), seconds_between("trans_date", after))
+
     return (
         _journeys(sightings(transactions, cities), transactions)
+        # Most sightings have no other nearby. They are no result, and no part of one.
+        .where(gap("last_dt", "next_dt") < seconds)
         .running(elsewhere_before=running_max(left_other))
         .running(backward=True, elsewhere_after=running_min(reaches_other))
         .rows()
-        .select(*SIGHTING, nearest.alias("nearest_gap_s"))
+        .select(*SIGHTING, gap("elsewhere_before", "elsewhere_after").alias("nearest_gap_s"))
         .where(F.col("nearest_gap_s") < seconds)
     )

@@ -7,16 +7,18 @@ terminal. Transactions then need two left joins, and no ranking afterwards.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardvigil.fraud.enrichment import valid_periods
 from cardvigil.fraud.rules import document_rules
-from cardvigil.functions.measures import each_label, success_total
+from cardvigil.functions.measures import success_total
 from cardvigil.model import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TERMINALS
+from cardvigil.operators.frames import with_labels
 from cardvigil.operators.periods import FROM, TO, Periods
-from cardvigil.operators.skew import lookup
+from cardvigil.operators.skew import find_hot_groups, lookup
 from cardvigil.session import run_together
 from cardvigil.sources.export import Stored
 
@@ -55,18 +57,25 @@ def city_timeline(stored: Stored) -> Periods:
     return terminals.timeline().pinned()
 
 
+def as_of(transactions: DataFrame, *timelines: Periods, how: str = "left") -> DataFrame:
+    """Add to transactions what each timeline holds at their time, salting its hot keys."""
+    searches = [partial(find_hot_groups, transactions, [timeline.key]) for timeline in timelines]
+    for timeline, hot in zip(timelines, run_together(transactions.sparkSession, searches)):
+        transactions = timeline.attach(transactions, "trans_date", how, hot=hot)
+    return transactions
+
+
 def with_context(transactions: DataFrame, stored: Stored) -> DataFrame:
     """Every transaction once, with its account, client, passport, limits and city."""
-    steps = [lambda: holder_timeline(stored), lambda: city_timeline(stored)]
-    holders, cities = run_together(stored.spark, steps)
-    return cities.attach(holders.attach(transactions, "trans_date", "left"), "trans_date", "left")
+    steps = [partial(city_timeline, stored), partial(holder_timeline, stored)]
+    return as_of(transactions, *run_together(stored.spark, steps))
 
 
 def document_breaches(transactions: DataFrame, holders: Periods) -> DataFrame:
     """One row per transaction of a known client and ``reason`` for which it was not allowed."""
     owned = holders.transform(lambda rows: rows.where(F.isnotnull("client_id") & _ever_invalid()))
-    reasons = each_label(document_rules("listed_dt"))
-    return owned.attach(transactions, "trans_date").withColumn("reason", reasons)
+    held = as_of(transactions, owned, how="inner")
+    return with_labels(held, "reason", document_rules("listed_dt"))
 
 
 def _ever_invalid() -> Column:

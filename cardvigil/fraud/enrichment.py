@@ -1,30 +1,42 @@
 """Joining transactions to their card, account, client, terminal and blacklist entries.
 
-Card, account, client and blacklist are joined to each other first. The far larger transaction
-table then takes part in two joins instead of five, and the second leaves it partitioned by card,
-which is what the sequence features need.
+Card, account, client and blacklist are joined to each other first, as the cards' *holders*. The
+far larger transaction table then takes part in two joins instead of five, and the second shares
+its shuffle with the windows by card.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass, replace
 from enum import Enum
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardvigil.fraud.rules import guess_pattern, looking_back
+from cardvigil.fraud.rules import document_limits, guess_pattern, looking_back
 from cardvigil.functions.measures import flag
 from cardvigil.functions.text import strip_padding
 from cardvigil.functions.times import day_of, seconds_between
 from cardvigil.functions.versions import not_deleted
-from cardvigil.model import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, DIMENSIONS, TERMINALS, Dimension
+from cardvigil.model import (
+    ACCOUNTS,
+    BANK_DIMENSIONS,
+    BLACKLIST,
+    CARDS,
+    CLIENTS,
+    DIMENSIONS,
+    TERMINALS,
+    TRANSACTIONS,
+    Dimension,
+)
 from cardvigil.operators.periods import FROM, TO, Periods
 from cardvigil.operators.sequences import Sequences, running_sum
-from cardvigil.operators.skew import find_hot_groups
+from cardvigil.operators.skew import HotGroups, find_hot_groups, lookup, salted_join
 from cardvigil.session import run_together
 from cardvigil.sources.export import Stored
+from cardvigil.storage.scratch import pin
 
 
 class Versions(Enum):
@@ -39,17 +51,17 @@ class Versions(Enum):
 # The column by which each history is reached.
 LINKS = {CARDS: "card_num", ACCOUNTS: "account", CLIENTS: "client_id", TERMINALS: "terminal"}
 
-# Rows are ordered by time. Every other input column breaks ties, so results never vary.
-_LEADING_ORDER = ["trans_date", "trans_id", *[f"{d.name}_from" for d in DIMENSIONS], "card_num"]
-ROW_ORDER = [
-    *_LEADING_ORDER,
-    *["oper_type", "amt", "oper_result", "terminal"],
+# Rows are ordered by time. Every other input column breaks ties, so results never vary. Those of
+# the holder and of the terminal travel as two structs, which Spark copies whole.
+_STARTS = [f"{dimension.name}_from" for dimension in DIMENSIONS]
+_LEADING_ORDER = ["trans_date", "trans_id", *_STARTS, "card_num"]
+_ROW_ORDER = [*_LEADING_ORDER, *TRANSACTIONS.columns[3:], "holder", "site", "entry_dt"]
+_HOLDER = [
     *["stored_card_num", "account", "cards_to", "cards_deleted"],
     *["valid_to", "client_id", "accounts_to", "accounts_deleted"],
     *[*CLIENTS.attributes, "clients_to", "clients_deleted"],
-    *[*TERMINALS.attributes, "terminals_to", "terminals_deleted"],
-    "entry_dt",
 ]
+_SITE = [*TERMINALS.attributes, "terminals_to", "terminals_deleted"]
 
 
 def linkable(stored: Stored, dimension: Dimension) -> DataFrame:
@@ -74,25 +86,47 @@ def valid_periods(
     return run_together(stored.spark, [partial(periods, dimension) for dimension in shapes])
 
 
-def _label_version(dimension: Dimension, history: DataFrame) -> DataFrame:
-    labels = {"from": FROM, "to": TO, "deleted": "deleted_flg"}
-    own = {f"{dimension.name}_{label}": F.col(column) for label, column in labels.items()}
-    return history.withColumns(own).drop("deleted_flg")
+def _labelled(dimension: Dimension, history: DataFrame) -> DataFrame:
+    """Copy a version's validity under names of its own, such as ``cards_from``."""
+    labels = {FROM: "from", TO: "to", "deleted_flg": "deleted"}
+    own = [f"{column} AS {dimension.name}_{label}" for column, label in labels.items()]
+    return history.selectExpr("* EXCEPT (deleted_flg)", *own)
 
 
-def join_every_version(rows: DataFrame, stored: Stored, dimension: Dimension) -> DataFrame:
-    """Inner-join all versions of the card, account, client or terminal that each row names."""
-    return rows.join(_every_version(stored, dimension), LINKS[dimension])
+@dataclass(frozen=True)
+class EveryVersion:
+    """A history whose versions all match at any time. It is joined the way ``Periods`` are."""
 
+    rows: DataFrame
+    key: str
 
-def _every_version(stored: Stored, dimension: Dimension) -> DataFrame:
-    return _label_version(dimension, linkable(stored, dimension)).drop(FROM, TO)
+    @classmethod
+    def of(cls, stored: Stored, dimension: Dimension) -> EveryVersion:
+        versions = _labelled(dimension, linkable(stored, dimension))
+        return cls(versions.drop(FROM, TO), LINKS[dimension])
 
+    def follow(self, linked: EveryVersion) -> EveryVersion:
+        return replace(self, rows=self.rows.join(linked.rows, linked.key))
 
-def card_holders(stored: Stored) -> DataFrame:
-    """Every combination of a card version, its account's versions and their clients' versions."""
-    with_accounts = join_every_version(_every_version(stored, CARDS), stored, ACCOUNTS)
-    return join_every_version(with_accounts, stored, CLIENTS)
+    def transform(self, row_wise: Callable[[DataFrame], DataFrame]) -> EveryVersion:
+        return replace(self, rows=row_wise(self.rows))
+
+    def attach(self, events: DataFrame, time: str, *, hot: HotGroups | None = None) -> DataFrame:
+        return salted_join(events, self.rows, [self.key], "inner", hot)
+
+
+def _histories(
+    stored: Stored, versions: Versions, *dimensions: Dimension
+) -> list[EveryVersion] | list[Periods]:
+    if versions is Versions.ALL:
+        return [EveryVersion.of(stored, dimension) for dimension in dimensions]
+    return valid_periods(stored, {d: partial(_labelled, d) for d in dimensions})
+
+
+def card_holders(stored: Stored, versions: Versions) -> EveryVersion | Periods:
+    """The chains from a card version through a version of its account to one of its client."""
+    cards, accounts, clients = _histories(stored, versions, *BANK_DIMENSIONS)
+    return cards.follow(accounts).follow(clients)
 
 
 def join_blacklist(rows: DataFrame, stored: Stored) -> DataFrame:
@@ -100,57 +134,96 @@ def join_blacklist(rows: DataFrame, stored: Stored) -> DataFrame:
     return rows.join(stored.read(BLACKLIST), "passport_num", "left")
 
 
-def join_dimensions(transactions: DataFrame, stored: Stored, versions: Versions) -> DataFrame:
-    """One row per transaction and combination of versions, with its calendar ``day``.
+def _packed_holders(stored: Stored, versions: Versions) -> EveryVersion | Periods:
+    def packed(rows: DataFrame) -> DataFrame:
+        return pin(_pack(join_blacklist(rows, stored), "holder", _HOLDER), "holders")
+
+    return card_holders(stored, versions).transform(packed)
 
-    A transaction whose card, account, client or terminal is unknown drops out.
-    """
-    dated = transactions.where(F.isnotnull("trans_date")).withColumn("day", day_of("trans_date"))
-    if versions is Versions.ALL:
-        located = join_every_version(dated, stored, TERMINALS)
-        return located.join(join_blacklist(card_holders(stored), stored), "card_num")
-
-    shapes = {dimension: partial(_label_version, dimension) for dimension in DIMENSIONS}
-    cards, accounts, clients, terminals = valid_periods(stored, shapes)
-    holders = cards.follow(accounts).follow(clients).transform(partial(join_blacklist, stored=stored))
-    return holders.attach(terminals.attach(dated, "trans_date"), "trans_date")
-
-
-def card_days(transactions: DataFrame, stored: Stored, versions: Versions) -> Sequences:
-    """Each card's joined rows of each day in order, with what the rules ask about neighbours."""
-    joined = join_dimensions(transactions, stored, versions)
-    hot = find_hot_groups(transactions.where(F.isnotnull("card_num")), ["card_num"])
-    features = {
-        "gap_next_s": seconds_between("trans_date", "next_dt"),
-        "span_three_s": seconds_between("date_back3", "trans_date"),
-        "guess_flag": flag(guess_pattern(rejects=2)),
-    }
-    return (
-        Sequences.split(joined, ["card_num", "day"], ROW_ORDER, hot)
-        .shift(
-            next_dt=("trans_date", 1),
-            next_city=("terminal_city", 1),
-            client_back1=("client_id", -1),
-            **looking_back(3),
-        )
-        .transform(lambda rows: rows.withColumns(features))
-    )
 
+def _packed_terminals(stored: Stored, versions: Versions) -> EveryVersion | Periods:
+    (terminals,) = _histories(stored, versions, TERMINALS)
+    return terminals.transform(lambda rows: _pack(rows, "site", _SITE))
 
-def first_of_client_day(rows: DataFrame) -> DataFrame:
-    """Each client's first joined row of each day, across all their cards.
 
-    Spark applies a rank limit within each task before it shuffles, so a hot client costs nothing.
+def _pack(rows: DataFrame, name: str, columns: list[str]) -> DataFrame:
+    listed = ", ".join(columns)
+    return rows.selectExpr(f"* EXCEPT ({listed})", f"struct({listed}) AS {name}")
+
+
+def _unpack(rows: DataFrame) -> DataFrame:
+    return rows.select("*", "holder.*", "site.terminal_city")
+
+
+class Enrichment:
+    """Transactions joined to their dimensions: one row per combination of versions, by ``day``.
+
+    A transaction whose card, account, client or terminal is unknown drops out.
     """
-    rank = F.row_number().over(Window.partitionBy("client_id", "day").orderBy(*ROW_ORDER))
-    return rows.withColumn("client_seq", rank).where(F.col("client_seq") == 1)
-
-
-def enrich(transactions: DataFrame, stored: Stored, versions: Versions = Versions.ALL) -> DataFrame:
-    """The rows of ``card_days``, also numbered within each client's day as ``client_seq``."""
-    count = running_sum(F.lit(1))
-    by_card = card_days(transactions, stored, versions).running(card_seq=count).rows()
-    keys = ["client_id", "day"]
-    # The place among the card's rows settles all remaining ties, the same way in both orders.
-    by_client = Sequences.of(by_card, keys, [*_LEADING_ORDER, "card_seq"])
-    return by_client.running(client_seq=count).rows()
+
+    def __init__(self, transactions: DataFrame, stored: Stored, versions: Versions = Versions.ALL):
+        self._transactions = transactions.where(
+            "trans_date IS NOT NULL AND card_num IS NOT NULL AND terminal IS NOT NULL"
+        )
+        steps = [
+            partial(_packed_holders, stored, versions),
+            partial(_packed_terminals, stored, versions),
+            partial(find_hot_groups, self._transactions, ["card_num"]),
+            partial(find_hot_groups, self._transactions, ["terminal"]),
+        ]
+        prepared = run_together(stored.spark, steps)
+        self._holders, self._terminals, self._hot_cards, self._hot_terminals = prepared
+
+    def card_days(self) -> Sequences:
+        """Each card's rows of each day in order, with what the rules ask about their neighbours."""
+
+        def expand(transactions: DataFrame, hot: HotGroups | None) -> DataFrame:
+            located = self._locate(transactions)
+            if hot:
+                holders = self._holders.transform(lambda rows: rows.where(hot.member))
+                return holders.attach(located, "trans_date", hot=hot)
+            # Shuffle while the rows are still narrow, even if the holders can be broadcast.
+            return self._holders.attach(located.repartition("card_num"), "trans_date")
+
+        features = {
+            "gap_next_s": seconds_between("trans_date", "next_dt"),
+            "span_three_s": seconds_between("date_back3", "trans_date"),
+            "guess_flag": flag(guess_pattern(rejects=2)),
+        }
+        keys = ["card_num", "day"]
+        return (
+            Sequences.split(self._transactions, keys, _ROW_ORDER, self._hot_cards, expand=expand)
+            .shift(next_dt=("trans_date", 1), next_city=("site.terminal_city", 1), **looking_back(3))
+            .transform(lambda rows: _unpack(rows).withColumns(features))
+        )
+
+    def first_rows_at_risk(self) -> DataFrame:
+        """The first row of each day, across cards, of every client with a limit that has passed.
+
+        The few clients at risk are picked before the transactions are joined. Spark then applies
+        the rank limit within each task before it shuffles, so a hot client costs nothing.
+        """
+        last_operation = self._transactions.agg(F.max("trans_date")).scalar()
+        passed = F.least(*document_limits().values()) < last_operation
+        clients = self._holders.rows.select("holder.*", "entry_dt").where(passed).select("client_id")
+        theirs = F.col("holder.client_id") == F.col("client_id")
+        at_risk = self._holders.transform(lambda rows: rows.join(clients, theirs, "semi"))
+        rows = self._locate(at_risk.attach(self._transactions, "trans_date", hot=self._hot_cards))
+        client_day = Window.partitionBy("holder.client_id", "day").orderBy(*_ROW_ORDER)
+        ranked = rows.withColumn("client_seq", F.row_number().over(client_day))
+        return _unpack(ranked.where("client_seq = 1"))
+
+    def numbered_rows(self) -> DataFrame:
+        """The rows of ``card_days``, also numbered within each client's day as ``client_seq``."""
+        count, keys = running_sum(F.lit(1)), ["client_id", "day"]
+        owned = self._holders.attach(self._transactions, "trans_date", hot=self._hot_cards)
+        hot = find_hot_groups(owned.select("holder.client_id", "trans_date"), ["client_id"])
+        rows = self.card_days().running(card_seq=count).rows()
+        rows = pin(rows, "card-days") if hot else rows
+        # The place among the card's rows settles all remaining ties, the same way in both orders.
+        by_client = Sequences.split(rows, keys, [*_LEADING_ORDER, "card_seq"], hot)
+        return by_client.running(client_seq=count).rows()
+
+    def _locate(self, transactions: DataFrame) -> DataFrame:
+        located = self._terminals.attach(transactions, "trans_date", hot=self._hot_terminals)
+        return located.withColumn("day", day_of("trans_date"))

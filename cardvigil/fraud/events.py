@@ -7,12 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardvigil.fraud.enrichment import Versions, card_days, first_of_client_day
+from cardvigil.fraud.enrichment import Enrichment, Versions
 from cardvigil.fraud.rules import Thresholds, card_rules, document_rules
-from cardvigil.functions.measures import each_label
 from cardvigil.functions.text import full_name
 from cardvigil.functions.times import moment
 from cardvigil.model import AMOUNT, REPORT_SCHEMA, TEXT, TIME, schema_of
+from cardvigil.operators.frames import stack, with_labels
 from cardvigil.sources.export import Stored
 
 CASE_SCHEMA = schema_of(
@@ -26,6 +26,7 @@ CASE_SCHEMA = schema_of(
     amt=AMOUNT,
     oper_result=TEXT,
 )
+EVENT_COLUMNS = [*CASE_SCHEMA.fieldNames(), "passport_num", "fio", "phone"]
 
 
 def detect_events(
@@ -39,13 +40,10 @@ def detect_events(
     Each calendar day stands alone. The document rules test only a client's first row of the day,
     so that one bad document raises one event a day.
     """
-    rows = card_days(transactions, stored, versions).rows()
-    # A row that follows one of the same client on its card can't be that client's first.
-    openers = rows.where(~F.col("client_id").eqNullSafe(F.col("client_back1")))
-    firsts = first_of_client_day(openers).drop("client_seq")
-    by_document = firsts.withColumn("event_type", each_label(document_rules()))
-    by_card = rows.withColumn("event_type", each_label(card_rules(thresholds)))
-    return as_events(by_document.unionByName(by_card))
+    enriched = Enrichment(transactions, stored, versions)
+    by_document = with_labels(enriched.first_rows_at_risk(), "event_type", document_rules())
+    by_card = with_labels(enriched.card_days().rows(), "event_type", card_rules(thresholds))
+    return stack(as_events(flagged).select(*EVENT_COLUMNS) for flagged in (by_document, by_card))
 
 
 def as_events(flagged: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from cardvigil.functions.times import DAY_SECONDS, MINUTE, seconds_between
 from cardvigil.model import INT, SUCCESS, TRANSACTIONS, schema_of
 from cardvigil.operators.frames import literal_frame, stack
 from cardvigil.operators.sequences import Sequences, running_min
-from cardvigil.operators.skew import lookup
+from cardvigil.operators.skew import find_hot_groups, lookup
 from cardvigil.storage.scratch import pin
 
 OPERATION_ORDER = ["trans_date", "trans_id", "oper_type", "amt", "oper_result", "terminal"]
@@ -127,7 +127,7 @@ def common_points(
     shortly_before = seconds_between("trans_date", "onset").between(1, days * DAY_SECONDS)
     visit = F.when(shortly_before, F.col("trans_date"))
     return (
-        lookup(paid, onsets, ["card_num"])
+        lookup(paid, onsets, ["card_num"], hot=find_hot_groups(paid, ["card_num"]))
         .groupBy("terminal", "card_num")
         .agg(F.min(visit).alias("first_visit"), F.max(visit).alias("last_visit"))
         .groupBy("terminal")

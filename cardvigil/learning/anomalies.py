@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardvigil.fraud.context import as_of
 from cardvigil.learning.training import log_amount
 from cardvigil.operators.periods import Periods
 from cardvigil.operators.skew import lookup
@@ -27,8 +28,7 @@ def anomaly_scores(earlier: DataFrame, current: DataFrame, cities: Periods) -> D
 
     def described(transactions: DataFrame) -> DataFrame:
         band = F.floor(F.hour("trans_date") / HOURS_PER_BAND).cast("string")
-        located = cities.attach(transactions, "trans_date", "left")
-        return located.withColumns({"hour_band": band, "size": log_amount()})
+        return as_of(transactions, cities).withColumns({"hour_band": band, "size": log_amount()})
 
     size = F.col("size")
     profile = (

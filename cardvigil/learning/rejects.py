@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from cardvigil.functions.measures import flag, rejected, succeeded
 from cardvigil.functions.times import moment
 from cardvigil.learning.training import fit_probability, log_amount
-from cardvigil.operators.skew import lookup
+from cardvigil.operators.skew import find_hot_groups, lookup
+from cardvigil.session import run_together
 from cardvigil.storage.scratch import pin
 
 # The factors with a reject rate of their own, and how many operations the overall rate counts for
@@ -31,7 +33,7 @@ def reject_probabilities(transactions: DataFrame, holdout: datetime) -> DataFram
     )
     earlier = decided.where(F.col("trans_date") < moment(holdout))
     later = decided.where(F.col("trans_date") >= moment(holdout))
-    profiles = _Profiles(earlier)
+    profiles = _Profiles(earlier, scored=decided)
     probability = fit_probability(profiles.features(earlier, own_rows=True), FEATURES, "rejected")
     return profiles.features(later, own_rows=False).select(
         "trans_id", "trans_date", "card_num", "amt", "rejected", probability.alias("p_reject")
@@ -41,7 +43,7 @@ def reject_probabilities(transactions: DataFrame, holdout: datetime) -> DataFram
 class _Profiles:
     """The training rows' totals per value of each factor, gathered in one pass."""
 
-    def __init__(self, training: DataFrame):
+    def __init__(self, training: DataFrame, scored: DataFrame):
         values = training.unpivot(["rejected", "size"], list(FACTORS), "factor", "value")
         totals = values.groupBy("factor", "value").agg(
             F.count("*").alias("seen"),
@@ -49,7 +51,9 @@ class _Profiles:
             F.count("size").alias("sized"),
             F.sum("size").alias("size_sum"),
         )
-        self.totals = pin(totals, "profiles")
+        steps = [partial(find_hot_groups, scored, [factor]) for factor in FACTORS]
+        *hot, self.totals = run_together(training.sparkSession, [*steps, partial(pin, totals)])
+        self.hot = dict(zip(FACTORS, hot))
         overall = self.totals.where(F.col("factor") == "hour").agg(
             (F.sum("rejects") + 0.5) / (F.sum("seen") + 1),
             F.try_divide(F.sum("size_sum"), F.sum("sized")),
@@ -66,6 +70,7 @@ class _Profiles:
 
         for factor, weight in FACTORS.items():
             profile = self.totals.where((F.col("factor") == factor) & F.isnotnull("value"))
+            profile = profile.withColumnRenamed("value", factor)
             rejects = others("rejects", flag(F.col("rejected"))) + weight * self.rate
             rate = rejects / (others("seen", F.lit(1)) + weight)
             added = [F.log(rate / (1 - rate)).alias(f"{factor}_odds")]
@@ -73,6 +78,6 @@ class _Profiles:
                 sizes = others("size_sum", F.col("size")) + USUAL_AMOUNT_WEIGHT * self.size
                 usual = sizes / (others("sized", flag(F.isnotnull("size"))) + USUAL_AMOUNT_WEIGHT)
                 added.append(F.coalesce(F.col("size") - usual, F.lit(0.0)).alias("relative_amt"))
-            joined = lookup(rows, profile.withColumnRenamed("value", factor), [factor])
+            joined = lookup(rows, profile, [factor], hot=self.hot[factor])
             rows = joined.select(*rows.columns, *added)
         return rows.withColumn("log_amt", F.coalesce("size", F.lit(self.size)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from functools import reduce
 
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardvigil.functions.measures import any_of
 from cardvigil.functions.times import day_of, moment
 
 
@@ -35,6 +36,13 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
 
 
+def with_labels(rows: DataFrame, name: str, conditions: Mapping[str, Column]) -> DataFrame:
+    """Each row once per condition that it meets, with that condition's label, in a single pass."""
+    labels = F.array(*[F.when(condition, label) for label, condition in conditions.items()])
+    labelled = rows.where(any_of(conditions.values())).withColumn(name, F.explode(labels))
+    return labelled.where(F.isnotnull(name))
+
+
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> DataFrame:
     """Each key's greatest row, compared column by column with null lowest.
 

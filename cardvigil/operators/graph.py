@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardvigil.operators.frames import stack
-from cardvigil.operators.skew import lookup
+from cardvigil.operators.skew import find_hot_groups, lookup
 from cardvigil.storage.scratch import pin, scratch_path
 
+PASSES_PER_QUERY = 10
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each linked ``node`` with the smallest node of its component as ``root``, roots left out.
@@ -89,32 +91,34 @@ def personalised_rank(
     ``edges`` has one column per side and no repeats. ``seeds`` has the first of those columns. The
     result has each node's ``side`` (its column's name), ``node``, ``degree`` and ``score``.
 
-    The score is a weighted sum of where a walk from the seeds stands after each step. That walk is
-    always on one side, so a step crosses the edges in one direction only.
+    One side's scores depend only on the other side's scores a step earlier. Each pass therefore
+    carries two consecutive steps across the edges in a single direction, which halves the work.
     """
-    edges = pin(edges, "edges")
     sides = edges.columns
-    ends = edges.unpivot([], sides, "side", "node")
-    nodes = pin(ends.groupBy("side", "node").agg(F.count("*").alias("degree")), "nodes")
-
-    def on_side(side: str) -> DataFrame:
-        return nodes.where(F.col("side") == side)
-
-    seeded = on_side(sides[0]).join(seeds.toDF("node").distinct(), "node", "semi")
-    seeded = pin(seeded, "seeds")
-    walk = [seeded.withColumn("mass", F.lit(1 / max(seeded.count(), 1)))]
-    for step in range(steps):
-        here, there = sides[step % 2], sides[1 - step % 2]
-        shares = walk[-1].select(F.col("node").alias(here), F.expr("mass / degree AS share"))
-        arrived = (
-            lookup(edges, shares, [here])
-            .groupBy(F.col(there).alias("node"))
-            .agg(F.count("*").alias("degree"), F.sum("share").alias("mass"))
-            .where(F.isnotnull("mass"))
-        )
-        walk.append(pin(arrived.withColumn("side", F.lit(there)), "walk"))
-
-    weights = [(1 - damping) * damping**step for step in range(steps)] + [damping**steps]
-    parts = [at.withColumn("mass", F.col("mass") * weight) for at, weight in zip(walk, weights)]
-    score = F.coalesce(F.sum("mass"), F.lit(0.0)).alias("score")
-    return stack([nodes, *parts]).groupBy("side", "node", "degree").agg(score)
+    seeds = pin(seeds.distinct().withColumn("seeded", F.lit(True)), "seeds")
+    edges = pin(lookup(edges, seeds, sides[:1]), "edges")
+    hot = {side: find_hot_groups(edges, [side]) for side in sides}
+    seed_count = edges.where("seeded").select(sides[0]).distinct().count()
+    base = {sides[0]: f"IF(bool_or(seeded), 1D / {max(seed_count, 1)}, 0D)", sides[1]: "0D"}
+
+    def gather(rows: DataFrame, side: str, now: str, following: str) -> DataFrame:
+        totals = ["count(*) AS degree", f"{now} AS now", f"{following} AS following"]
+        return rows.groupBy(side).agg(*map(F.expr, totals))
+
+    def cross(scores: DataFrame, here: str, there: str) -> DataFrame:
+        updated = f"{1 - damping}D * {base[there]} + {damping}D * sum({{}} / degree)"
+        offered = lookup(edges, scores, [here], "inner", hot[here])
+        return gather(offered, there, updated.format("now"), updated.format("following"))
+
+    def result(scores: DataFrame, side: str, score: str) -> DataFrame:
+        return scores.selectExpr(f"'{side}' AS side", f"{side} AS node", "degree", f"{score} AS score")
+
+    here, there = sides
+    scores = gather(edges, here, base[here], f"{1 - damping}D * {base[here]}")
+    for step in range(1, steps):
+        scores = cross(scores, here, there)
+        here, there = there, here
+        # Passes within one query share the shuffles of the edges, so lineage is cut only rarely.
+        if step % PASSES_PER_QUERY == 0 or step == steps - 1:
+            scores = pin(scores, "scores")
+    return stack([result(scores, here, "following"), result(cross(scores, here, there), there, "now")])

@@ -24,7 +24,7 @@ from cardvigil.functions.times import (
     seconds_between,
 )
 from cardvigil.operators.sequences import Sequences, running_max
-from cardvigil.operators.skew import HotGroups, lookup
+from cardvigil.operators.skew import HotGroups, lookup, salted_join
 from cardvigil.storage.scratch import pin
 
 FROM = "effective_from"
@@ -62,9 +62,23 @@ class Periods:
     def values(self) -> list[str]:
         return [name for name in self.rows.columns if name not in (self.key, FROM, TO)]
 
-    def attach(self, events: DataFrame, time: str, how: str = "inner") -> DataFrame:
-        """Join events, by their column named like the key, to each period that holds their time."""
-        return self._holding(events, time, how).drop("_from", "_to")
+    def attach(
+        self, events: DataFrame, time: str, how: str = "inner", *, hot: HotGroups | None = None
+    ) -> DataFrame:
+        """Join events, by their column named like the key, to each period that holds their time.
+
+        ``hot`` names the keys with very many events.
+        """
+        ordinary = self._not_crowded(events), self._not_crowded(self._renamed())
+        holds_time = f"_from <= {time} AND {time} <= _to"
+        matched = salted_join(*ordinary, [self.key], how, hot, condition=holds_time)
+        if self.crowded is not None:
+            busy = self._only_crowded(events)
+            seconds = busy.select(self.key, time).distinct()
+            periods = self._only_crowded(self._renamed())
+            found = _block_join(seconds, time, periods, F.col("_from"), F.col("_to"), self.key)
+            matched = matched.unionByName(lookup(busy, found, [self.key, time], how))
+        return matched.drop("_from", "_to")
 
     def follow(self, linked: Periods, *, keep_unlinked: bool = False) -> Periods:
         """Join to the periods of the key that these rows name, for the time that both hold.
@@ -73,8 +87,8 @@ class Periods:
         ``linked`` is a timeline with gaps.
         """
         how = "left" if keep_unlinked else "inner"
-        overlap = (F.col(FROM) <= F.col("_to")) & (F.col("_from") <= F.col(TO))
-        pairs = linked._join_ordinary(self.rows, overlap, how)
+        ordinary = linked._not_crowded(self.rows), linked._not_crowded(linked._renamed())
+        pairs = lookup(*ordinary, [linked.key], how, condition=f"{FROM} <= _to AND _from <= {TO}")
         if linked.crowded is not None:
             # Of two overlapping periods, one holds the start of the other.
             own = linked._only_crowded(self.rows)
@@ -155,21 +169,6 @@ class Periods:
             .agg(F.max("winner").alias("winner"))
         )
 
-    def _holding(self, events: DataFrame, time: str, how: str) -> DataFrame:
-        matched = self._join_ordinary(events, F.expr(f"{time} BETWEEN _from AND _to"), how)
-        if self.crowded is None:
-            return matched
-        busy = self._only_crowded(events)
-        seconds = busy.select(self.key, time).distinct()
-        periods = self._only_crowded(self._renamed())
-        found = _block_join(seconds, time, periods, F.col("_from"), F.col("_to"), self.key)
-        return matched.unionByName(lookup(busy, found, [self.key, time], how))
-
-    def _join_ordinary(self, rows: DataFrame, in_time: Column, how: str) -> DataFrame:
-        periods = self._not_crowded(self._renamed()).withColumnRenamed(self.key, "_key")
-        condition = (F.col(self.key) == F.col("_key")) & in_time
-        return self._not_crowded(rows).join(periods, condition, how).drop("_key")
-
     def _renamed(self) -> DataFrame:
         return self.rows.withColumnsRenamed({FROM: "_from", TO: "_to"})
 

@@ -1,26 +1,35 @@
-"""Window functions over ordered groups of any size.
+"""Window functions over time-ordered groups of any size.
 
 A window sends a whole group to one task, which stalls a job when a single card holds a third of
-all rows. Here, groups of ordinary size take that plain route, with one shuffle. Oversized groups
-are cut into consecutive slices by range partitioning. Each slice is windowed on its own, and only
-its first and last rows, or its totals, meet those of the other slices. The results are the same.
+all rows. Here, groups of ordinary size take that plain route. Oversized groups are cut into
+consecutive slices of time. Each slice is windowed on its own, and only its first and last rows, or
+its totals, meet those of the other slices. The results are the same either way.
 """
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cardvigil.functions.times import as_column
-from cardvigil.operators.skew import HotGroups, find_hot_groups, lookup
+from cardvigil.functions.times import as_column, second_number
+from cardvigil.operators.frames import stack
+from cardvigil.operators.skew import HotGroups, find_hot_groups
 from cardvigil.storage.scratch import pin
 
+# In sliced rows: the number of the slice, the group and slice as one value, and the row's place.
 SLICE = "_slice"
+PART = "_part"
 POSITION = "_position"
 
+# Time alone is too coarse a knife if one second holds more than this many cuts.
+MAX_CUTS_PER_SECOND = 2
+
 
 @dataclass(frozen=True)
 class Running:
@@ -47,7 +56,8 @@ def running_min(column: Column | str) -> Running:
 class Sequences:
     """Rows grouped by ``keys`` and ordered by ``order``, ascending with nulls first.
 
-    Steps can be chained and share their shuffle; ``rows()`` ends the chain.
+    The order starts with a time that is never null. Steps can be chained and share their shuffle;
+    ``rows()`` ends the chain.
     """
 
     keys: Sequence[str]
@@ -59,7 +69,7 @@ class Sequences:
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, distinct: bool = False
     ) -> Sequences:
-        """Sequence rows that are cheap to read twice; their sizes are measured first."""
+        """Sequence rows that are cheap to read again; their sizes are measured first."""
         return cls.split(rows, keys, order, find_hot_groups(rows, keys), distinct=distinct)
 
     @classmethod
@@ -71,19 +81,27 @@ class Sequences:
         hot: HotGroups | None,
         *,
         distinct: bool = False,
+        expand: Callable[[DataFrame, HotGroups | None], DataFrame] = lambda rows, hot: rows,
     ) -> Sequences:
         """Sequence rows whose hot groups were found beforehand, by some or all of ``keys``.
 
-        With ``distinct``, repeated rows count once.
+        With ``distinct``, repeated rows count once. ``expand`` makes the rows to sequence out of
+        the ordinary and the hot rows separately, so that it can join each in the best way.
         """
-        whole = rows.where(~hot.member) if hot else rows
-        if distinct:
-            whole = whole.repartition(*keys).distinct()
+        whole = expand(rows.where(~hot.member) if hot else rows, None)
+        whole = whole.repartition(*keys).distinct() if distinct else whole
         if not hot:
             return cls(keys, order, whole)
-        oversized = rows.where(hot.member)
-        oversized = oversized.distinct() if distinct else oversized
-        return cls(keys, order, whole, _cut(oversized, [*keys, *order], hot.slices))
+
+        oversized = expand(rows.where(hot.member), hot)
+        cuts = Counter(_quantile_seconds(hot.sample, order[0], hot.pieces))
+        if 0 < max(cuts.values(), default=0) <= MAX_CUTS_PER_SECOND:
+            sliced = _cut_by_time(oversized, order[0], sorted(cuts))
+        else:
+            oversized = oversized.distinct() if distinct else oversized
+            sliced = _cut_by_rank(oversized, [*keys, *order], hot.pieces)
+        sliced = sliced.withColumn(PART, F.struct(SLICE, *keys)).repartition(PART)
+        return cls(keys, order, whole, sliced.distinct() if distinct else sliced)
 
     def shift(self, **features: tuple[Column | str, int]) -> Sequences:
         """Add ``name=(column, offset)``: its value that many rows later, or earlier if negative."""
@@ -91,24 +109,24 @@ class Sequences:
         def over(window: WindowSpec) -> dict[str, Column]:
             return {name: F.lead(*feature).over(window) for name, feature in features.items()}
 
-        whole = self.whole.withColumns(over(_window(self.keys, self.order)))
+        whole = self.whole.withColumns(over(_window(self.keys, self._order_of(self.whole))))
         if self.sliced is None:
             return replace(self, whole=whole)
 
-        in_slice = _window([*self.keys, SLICE], [POSITION])
+        in_slice = _window([PART], self._order_of(self.sliced))
         reach = max(abs(offset) for _, offset in features.values())
 
         def near_an_end(distance: int) -> Column:
-            before, after = (F.lead(POSITION, n).over(in_slice) for n in (-distance, distance))
-            return before.isNull() | after.isNull()
+            near_start = F.row_number().over(in_slice) <= distance
+            return near_start | F.lead(SLICE, distance).over(in_slice).isNull()
 
         # An edge row may have a neighbour in another slice. All its neighbours are margin rows.
-        local = self.sliced.withColumns(
-            {**over(in_slice), "_edge": near_an_end(reach), "_margin": near_an_end(2 * reach)}
-        )
-        edges = local.where("_margin").withColumns(over(_window(self.keys, [POSITION])))
+        places = {"_edge": near_an_end(reach), "_margin": near_an_end(2 * reach)}
+        local = self.sliced.withColumns(over(in_slice) | places | self._positions(self.sliced))
+        across_slices = _window(self._group_of_part(), [SLICE, POSITION])
+        edges = local.where("_margin").withColumns(over(across_slices))
         sliced = local.where("NOT _edge").unionByName(edges.where("_edge"))
-        return replace(self, whole=whole, sliced=sliced.drop("_edge", "_margin"))
+        return replace(self, whole=whole, sliced=sliced.drop(*places))
 
     def running(
         self, *, backward: bool = False, inclusive: bool = True, **features: Running
@@ -122,28 +140,30 @@ class Sequences:
             last = Window.currentRow if with_own else -1
             return _window(keys, order, backward).rowsBetween(Window.unboundedPreceding, last)
 
-        in_group = so_far(self.keys, self.order, inclusive)
-        whole = self.whole.withColumns(
+        whole = self.whole.withColumns(self._positions(self.whole) if backward else {})
+        in_group = so_far(self.keys, self._order_of(whole), inclusive)
+        whole = whole.withColumns(
             {name: f.aggregate(f.column).over(in_group) for name, f in features.items()}
         )
         if self.sliced is None:
             return replace(self, whole=whole)
 
-        slice_keys = [*self.keys, SLICE]
         carried = {f"_carried_{name}": feature for name, feature in features.items()}
-        other_slices = so_far(self.keys, [SLICE], False)
+        other_slices = so_far(self._group_of_part(), [f"{PART}.{SLICE}"], False)
         carry = (
-            self.sliced.groupBy(*slice_keys)
+            self.sliced.groupBy(PART)
             .agg(*[f.aggregate(f.column).alias(name) for name, f in carried.items()])
             .withColumns({n: f.aggregate(F.col(n)).over(other_slices) for n, f in carried.items()})
         )
-        in_slice = so_far(slice_keys, [POSITION], inclusive)
+        in_slice = so_far([PART], self._order_of(self.sliced), inclusive)
         merged = {
             name: f.merge(F.col(f"_carried_{name}"), f.aggregate(f.column).over(in_slice))
             for name, f in features.items()
         }
-        sliced = lookup(self.sliced, carry, slice_keys, "inner").withColumns(merged)
-        return replace(self, whole=whole, sliced=sliced.drop(*carried))
+        # Each task hashes only the totals of its own slices, and so needn't sort for the join.
+        sliced = self.sliced.join(carry.hint("shuffle_hash"), PART)
+        sliced = sliced.withColumns({**merged, **self._positions(self.sliced)}).drop(*carried)
+        return replace(self, whole=whole, sliced=sliced)
 
     def transform(self, row_wise: Callable[[DataFrame], DataFrame]) -> Sequences:
         """Filter rows or add columns between two steps."""
@@ -154,17 +174,40 @@ class Sequences:
         return self.transform(lambda rows: rows.where(condition))
 
     def rows(self) -> DataFrame:
-        if self.sliced is None:
-            return self.whole
-        return self.whole.unionByName(self.sliced.drop(SLICE, POSITION))
+        parts = [part for part in (self.whole, self.sliced) if part is not None]
+        return stack(part.drop(SLICE, PART, POSITION) for part in parts)
+
+    def _group_of_part(self) -> list[str]:
+        return [f"{PART}.{key}" for key in self.keys]
+
+    def _order_of(self, rows: DataFrame) -> Sequence[str]:
+        return [POSITION] if POSITION in rows.columns else self.order
+
+    def _positions(self, rows: DataFrame) -> dict[str, Column]:
+        """Rows are numbered before they are sorted again, so that tied ones keep their order."""
+        if POSITION in rows.columns:
+            return {}
+        keys = [PART] if PART in rows.columns else self.keys
+        return {POSITION: F.row_number().over(_window(keys, self.order))}
 
 
 def _window(keys: Sequence[str], order: Sequence[str], backward: bool = False) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*map(F.desc if backward else F.asc, order))
+    return Window.partitionBy(*keys).orderBy(*(map(F.desc, order) if backward else order))
+
+
+def _quantile_seconds(sample: DataFrame, time: str, pieces: int) -> list[float]:
+    seconds = sample.select(second_number(time).alias("second"))
+    return seconds.approxQuantile("second", [n / pieces for n in range(1, pieces)], 0.1 / pieces)
+
+
+def _cut_by_time(rows: DataFrame, time: str, cuts: Sequence[float]) -> DataFrame:
+    slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_second", outputCol=SLICE)
+    sliced = slicer.transform(rows.withColumn("_second", second_number(time)))
+    return sliced.withColumn(SLICE, F.col(SLICE).cast("int")).drop("_second")
 
 
-def _cut(rows: DataFrame, order: Sequence[str], slices: int) -> DataFrame:
-    """Cut rows into consecutive slices of about equal size, and give each row its position.
+def _cut_by_rank(rows: DataFrame, order: Sequence[str], pieces: int) -> DataFrame:
+    """Cut rows that crowd into single seconds, at the price of sorting and writing them.
 
     A serial number lets even identical rows fall into different slices. It is taken from a written
     table, so a retried task numbers them the same way. The slices are written too, because range
@@ -172,9 +215,7 @@ def _cut(rows: DataFrame, order: Sequence[str], slices: int) -> DataFrame:
     """
     ranged = (
         pin(rows, "hot-rows")
-        .withColumn(POSITION, F.monotonically_increasing_id())
-        .repartitionByRange(slices, *order, POSITION)
-        .sortWithinPartitions(*order)
+        .withColumn("_serial", F.monotonically_increasing_id())
+        .repartitionByRange(pieces, *order, "_serial")
     )
-    placed = {SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
-    return pin(ranged.withColumns(placed), "hot-slices")
+    return pin(ranged.withColumn(SLICE, F.spark_partition_id()).drop("_serial"), "hot-slices")

@@ -8,8 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardvigil.functions.measures import all_of
-
 MAX_GROUP_ROWS_SETTING = "spark.cardvigil.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
@@ -17,46 +15,83 @@ DEFAULT_MAX_GROUP_ROWS = 100_000
 SAMPLE_HITS = 100
 # Any group beyond this many of the largest holds at most 1/20,000 of the rows, and stays whole.
 MAX_HOT_GROUPS = 20_000
-MAX_SLICES = 50_000
+MAX_PIECES = 50_000
+MAX_SALTS = 1_000
 
 
 @dataclass(frozen=True)
 class HotGroups:
-    """Which rows belong to oversized groups, and how many tasks should share them."""
+    """Which rows belong to oversized groups, a sample of them, and into how many pieces they go."""
 
     member: Column
-    slices: int
+    sample: DataFrame
+    pieces: int
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     """Estimate from a sample of the key columns which groups exceed the size limit.
 
-    The answer only chooses between two exact plans, so sampling error never changes a result.
+    The answer only chooses between exact plans, so sampling error never changes a result.
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
     fraction = min(1.0, SAMPLE_HITS / limit)
+    sample = rows.sample(fraction=fraction, seed=0)
     fingerprint = f"xxhash64({', '.join(keys)})"
     largest = (
-        rows.select(*keys)
-        .sample(fraction=fraction, seed=0)
-        .groupBy(F.expr(fingerprint).alias("fingerprint"))
-        .agg((F.count("*") / fraction).alias("size"))
-        .where(F.col("size") > limit)
-        .orderBy(F.desc("size"))
+        sample.groupBy(F.expr(f"{fingerprint} AS fingerprint"))
+        .count()
+        .where(f"count > {limit * fraction}")
+        .orderBy(F.desc("count"))
         .limit(MAX_HOT_GROUPS)
         .collect()
     )
     if not largest:
         return None
-    listed = ", ".join(f"{group.fingerprint}L" for group in largest)
-    needed = int(sum(group.size for group in largest) / limit)
-    slices = min(max(needed, spark.sparkContext.defaultParallelism), MAX_SLICES)
-    return HotGroups(F.expr(f"{fingerprint} IN ({listed})"), slices)
-
-
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a table of per-key values, so that a hot key is shared between tasks.
+    member = F.expr(f"{fingerprint} IN ({', '.join(f'{row.fingerprint}L' for row in largest)})")
+    needed = int(sum(row["count"] for row in largest) / fraction / limit)
+    pieces = min(max(needed, 2 * spark.sparkContext.defaultParallelism), MAX_PIECES)
+    return HotGroups(member, sample.where(member), pieces)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    hot: HotGroups | None,
+    *,
+    condition: str = "true",
+    equals: str = "=",
+) -> DataFrame:
+    """Join on equally named keys and a further SQL ``condition``, sharing out the hot keys' rows.
+
+    Those rows are salted by the partition that they come from, which splits even identical ones,
+    and the table's rows of the hot keys are repeated for every salt.
+    """
+    if hot:
+        salts = min(hot.pieces, MAX_SALTS)
+        own_salt = F.when(hot.member, F.spark_partition_id() % salts).otherwise(0)
+        last_salt = F.when(hot.member, salts - 1).otherwise(0)
+        rows = rows.withColumn("_salt", own_salt)
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        keys = [*keys, "_salt"]
+    renamed = {key: f"_other_{key}" for key in keys}
+    same = [f"{key} {equals} {other}" for key, other in renamed.items()]
+    match = F.expr(" AND ".join([*same, condition]))
+    return rows.join(table.withColumnsRenamed(renamed), match, how).drop(*renamed.values(), "_salt")
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    hot: HotGroups | None = None,
+    *,
+    condition: str = "true",
+) -> DataFrame:
+    """Join rows to a table of per-key values. Hot keys not named in ``hot`` are left to Spark.
 
     Adaptive execution splits a skewed join only if both sides come straight out of a shuffle and
     nothing above relies on the join's partitioning. A table just grouped by the same keys breaks
@@ -65,6 +100,4 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     Null keys therefore match each other; remove them from ``table`` where they must not.
     """
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    same = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
-    return rows.join(table.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+    return salted_join(rows, table, keys, how, hot, condition=condition, equals="<=>")

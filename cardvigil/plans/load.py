@@ -31,7 +31,7 @@ from cardvigil.sources.inbox import (
     oldest_files,
     pending_files,
 )
-from cardvigil.storage.scratch import pin
+from cardvigil.storage.scratch import pin, temporary_pins
 from cardvigil.storage.tables import BatchTable
 from cardvigil.storage.warehouse import Warehouse
 
@@ -104,9 +104,10 @@ class Load:
         self._staged: dict[Dimension, datetime | None] = {}
 
     def run(self) -> None:
-        self.stage()
-        self.write_tables()
-        self.commit()
+        with temporary_pins(self.warehouse.spark):
+            self.stage()
+            self.write_tables()
+            self.commit()
 
     def stage(self) -> None:
         steps = [partial(self._stage_source, source) for source in self.sources]
@@ -163,7 +164,9 @@ def next_daily_load(
 def run_daily_load(
     warehouse: Warehouse, inbox: Inbox, sources: Sequence[BankSource], run_time: datetime
 ) -> None:
-    next_daily_load(warehouse, inbox, sources, run_time).run()
+    """Run the next daily load."""
+    with temporary_pins(warehouse.spark):
+        next_daily_load(warehouse, inbox, sources, run_time).run()
 
 
 def load_fact_feed(warehouse: Warehouse, inbox: Inbox, feed: str, run_time: datetime) -> None:

@@ -1,12 +1,12 @@
-"""Replacing a damaged history by a sound one."""
+"""Occasional upkeep: repairing a history, and copying the facts into a fresh layout."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from cardvigil.model import Dimension
+from cardvigil.model import TRANSACTIONS, Dimension
 from cardvigil.operators.history import repair_history
-from cardvigil.storage.tables import BatchTable
+from cardvigil.storage.tables import BatchTable, PlainTable
 from cardvigil.storage.warehouse import Warehouse
 
 
@@ -20,3 +20,11 @@ def repair_stored_history(warehouse: Warehouse, dimension: Dimension) -> None:
     history = table.read()
     version_quarantine(warehouse, dimension).append_new(history.where(F.isnull(dimension.key)))
     table.replace(repair_history(dimension, history))
+
+
+def copy_transactions_by_day(warehouse: Warehouse) -> PlainTable:
+    """Replace a copy of all transactions in which each day, however it arrived, is one folder."""
+    path = warehouse.path("fact_transactions_by_day")
+    copy = PlainTable(warehouse.spark, path, TRANSACTIONS.schema, by_day="trans_date")
+    copy.replace(warehouse.read(TRANSACTIONS))
+    return copy

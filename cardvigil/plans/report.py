@@ -18,7 +18,7 @@ from cardvigil.operators.frames import distinct_days
 from cardvigil.session import run_together
 from cardvigil.sources.export import latest_transactions
 from cardvigil.storage.control import REPORT_MARK
-from cardvigil.storage.scratch import pin
+from cardvigil.storage.scratch import pin, temporary_pins
 from cardvigil.storage.tables import PlainTable
 from cardvigil.storage.warehouse import Warehouse
 
@@ -48,9 +48,10 @@ def append_new_events(
         lambda: detect_events(latest_transactions(warehouse), warehouse, versions, thresholds),
         lambda: reported_until(warehouse),
     ]
-    events, reported = run_together(warehouse.spark, steps)
-    new_events = events.where(F.col("event_dt") > moment(reported))
-    warehouse.mart.append(report_rows(new_events, report_time))
+    with temporary_pins(warehouse.spark):
+        events, reported = run_together(warehouse.spark, steps)
+        new_events = events.where(F.col("event_dt") > moment(reported))
+        warehouse.mart.append(report_rows(new_events, report_time))
 
 
 def advance_report_mark(warehouse: Warehouse, report_time: datetime) -> None:
@@ -71,8 +72,9 @@ def latest_event(mart: DataFrame) -> DataFrame:
 
 def rebuild_mart(warehouse: Warehouse, report_time: datetime) -> None:
     """Report every stored day in one job, including days whose report never ran."""
-    events = detect_events(warehouse.read(TRANSACTIONS), warehouse)
-    warehouse.rebuilt_mart.replace(report_rows(events, report_time))
+    with temporary_pins(warehouse.spark):
+        events = detect_events(warehouse.read(TRANSACTIONS), warehouse)
+        warehouse.rebuilt_mart.replace(report_rows(events, report_time))
 
 
 def days_with_late_rows(warehouse: Warehouse, first_load: int, reported: date | None) -> list[date]:
@@ -93,5 +95,6 @@ def correct_mart(warehouse: Warehouse, days: Sequence[date], report_time: dateti
 def write_case_file(warehouse: Warehouse) -> DataFrame:
     """Replace the investigators' event table, stored by event day, and return it."""
     table = PlainTable(warehouse.spark, warehouse.path("fraud_cases"), CASE_SCHEMA, "event_dt")
-    table.replace(case_file(warehouse.read(TRANSACTIONS), warehouse))
+    with temporary_pins(warehouse.spark):
+        table.replace(case_file(warehouse.read(TRANSACTIONS), warehouse))
     return table.read()

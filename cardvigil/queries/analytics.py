@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardvigil.analytics import activity, links, registers, sketches
+from cardvigil.analytics import activity, links, registers, sketches, velocity
 from cardvigil.fraud.context import city_timeline
 from cardvigil.fraud.guessing import find_chains
 from cardvigil.model import TRANSACTIONS
@@ -41,7 +41,7 @@ def card_ownership_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with its card's activity over the last 20 minutes, hour and day."""
-    return activity.velocity_features(Export(spark, data_dir).read(TRANSACTIONS))
+    return velocity.velocity_features(Export(spark, data_dir).read(TRANSACTIONS))
 
 
 def city_daily_turnover(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from cardvigil.audits import histories, transactions
 from cardvigil.model import BANK_DIMENSIONS, CLIENTS, TRANSACTIONS, Dimension
 from cardvigil.operators.frames import stack
 from cardvigil.operators.history import certainly_missing_keys, change_log
-from cardvigil.plans.repair import repair_stored_history
+from cardvigil.plans.maintenance import repair_stored_history
 from cardvigil.queries.workspace import warehouse_copy, with_text_end
 from cardvigil.sources.export import Export
 from cardvigil.sources.inbox import TRANSACTION_FEED, pending_files

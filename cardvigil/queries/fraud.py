@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardvigil.fraud import cities, context, guessing, rules, summaries
-from cardvigil.fraud.enrichment import (
-    Versions,
-    card_days,
-    enrich,
-    first_of_client_day,
-    join_dimensions,
-)
+from cardvigil.fraud.enrichment import Enrichment, Versions
 from cardvigil.fraud.events import as_events, case_file, detect_events, report_rows
 from cardvigil.model import TRANSACTIONS
 from cardvigil.queries.workspace import REPORT_TIME
@@ -23,7 +17,8 @@ EVENT = ["trans_id", "event_dt", "card_num", "passport_num", "fio", "phone"]
 def fraud_enriched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest day's transactions, joined to every version, with the features of the rules."""
     export = Export(spark, data_dir)
-    return enrich(latest_transactions(export), export).select(
+    rows = Enrichment(latest_transactions(export), export).numbered_rows()
+    return rows.select(
         *["trans_id", "trans_date", "card_num", "amt", "oper_result", "terminal", "terminal_city"],
         *["account", "valid_to", "client_id", "last_name", "first_name", "patronymic"],
         *["passport_num", "passport_valid_to", "phone", "entry_dt"],
@@ -32,13 +27,13 @@ def fraud_enriched_transactions(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _document_rule(export: Export, rule: str, *evidence: str) -> DataFrame:
-    rows = join_dimensions(latest_transactions(export), export, Versions.ALL)
-    flagged = first_of_client_day(rows).where(rules.document_rules()[rule])
+    rows = Enrichment(latest_transactions(export), export).first_rows_at_risk()
+    flagged = rows.where(rules.document_rules()[rule])
     return as_events(flagged).select("client_id", *EVENT, *evidence)
 
 
 def _card_rule(export: Export, rule: str, *evidence: str, **thresholds: int) -> DataFrame:
-    rows = card_days(latest_transactions(export), export, Versions.ALL).rows()
+    rows = Enrichment(latest_transactions(export), export).card_days().rows()
     flagged = rows.where(rules.card_rules(rules.Thresholds(**thresholds))[rule])
     return as_events(flagged).select(*EVENT, *evidence)
 

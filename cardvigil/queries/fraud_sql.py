@@ -51,7 +51,7 @@ def enriched(transactions: str, as_of: bool = False) -> str:
         JOIN client_history p ON a.client = p.client_id
         JOIN terminal_history m ON t.terminal = m.terminal_id
         LEFT JOIN fact_blacklist b ON p.passport_num = b.passport_num
-        WHERE t.trans_date IS NOT NULL AND {in_force})
+        WHERE t.trans_date IS NOT NULL AND coalesce({in_force}, false))
     WINDOW card AS (PARTITION BY card_num, trans_date::DATE ORDER BY place)"""
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cardvigil.audits.histories import latest_known_change
 from cardvigil.audits.loads import daily_growth
+from cardvigil.functions.parsing import parse_any_time
 from cardvigil.functions.times import time_text
 from cardvigil.functions.versions import differs, end_before, is_live
 from cardvigil.model import BANK_DIMENSIONS, CLIENTS, TRANSACTIONS, Dimension
@@ -55,9 +56,10 @@ def files_left_waiting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time field of each waiting line, as written and as understood."""
+    """The time field of each waiting line: as written, as loaded, and as read in any layout."""
     parsed = parse_lines(pending_lines(Export(spark, data_dir)))
-    return parsed.select("file_name", "line_no", "time_text", "trans_date")
+    lenient = parse_any_time(F.col("time_text")).alias("lenient_time")
+    return parsed.select("file_name", "line_no", "time_text", "trans_date", lenient)
 
 
 def parsed_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,17 @@ FROM ({FILE_MANIFEST}) GROUP BY ALL
 NEXT_FILES = f"{PENDING_FILES} AND is_next"
 FILES_LEFT_WAITING = f"{PENDING_FILES} AND NOT is_next"
 
-PARSED_TIMES = f"SELECT file_name, line_no, time_text, trans_date FROM ({CHECKED_LINES})"
+_READINGS = ", ".join(
+    f"""CASE WHEN strftime(try_strptime(time_text, '{layout}'), '{layout}') = time_text
+             THEN try_strptime(time_text, '{layout}') END"""
+    for layout in ("%Y-%m-%d %H:%M:%S", "%Y-%m-%d", "%d.%m.%Y %H:%M:%S", "%d.%m.%Y")
+)
+
+PARSED_TIMES = f"""
+SELECT file_name, line_no, time_text, trans_date, coalesce({_READINGS}) AS lenient_time
+FROM ({CHECKED_LINES})
+"""
+
 PARSED_AMOUNTS = f"SELECT file_name, line_no, amount_text, amt FROM ({CHECKED_LINES})"
 
 LAST_STAGED_BATCH = f"""

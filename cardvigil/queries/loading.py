@@ -24,6 +24,7 @@ from cardvigil.model import (
 from cardvigil.operators.frames import stack
 from cardvigil.plans import staging
 from cardvigil.plans.load import Load, load_fact_feed, loads_by_date
+from cardvigil.plans.maintenance import copy_transactions_by_day
 from cardvigil.queries.workspace import NEXT_LOAD, blank_warehouse, warehouse_copy, with_text_end
 from cardvigil.session import run_together
 from cardvigil.sources.database import Database, embedded_database
@@ -38,8 +39,7 @@ from cardvigil.sources.inbox import (
     pending_files,
 )
 from cardvigil.sources.transactions import parse_lines, valid_rows
-from cardvigil.storage.scratch import pin, scratch_path
-from cardvigil.storage.tables import PlainTable
+from cardvigil.storage.scratch import pin
 
 
 def pending_lines(export: Export) -> DataFrame:
@@ -174,6 +174,5 @@ def advance_load_marks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copy_facts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the transactions into a table stored by day, and return the copy's control totals."""
-    copy = PlainTable(spark, scratch_path(spark, "facts-by-day"), TRANSACTIONS.schema, "trans_date")
-    copy.replace(Export(spark, data_dir).read(TRANSACTIONS))
+    copy = copy_transactions_by_day(warehouse_copy(Export(spark, data_dir)))
     return control_totals(copy.read())

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from cardvigil.fraud import enrichment
 from cardvigil.fraud.events import detect_events
+from cardvigil.fraud.rules import document_limits, document_rules
+from cardvigil.functions.measures import any_of
 from cardvigil.functions.text import full_name
 from cardvigil.functions.times import day_of, moment, seconds_between
-from cardvigil.model import CARDS, CLIENTS, TERMINALS, TRANSACTIONS
+from cardvigil.model import CARDS, CLIENTS, TERMINALS, TRANSACTIONS, Dimension
+from cardvigil.operators.skew import find_hot_groups
 from cardvigil.plans.report import latest_event, run_daily_report
 from cardvigil.queries.workspace import REPORT_TIME, warehouse_copy
 from cardvigil.sources.export import Export, latest_transactions
@@ -48,23 +51,27 @@ def client_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return clients.select("client_id", "effective_from", full_name().alias("fio"))
 
 
+def _with_every_version(export: Export, dimension: Dimension) -> DataFrame:
+    transactions, history = export.read(TRANSACTIONS), enrichment.EveryVersion.of(export, dimension)
+    hot = find_hot_groups(transactions, [history.key])
+    return history.attach(transactions, "trans_date", hot=hot)
+
+
 def transaction_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with every version of its card."""
-    export = Export(spark, data_dir)
-    joined = enrichment.join_every_version(export.read(TRANSACTIONS), export, CARDS)
+    joined = _with_every_version(Export(spark, data_dir), CARDS)
     return joined.select(*OPERATION, "account", "cards_from")
 
 
 def transaction_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with every version of its terminal."""
-    export = Export(spark, data_dir)
-    joined = enrichment.join_every_version(export.read(TRANSACTIONS), export, TERMINALS)
+    joined = _with_every_version(Export(spark, data_dir), TERMINALS)
     return joined.select(*OPERATION, "terminal", "terminal_city", "terminals_from")
 
 
 def card_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every chain of versions from a card to a client."""
-    holders = enrichment.card_holders(Export(spark, data_dir))
+    holders = enrichment.card_holders(Export(spark, data_dir), enrichment.Versions.ALL).rows
     return holders.select("card_num", "account", "valid_to", "client_id", "passport_num")
 
 
@@ -76,7 +83,7 @@ def client_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _card_features(export: Export, *features: str) -> DataFrame:
-    days = enrichment.card_days(latest_transactions(export), export, enrichment.Versions.ALL)
+    days = enrichment.Enrichment(latest_transactions(export), export).card_days()
     return days.rows().select(*OPERATION, *features)
 
 
@@ -113,17 +120,26 @@ def guess_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each enriched row in its client's day."""
     export = Export(spark, data_dir)
-    enriched = enrichment.enrich(latest_transactions(export), export)
+    enriched = enrichment.Enrichment(latest_transactions(export), export).numbered_rows()
     return enriched.select(*OPERATION, "client_id", "client_seq")
 
 
+def first_rows_past_a_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients' first rows that are known to be past a limit. An unknown limit is not passed."""
+    export = Export(spark, data_dir)
+    firsts = enrichment.Enrichment(latest_transactions(export), export).first_rows_at_risk()
+    flagged = firsts.where(any_of(document_rules().values()))
+    return flagged.select(*OPERATION, *document_limits().values())
+
+
 def _events(export: Export) -> DataFrame:
     return detect_events(latest_transactions(export), export)
 
 
 def flagged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings of all five rules in one table, repeats kept."""
-    return _events(Export(spark, data_dir)).select(*OPERATION, "event_type")
+    events = _events(Export(spark, data_dir)).withColumnRenamed("event_dt", "trans_date")
+    return events.select(*OPERATION, "event_type")
 
 
 def event_contacts(spark: SparkSession, data_dir: str) -> DataFrame:

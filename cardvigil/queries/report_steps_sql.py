@@ -57,6 +57,11 @@ PREVIOUS_AMOUNTS = _features("amt, amt_back1, amt_back2")
 GUESS_FLAGS = _features("guess_flag")
 CLIENT_SEQUENCES = _features("client_id, client_seq")
 
+FIRST_ROWS_PAST_A_LIMIT = f"""
+{_features("valid_to, entry_dt, passport_valid_to")} WHERE client_seq = 1
+AND (trans_date > valid_to OR trans_date > entry_dt OR trans_date > passport_valid_to)
+"""
+
 _EVENTS = f"({events(LATEST_TRANSACTIONS)}) t"
 
 FLAGGED_TRANSACTIONS = f"SELECT {_OPERATION}, event_type FROM {_EVENTS}"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from cardvigil.model import ACCOUNTS
 from cardvigil.queries.fraud_sql import DOCUMENT_BREACHES, SIGHTINGS, SUCCESS_AMT, walks_back
 from cardvigil.queries.loading_sql import (
+    BLACKLIST_ROWS,
     LIVE,
     OPEN_END,
     SECOND,
@@ -48,6 +49,15 @@ FROM (SELECT *, count(*) FILTER (pause >= 1200)
 GROUP BY card_num, burst HAVING operations >= 4
 """
 
+NEW_PASSPORTS = f"""
+SELECT passport_num, file_date AS first_file_date, entry_dt,
+       (SELECT count(DISTINCT client_id) FROM client_history c
+        WHERE c.passport_num = r.passport_num AND {LIVE}) AS live_clients
+FROM ({BLACKLIST_ROWS}) r ANTI JOIN fact_blacklist USING (passport_num)
+WHERE passport_num IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY passport_num ORDER BY file_date, entry_dt) = 1
+"""
+
 STREAMED_ACCOUNT_VERSIONS = with_text_end(f"""
 WITH kept AS (
     FROM ({staged_changes(ACCOUNTS)}) c WHERE account IS NOT NULL AND NOT EXISTS

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load runs a few hundred small plans, more than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -35,5 +38,5 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
     """
     steps = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(max_workers=len(steps) or 1) as pool:
-        futures = [pool.submit(step) for step in steps]
+        futures = [pool.submit(copy_context().run, step) for step in steps]
     return [future.result() for future in futures]

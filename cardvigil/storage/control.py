@@ -54,6 +54,7 @@ class Marks:
         reached = {table: time for table, time in reached.items() if time is not None}
         if not reached:
             return
+        # A control table has one row per table, so a single task and a single file are enough.
         stored = self.table.read()
         proposed = [(SCHEMA_NAME, table, time) for table, time in reached.items()]
         raised = (

@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardvigil.storage import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_own_pins: ContextVar[list[str] | None] = ContextVar("own_pins", default=None)
+
 
 @cache
 def _single_machine_folder() -> str:
@@ -41,4 +48,19 @@ def pin(rows: DataFrame, purpose: str = "pinned") -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
     rows.write.parquet(path)
+    if (made := _own_pins.get()) is not None:
+        made.append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_pins(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the tables that ``pin`` wrote inside it, and no others."""
+    made: list[str] = []
+    outer = _own_pins.set(made)
+    try:
+        yield
+    finally:
+        _own_pins.reset(outer)
+        for path in made:
+            files.remove(spark, path)

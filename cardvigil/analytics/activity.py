@@ -28,7 +28,8 @@ def _counts() -> list[Column]:
 def city_turnover(transactions: DataFrame, cities: Periods) -> DataFrame:
     """Each day's totals by type, and by the city in which the terminal then stood."""
     located = as_of(transactions.where(F.isnotnull("trans_date")), cities)
-    return located.groupBy(day_of("trans_date").alias("trans_day"), "terminal_city", "oper_type").agg(
+    day = day_of("trans_date").alias("trans_day")
+    return located.groupBy(day, "terminal_city", "oper_type").agg(
         *_counts(),
         F.count_distinct("card_num").alias("cards"),
         success_total().alias("success_amt"),

@@ -57,7 +57,8 @@ def _look_back(rows: DataFrame, *keys: str) -> DataFrame:
         - F.zeroifnull(F.sum(measure).over(until(seconds)))
         for name, (measure, seconds) in LOOK_BACKS.items()
     }
-    return rows.withColumns({**features, "idle_s": F.col("second") - F.max("second").over(until(1))})
+    features["idle_s"] = F.col("second") - F.max("second").over(until(1))
+    return rows.withColumns(features)
 
 
 def _by_second(operations: DataFrame) -> DataFrame:

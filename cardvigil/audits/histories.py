@@ -22,10 +22,8 @@ def integrity_faults(stored: Stored) -> DataFrame:
     """The keys without exactly one open version, or with gaps, overlaps or inverted versions."""
     keys = ["history_table", "row_key"]
     versions = stack(
-        stored.read(dimension).select(F.lit(dimension.table), dimension.key, FROM, TO).toDF(
-            *keys, FROM, TO
-        )
-        for dimension in DIMENSIONS
+        stored.read(d).selectExpr(f"'{d.table}' AS history_table", f"{d.key} AS row_key", FROM, TO)
+        for d in DIMENSIONS
     )
     pause = seconds_between("previous_to", FROM)
     return (
@@ -40,7 +38,9 @@ def integrity_faults(stored: Stored) -> DataFrame:
             F.count_if(pause > 1).alias("gap_rows"),
             F.count_if(pause < 1).alias("overlap_rows"),
         )
-        .where("row_key IS NULL OR open_versions != 1 OR inverted_rows + gap_rows + overlap_rows > 0")
+        .where(
+            "row_key IS NULL OR open_versions != 1 OR inverted_rows + gap_rows + overlap_rows > 0"
+        )
     )
 
 

@@ -29,13 +29,14 @@ def table_columns(tables: Sequence[Table]) -> DataFrame:
     """Every column found in the tables' files, with its table's row count."""
 
     def describe(table: Table) -> DataFrame:
-        columns = ", ".join(
+        columns = [
             f"'{field.name}', {number}, '{field.dataType.simpleString()}'"
             for number, field in enumerate(table.stored_schema(), start=1)
-        )
-        return table.read().agg(F.count("*").alias("row_count")).selectExpr(
-            f"'{table.path.rpartition('/')[2]}' AS table_name",
-            f"stack({len(table.stored_schema())}, {columns}) AS (column_name, column_no, data_type)",
+        ]
+        counted = table.read().agg(F.count("*").alias("row_count"))
+        return counted.selectExpr(
+            f"'{table.name}' AS table_name",
+            f"stack({len(columns)}, {', '.join(columns)}) AS (column_name, column_no, data_type)",
             "row_count",
         )
 

@@ -35,7 +35,8 @@ def orphan_counts(stored: Stored) -> DataFrame:
     )
     linked = transactions = stored.read(TRANSACTIONS)
     for key, table in {"terminal": terminals.dropna().distinct(), "card_num": cards}.items():
-        linked = lookup(linked, pin(table, "links"), [key], hot=find_hot_groups(transactions, [key]))
+        hot = find_hot_groups(transactions, [key])
+        linked = lookup(linked, pin(table, "links"), [key], hot=hot)
     return linked.groupBy(day_of("trans_date").alias("trans_day"), status.alias("link_status")).agg(
         F.count("*").alias("transactions"),
         F.count_distinct("card_num").alias("cards"),
@@ -51,12 +52,13 @@ def duplicate_ids(transactions: DataFrame) -> DataFrame:
     identified = transactions.where(F.isnotnull("trans_id"))
     counts = identified.groupBy("trans_id").count()
     repeated = pin(counts.where("count > 1").select("trans_id"), "repeated-ids")
+    hot = find_hot_groups(identified, ["trans_id"])
     varying = [
         F.when((F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1), name)
         for name in TRANSACTIONS.attributes
     ]
     return (
-        lookup(identified, repeated, ["trans_id"], "semi", find_hot_groups(identified, ["trans_id"]))
+        lookup(identified, repeated, ["trans_id"], "semi", hot)
         .groupBy(*TRANSACTIONS.columns)
         .count()
         .groupBy("trans_id")

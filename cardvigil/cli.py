@@ -99,7 +99,7 @@ def _parser() -> ArgumentParser:
     delivered.add_argument("--inbox", help="the folder into which CSV and XLSX files are delivered")
     delivered.add_argument("--inbox-tables", help="a folder with those files landed as Parquet")
     clock.add_argument("--at", type=datetime.fromisoformat, default=datetime.now(), help="run time")
-    rules.add_argument("--versions", choices=[v.value for v in Versions], default=Versions.ALL.value)
+    rules.add_argument("--versions", choices=[v.value for v in Versions], default="all")
     rules.add_argument("--guess-rejects", type=int, choices=[1, 2, 3], default=2)
 
     parser = ArgumentParser(prog="cardvigil", description="Warehouse loads and fraud reports.")

@@ -33,7 +33,7 @@ from cardvigil.model import (
 )
 from cardvigil.operators.periods import FROM, TO, Periods
 from cardvigil.operators.sequences import Sequences, running_sum
-from cardvigil.operators.skew import HotGroups, find_hot_groups, lookup, salted_join
+from cardvigil.operators.skew import HotGroups, find_hot_groups, salted_join
 from cardvigil.session import run_together
 from cardvigil.sources.export import Stored
 from cardvigil.storage.scratch import pin
@@ -191,9 +191,10 @@ class Enrichment:
             "guess_flag": flag(guess_pattern(rejects=2)),
         }
         keys = ["card_num", "day"]
+        ahead = {"next_dt": ("trans_date", 1), "next_city": ("site.terminal_city", 1)}
         return (
             Sequences.split(self._transactions, keys, _ROW_ORDER, self._hot_cards, expand=expand)
-            .shift(next_dt=("trans_date", 1), next_city=("site.terminal_city", 1), **looking_back(3))
+            .shift(**ahead, **looking_back(3))
             .transform(lambda rows: _unpack(rows).withColumns(features))
         )
 
@@ -205,8 +206,9 @@ class Enrichment:
         """
         last_operation = self._transactions.agg(F.max("trans_date")).scalar()
         passed = F.least(*document_limits().values()) < last_operation
-        clients = self._holders.rows.select("holder.*", "entry_dt").where(passed).select("client_id")
-        theirs = F.col("holder.client_id") == F.col("client_id")
+        limits = self._holders.rows.select("holder.*", "entry_dt")
+        clients = limits.where(passed).select("client_id").distinct()
+        theirs = F.col("holder.client_id").eqNullSafe(F.col("client_id"))
         at_risk = self._holders.transform(lambda rows: rows.join(clients, theirs, "semi"))
         rows = self._locate(at_risk.attach(self._transactions, "trans_date", hot=self._hot_cards))
         client_day = Window.partitionBy("holder.client_id", "day").orderBy(*_ROW_ORDER)

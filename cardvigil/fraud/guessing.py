@@ -7,6 +7,7 @@ midnight.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -14,11 +15,12 @@ from pyspark.sql import functions as F
 
 from cardvigil.fraud.rules import GUESS_SECONDS, began_within, guess_pattern, looking_back
 from cardvigil.functions.measures import holds, rejected, succeeded, total
-from cardvigil.functions.times import DAY_SECONDS, MINUTE, seconds_between
+from cardvigil.functions.times import DAY_SECONDS, MINUTE, second_number, seconds_between
 from cardvigil.model import INT, SUCCESS, TRANSACTIONS, schema_of
 from cardvigil.operators.frames import literal_frame, stack
 from cardvigil.operators.sequences import Sequences, running_min
-from cardvigil.operators.skew import find_hot_groups, lookup
+from cardvigil.operators.skew import HotGroups, find_hot_groups, lookup
+from cardvigil.session import run_together
 from cardvigil.storage.scratch import pin
 
 OPERATION_ORDER = ["trans_date", "trans_id", "oper_type", "amt", "oper_result", "terminal"]
@@ -30,15 +32,44 @@ def card_operations(transactions: DataFrame) -> DataFrame:
     return transactions.select(*TRANSACTIONS.columns).where(placed)
 
 
-def _by_card(transactions: DataFrame) -> Sequences:
-    return Sequences.of(card_operations(transactions), ["card_num"], OPERATION_ORDER, distinct=True)
+def _near_rejects(transactions: DataFrame, rejects: int, seconds: int) -> Sequences:
+    """Each card's distinct operations in order, wherever it had that many rejects in that time.
+
+    A guess fits into two neighbouring slots of its own length, so counting rejects per pair of
+    slots rules out nearly all rows before any is sorted. Rows on the two sides of a dropped slot
+    become neighbours, but are too far apart to be part of one guess.
+    """
+    cell = ["card_num", "slot"]
+    slot = F.floor(second_number("trans_date") / seconds)
+    operations = card_operations(transactions).withColumn("slot", slot)
+    suspect_cells = (
+        operations.where(rejected())
+        .selectExpr("card_num", "explode(array(slot, slot + 1)) AS later_slot")
+        .groupBy("card_num", "later_slot")
+        .count()
+        .where(F.col("count") >= rejects)
+        .selectExpr("card_num", "explode(array(later_slot - 1, later_slot)) AS slot")
+    )
+    steps = [
+        partial(pin, suspect_cells, "suspect-slots"),
+        partial(find_hot_groups, operations, cell),
+        partial(find_hot_groups, operations, ["card_num"]),
+    ]
+    cells, hot_cells, hot_cards = run_together(transactions.sparkSession, steps)
+
+    def suspects(rows: DataFrame, hot: HotGroups | None) -> DataFrame:
+        return lookup(rows, cells, cell, "semi", hot and hot_cells).drop("slot")
+
+    return Sequences.split(
+        operations, ["card_num"], OPERATION_ORDER, hot_cards, distinct=True, expand=suspects
+    )
 
 
 def guessing_alerts(
     transactions: DataFrame, rejects: int = 3, seconds: int = GUESS_SECONDS
 ) -> DataFrame:
     """The successes that end a guess of that many rejects, with the first of those rejects."""
-    rows = _by_card(transactions).shift(**looking_back(rejects)).rows()
+    rows = _near_rejects(transactions, rejects, seconds).shift(**looking_back(rejects)).rows()
     return rows.where(guess_pattern(rejects) & began_within(seconds, rejects)).select(
         "card_num",
         "trans_id",
@@ -61,7 +92,7 @@ def find_chains(
     stop = F.col("stop")
     in_time = seconds_between("trans_date", stop.trans_date) < seconds
     return (
-        _by_card(transactions)
+        _near_rejects(transactions, min_rejects, seconds)
         .shift(next_amt=("amt", 1), last_result=("oper_result", -1))
         .where(rejected() | rejected("last_result"))
         .running(backward=True, stop=running_min(F.when(~leads_on, F.struct(*OPERATION_ORDER))))
@@ -96,15 +127,16 @@ def backtest_thresholds(
         for rejects, minutes in pairs
     ]
     alerts = (
-        _by_card(transactions)
+        _near_rejects(transactions, min(reject_counts), max(minute_limits) * MINUTE)
         .shift(**looking_back(max(reject_counts)))
         .rows()
         .where(guess_pattern(min(reject_counts)))
         .select("card_num", "amt", F.inline(F.array_compact(F.array(*hits))))
     )
-    grid = literal_frame(transactions.sparkSession, pairs, schema_of(rejects=INT, limit_minutes=INT))
+    pair_schema = schema_of(rejects=INT, limit_minutes=INT)
+    every_pair = literal_frame(transactions.sparkSession, pairs, pair_schema)
     return (
-        stack([alerts, grid])
+        stack([alerts, every_pair])
         .groupBy("rejects", "limit_minutes")
         .agg(
             F.count("card_num").alias("alerts"),

@@ -6,7 +6,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardvigil.fraud.guessing import card_operations
@@ -24,45 +24,49 @@ CASH_WITHDRAWAL = "CASH_OUT"
 NIGHT_ENDS = 6
 
 
-def attack_risks(transactions: DataFrame, chains: DataFrame, holdout: datetime) -> DataFrame:
-    """Each known card's ``risk`` of a guessing chain from ``holdout`` on, and whether one came.
+def attack_risks(
+    transactions: DataFrame, chains: DataFrame, holdout: datetime, training_weeks: int = 2
+) -> DataFrame:
+    """Each known card's ``risk`` of a guessing chain in the week from ``holdout``, and if one came.
 
-    The model learns from the same question asked one week earlier, so nothing from the held-out
-    week reaches it.
+    The model learns from the same question asked about the weeks before, so nothing from the
+    held-out week reaches it. Attacks are rare, so it is told that no feature lowers the risk.
     """
-    happenings = stack(
-        [
-            card_operations(transactions).withColumn("is_chain", F.lit(False)),
-            chains.select("card_num", "trans_date", F.lit(True).alias("is_chain")),
-        ]
+    operations = card_operations(transactions).withColumn("is_chain", F.lit(False))
+    attacks = chains.select("card_num", "trans_date", F.lit(True).alias("is_chain"))
+    outlooks = [_outlook(holdout, weeks_ago) for weeks_ago in range(training_weeks + 1)]
+    features = {
+        "log_operations": F.log("prior_operations"),
+        "reject_share": F.col("rejects") / (F.col("prior_operations") + 10),
+        "log_chains": F.log1p("chains"),
+        "was_attacked": flag(F.col("chains") > 0),
+    }
+    cards = pin(
+        stack([operations, attacks])
+        .groupBy("card_num")
+        .agg(F.array(*outlooks).alias("outlooks"))
+        .select("card_num", F.inline("outlooks"))
+        .where("prior_operations > 0")
+        .withColumns(features),
+        "card-outlooks",
+    )
+    risk = fit_probability(cards.where("weeks_ago > 0"), RISK_FEATURES, "attacked", increasing=True)
+    present = cards.where("weeks_ago = 0")
+    return present.select("card_num", "prior_operations", "attacked", risk.alias("risk"))
+
+
+def _outlook(holdout: datetime, weeks_ago: int) -> Column:
+    """What was known of a card at the start of a week, and whether that week brought an attack."""
+    start = holdout - weeks_ago * WEEK
+    known, is_chain = F.col("trans_date") < moment(start), F.col("is_chain")
+    in_week = ~known & (F.col("trans_date") < moment(start + WEEK))
+    return F.struct(
+        F.lit(weeks_ago).alias("weeks_ago"),
+        F.count_if(known & ~is_chain).alias("prior_operations"),
+        F.count_if(known & rejected()).alias("rejects"),
+        F.count_if(known & is_chain).alias("chains"),
+        F.bool_or(in_week & is_chain).alias("attacked"),
     )
-    time, is_chain = F.col("trans_date"), F.col("is_chain")
-    outlooks = [
-        F.struct(
-            F.count_if((time < moment(start)) & ~is_chain).alias("prior_operations"),
-            F.count_if((time < moment(start)) & rejected()).alias("rejects"),
-            F.count_if((time < moment(start)) & is_chain).alias("chains"),
-            F.bool_or((time >= moment(start)) & until & is_chain).alias("attacked"),
-        ).alias(name)
-        for name, start, until in [
-            ("past", holdout - WEEK, time < moment(holdout)),
-            ("present", holdout, F.lit(True)),
-        ]
-    ]
-    cards = pin(happenings.groupBy("card_num").agg(*outlooks), "card-outlooks")
-
-    def seen_from(outlook: str) -> DataFrame:
-        features = {
-            "log_operations": F.log("prior_operations"),
-            "reject_share": F.col("rejects") / (F.col("prior_operations") + 10),
-            "log_chains": F.log1p("chains"),
-            "was_attacked": flag(F.col("chains") > 0),
-        }
-        known = cards.select("card_num", f"{outlook}.*").where("prior_operations > 0")
-        return known.withColumns(features)
-
-    risk = fit_probability(seen_from("past"), RISK_FEATURES, "attacked").alias("risk")
-    return seen_from("present").select("card_num", "prior_operations", "attacked", risk)
 
 
 def card_behaviour(transactions: DataFrame, min_operations: int = 5) -> DataFrame:

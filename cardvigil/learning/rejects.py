@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardvigil.functions.measures import flag, rejected, succeeded
 from cardvigil.functions.times import moment
 from cardvigil.learning.training import fit_probability, log_amount
-from cardvigil.operators.skew import find_hot_groups, lookup
+from cardvigil.operators.skew import HotGroups, find_hot_groups, lookup
 from cardvigil.session import run_together
 from cardvigil.storage.scratch import pin
 
@@ -29,7 +29,7 @@ def reject_probabilities(transactions: DataFrame, holdout: datetime) -> DataFram
     both as it is and relative to the card's usual one.
     """
     decided = transactions.where(succeeded() | rejected()).withColumns(
-        {"rejected": rejected(), "hour": F.hour("trans_date").cast("string"), "size": log_amount()}
+        {"rejected": rejected(), "hour": F.hour("trans_date"), "size": log_amount()}
     )
     earlier = decided.where(F.col("trans_date") < moment(holdout))
     later = decided.where(F.col("trans_date") >= moment(holdout))
@@ -41,20 +41,22 @@ def reject_probabilities(transactions: DataFrame, holdout: datetime) -> DataFram
 
 
 class _Profiles:
-    """The training rows' totals per value of each factor, gathered in one pass."""
+    """The training rows' totals per value of each factor."""
 
     def __init__(self, training: DataFrame, scored: DataFrame):
-        values = training.unpivot(["rejected", "size"], list(FACTORS), "factor", "value")
-        totals = values.groupBy("factor", "value").agg(
-            F.count("*").alias("seen"),
-            F.count_if("rejected").alias("rejects"),
-            F.count("size").alias("sized"),
-            F.sum("size").alias("size_sum"),
-        )
-        steps = [partial(find_hot_groups, scored, [factor]) for factor in FACTORS]
-        *hot, self.totals = run_together(training.sparkSession, [*steps, partial(pin, totals)])
-        self.hot = dict(zip(FACTORS, hot))
-        overall = self.totals.where(F.col("factor") == "hour").agg(
+        def profile(factor: str) -> tuple[DataFrame, HotGroups | None]:
+            totals = training.where(F.isnotnull(factor)).groupBy(factor).agg(
+                F.count("*").alias("seen"),
+                F.count_if("rejected").alias("rejects"),
+                F.count("size").alias("sized"),
+                F.sum("size").alias("size_sum"),
+            )
+            return pin(totals, "profile"), find_hot_groups(scored, [factor])
+
+        steps = [partial(profile, factor) for factor in FACTORS]
+        self.by_factor = dict(zip(FACTORS, run_together(training.sparkSession, steps)))
+        every_hour, _ = self.by_factor["hour"]
+        overall = every_hour.agg(
             (F.sum("rejects") + 0.5) / (F.sum("seen") + 1),
             F.try_divide(F.sum("size_sum"), F.sum("sized")),
         )
@@ -62,15 +64,14 @@ class _Profiles:
         self.rate, self.size = rate or 0.5, size or 0.0
 
     def features(self, rows: DataFrame, *, own_rows: bool) -> DataFrame:
-        """With ``own_rows``, each row is taken out of its totals, so that it can't see its label."""
+        """With ``own_rows``, each row is taken out of its totals, to hide its own label."""
 
         def others(total: str, own: Column) -> Column:
             known = F.col(total) - own if own_rows else F.col(total)
             return F.coalesce(known, F.lit(0))
 
         for factor, weight in FACTORS.items():
-            profile = self.totals.where((F.col("factor") == factor) & F.isnotnull("value"))
-            profile = profile.withColumnRenamed("value", factor)
+            totals, hot = self.by_factor[factor]
             rejects = others("rejects", flag(F.col("rejected"))) + weight * self.rate
             rate = rejects / (others("seen", F.lit(1)) + weight)
             added = [F.log(rate / (1 - rate)).alias(f"{factor}_odds")]
@@ -78,6 +79,5 @@ class _Profiles:
                 sizes = others("size_sum", F.col("size")) + USUAL_AMOUNT_WEIGHT * self.size
                 usual = sizes / (others("sized", flag(F.isnotnull("size"))) + USUAL_AMOUNT_WEIGHT)
                 added.append(F.coalesce(F.col("size") - usual, F.lit(0.0)).alias("relative_amt"))
-            joined = lookup(rows, profile, [factor], hot=self.hot[factor])
-            rows = joined.select(*rows.columns, *added)
+            rows = lookup(rows, totals, [factor], hot=hot).select(*rows.columns, *added)
         return rows.withColumn("log_amt", F.coalesce("size", F.lit(self.size)))

@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,17 +38,23 @@ def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
 
-def fit_probability(training: DataFrame, features: Sequence[str], label: str) -> Column:
+def fit_probability(
+    training: DataFrame, features: Sequence[str], label: str, *, increasing: bool = False
+) -> Column:
     """Fit a logistic regression, and return its probability as an expression over the features.
 
-    If the training rows don't hold both outcomes, the answer is their smoothed base rate.
+    With ``increasing``, no weight is negative. If the training rows don't hold both outcomes, the
+    answer is their smoothed base rate.
     """
-    examples = pin(training.select(*features, F.col(label).cast("double").alias("label")), "examples")
+    examples = pin(training.selectExpr(*features, f"double({label}) AS label"), "examples")
     rows, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positives in (0, rows):
         log_odds = F.lit(math.log((positives + 0.5) / (rows - positives + 0.5)))
     else:
         learner = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-5)
+        if increasing:
+            zeros = Matrices.dense(1, len(features), [0.0] * len(features))
+            learner.setLowerBoundsOnCoefficients(zeros)
         model = learner.fit(with_vector(examples, features))
         log_odds = F.lit(round(model.intercept, WEIGHT_DECIMALS))
         for feature, weight in zip(features, model.coefficients):

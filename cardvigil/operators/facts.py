@@ -21,13 +21,15 @@ def unseen_rows(
     not checked against each other, and a null key is always new. With ``resume_dates``, nor are
     they checked against stored rows of that date, so that a date can be loaded in several parts.
 
-    All dates are settled in one pass over the stored keys, which Spark doesn't even shuffle if the
-    incoming keys are few enough to broadcast.
+    All dates are settled in one pass over the stored keys. Parquet skips the row groups outside the
+    incoming keys' range, which is nearly all of them where keys grow with time, and Spark doesn't
+    shuffle the rest if the incoming keys are few enough to broadcast.
     """
     claims = incoming.where(F.isnotnull(key)).select(key, "file_date")
     long_ago = calendar_day(date.min)
     stored_on = F.coalesce("file_date", long_ago) if resume_dates else long_ago
-    stored_keys = stored.where(F.isnotnull(key)).select(key, stored_on.alias("stored_on"))
+    in_range = F.col(key).between(*claims.agg(F.min(key), F.max(key)).first())
+    stored_keys = stored.where(in_range).select(key, stored_on.alias("stored_on"))
     known = lookup(stored_keys, claims.select(key).distinct(), [key], "semi")
     dates = (
         stack([claims, known])

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardvigil.operators.frames import stack
@@ -94,31 +94,36 @@ def personalised_rank(
     One side's scores depend only on the other side's scores a step earlier. Each pass therefore
     carries two consecutive steps across the edges in a single direction, which halves the work.
     """
-    sides = edges.columns
+    here, there = seeded_side, _ = edges.columns
     seeds = pin(seeds.distinct().withColumn("seeded", F.lit(True)), "seeds")
-    edges = pin(lookup(edges, seeds, sides[:1]), "edges")
-    hot = {side: find_hot_groups(edges, [side]) for side in sides}
-    seed_count = edges.where("seeded").select(sides[0]).distinct().count()
-    base = {sides[0]: f"IF(bool_or(seeded), 1D / {max(seed_count, 1)}, 0D)", sides[1]: "0D"}
+    edges = pin(lookup(edges, seeds, [seeded_side]), "edges")
+    hot = {side: find_hot_groups(edges, [side]) for side in (here, there)}
+    seed_count = edges.where("seeded").select(seeded_side).distinct().count()
 
-    def gather(rows: DataFrame, side: str, now: str, following: str) -> DataFrame:
-        totals = ["count(*) AS degree", f"{now} AS now", f"{following} AS following"]
-        return rows.groupBy(side).agg(*map(F.expr, totals))
+    def base(side: str) -> Column:
+        share = 1 / seed_count if seed_count and side == seeded_side else 0.0
+        return F.when(F.bool_or("seeded"), share).otherwise(0.0)
 
-    def cross(scores: DataFrame, here: str, there: str) -> DataFrame:
-        updated = f"{1 - damping}D * {base[there]} + {damping}D * sum({{}} / degree)"
-        offered = lookup(edges, scores, [here], "inner", hot[here])
-        return gather(offered, there, updated.format("now"), updated.format("following"))
+    def per_node(rows: DataFrame, side: str, now: Column, following: Column) -> DataFrame:
+        degree = F.count("*").alias("degree")
+        return rows.groupBy(side).agg(degree, now.alias("now"), following.alias("following"))
 
-    def result(scores: DataFrame, side: str, score: str) -> DataFrame:
-        return scores.selectExpr(f"'{side}' AS side", f"{side} AS node", "degree", f"{score} AS score")
+    def cross(scores: DataFrame, here: str, there: str) -> DataFrame:
+        now, following = (
+            (1 - damping) * base(there) + damping * F.sum(F.col(step) / F.col("degree"))
+            for step in ("now", "following")
+        )
+        return per_node(lookup(edges, scores, [here], "inner", hot[here]), there, now, following)
 
-    here, there = sides
-    scores = gather(edges, here, base[here], f"{1 - damping}D * {base[here]}")
+    scores = per_node(edges, here, base(here), (1 - damping) * base(here))
     for step in range(1, steps):
         scores = cross(scores, here, there)
         here, there = there, here
         # Passes within one query share the shuffles of the edges, so lineage is cut only rarely.
         if step % PASSES_PER_QUERY == 0 or step == steps - 1:
             scores = pin(scores, "scores")
-    return stack([result(scores, here, "following"), result(cross(scores, here, there), there, "now")])
+    final = [
+        scores.select(F.lit(here), here, "degree", "following"),
+        cross(scores, here, there).select(F.lit(there), there, "degree", "now"),
+    ]
+    return stack(side.toDF("side", "node", "degree", "score") for side in final)

@@ -15,6 +15,8 @@ DEFAULT_MAX_GROUP_ROWS = 100_000
 SAMPLE_HITS = 100
 # Any group beyond this many of the largest holds at most 1/20,000 of the rows, and stays whole.
 MAX_HOT_GROUPS = 20_000
+# Pieces are hashed to tasks, so there must be several per core for the load to even out.
+PIECES_PER_CORE = 16
 MAX_PIECES = 50_000
 MAX_SALTS = 1_000
 
@@ -49,8 +51,10 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     if not largest:
         return None
     member = F.expr(f"{fingerprint} IN ({', '.join(f'{row.fingerprint}L' for row in largest)})")
-    needed = int(sum(row["count"] for row in largest) / fraction / limit)
-    pieces = min(max(needed, 2 * spark.sparkContext.defaultParallelism), MAX_PIECES)
+    sampled = sum(row["count"] for row in largest)
+    cores = spark.sparkContext.defaultParallelism
+    wanted = max(sampled / fraction / limit, PIECES_PER_CORE * cores)
+    pieces = max(int(min(wanted, sampled / 2, MAX_PIECES)), 2)
     return HotGroups(member, sample.where(member), pieces)
 
 

@@ -130,7 +130,8 @@ class Load:
             self.warehouse.ledger.record(self.files, self._load_numbers, self.run_time)
 
     def _stage_source(self, source: BankSource) -> None:
-        self._staged[source.dimension] = staging.stage_source(self.warehouse, source)
+        changes = staging.stage_source(self.warehouse, source)
+        self._staged[source.dimension] = changes.agg(F.max("update_dt")).first()[0]
 
     def _stage_files(self) -> None:
         deliveries = self.files.select("feed", "file_date").distinct().collect()

@@ -5,7 +5,7 @@ Whatever cannot be staged goes to a quarantine table, once, however often it is
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,12 +83,18 @@ def stage_terminals(warehouse: Warehouse, files: DataFrame) -> tuple[DataFrame,
     return readable.select("file_name", "row_no", *columns), whole_dates
 
 
-def stage_source(warehouse: Warehouse, source: BankSource) -> datetime | None:
-    """Stage a bank table's changes and keys, and return the latest change time among them.
+def stage_changes(warehouse: Warehouse, source: BankSource) -> DataFrame:
+    """Stage the rows of a bank table that changed since its mark, and return them."""
+    staging = warehouse.staging(source.dimension)
+    staging.replace(source.changes(warehouse.load_marks.get(source.dimension.name)))
+    return staging.read()
+
+
+def stage_source(warehouse: Warehouse, source: BankSource) -> DataFrame:
+    """Stage a bank table's changes and all its keys, and return the changes.
 
     The keys are read second, so that a row created in between isn't taken for deleted.
     """
-    staging = warehouse.staging(source.dimension)
-    staging.replace(source.changes(warehouse.load_marks.get(source.dimension.name)))
+    changes = stage_changes(warehouse, source)
     warehouse.key_set(source.dimension).replace(source.keys())
-    return staging.read().agg(F.max("update_dt")).first()[0]
+    return changes

@@ -238,7 +238,8 @@ def walks_back(seconds: int) -> str:
                trans_date AS first_dt, amt AS first_amt
         FROM numbered WHERE oper_result = 'SUCCESS'
         UNION ALL
-        SELECT w.card_num, w.place, w.trans_id, w.trans_date, w.amt, rejects + 1, r.trans_date, r.amt
+        SELECT w.card_num, w.place, w.trans_id, w.trans_date, w.amt,
+               rejects + 1, r.trans_date, r.amt
         FROM walk w JOIN numbered r ON r.card_num = w.card_num AND r.place = w.place - rejects - 1
         WHERE r.oper_result = 'REJECT' AND r.amt > first_amt
           AND date_diff('second', r.trans_date, w.trans_date) < {seconds})

@@ -109,8 +109,8 @@ def source_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each row of the bank's tables last changed."""
-    export = Export(spark, data_dir)
-    return _per_source(lambda d: export.source(d).rows.select(d.key, change_time().alias("changed")))
+    export, changed = Export(spark, data_dir), change_time().alias("changed")
+    return _per_source(lambda d: export.source(d).rows.select(d.key, changed))
 
 
 def latest_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,13 +87,10 @@ def extract_source_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the changes and keys of the three bank tables, and list the staged changes."""
     export = Export(spark, data_dir)
     warehouse = warehouse_copy(export)
-    run_together(spark, [partial(staging.stage_source, warehouse, s) for s in export.sources()])
+    steps = [partial(staging.stage_source, warehouse, source) for source in export.sources()]
     return stack(
-        warehouse.staging(dimension)
-        .read()
-        .select(F.lit(dimension.name), dimension.key, "update_dt")
-        .toDF("source_name", "row_key", "update_dt")
-        for dimension in BANK_DIMENSIONS
+        changes.selectExpr(f"'{d.name}' AS source_name", f"{d.key} AS row_key", "update_dt")
+        for d, changes in zip(BANK_DIMENSIONS, run_together(spark, steps))
     )
 
 

@@ -151,7 +151,7 @@ def greatest_first(*columns: str) -> str:
 
 
 def new_versions(dimension: Dimension, batch: str, source: str, run_time: str) -> str:
-    """The versions that a merge starts, each with ``had_version``: whether its key had an open one."""
+    """The versions that a merge starts, with ``had_version`` if the key had an open one."""
     key, attributes = dimension.key, dimension.attributes
     edited = " OR ".join(f"b.{name} IS DISTINCT FROM c.{name}" for name in attributes)
     return f"""

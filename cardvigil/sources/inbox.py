@@ -171,7 +171,9 @@ def manifest(
     if ledger is not None:
         sightings.append(ledger.select("file_name", "feed", F.lit(True).alias("loaded")))
     status = (
-        F.when(F.isnull("file_date"), "undated").when(F.col("loaded"), "loaded").otherwise("pending")
+        F.when(F.isnull("file_date"), "undated")
+        .when(F.col("loaded"), "loaded")
+        .otherwise("pending")
     )
     return (
         stack(sightings)

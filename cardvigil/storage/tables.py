@@ -48,6 +48,10 @@ class Table(ABC):
     def _first_folder(self) -> str:
         """The folder in which the table is created."""
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def exists(self) -> bool:
         return self.base is not None or bool(self._folders())
 

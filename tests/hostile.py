@@ -41,17 +41,19 @@ class _Maker:
     def with_copies(self, rows: list) -> list:
         return rows + self.random.choices(rows, k=len(rows) // 6)
 
-    def entities(self) -> dict:
+    def card(self) -> tuple:
         padded = [*CARDS, *[f"{card}  " for card in CARDS], "   "]
-        return {
-            "card": lambda: (self.pick(padded), self.pick([*ACCOUNTS, "a9"])),
-            "account": lambda: (self.pick(ACCOUNTS), self.moment(0.3), self.pick([*CLIENTS, "c9"])),
-            "client": lambda: (
-                *(self.pick(CLIENTS), self.pick(["Доу", "Doe"]), "Sam", self.pick(["X"], 0.5), None),
-                *(self.pick(PASSPORTS), self.moment(0.3), self.pick(["1", "2", "same"], 0.4)),
-            ),
-            "terminal": lambda: (self.pick(TERMINALS), "POS", self.pick(CITIES), self.pick(["x", "y"])),
-        }
+        return self.pick(padded), self.pick([*ACCOUNTS, "a9"])
+
+    def account(self) -> tuple:
+        return self.pick(ACCOUNTS), self.moment(0.3), self.pick([*CLIENTS, "c9"])
+
+    def client(self) -> tuple:
+        person = self.pick(CLIENTS), self.pick(["Доу", "Doe"]), "Sam", self.pick(["X"], 0.5), None
+        return *person, self.pick(PASSPORTS), self.moment(0.3), self.pick(["1", "2", "same"], 0.4)
+
+    def terminal(self) -> tuple:
+        return self.pick(TERMINALS), "POS", self.pick(CITIES), self.pick(["x", "y"])
 
     def history(self, entity, size: int) -> list:
         def end():
@@ -63,7 +65,7 @@ class _Maker:
     def source(self, entity, history: list) -> list:
         """A few stored rows and a few new ones, so that some keys vanish and some don't change."""
         states = [row[:-3] for row in self.random.choices(history, k=3)] + [entity(), entity()]
-        late = [at("30 09:41:07"), at("30 12:00"), at("31 02:30"), at("31 02:30:01"), at("31 10:00")]
+        late = [*map(at, ["30 09:41:07", "30 12:00", "31 02:30", "31 02:30:01", "31 10:00"])]
         return [(*state, self.moment(0.2), self.pick(late, 0.2)) for state in states + states[:3]]
 
     def transactions(self) -> list:
@@ -75,13 +77,10 @@ class _Maker:
                 time += timedelta(seconds=self.pick(PAUSES[:8] if guessing else PAUSES, 0))
                 amount = amount - 1 if guessing else self.random.choice([-1, 0, 9, 9, 9])
                 result = self.pick(["REJECT"] * 12 + ["SUCCESS"] * 5 + ["Reject"], 0.02)
-                rows.append(
-                    (
-                        self.pick([f"{len(rows):04}"] * 9 + ["0001"], 0.04),
-                        *(self.pick([time], 0.02), card, self.pick(["PAYMENT", "CASH_OUT"])),
-                        *(self.pick([Decimal(amount)], 0.02), result, self.pick([*TERMINALS, "t9"])),
-                    )
-                )
+                trans_id = self.pick([f"{len(rows):04}"] * 9 + ["0001"], 0.04)
+                what = self.pick([time], 0.02), card, self.pick(["PAYMENT", "CASH_OUT"])
+                outcome = self.pick([Decimal(amount)], 0.02), result
+                rows.append((trans_id, *what, *outcome, self.pick([*TERMINALS, "t9"])))
         return self.with_copies(rows)
 
     def lines(self, stored: list) -> list:
@@ -92,32 +91,36 @@ class _Maker:
         def renamed(row: tuple) -> tuple:
             return (self.pick(["n1", "n2", "n3", "n4", "n5", "n6", "n7", "n8"], 0.2), *row[1:])
 
-        odd_values = ["2024-03-31 02:30:00;1,005", ";-0.004", "2024-02-30 10:00:00;1", "30.03.2024;1"]
-        odd_values += [";99999999,995", ";1e3", ";٣", ";5,", " 2024-03-30 10:00:00;1"]
+        odd_values = ["2024-03-31 02:30:00;1,005", ";-0.004", "2024-02-30 10:00:00;1"]
+        odd_values += ["30.03.2024;1", ";99999999,995", ";1e3", ";٣", ";5,"]
+        odd_values += [" 2024-03-30 10:00:00;1"]
         broken = ["", ";;;;;;", ";;;;;;;", *[f"b;{values};k1;;;t1" for values in odd_values]]
-        files = lines_of("transactions_31032024_empty.txt") + lines_of("transactions_130032024", "x")
+        files = lines_of("transactions_31032024_empty.txt")
+        files += lines_of("transactions_130032024", "x")
         for name in ("30032024_x", "30032024_y", "01042024_x"):
             resent, late = self.random.choices(stored, k=4), self.random.choices(stored, k=8)
             rows = [*resent, *map(renamed, late)]
             files += lines_of(f"transactions_{name}.txt", *map(line, rows), *broken)
         return files
 
-    def workbooks(self, terminal) -> list:
+    def workbooks(self) -> list:
         def entry() -> tuple:
             day = self.pick([45352, 45380, "2024-03-02", "2024-3-2", "2024-02-30", "45352"])
             return day, self.pick([*PASSPORTS, "p7", "p8", "p9"])
 
         files = []
         for day in ("30032024", "31032024", "01042024"):
-            files.append((f"terminals_{day}_x.xlsx", workbook(*[terminal() for _ in range(4)], [])))
+            terminals = [self.terminal() for _ in range(4)]
+            files.append((f"terminals_{day}_x.xlsx", workbook(*terminals, [])))
             files.append((f"passport_blacklist_{day}_x", workbook(*[entry() for _ in range(9)])))
         return files
 
 
 def hostile_tables(seed: int) -> dict[str, list]:
     maker = _Maker(seed)
-    entities, tables = maker.entities(), {}
-    for name, entity in entities.items():
+    tables = {}
+    for entity in (maker.card, maker.account, maker.client, maker.terminal):
+        name = entity.__name__
         history = tables[f"{name}_history"] = maker.history(entity, 14 if name == "card" else 11)
         if name != "terminal":
             tables[f"bank_{name}s"] = maker.source(entity, history)
@@ -127,7 +130,7 @@ def hostile_tables(seed: int) -> dict[str, list]:
         "fact_transactions": stored,
         "fact_blacklist": entries,
         "transaction_lines": maker.lines(stored),
-        "feed_workbooks": maker.workbooks(entities["terminal"]),
+        "feed_workbooks": maker.workbooks(),
     }
 
 

@@ -45,7 +45,8 @@ class SqlWarehouse:
             self._advance("terminals", f"TIMESTAMP '{day}'")
 
     def report(self, report_time: datetime) -> None:
-        events = fraud_sql.report(fraud_sql.LATEST_TRANSACTIONS, False, f"TIMESTAMP '{report_time}'")
+        stamp = f"TIMESTAMP '{report_time}'"
+        events = fraud_sql.report(fraud_sql.LATEST_TRANSACTIONS, report_time=stamp)
         self.database.execute(f"INSERT INTO mart {events} WHERE event_dt > {sql.mark('rep_fraud')}")
         self._advance("rep_fraud", "SELECT max(event_dt) FROM mart")
 

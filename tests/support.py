@@ -108,9 +108,10 @@ def assert_matches(actual: DataFrame, database, sql: str) -> int:
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
     inexact = [field.name for field in found.schema if pa.types.is_floating(field.type)]
     exact = [name for name in found.column_names if name not in inexact]
-    assert_same(*[list(zip(*side.select(exact).to_pydict().values())) for side in (found, expected)])
+    sides = found, expected
+    assert_same(*[list(zip(*side.select(exact).to_pydict().values())) for side in sides])
     for name in inexact:
-        ours, theirs = (side.sort_by([(c, "ascending") for c in exact]) for side in (found, expected))
+        ours, theirs = (side.sort_by([(column, "ascending") for column in exact]) for side in sides)
         assert ours[name].to_pylist() == pytest.approx(theirs[name].to_pylist(), 1e-9, 1e-15)
     return found.num_rows
 
@@ -122,9 +123,8 @@ def open_database(folder: str):
         database.execute(f"CREATE TABLE {name} AS FROM '{folder}/{name}.parquet'")
     workbooks = pq.read_table(f"{folder}/feed_workbooks.parquet").to_pylist()
     cells = [(book["file_name"], *row) for book in workbooks for row in _skim(book["content"])]
-    schema = model.schema_of(
-        file_name=model.TEXT, row_no=model.INT, **dict.fromkeys("abcd", model.TEXT), number=model.INT
-    )
+    texts = dict.fromkeys("abcd", model.TEXT)
+    schema = model.schema_of(file_name=model.TEXT, row_no=model.INT, **texts, number=model.INT)
     database.register("skimmed", arrow_table(cells, schema))
     database.execute("CREATE TABLE sheet_cells AS SELECT *, number = 1 AS a_is_number FROM skimmed")
     return database

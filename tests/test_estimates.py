@@ -29,9 +29,11 @@ def exact(folder):
 def test_active_cards_are_within_five_percent(spark, folder, exact):
     truth = exact(
         2,
-        """WITH used AS (SELECT trans_date::DATE AS day, oper_type, card_num, count(*) AS n
-                         FROM fact_transactions WHERE card_num NOT NULL AND day NOT NULL GROUP BY ALL)
-           SELECT d.day, d.oper_type, sum(n) FILTER (u.day = d.day), count(*) FILTER (u.day = d.day),
+        """WITH used AS (
+               SELECT trans_date::DATE AS day, oper_type, card_num, count(*) AS n
+               FROM fact_transactions WHERE card_num NOT NULL AND day NOT NULL GROUP BY ALL)
+           SELECT d.day, d.oper_type,
+                  sum(n) FILTER (u.day = d.day), count(*) FILTER (u.day = d.day),
                   count(DISTINCT card_num) FILTER (u.day > d.day - 7), count(DISTINCT card_num)
            FROM (SELECT DISTINCT day, oper_type FROM used) d
            JOIN used u ON u.oper_type IS NOT DISTINCT FROM d.oper_type AND u.day <= d.day

@@ -20,7 +20,8 @@ READINGS = {
         "-0,005": Decimal("-0.01"),
         "0" * 50 + "1," + "9" * 50: Decimal("2.00"),
         "99999999,994": Decimal("99999999.99"),
-        **dict.fromkeys(["99999999,995", "1 204,70", "3,410,25", "+1", ",5", "1e3", "1\n", "", None]),
+        **dict.fromkeys(["99999999,995", "1 204,70", "3,410,25"]),
+        **dict.fromkeys(["+1", ",5", "1e3", "1\n", "", None]),
     },
     parsing.parse_time: {
         "2024-03-31 02:30:00": at("31 02:30"),

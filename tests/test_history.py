@@ -16,6 +16,8 @@ from tests.support import assert_same, at, frame
 
 RUN = at("9 10:00")
 SECOND = timedelta(seconds=1)
+VALUES = st.sampled_from([None, "A", "B"])
+SNAPSHOTS = st.dictionaries(st.sampled_from("123456"), VALUES, min_size=2)
 
 
 def merge(spark, stored, batch, keys, run_time=RUN) -> tuple[list, list]:
@@ -95,7 +97,7 @@ def test_row_deleted_between_the_two_extracts(spark):
 
 
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.dictionaries(st.sampled_from("123456"), st.sampled_from([None, "A", "B"]), min_size=2), min_size=3, max_size=3))
+@given(st.lists(SNAPSHOTS, min_size=3, max_size=3))
 def test_any_snapshots_leave_unbroken_chains(spark, snapshots):
     stored = []
     for day, snapshot in enumerate(snapshots, start=1):

@@ -78,7 +78,8 @@ def test_a_second_setup_touches_nothing(spark, export, tmp_path):
     files = set(tmp_path.rglob("*"))
     set_up_warehouse(spark, str(tmp_path), export.sources())
     assert set(tmp_path.rglob("*")) == files
-    assert warehouse.load_marks.read(["cards", "clients"]) == {"cards": at("5"), "clients": FIRST_MARK}
+    marks = warehouse.load_marks.read(["cards", "clients"])
+    assert marks == {"cards": at("5"), "clients": FIRST_MARK}
 
 
 def test_initial_load(spark, dirty_export, expected):
@@ -96,19 +97,24 @@ def test_initial_load(spark, dirty_export, expected):
 
 
 def test_daily_load_lists_what_changed(spark, dirty_export, expected):
-    before = {entity: bag(expected.rows(f"FROM {entity.table}")) for entity in (*FACTS, *DIMENSIONS)}
+    def content(entity) -> Counter:
+        return bag(expected.rows(f"FROM {entity.table}"))
+
+    before = {entity: content(entity) for entity in (*FACTS, *DIMENSIONS)}
     expected.load(expected.oldest_dates(), NEXT_LOAD)
 
     def action(entity, row: tuple) -> tuple:
         if entity in FACTS:
             return "appended", row[1]
         start, end, deleted = row[-3:]
-        return ("closed", end) if end != OPEN_END else ({"N": "opened", "Y": "deleted"}[deleted], start)
+        if end != OPEN_END:
+            return "closed", end
+        return {"N": "opened", "Y": "deleted"}[deleted], start
 
     changes = [
         (entity.table, row[0], *action(entity, row))
         for entity, stored in before.items()
-        for row in (bag(expected.rows(f"FROM {entity.table}")) - stored).elements()
+        for row in (content(entity) - stored).elements()
     ]
     assert {change[2] for change in changes} == {"appended", "opened", "closed", "deleted"}
     assert_same(jobs.daily_load(spark, dirty_export), changes)
@@ -123,7 +129,7 @@ def test_restart_drill(spark, dirty_export, expected):
                    {loading_sql.mark(d.name)} AS mark FROM {d.table}"""
         for d in DIMENSIONS
     ]
-    facts = [f"SELECT '{fact.table}', count(*), NULL, NULL, NULL FROM {fact.table}" for fact in FACTS]
+    facts = [f"SELECT '{f.table}', count(*), NULL, NULL, NULL FROM {f.table}" for f in FACTS]
     states = loading_sql.union_all(histories + facts)
     assert_matches(jobs.daily_load_restart(spark, dirty_export), expected.database, states)
 

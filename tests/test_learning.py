@@ -48,7 +48,8 @@ def test_reject_probability_beats_the_base_rate(spark, folder, database):
     decided = "FROM fact_transactions WHERE oper_result IN ('SUCCESS', 'REJECT')"
     scored = learning.learn_reject_probability(spark, folder)
     columns = "trans_id, trans_date, card_num, amt, oper_result = 'REJECT' AS rejected"
-    assert_matches(scored.drop("p_reject"), database, f"SELECT {columns} {decided} AND NOT {EARLIER}")
+    held_out = f"SELECT {columns} {decided} AND NOT {EARLIER}"
+    assert_matches(scored.drop("p_reject"), database, held_out)
 
     rate = f"SELECT avg((oper_result = 'REJECT')::INT) {decided} AND {EARLIER}"
     ((base_rate,),) = database.sql(rate).fetchall()
@@ -81,7 +82,8 @@ def test_segments_explain_over_a_third_of_the_variance(spark, folder, database):
         GROUP BY ALL HAVING count(*) >= 5"""
     assert_matches(segmented.drop("segment"), database, features)
     found = segmented.toPandas()
-    scaled = (found[SEGMENT_FEATURES] - found[SEGMENT_FEATURES].mean()) / found[SEGMENT_FEATURES].std()
+    values = found[SEGMENT_FEATURES]
+    scaled = (values - values.mean()) / values.std()
     within = scaled - scaled.groupby(found.segment).transform("mean")
     assert set(found.segment) == {0, 1, 2, 3}
     assert (within**2).to_numpy().sum() <= 0.65 * (scaled**2).to_numpy().sum()

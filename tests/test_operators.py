@@ -75,7 +75,8 @@ def test_periods_equal_brute_force(spark, max_versions):
     assert (periods.crowded is not None) == (max_versions == "3")
     table = frame(spark, events, "key string, time timestamp_ntz")
     assert_same(periods.attach(table, "time"), [(*e, v[1]) for e in events for v in holding(*e)])
-    assert_same(periods.timeline().attach(table, "time", "left"), [(*e, winner(*e)) for e in events])
+    resolved = periods.timeline().attach(table, "time", "left")
+    assert_same(resolved, [(*event, winner(*event)) for event in events])
 
 
 def skewed_rows(spark):
@@ -152,7 +153,8 @@ def test_rank_equals_stepwise_updates(spark, steps):
 def test_bloom_filter_misses_nothing_and_rarely_errs(spark):
     keys = spark.range(40_000).selectExpr("lpad(id, 9, '0') AS key", "id % 2 = 0 AS stored")
     bloom = build_filter(keys.where("stored"), "key", capacity=20_000)
-    hits = dict(probe_filter(keys, "key", bloom, "hit").where("hit").groupBy("stored").count().collect())
+    passed = probe_filter(keys, "key", bloom, "hit").where("hit")
+    hits = dict(passed.groupBy("stored").count().collect())
     assert hits[True] == 20_000
     assert hits[False] < 100
     assert bloom.count() * 24 <= 20_000 * 4

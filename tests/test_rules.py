@@ -1,6 +1,6 @@
 """The five rules at their boundaries, on cases worked out by hand.
 
-Each case has a card, an account and a client of its own, all named after it. The people are made up.
+Each case has its own card, account and client, all named after it. The people are made up.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from cardvigil.fraud.enrichment import Versions
 from cardvigil.fraud.events import detect_events
 from cardvigil.model import OPEN_END, TRANSACTIONS
 from cardvigil.sources.export import Export
-from tests.support import at, write_export
+from tests.support import assert_same, at, write_export
 
 # Operations are written as "day time terminal", or as "day time amount result" at terminal A.
 OPERATIONS = {
@@ -62,11 +62,15 @@ def cases(tmp_path_factory) -> str:
     cities = {"A": "Aton", "B": "Bton", "nowhere": None}
     return write_export(
         tmp_path_factory.mktemp("cases"),
-        fact_transactions=[transaction(c, o) for c, ops in OPERATIONS.items() for o in ops.split(",")],
+        fact_transactions=[
+            transaction(case, one) for case, text in OPERATIONS.items() for one in text.split(",")
+        ],
         fact_blacklist=[(case, at("2")) for case in LIMITED],
         card_history=[(f"{case}  ", case, *live) for case in OPERATIONS],
         account_history=[(case, limit, case, *live) for case, limit in limits.items()],
-        client_history=[(c, "Doe", "Sam", None, None, c, to, "1", *live) for c, to in limits.items()],
+        client_history=[
+            (case, "Doe", "Sam", None, None, case, limits[case], "1", *live) for case in OPERATIONS
+        ],
         terminal_history=[
             *[(terminal, "POS", city, "x", *live) for terminal, city in cities.items()],
             ("moved", "POS", "Aton", "x", at("1"), at("1 11:59:59"), "N"),
@@ -86,7 +90,7 @@ def cases(tmp_path_factory) -> str:
 def test_events(spark, cases, versions, rejects, further):
     export, thresholds = Export(spark, cases), rules.Thresholds(guess_rejects=rejects)
     events = detect_events(export.read(TRANSACTIONS), export, versions, thresholds).collect()
-    assert sorted((e.card_num, e.event_type, e.event_dt) for e in events) == sorted(ALWAYS | further)
+    assert_same([(e.card_num, e.event_type, e.event_dt) for e in events], list(ALWAYS | further))
     assert {event.fio for event in events} == {"Doe Sam "}
 
 

@@ -1,4 +1,4 @@
-"""Streams cut into shuffled batches, stopped, and made to replay a batch that was already written."""
+"""Streams cut into shuffled batches, stopped, and made to replay a batch already written."""
 
 from __future__ import annotations
 
@@ -99,7 +99,7 @@ def test_alerts_do_not_depend_on_arrival(spark, export, dirty_database, tmp_path
 
 
 def test_late_changes_fall_into_place_in_the_history(spark, export, tmp_path):
-    stored = [("a", None, "old", at("1"), OPEN_END, "N"), ("b", None, "old", at("1"), OPEN_END, "N")]
+    stored = [(account, None, "old", at("1"), OPEN_END, "N") for account in "ab"]
     batches = [
         [("a", None, "new", at("6")), ("b", None, "old", at("5")), ("a", None, "stale", at("1"))],
         [("a", None, "new", at("4")), (None, None, "keyless", at("4"))],
@@ -148,8 +148,12 @@ def test_each_new_passport_is_announced_once(export, dirty_database, tmp_path):
 
 
 def test_the_continuous_cycle_ends_where_daily_loads_would(export, dirty_database, tmp_path):
-    warehouse, folder, now = warehouse_copy(export), deliver(export, tmp_path, ""), datetime(2024, 4, 3)
-    bank = [ChangeFeed(s.dimension, export.change_stream(s.dimension), s.keys) for s in export.sources()]
+    warehouse, folder = warehouse_copy(export), deliver(export, tmp_path, "")
+    now = datetime(2024, 4, 3)
+    bank = [
+        ChangeFeed(source.dimension, export.change_stream(source.dimension), source.keys)
+        for source in export.sources()
+    ]
 
     def new_job() -> ContinuousCycle:
         return ContinuousCycle(warehouse, folder, bank, clock=lambda: now)

@@ -148,21 +148,23 @@ class Sequences:
         if self.sliced is None:
             return replace(self, whole=whole)
 
+        # The rows are read twice, which would repeat every earlier step.
+        sliced = pin(self.sliced, "hot-rows") if POSITION in self.sliced.columns else self.sliced
         carried = {f"_carried_{name}": feature for name, feature in features.items()}
         other_slices = so_far(self._group_of_part(), [f"{PART}.{SLICE}"], False)
         carry = (
-            self.sliced.groupBy(PART)
+            sliced.groupBy(PART)
             .agg(*[f.aggregate(f.column).alias(name) for name, f in carried.items()])
             .withColumns({n: f.aggregate(F.col(n)).over(other_slices) for n, f in carried.items()})
         )
-        in_slice = so_far([PART], self._order_of(self.sliced), inclusive)
+        in_slice = so_far([PART], self._order_of(sliced), inclusive)
         merged = {
             name: f.merge(F.col(f"_carried_{name}"), f.aggregate(f.column).over(in_slice))
             for name, f in features.items()
         }
         # Each task hashes only the totals of its own slices, and so needn't sort for the join.
-        sliced = self.sliced.join(carry.hint("shuffle_hash"), PART)
-        sliced = sliced.withColumns({**merged, **self._positions(self.sliced)}).drop(*carried)
+        sliced = sliced.join(carry.hint("shuffle_hash"), PART)
+        sliced = sliced.withColumns(merged | self._positions(sliced)).drop(*carried)
         return replace(self, whole=whole, sliced=sliced)
 
     def transform(self, row_wise: Callable[[DataFrame], DataFrame]) -> Sequences:

@@ -7,9 +7,6 @@ import pytest
 from cardvigil.session import start_session
 from tests import hostile, support
 
-# Tests run many tiny plans, for which the JVM's optimising compiler never pays off.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,7 +19,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "4",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Duser.timezone={zone} {QUICK_START}",
+            "spark.driver.extraJavaOptions": f"-Duser.timezone={zone}",
             "spark.sql.session.timeZone": zone,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.showConsoleProgress": "false",

@@ -101,10 +101,10 @@ def assert_same(actual: DataFrame | Sequence, expected: DataFrame | Sequence) ->
     )
 
 
-def assert_matches(actual: DataFrame, database, sql: str) -> int:
+def assert_matches(actual: DataFrame | pa.Table, database, sql: str) -> int:
     """Check names, types and rows against a statement's, and return the number of rows."""
     expected = database.sql(sql).to_arrow_table()
-    found = actual.toArrow()
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
     inexact = [field.name for field in found.schema if pa.types.is_floating(field.type)]
     exact = [name for name in found.column_names if name not in inexact]

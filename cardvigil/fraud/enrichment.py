@@ -15,8 +15,8 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardvigil.fraud.rules import document_limits, guess_pattern, looking_back
-from cardvigil.functions.measures import flag
+from cardvigil.fraud.rules import ROWS_BACK, document_limits, guess_pattern, looking_back
+from cardvigil.functions.measures import all_of, flag
 from cardvigil.functions.text import strip_padding
 from cardvigil.functions.times import day_of, seconds_between
 from cardvigil.functions.versions import not_deleted
@@ -31,6 +31,7 @@ from cardvigil.model import (
     TRANSACTIONS,
     Dimension,
 )
+from cardvigil.operators.copies import fold_copies, unfold_copies
 from cardvigil.operators.periods import FROM, TO, Periods
 from cardvigil.operators.sequences import Sequences, running_sum
 from cardvigil.operators.skew import HotGroups, find_hot_groups, salted_join
@@ -55,7 +56,7 @@ LINKS = {CARDS: "card_num", ACCOUNTS: "account", CLIENTS: "client_id", TERMINALS
 # the holder and of the terminal travel as two structs, which Spark copies whole.
 _STARTS = [f"{dimension.name}_from" for dimension in DIMENSIONS]
 _LEADING_ORDER = ["trans_date", "trans_id", *_STARTS, "card_num"]
-_ROW_ORDER = [*_LEADING_ORDER, *TRANSACTIONS.columns[3:], "holder", "site", "entry_dt"]
+_ROW_ORDER = [*_LEADING_ORDER, *TRANSACTIONS.columns[3:], "holder", "site", "entry_dt", "copy_no"]
 _HOLDER = [
     *["stored_card_num", "account", "cards_to", "cards_deleted"],
     *["valid_to", "client_id", "accounts_to", "accounts_deleted"],
@@ -162,17 +163,27 @@ class Enrichment:
     """
 
     def __init__(self, transactions: DataFrame, stored: Stored, versions: Versions = Versions.ALL):
-        self._transactions = transactions.where(
-            "trans_date IS NOT NULL AND card_num IS NOT NULL AND terminal IS NOT NULL"
-        )
         steps = [
             partial(_packed_holders, stored, versions),
             partial(_packed_terminals, stored, versions),
-            partial(find_hot_groups, self._transactions, ["card_num"]),
-            partial(find_hot_groups, self._transactions, ["terminal"]),
+            partial(self._measure, transactions),
         ]
-        prepared = run_together(stored.spark, steps)
-        self._holders, self._terminals, self._hot_cards, self._hot_terminals = prepared
+        self._holders, self._terminals, _ = run_together(stored.spark, steps)
+
+    def _measure(self, transactions: DataFrame) -> None:
+        """Find the hot cards and terminals, after folding any flood of copies of one row."""
+
+        def hot_groups(rows: DataFrame, *key_sets: list[str]) -> list[HotGroups | None]:
+            searches = [partial(find_hot_groups, rows, keys) for keys in key_sets]
+            return run_together(rows.sparkSession, searches)
+
+        links, by_key = ["trans_date", "card_num", "terminal"], (["card_num"], ["terminal"])
+        usable = transactions.where(all_of(map(F.isnotnull, links)))
+        self._floods, *hot = hot_groups(usable, links, *by_key)
+        self._transactions = fold_copies(usable, self._floods, leading=ROWS_BACK, trailing=1)
+        if self._floods:
+            hot = hot_groups(self._transactions, *by_key)
+        self._hot_cards, self._hot_terminals = hot
 
     def card_days(self) -> Sequences:
         """Each card's rows of each day in order, with what the rules ask about their neighbours."""
@@ -180,7 +191,8 @@ class Enrichment:
         def expand(transactions: DataFrame, hot: HotGroups | None) -> DataFrame:
             located = self._locate(transactions)
             if hot:
-                holders = self._holders.transform(lambda rows: rows.where(hot.member))
+                # Written on their own, the few hot holders show Spark that it can broadcast them.
+                holders = self._holders.transform(lambda rows: pin(rows.where(hot.member)))
                 return holders.attach(located, "trans_date", hot=hot)
             # Shuffle while the rows are still narrow, even if the holders can be broadcast.
             return self._holders.attach(located.repartition("card_num"), "trans_date")
@@ -194,7 +206,7 @@ class Enrichment:
         ahead = {"next_dt": ("trans_date", 1), "next_city": ("site.terminal_city", 1)}
         return (
             Sequences.split(self._transactions, keys, _ROW_ORDER, self._hot_cards, expand=expand)
-            .shift(**ahead, **looking_back(3))
+            .shift(**ahead, **looking_back(ROWS_BACK))
             .transform(lambda rows: _unpack(rows).withColumns(features))
         )
 
@@ -215,16 +227,17 @@ class Enrichment:
         ranked = rows.withColumn("client_seq", F.row_number().over(client_day))
         return _unpack(ranked.where("client_seq = 1"))
 
-    def numbered_rows(self) -> DataFrame:
-        """The rows of ``card_days``, also numbered within each client's day as ``client_seq``."""
-        count, keys = running_sum(F.lit(1)), ["client_id", "day"]
-        owned = self._holders.attach(self._transactions, "trans_date", hot=self._hot_cards)
-        hot = find_hot_groups(owned.select("holder.client_id", "trans_date"), ["client_id"])
-        rows = self.card_days().running(card_seq=count).rows()
-        rows = pin(rows, "card-days") if hot else rows
+    def numbered_rows(self, *columns: str) -> DataFrame:
+        """Some columns of ``card_days``, and each row's ``client_seq`` within its client's day."""
         # The place among the card's rows settles all remaining ties, the same way in both orders.
-        by_client = Sequences.split(rows, keys, [*_LEADING_ORDER, "card_seq"], hot)
-        return by_client.running(client_seq=count).rows()
+        keys, order = ["client_id", "day"], [*_LEADING_ORDER, "card_place"]
+        needed = dict.fromkeys([*columns, *keys, *order, "copies"])
+        rows = pin(self.card_days().with_places("card_place").rows().select(*needed), "card-days")
+        rows = Sequences.of(rows, keys, order).running(client_seq=running_sum("copies")).rows()
+        if self._floods:
+            rows = unfold_copies(rows, self._floods.pieces)
+            rows = rows.withColumn("client_seq", F.col("client_seq") - F.col("copy_offset"))
+        return rows.select(*columns, "client_seq")
 
     def _locate(self, transactions: DataFrame) -> DataFrame:
         located = self._terminals.attach(transactions, "trans_date", hot=self._hot_terminals)

@@ -24,6 +24,8 @@ AMOUNT_GUESSING = "trying to guess the balance"
 
 CITY_SECONDS = HOUR
 GUESS_SECONDS = 20 * MINUTE
+# The daily guessing rule measures its time from this many rows before the success.
+ROWS_BACK = 3
 
 
 @dataclass(frozen=True)
@@ -39,8 +41,8 @@ class Thresholds:
     guess_rejects: int = 2
 
     def __post_init__(self):
-        if not 1 <= self.guess_rejects <= 3:
-            raise ValueError("guess_rejects must be 1, 2 or 3")
+        if not 1 <= self.guess_rejects <= ROWS_BACK:
+            raise ValueError(f"guess_rejects must be between 1 and {ROWS_BACK}")
 
 
 def document_limits(listed: str = "entry_dt") -> dict[str, str]:
@@ -61,7 +63,7 @@ def card_rules(thresholds: Thresholds = Thresholds()) -> dict[str, Column]:
     return {
         DIFFERENT_CITIES: next_in_other_city(thresholds.city_seconds),
         AMOUNT_GUESSING: guess_pattern(thresholds.guess_rejects)
-        & began_within(thresholds.guess_seconds, rows_back=3),
+        & began_within(thresholds.guess_seconds, ROWS_BACK),
     }
 
 

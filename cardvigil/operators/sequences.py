@@ -167,6 +167,16 @@ class Sequences:
         sliced = sliced.withColumns(merged | self._positions(sliced)).drop(*carried)
         return replace(self, whole=whole, sliced=sliced)
 
+    def with_places(self, name: str) -> Sequences:
+        """Add a value that sorts each group as it stands now. It is cheaper than a row number."""
+
+        def placed(rows: DataFrame) -> DataFrame:
+            slice_no = F.col(SLICE) if SLICE in rows.columns else F.lit(0)
+            place = F.shiftleft(slice_no.cast("long"), 32) + F.col(POSITION)
+            return rows.withColumns(self._positions(rows)).withColumn(name, place)
+
+        return self.transform(placed)
+
     def transform(self, row_wise: Callable[[DataFrame], DataFrame]) -> Sequences:
         """Filter rows or add columns between two steps."""
         sliced = None if self.sliced is None else row_wise(self.sliced)

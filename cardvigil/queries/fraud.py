@@ -17,12 +17,11 @@ EVENT = ["trans_id", "event_dt", "card_num", "passport_num", "fio", "phone"]
 def fraud_enriched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest day's transactions, joined to every version, with the features of the rules."""
     export = Export(spark, data_dir)
-    rows = Enrichment(latest_transactions(export), export).numbered_rows()
-    return rows.select(
+    return Enrichment(latest_transactions(export), export).numbered_rows(
         *["trans_id", "trans_date", "card_num", "amt", "oper_result", "terminal", "terminal_city"],
         *["account", "valid_to", "client_id", "last_name", "first_name", "patronymic"],
         *["passport_num", "passport_valid_to", "phone", "entry_dt"],
-        *["gap_next_s", "next_city", "span_three_s", "guess_flag", "client_seq"],
+        *["gap_next_s", "next_city", "span_three_s", "guess_flag"],
     )
 
 

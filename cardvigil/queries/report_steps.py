@@ -120,8 +120,8 @@ def guess_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each enriched row in its client's day."""
     export = Export(spark, data_dir)
-    enriched = enrichment.Enrichment(latest_transactions(export), export).numbered_rows()
-    return enriched.select(*OPERATION, "client_id", "client_seq")
+    enriched = enrichment.Enrichment(latest_transactions(export), export)
+    return enriched.numbered_rows(*OPERATION, "client_id")
 
 
 def first_rows_past_a_limit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,6 +81,8 @@ class _Maker:
                 what = self.pick([time], 0.02), card, self.pick(["PAYMENT", "CASH_OUT"])
                 outcome = self.pick([Decimal(amount)], 0.02), result
                 rows.append((trans_id, *what, *outcome, self.pick([*TERMINALS, "t9"])))
+        for flooded in self.random.choices(rows, k=12):
+            rows += [flooded] * self.random.randrange(3, 10)
         return self.with_copies(rows)
 
     def lines(self, stored: list) -> list:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cardvigil.model import OPEN_END
 from cardvigil.operators.bloom import build_filter, probe_filter
+from cardvigil.operators.copies import fold_copies, unfold_copies
 from cardvigil.operators.graph import connected_components, nearest_sources, personalised_rank
 from cardvigil.operators.periods import MAX_VERSIONS_SETTING, Periods
 from cardvigil.operators.sequences import SLICE, Sequences, running_max, running_sum
@@ -79,6 +80,16 @@ def test_periods_equal_brute_force(spark, max_versions):
     assert_same(resolved, [(*event, winner(*event)) for event in events])
 
 
+def test_folded_copies_unfold_to_the_same_rows(spark):
+    sizes = {"flood": 25_000, "six": 6, "five": 5, "two": 2, "one": 1}
+    rows = frame(spark, [(key,) for key, size in sizes.items() for _ in range(size)], "key string")
+    with settings(spark, {MAX_GROUP_ROWS_SETTING: "1"}):
+        folded = fold_copies(rows, find_hot_groups(rows, ["key"]), leading=3, trailing=1)
+    flood = folded.where("key = 'flood'").orderBy("copy_no").collect()
+    assert [row.copies for row in flood] == [1, 1, 1, 24_996, 1]
+    assert dict(unfold_copies(folded, 4).distinct().groupBy("key").count().collect()) == sizes
+
+
 def skewed_rows(spark):
     """A third of the rows are copies of one row."""
     return spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key")

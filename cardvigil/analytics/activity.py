@@ -71,7 +71,7 @@ def burst_pieces(transactions: DataFrame) -> DataFrame:
             *_counts(),
             success_total().alias("success_amt"),
         )
-        .select(*BURST_SCHEMA.fieldNames())
+        .select(*BURST_SCHEMA.names)
     )
 
 

@@ -9,6 +9,7 @@ from cardvigil.fraud.enrichment import linkable
 from cardvigil.functions.measures import total
 from cardvigil.functions.times import day_of
 from cardvigil.model import ACCOUNTS, CARDS, CLIENTS, TERMINALS, TOTAL, TRANSACTIONS
+from cardvigil.operators.facts import stored_matches
 from cardvigil.operators.skew import find_hot_groups, lookup
 from cardvigil.sources.export import Stored
 from cardvigil.storage.scratch import pin
@@ -75,8 +76,8 @@ def duplicate_ids(transactions: DataFrame) -> DataFrame:
 def delivery_grades(files: DataFrame, parsed: DataFrame, stored: DataFrame) -> DataFrame:
     """Per waiting file: its invalid and late lines, and those that resend a stored id."""
     valid = F.isnull("reason")
-    sent_ids = parsed.where(valid).select("trans_id").dropna().distinct()
-    resent = pin(lookup(stored, sent_ids, ["trans_id"], "semi").distinct(), "resent")
+    parsed = pin(parsed.select("file_name", "file_date", "reason", *TRANSACTIONS.columns), "lines")
+    resent = pin(stored_matches(stored, parsed.where(valid), "trans_id").distinct(), "resent")
     stored_ids = resent.select("trans_id", F.lit(True).alias("id_stored")).distinct()
     stored_rows = resent.withColumn("row_stored", F.lit(True))
     compared = lookup(lookup(parsed, stored_ids, ["trans_id"]), stored_rows, TRANSACTIONS.columns)

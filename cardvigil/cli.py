@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date, datetime
@@ -23,6 +24,7 @@ from cardvigil.sources.bank import BankSource
 from cardvigil.sources.database import Database, DatabaseSource
 from cardvigil.sources.export import Export
 from cardvigil.sources.inbox import FolderInbox, Inbox
+from cardvigil.storage.scratch import temporary_pins
 from cardvigil.storage.warehouse import Warehouse
 from cardvigil.streaming.feeds import TransactionFeed
 
@@ -126,5 +128,8 @@ def _parser() -> ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("cardvigil").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or start_session()
-    options.job(Warehouse(spark, options.warehouse), options)
+    with temporary_pins(spark):
+        options.job(Warehouse(spark, options.warehouse), options)

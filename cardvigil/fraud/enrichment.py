@@ -11,6 +11,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from enum import Enum
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,6 +53,9 @@ class Versions(Enum):
 # The column by which each history is reached.
 LINKS = {CARDS: "card_num", ACCOUNTS: "account", CLIENTS: "client_id", TERMINALS: "terminal"}
 
+# A card or terminal with more rows than this can turn a few transactions into a hot group.
+MAX_FAN_OUT = 1_000
+
 # Rows are ordered by time. Every other input column breaks ties, so results never vary. Those of
 # the holder and of the terminal travel as two structs, which Spark copies whole.
 _STARTS = [f"{dimension.name}_from" for dimension in DIMENSIONS]
@@ -156,6 +160,27 @@ def _unpack(rows: DataFrame) -> DataFrame:
     return rows.select("*", "holder.*", "site.terminal_city")
 
 
+class _Sized(NamedTuple):
+    """The transactions that can be joined, with floods of copies folded, and their hot keys."""
+
+    rows: DataFrame
+    floods: HotGroups | None
+    hot_cards: HotGroups | None
+    hot_terminals: HotGroups | None
+
+
+def _sized(transactions: DataFrame) -> _Sized:
+    def hot_groups(rows: DataFrame, *key_sets: list[str]) -> list[HotGroups | None]:
+        searches = [partial(find_hot_groups, rows, keys) for keys in key_sets]
+        return run_together(rows.sparkSession, searches)
+
+    links, by_key = ["trans_date", "card_num", "terminal"], (["card_num"], ["terminal"])
+    usable = transactions.where(all_of(map(F.isnotnull, links)))
+    floods, *hot = hot_groups(usable, links, *by_key)
+    folded = fold_copies(usable, floods, leading=ROWS_BACK, trailing=1)
+    return _Sized(folded, floods, *(hot_groups(folded, *by_key) if floods else hot))
+
+
 class Enrichment:
     """Transactions joined to their dimensions: one row per combination of versions, by ``day``.
 
@@ -163,49 +188,25 @@ class Enrichment:
     """
 
     def __init__(self, transactions: DataFrame, stored: Stored, versions: Versions = Versions.ALL):
+        self._spark = stored.spark
         steps = [
             partial(_packed_holders, stored, versions),
             partial(_packed_terminals, stored, versions),
-            partial(self._measure, transactions),
+            partial(_sized, transactions),
         ]
-        self._holders, self._terminals, _ = run_together(stored.spark, steps)
-
-    def _measure(self, transactions: DataFrame) -> None:
-        """Find the hot cards and terminals, after folding any flood of copies of one row."""
-
-        def hot_groups(rows: DataFrame, *key_sets: list[str]) -> list[HotGroups | None]:
-            searches = [partial(find_hot_groups, rows, keys) for keys in key_sets]
-            return run_together(rows.sparkSession, searches)
-
-        links, by_key = ["trans_date", "card_num", "terminal"], (["card_num"], ["terminal"])
-        usable = transactions.where(all_of(map(F.isnotnull, links)))
-        self._floods, *hot = hot_groups(usable, links, *by_key)
-        self._transactions = fold_copies(usable, self._floods, leading=ROWS_BACK, trailing=1)
-        if self._floods:
-            hot = hot_groups(self._transactions, *by_key)
-        self._hot_cards, self._hot_terminals = hot
+        self._holders, self._terminals, sized = run_together(self._spark, steps)
+        self._transactions, self._floods, self._hot_cards, self._hot_terminals = sized
 
     def card_days(self) -> Sequences:
         """Each card's rows of each day in order, with what the rules ask about their neighbours."""
-
-        def expand(transactions: DataFrame, hot: HotGroups | None) -> DataFrame:
-            located = self._locate(transactions)
-            if hot:
-                # Written on their own, the few hot holders show Spark that it can broadcast them.
-                holders = self._holders.transform(lambda rows: pin(rows.where(hot.member)))
-                return holders.attach(located, "trans_date", hot=hot)
-            # Shuffle while the rows are still narrow, even if the holders can be broadcast.
-            return self._holders.attach(located.repartition("card_num"), "trans_date")
-
         features = {
             "gap_next_s": seconds_between("trans_date", "next_dt"),
             "span_three_s": seconds_between("date_back3", "trans_date"),
             "guess_flag": flag(guess_pattern(rejects=2)),
         }
-        keys = ["card_num", "day"]
         ahead = {"next_dt": ("trans_date", 1), "next_city": ("site.terminal_city", 1)}
         return (
-            Sequences.split(self._transactions, keys, _ROW_ORDER, self._hot_cards, expand=expand)
+            self._by_card_and_day()
             .shift(**ahead, **looking_back(ROWS_BACK))
             .transform(lambda rows: _unpack(rows).withColumns(features))
         )
@@ -239,6 +240,28 @@ class Enrichment:
             rows = rows.withColumn("client_seq", F.col("client_seq") - F.col("copy_offset"))
         return rows.select(*columns, "client_seq")
 
+    def _by_card_and_day(self) -> Sequences:
+        """Group sizes follow from the transactions, unless a dimension multiplies them hugely."""
+        keys, rows, hot = ["card_num", "day"], self._transactions, self._hot_cards
+        searches = [
+            partial(find_hot_groups, dimension.rows, [dimension.key], MAX_FAN_OUT)
+            for dimension in (self._holders, self._terminals)
+        ]
+        if any(run_together(self._spark, searches)):
+            joined = self._holders.attach(self._locate(rows), "trans_date", hot=hot)
+            return Sequences.of(pin(joined, "joined"), keys, _ROW_ORDER)
+        return Sequences.split(rows, keys, _ROW_ORDER, hot, expand=self._join_part)
+
+    def _join_part(self, transactions: DataFrame, hot: HotGroups | None) -> DataFrame:
+        """Join the transactions of the hot cards, or those of all the others."""
+        located = self._locate(transactions)
+        if hot:
+            # Written on their own, the few hot holders show Spark that it can broadcast them.
+            holders = self._holders.transform(lambda rows: pin(rows.where(hot.member)))
+            return holders.attach(located, "trans_date", hot=hot)
+        # Shuffle while the rows are still narrow, even if the holders can be broadcast.
+        return self._holders.attach(located.repartition("card_num"), "trans_date")
+
     def _locate(self, transactions: DataFrame) -> DataFrame:
         located = self._terminals.attach(transactions, "trans_date", hot=self._hot_terminals)
         return located.withColumn("day", day_of("trans_date"))

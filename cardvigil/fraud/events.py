@@ -26,7 +26,7 @@ CASE_SCHEMA = schema_of(
     amt=AMOUNT,
     oper_result=TEXT,
 )
-EVENT_COLUMNS = [*CASE_SCHEMA.fieldNames(), "passport_num", "fio", "phone"]
+EVENT_COLUMNS = [*CASE_SCHEMA.names, "passport_num", "fio", "phone"]
 
 
 def detect_events(
@@ -54,10 +54,10 @@ def as_events(flagged: DataFrame) -> DataFrame:
 def report_rows(events: DataFrame, report_time: datetime) -> DataFrame:
     """Events as rows of the fraud mart, repeats kept."""
     stamped = events.withColumn("report_dt", moment(report_time))
-    return stamped.select(*REPORT_SCHEMA.fieldNames())
+    return stamped.select(*REPORT_SCHEMA.names)
 
 
 def case_file(transactions: DataFrame, stored: Stored) -> DataFrame:
     """The distinct events judged on the versions then valid, each tied to its transaction."""
     events = detect_events(transactions, stored, Versions.AS_OF)
-    return events.select(*CASE_SCHEMA.fieldNames()).distinct()
+    return events.select(*CASE_SCHEMA.names).distinct()

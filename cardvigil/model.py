@@ -59,7 +59,7 @@ class Entity:
 
     @property
     def columns(self) -> list[str]:
-        return self.schema.fieldNames()
+        return list(self.schema.names)
 
     @property
     def key(self) -> str:

@@ -12,6 +12,16 @@ from cardvigil.operators.frames import stack
 from cardvigil.operators.skew import lookup
 
 
+def stored_matches(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose non-null key also occurs among the incoming ones.
+
+    Parquet skips the row groups outside the incoming keys' range, which is nearly all of them where
+    keys grow with time. The rest isn't shuffled if the incoming keys are few enough to broadcast.
+    """
+    in_range = F.col(key).between(*incoming.agg(F.min(key), F.max(key)).first())
+    return lookup(stored.where(in_range), incoming.select(key).distinct(), [key], "semi")
+
+
 def unseen_rows(
     incoming: DataFrame, stored: DataFrame, key: str, *, resume_dates: bool = False
 ) -> DataFrame:
@@ -20,17 +30,12 @@ def unseen_rows(
     A row is new unless its key is stored or comes with an earlier file date. Rows of one date are
     not checked against each other, and a null key is always new. With ``resume_dates``, nor are
     they checked against stored rows of that date, so that a date can be loaded in several parts.
-
-    All dates are settled in one pass over the stored keys. Parquet skips the row groups outside the
-    incoming keys' range, which is nearly all of them where keys grow with time, and Spark doesn't
-    shuffle the rest if the incoming keys are few enough to broadcast.
+    All dates are settled in one pass over the stored keys.
     """
     claims = incoming.where(F.isnotnull(key)).select(key, "file_date")
     long_ago = calendar_day(date.min)
     stored_on = F.coalesce("file_date", long_ago) if resume_dates else long_ago
-    in_range = F.col(key).between(*claims.agg(F.min(key), F.max(key)).first())
-    stored_keys = stored.where(in_range).select(key, stored_on.alias("stored_on"))
-    known = lookup(stored_keys, claims.select(key).distinct(), [key], "semi")
+    known = stored_matches(stored, claims, key).select(key, stored_on.alias("stored_on"))
     dates = (
         stack([claims, known])
         .groupBy(key)

@@ -176,7 +176,7 @@ def repair_history(dimension: Dimension, history: DataFrame) -> DataFrame:
         .shift(next_start=("effective_from", 1))
         .rows()
         .withColumn("effective_to", end_before("next_start"))
-        .select(*dimension.history_schema.fieldNames())
+        .select(*dimension.history_schema.names)
     )
 
 

@@ -30,13 +30,15 @@ class HotGroups:
     pieces: int
 
 
-def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
+def find_hot_groups(
+    rows: DataFrame, keys: Sequence[str], limit: int | None = None
+) -> HotGroups | None:
     """Estimate from a sample of the key columns which groups exceed the size limit.
 
     The answer only chooses between exact plans, so sampling error never changes a result.
     """
     spark = rows.sparkSession
-    limit = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    limit = limit or int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
     fraction = min(1.0, SAMPLE_HITS / limit)
     sample = rows.sample(fraction=fraction, seed=0)
     fingerprint = f"xxhash64({', '.join(keys)})"

@@ -11,6 +11,7 @@ from cardvigil.plans.load import loads_by_date
 from cardvigil.plans.report import REPORT_RUN_MARK, run_daily_report
 from cardvigil.sources.bank import BankSource
 from cardvigil.sources.inbox import Inbox
+from cardvigil.storage.scratch import temporary_pins
 from cardvigil.storage.warehouse import Warehouse
 
 REPORT_DELAY = timedelta(minutes=5)
@@ -32,7 +33,8 @@ def catch_up(
     if last_load and warehouse.report_marks.get(REPORT_RUN_MARK) < last_load:
         run_daily_report(warehouse, last_load + REPORT_DELAY, versions, thresholds)
 
-    while loads := loads_by_date(warehouse, inbox, sources=sources):
-        for load in loads:
-            load.run()
-            run_daily_report(warehouse, load.run_time + REPORT_DELAY, versions, thresholds)
+    with temporary_pins(warehouse.spark):
+        while loads := loads_by_date(warehouse, inbox, sources=sources):
+            for load in loads:
+                load.run()
+                run_daily_report(warehouse, load.run_time + REPORT_DELAY, versions, thresholds)

@@ -7,6 +7,7 @@ anywhere is recovered by starting it again.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 from functools import partial
@@ -35,6 +36,8 @@ from cardvigil.storage.scratch import pin, temporary_pins
 from cardvigil.storage.tables import BatchTable
 from cardvigil.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 LOAD_TIME = time(10)
 FACT_FEEDS = {TRANSACTION_FEED: TRANSACTIONS, BLACKLIST_FEED: BLACKLIST}
 
@@ -110,12 +113,14 @@ class Load:
             self.commit()
 
     def stage(self) -> None:
+        """Fill the staging tables and quarantines. Facts and histories aren't touched yet."""
         steps = [partial(self._stage_source, source) for source in self.sources]
         if self.files is not None:
             steps.append(self._stage_files)
         run_together(self.warehouse.spark, steps)
 
     def write_tables(self) -> None:
+        """Append the staged facts and merge the staged dimensions."""
         steps = [
             partial(append_facts, self.warehouse, FACT_FEEDS[feed], number, self.resume_dates)
             for feed, number in self._load_numbers.items()
@@ -125,16 +130,20 @@ class Load:
         run_together(self.warehouse.spark, steps)
 
     def commit(self) -> None:
+        """Advance the marks, and last of all record the files."""
         self.warehouse.load_marks.advance({d.name: reached for d, reached in self._staged.items()})
         if self._load_numbers:
             self.warehouse.ledger.record(self.files, self._load_numbers, self.run_time)
+        log.info("Load of %s committed.", self.run_time)
 
     def _stage_source(self, source: BankSource) -> None:
         changes = staging.stage_source(self.warehouse, source)
         self._staged[source.dimension] = changes.agg(F.max("update_dt")).first()[0]
 
     def _stage_files(self) -> None:
-        deliveries = self.files.select("feed", "file_date").distinct().collect()
+        deliveries = self.files.groupBy("feed", "file_date").count().collect()
+        for feed, file_date, count in sorted(deliveries):
+            log.info("Loading %s of %s from %d file(s).", feed, file_date, count)
         feeds = [delivery.feed for delivery in deliveries]
         if feeds.count(TERMINAL_FEED) > 1:
             raise ValueError("A load takes at most one terminal snapshot.")
@@ -152,6 +161,8 @@ class Load:
             _, whole_dates = staging.stage_terminals(self.warehouse, self.inbox.workbooks(files))
             if whole_dates:
                 self._staged[TERMINALS] = start_of_day(whole_dates[0])
+            else:
+                log.warning("The terminal snapshot is incomplete; terminals stay as they are.")
 
 
 def next_daily_load(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -22,6 +23,8 @@ from cardvigil.storage.scratch import pin, temporary_pins
 from cardvigil.storage.tables import PlainTable
 from cardvigil.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # The control row that holds the time of the last finished report.
 REPORT_RUN_MARK = "rep_fraud_run"
 
@@ -57,13 +60,16 @@ def append_new_events(
 def advance_report_mark(warehouse: Warehouse, report_time: datetime) -> None:
     reached = {REPORT_MARK: reported_until(warehouse), REPORT_RUN_MARK: report_time}
     warehouse.report_marks.advance(reached)
+    log.info("Report of %s done; events are reported up to %s.", report_time, reached[REPORT_MARK])
 
 
 def reported_until(warehouse: Warehouse) -> datetime:
     """The mark, or the mart's latest event if a run stopped before it could move the mark."""
     mark = warehouse.report_marks.get(REPORT_MARK)
-    beyond_mark = warehouse.mart.read().where(F.col("event_dt") > moment(mark))
-    return latest_event(beyond_mark).first()[0] or mark
+    last_day = warehouse.mart.written_days()[-1:]
+    if not last_day:
+        return mark
+    return max(mark, latest_event(warehouse.mart.read(last_day)).first()[0])
 
 
 def latest_event(mart: DataFrame) -> DataFrame:

@@ -10,12 +10,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardvigil.functions.times import among_days
+from cardvigil.functions.times import among_days, calendar_day
 from cardvigil.model import BLACKLIST, TERMINALS, TRANSACTIONS, Entity
 from cardvigil.operators.frames import stack
 from cardvigil.session import run_together
 from cardvigil.sources import transactions, workbooks
 from cardvigil.sources.bank import BankSource
+from cardvigil.sources.inbox import TERMINAL_FEED
 from cardvigil.storage.scratch import pin
 from cardvigil.storage.tables import BatchTable
 from cardvigil.storage.warehouse import Warehouse
@@ -61,12 +62,15 @@ def stage_blacklist(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 def stage_terminals(warehouse: Warehouse, files: DataFrame) -> tuple[DataFrame, list[date]]:
     """Stage all readable rows. Return them with their origin, and the dates of whole snapshots.
 
-    A snapshot deletes every terminal that it lacks. A date with an unreadable file or without any
-    terminal is therefore not whole, and is quarantined as ``incomplete_snapshot``.
+    A snapshot deletes every terminal that it lacks. A date is therefore not whole if it has an
+    unreadable file or no terminal, or if its files trail in after that date or a later one was
+    loaded. Its files are then quarantined as ``incomplete_snapshot``.
     """
     parsed = pin(workbooks.parse_terminals(files), "terminal-rows")
     readable = parsed.where(F.isnotnull("row_no"))
     is_whole = F.every(F.isnotnull("row_no")) & (F.count(TERMINALS.key) > 0)
+    if last_loaded := warehouse.ledger.last_file_date(TERMINAL_FEED):
+        is_whole &= F.col("file_date") > calendar_day(last_loaded)
     verdicts = parsed.groupBy("file_date").agg(is_whole.alias("whole")).where("whole").collect()
     whole_dates = sorted(verdict.file_date for verdict in verdicts)
     skipped = files.where(~among_days("file_date", whole_dates)).select(
@@ -79,7 +83,7 @@ def stage_terminals(warehouse: Warehouse, files: DataFrame) -> tuple[DataFrame,
         lambda: quarantine.append_new(stack([workbooks.rejected_rows(parsed), skipped])),
     ]
     run_together(warehouse.spark, steps)
-    columns = TERMINALS.staging_schema.fieldNames()
+    columns = TERMINALS.staging_schema.names
     return readable.select("file_name", "row_no", *columns), whole_dates
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardvigil.fraud import cities, context, guessing, rules, summaries
@@ -9,6 +11,7 @@ from cardvigil.fraud.enrichment import Enrichment, Versions
 from cardvigil.fraud.events import as_events, case_file, detect_events, report_rows
 from cardvigil.model import TRANSACTIONS
 from cardvigil.queries.workspace import REPORT_TIME
+from cardvigil.session import run_together
 from cardvigil.sources.export import Export, latest_transactions
 
 EVENT = ["trans_id", "event_dt", "card_num", "passport_num", "fio", "phone"]
@@ -86,11 +89,9 @@ def fraud_report_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_version_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the report differs between joining every version and only the valid ones."""
     export = Export(spark, data_dir)
-    transactions = export.read(TRANSACTIONS)
-    return summaries.version_effect(
-        detect_events(transactions, export, Versions.ALL),
-        detect_events(transactions, export, Versions.AS_OF),
-    )
+    detect = partial(detect_events, export.read(TRANSACTIONS), export)
+    reports = [partial(detect, Versions.ALL), partial(detect, Versions.AS_OF)]
+    return summaries.version_effect(*run_together(spark, reports))
 
 
 def _cases(export: Export) -> DataFrame:

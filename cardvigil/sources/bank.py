@@ -34,7 +34,7 @@ class FrameSource:
 
     def changes(self, mark: datetime) -> DataFrame:
         changed = staging_rows(self.rows.where(changed_after(mark)))
-        return changed.select(*self.dimension.staging_schema.fieldNames())
+        return changed.select(*self.dimension.staging_schema.names)
 
     def keys(self) -> DataFrame:
         return self.rows.select(self.dimension.key)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardvigil.functions.times import day_of, on_days
+from cardvigil.functions.times import day_of, end_of_day, moment, on_days
 from cardvigil.model import (
     BANK_DIMENSIONS,
     LINES_SCHEMA,
@@ -70,8 +70,11 @@ class Export:
     def transactions_on(self, days: Sequence[date]) -> DataFrame:
         return self.read(TRANSACTIONS).where(on_days("trans_date", days))
 
-    def latest_day(self) -> date | None:
-        return self.read(TRANSACTIONS).agg(day_of(F.max("trans_date"))).first()[0]
+    def latest_day(self, after: date | None = None) -> date | None:
+        rows = self.read(TRANSACTIONS)
+        if after:
+            rows = rows.where(F.col("trans_date") > moment(end_of_day(after)))
+        return rows.agg(day_of(F.max("trans_date"))).first()[0]
 
     def source(self, dimension: Dimension) -> FrameSource:
         """The bank's operational table of cards, accounts or clients."""

@@ -61,4 +61,4 @@ def valid_rows(parsed: DataFrame) -> DataFrame:
 
 
 def invalid_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.isnotnull("reason")).select(*REJECTED_SCHEMA.fieldNames())
+    return parsed.where(F.isnotnull("reason")).select(*REJECTED_SCHEMA.names)

@@ -66,4 +66,4 @@ def parse_blacklist(workbooks: DataFrame) -> DataFrame:
 
 
 def rejected_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.isnotnull("reason")).select(*REJECTED_SCHEMA.fieldNames())
+    return parsed.where(F.isnotnull("reason")).select(*REJECTED_SCHEMA.names)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,6 +80,11 @@ class Ledger:
             last = dict(self.table.read().groupBy("feed").agg(F.max("load_no")).collect())
         return {feed: last.get(feed, 0) + 1 for feed in feeds}
 
+    def last_file_date(self, feed: str) -> date | None:
+        if not self.table.exists():
+            return None
+        return self.table.read().where(F.col("feed") == feed).agg(F.max("file_date")).first()[0]
+
     def last_run_time(self) -> datetime | None:
         return self.table.read().agg(F.max("loaded_dt")).first()[0]
 

@@ -12,11 +12,9 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardvigil.functions.times import among_days, day_of, on_days
-from cardvigil.model import DAY, schema_of
+from cardvigil.functions.times import day_of, on_days
 from cardvigil.operators.frames import distinct_days, empty_frame, stack
 from cardvigil.operators.skew import lookup
 from cardvigil.storage import files
@@ -67,42 +65,43 @@ class Table(ABC):
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """All rows, or those of some days only. A table never written has none."""
-        return self._restrict(self._scan(), days)
+        folders = self._folders()
+        return self._load(folders, days, with_base=not folders)
 
-    def latest_day(self) -> date | None:
-        return self._scan().agg(F.max(STORED_DAY)).first()[0]
+    def written_days(self) -> list[date]:
+        """The days that have a folder, oldest first. No file is opened, or even listed."""
+        return sorted(set(self._day_folders(self._folders()).values()))
 
     def stored_schema(self) -> StructType:
         """The schema found in the table's files, as opposed to the declared one."""
         return self.spark.read.parquet(*self._folders(), recursiveFileLookup=True).schema
 
-    def _scan(self) -> DataFrame:
-        folders = self._folders()
-        return self._load(folders, with_base=not folders)
-
-    def _load(self, folders: Sequence[str], *, with_base: bool) -> DataFrame:
-        schema = schema_of(self.schema, **{STORED_DAY: DAY}) if self.by_day else self.schema
+    def _load(
+        self, folders: Sequence[str], days: Sequence[date] | None, *, with_base: bool
+    ) -> DataFrame:
+        if days is not None:
+            # Spark would list the files of every day before it pruned any.
+            folders = [path for path, day in self._day_folders(folders).items() if day in days]
         if folders:
-            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+            reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+            rows = reader.parquet(*folders).selectExpr(*self.schema.names)
         else:
-            rows = empty_frame(self.spark, schema)
-        if with_base and self.base is not None:
-            return stack([rows, self._with_day(self.base)])
-        return rows
+            rows = empty_frame(self.spark, self.schema)
+        if not with_base or self.base is None:
+            return rows
+        base = self.base if days is None else self.base.where(on_days(self.by_day, days))
+        return stack([rows, base])
 
-    def _restrict(self, rows: DataFrame, days: Sequence[date] | None) -> DataFrame:
-        if days is not None:
-            rows = rows.where(on_days(self.by_day, days) & among_days(STORED_DAY, days))
-        return rows.select(*self.schema.fieldNames())
-
-    def _with_day(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(STORED_DAY, day_of(self.by_day)) if self.by_day else rows
+    def _day_folders(self, folders: Sequence[str]) -> dict[str, date]:
+        levels = "".join(f"{name}=*/" for name in self.partitions) + f"{STORED_DAY}=????-??-??"
+        found = [path for top in folders for path in files.glob(self.spark, f"{top}/{levels}")]
+        return {path: date.fromisoformat(path.rpartition("=")[2]) for path in found}
 
     def _save(self, rows: DataFrame, folder: str, overwrite: str = "static") -> None:
-        rows = self._with_day(rows.select(*self.schema.fieldNames()))
+        rows = rows.selectExpr(*self.schema.names)
         if self.by_day:
             # Rebalancing gives each day few files, yet splits a large day between tasks.
-            rows = rows.hint("rebalance", STORED_DAY)
+            rows = rows.withColumn(STORED_DAY, day_of(self.by_day)).hint("rebalance", STORED_DAY)
         writer = rows.write.option("partitionOverwriteMode", overwrite)
         writer.parquet(folder, mode="overwrite", partitionBy=self._levels())
 
@@ -178,24 +177,24 @@ class BatchTable(_NumberedFolders):
     def append_new(self, rows: DataFrame) -> None:
         """Append the rows that the table doesn't hold yet."""
         if self.exists():
-            rows = lookup(rows, self.read().distinct(), self.schema.fieldNames(), "anti")
+            rows = lookup(rows, self.read().distinct(), self.schema.names, "anti")
         self.append(rows)
 
+    def read(self, days: Sequence[date] | None = None) -> DataFrame:
+        return self._load(self._folders(), days, with_base=True)
+
     def has_batch_before(self, batch: int) -> bool:
         return any(number < batch for number in self._numbers())
 
     def read_before(self, batch: int, days: Sequence[date] | None = None) -> DataFrame:
         """The table without the given batch, which an interrupted run may have left behind."""
         folders = [self._folder(number) for number in self._numbers() if number < batch]
-        return self._restrict(self._load(folders, with_base=True), days)
+        return self._load(folders, days, with_base=True)
 
     def read_from(self, batch: int) -> DataFrame:
         """The rows added by the given batch and later ones."""
         folders = [self._folder(number) for number in self._numbers() if number >= batch]
-        return self._restrict(self._load(folders, with_base=False), None)
+        return self._load(folders, None, with_base=False)
 
     def _folders(self) -> list[str]:
         return [self._folder(number) for number in self._numbers()]
-
-    def _scan(self) -> DataFrame:
-        return self._load(self._folders(), with_base=True)

@@ -61,7 +61,10 @@ class Warehouse:
         return self.facts(TRANSACTIONS).read(days).select(*TRANSACTIONS.columns)
 
     def latest_day(self) -> date | None:
-        return self.facts(TRANSACTIONS).latest_day()
+        """Read off the folder names. Of an adopted export, only later rows are looked at."""
+        loaded = max(self.facts(TRANSACTIONS).written_days(), default=None)
+        adopted = self._base.latest_day(after=loaded) if self._base else None
+        return adopted or loaded
 
     def facts(self, entity: Entity) -> BatchTable:
         """A fact table. Loaded rows lie in folders by the ``file_date`` that brought them."""

@@ -34,12 +34,9 @@ SCHEMAS = {
     **{f"bank_{dimension.name}": dimension.source_schema for dimension in model.BANK_DIMENSIONS},
 }
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Makes small tables take the plans meant for hot keys and for tables too large to broadcast.
-AS_IF_HUGE = {
-    MAX_GROUP_ROWS_SETTING: "3",
-    MAX_VERSIONS_SETTING: "1",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
+AS_IF_HUGE = NO_BROADCASTS | {MAX_GROUP_ROWS_SETTING: "3", MAX_VERSIONS_SETTING: "1"}
 
 
 def data_dir(name: str) -> str:
@@ -64,6 +61,10 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def arrow_table(rows: Sequence[Sequence], schema: StructType) -> pa.Table:
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))

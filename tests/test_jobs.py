@@ -16,12 +16,12 @@ from cardvigil.plans.load import load_fact_feed, run_daily_load, scheduled_run,
 from cardvigil.plans.maintenance import copy_transactions_by_day
 from cardvigil.plans.setup import set_up_warehouse
 from cardvigil.queries import jobs, loading, loading_sql
-from cardvigil.queries.workspace import NEXT_LOAD, REPORT_TIME, warehouse_copy
+from cardvigil.queries.workspace import NEXT_LOAD, REPORT_TIME, blank_warehouse, warehouse_copy
 from cardvigil.sources.export import Export
-from cardvigil.sources.inbox import FEEDS, TRANSACTION_FEED
+from cardvigil.sources.inbox import FEEDS, TRANSACTION_FEED, FolderInbox
 from cardvigil.storage.tables import Table
 from tests.sql_warehouse import SqlWarehouse
-from tests.support import assert_matches, assert_same, at, bag
+from tests.support import assert_matches, assert_same, at, bag, workbook
 
 
 class Crash(Exception):
@@ -178,6 +178,16 @@ def test_terminal_snapshots_are_applied_in_turn(spark, dirty_export, expected):
     assert_matches(loading.load_terminal_history(spark, dirty_export), expected.database, history)
 
 
+def test_a_late_part_of_a_snapshot_deletes_nothing(spark, tmp_path):
+    warehouse, inbox = blank_warehouse(spark), FolderInbox(spark, str(tmp_path))
+    for sender in ("early", "late"):
+        (tmp_path / f"terminals_01032024_{sender}.xlsx").write_bytes(workbook([sender]))
+        run_daily_load(warehouse, inbox, [], NEXT_LOAD)
+    assert_same(warehouse.read(TERMINALS), [("early", None, None, None, at("1"), OPEN_END, "N")])
+    quarantined = staging.workbook_quarantine(warehouse, TERMINALS).read()
+    assert_same(quarantined.select("reason"), [("incomplete_snapshot",)])
+
+
 def test_a_report_that_crashes_before_its_mark_repeats_nothing(export, expected):
     warehouse = warehouse_copy(export)
     with crashing_at("/meta_rep/"):

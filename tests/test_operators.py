@@ -17,9 +17,8 @@ from cardvigil.operators.graph import connected_components, nearest_sources, per
 from cardvigil.operators.periods import MAX_VERSIONS_SETTING, Periods
 from cardvigil.operators.sequences import SLICE, Sequences, running_max, running_sum
 from cardvigil.operators.skew import MAX_GROUP_ROWS_SETTING, find_hot_groups, lookup
-from tests.support import assert_same, at, frame, settings
+from tests.support import NO_BROADCASTS, assert_same, at, frame, plan_of, settings
 
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 PERIOD_SCHEMA = "key string, value int, effective_from timestamp_ntz, effective_to timestamp_ntz"
 
 
@@ -121,7 +120,7 @@ def test_lookup_lets_spark_split_a_skewed_join(spark):
         joined = lookup(rows, rows.groupBy("key").count(), ["key"])
         totals = joined.groupBy("key").agg(F.sum(F.expr("payload * count")))
         totals.collect()
-    assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan_of(totals)
 
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):

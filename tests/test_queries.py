@@ -6,6 +6,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from cardvigil.fraud.enrichment import Enrichment
+from cardvigil.model import OPEN_END, TRANSACTIONS
+from cardvigil.operators.skew import MAX_GROUP_ROWS_SETTING
 from cardvigil.queries import (
     analytics,
     analytics_sql,
@@ -24,7 +27,8 @@ from cardvigil.queries import (
     streams,
     streams_sql,
 )
-from tests.support import AS_IF_HUGE, assert_matches, open_database, settings, write_export
+from cardvigil.sources.export import Export
+from tests.support import AS_IF_HUGE, assert_matches, at, open_database, settings, write_export
 
 STATEMENTS = {
     jobs.daily_fraud_report: jobs_sql.NEW_EVENTS,
@@ -201,6 +205,23 @@ def test_plans_for_hot_keys_give_the_same_result(results_as_if_huge, dirty_datab
     assert_matches(results_as_if_huge[query].result(), dirty_database, STATEMENTS[query])
 
 
+def test_a_group_that_only_the_join_makes_hot_is_sliced(spark, tmp_path):
+    live = (at("1"), OPEN_END, "N")
+    folder = write_export(
+        tmp_path,
+        fact_transactions=[(f"{n}", at(f"2 10:0{n}"), "k", None, None, None, "t") for n in (1, 2)],
+        card_history=[("k", "a", *live)],
+        account_history=[("a", None, "c", *live)],
+        client_history=[("c", *[None] * 7, *live)],
+        terminal_history=[("t", "POS", city, None, *live) for city in ("Aton", "Bton")] * 1_000,
+    )
+    export = Export(spark, folder)
+    with settings(spark, {MAX_GROUP_ROWS_SETTING: "1000"}):
+        assert Enrichment(export.read(TRANSACTIONS), export).card_days().whole.isEmpty()
+        enriched = fraud.fraud_enriched_transactions(spark, folder)
+    assert assert_matches(enriched, open_database(folder), fraud_sql.ENRICHED_LATEST_DAY) == 4_000
+
+
 @pytest.mark.parametrize("query", DECIDING, ids=name_of)
 def test_empty_tables(spark, tmp_path, query):
     folder = write_export(tmp_path)

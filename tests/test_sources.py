@@ -13,7 +13,7 @@ from cardvigil.sources import inbox as deliveries
 from cardvigil.sources.database import DatabaseSource, embedded_database
 from cardvigil.sources.export import Export
 from cardvigil.sources.workbooks import parse_blacklist, sheet_rows
-from tests.support import assert_same, at, frame, packed_sheet, settings, workbook
+from tests.support import assert_same, at, frame, packed_sheet, plan_of, settings, workbook
 
 
 def workbooks(spark, **files: bytes | None):
@@ -86,8 +86,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 
 def test_changes_are_filtered_in_the_parquet_scan(spark, dirty_export):
     changes = Export(spark, dirty_export).changes(ACCOUNTS)
-    plan = changes._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [Or(GreaterThan(update_dt" in plan
+    assert "PushedFilters: [Or(GreaterThan(update_dt" in plan_of(changes)
 
 
 def test_database_extract_equals_the_extract_from_parquet(spark, dirty_export):
@@ -98,7 +97,7 @@ def test_database_extract_equals_the_extract_from_parquet(spark, dirty_export):
         assert_same(remote.changes(mark), source.changes(mark))
     assert_same(remote.keys(), source.keys())
     assert remote.keys().rdd.getNumPartitions() == database.connections
-    assert "Filter " not in remote.changes(at("1"))._jdf.queryExecution().executedPlan().toString()
+    assert "Filter " not in plan_of(remote.changes(at("1")))
 
 
 def test_database_table_is_replaced_whole_or_not_at_all(spark):

@@ -45,7 +45,8 @@ def test_a_repeated_batch_replaces_its_first_try(spark, tmp_path, rows):
     table.write(1, rows(SECOND, UNDATED))
     assert_same(table.read(), [FIRST, SECOND, UNDATED])
     assert_same(table.read_before(1), [FIRST])
-    assert table.latest_day() == date(2024, 3, 2)
+    assert_same(table.read([date(2024, 3, 1)]), [FIRST])
+    assert table.written_days() == [date(2024, 3, 2)]
 
 
 def test_days_are_read_and_replaced_on_their_own(spark, tmp_path, rows):
@@ -53,7 +54,7 @@ def test_days_are_read_and_replaced_on_their_own(spark, tmp_path, rows):
     table.replace(rows(FIRST, SECOND, UNDATED, (at("3"), 4)))
     one_day = table.read([date(2024, 3, 2)])
     assert_same(one_day, [SECOND])
-    assert "PartitionFilters: [isnotnull(day" in one_day._jdf.queryExecution().toString()
+    assert {Path(file).parent.name for file in one_day.inputFiles()} == {"day=2024-03-02"}
 
     untouched = set(tmp_path.glob("table/day=2024-03-01/*"))
     table.replace_days(rows((at("2"), 5)), [date(2024, 3, 2), date(2024, 3, 3)])

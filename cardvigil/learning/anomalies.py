@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardvigil.fraud.context import as_of
 from cardvigil.learning.training import log_amount
 from cardvigil.operators.periods import Periods
-from cardvigil.operators.skew import lookup
+from cardvigil.operators.skew import HotGroups, find_hot_groups, lookup
 from cardvigil.storage.scratch import pin
 
 HOURS_PER_BAND = 3
@@ -42,9 +42,10 @@ def anomaly_scores(earlier: DataFrame, current: DataFrame, cities: Periods) -> D
         )
     )
     profile = pin(profile, "card-habits")
-    scored = _with_amount_score(described(current), profile)
-    for habit, score in HABITS.items():
-        scored = _with_habit_score(scored, profile, habit, score)
+    hot = find_hot_groups(current, ["card_num"])
+    scored = _with_amount_score(described(current), profile, hot)
+    for habit in HABITS:
+        scored = _with_habit_score(scored, profile, habit, hot)
     parts = ["amount_score", *HABITS.values()]
     return scored.select(
         *["trans_id", "trans_date", "card_num", "amt", "terminal", "terminal_city", *parts],
@@ -52,7 +53,7 @@ def anomaly_scores(earlier: DataFrame, current: DataFrame, cities: Periods) -> D
     )
 
 
-def _with_amount_score(rows: DataFrame, profile: DataFrame) -> DataFrame:
+def _with_amount_score(rows: DataFrame, profile: DataFrame, hot: HotGroups | None) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("sized", "size_sum", "square_sum")]
     overall = profile.agg(*sums).first()
     mean = overall.size_sum / overall.sized if overall.sized else 0.0
@@ -62,19 +63,23 @@ def _with_amount_score(rows: DataFrame, profile: DataFrame) -> DataFrame:
     usual = (F.zeroifnull("size_sum") + PRIOR_OPERATIONS * mean) / weight
     variance = (F.zeroifnull("square_sum") + PRIOR_OPERATIONS * square) / weight - usual * usual
     score = (F.col("size") - usual) ** 2 / (2 * F.greatest(variance, F.lit(0.01)))
-    joined = lookup(rows, profile.groupBy("card_num").agg(*sums), ["card_num"])
+    joined = lookup(rows, profile.groupBy("card_num").agg(*sums), ["card_num"], hot=hot)
     return joined.select(*rows.columns, F.zeroifnull(score).alias("amount_score"))
 
 
-def _with_habit_score(rows: DataFrame, profile: DataFrame, habit: str, score: str) -> DataFrame:
-    known = profile.where(F.isnotnull(habit))
-    joined = rows
-    for name, keys in {"own": ["card_num", habit], "card": ["card_num"], "common": [habit]}.items():
-        joined = lookup(joined, known.groupBy(*keys).agg(F.sum("uses").alias(name)), keys)
-    everyone = known.agg(F.sum("uses")).first()[0] or 0
-    common_share = (F.zeroifnull("common") + 1) / (everyone + 1)
-    share = (F.zeroifnull("own") + PRIOR_OPERATIONS * common_share) / (
-        F.zeroifnull("card") + PRIOR_OPERATIONS
-    )
+def _with_habit_score(
+    rows: DataFrame, profile: DataFrame, habit: str, hot: HotGroups | None
+) -> DataFrame:
+    def uses(name: str, *keys: str) -> DataFrame:
+        return profile.where(F.isnotnull(habit)).groupBy(*keys).agg(F.sum("uses").alias(name))
+
+    by_everyone = pin(uses("common_uses", habit), "common-habits")
+    all_uses = by_everyone.agg(F.sum("common_uses")).first()[0] or 0
+    joined = lookup(rows, by_everyone, [habit])
+    joined = lookup(joined, uses("card_uses", "card_num"), ["card_num"], hot=hot)
+    joined = lookup(joined, uses("own_uses", "card_num", habit), ["card_num", habit], hot=hot)
+
+    prior_uses = PRIOR_OPERATIONS * (F.zeroifnull("common_uses") + 1) / (all_uses + 1)
+    share = (F.zeroifnull("own_uses") + prior_uses) / (F.zeroifnull("card_uses") + PRIOR_OPERATIONS)
     surprise = F.when(F.isnotnull(habit), F.abs(F.log(share))).otherwise(0.0)
-    return joined.select(*rows.columns, surprise.alias(score))
+    return joined.select(*rows.columns, surprise.alias(HABITS[habit]))

@@ -10,7 +10,8 @@ from cardvigil.functions.parsing import parse_amount, parse_time
 from cardvigil.functions.text import empty_to_null
 from cardvigil.model import LONG, TEXT, TRANSACTION_WIDTHS, TRANSACTIONS, schema_of
 
-# The fields of a line, in file order. They are never quoted, and header names are ignored.
+# The fields of a line, bound by position to the columns of the declared transaction schema. Nothing
+# is inferred, fields are never quoted, and header names are ignored.
 SEPARATOR = ";"
 FILE_COLUMNS = ("trans_id", "trans_date", "amt", "card_num", "oper_type", "oper_result", "terminal")
 

@@ -30,16 +30,20 @@ def remove(spark: SparkSession, path: str) -> None:
     file_system.delete(location, True)
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file. Fails if it already exists."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. Fails if it already exists."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a small file, or None if there is no such file."""
     file_system, location = _locate(spark, path)

@@ -28,7 +28,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.startswith("local"):
+    if context.master.partition("[")[0] == "local":
         return _single_machine_folder()
     raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
 

@@ -51,9 +51,13 @@ def cuts_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def slabs(texts: pa.Array, limit: int) -> Iterator[slice]:
-    """Consecutive slices of whole texts, of about ``limit`` bytes each."""
-    return cuts_by_size(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
+def slabs(values: pa.Array, limit: int) -> Iterator[slice]:
+    """Consecutive slices of whole texts or vectors, of about ``limit`` bytes each."""
+    if pa.types.is_list(values.type):
+        sizes = pc.multiply(values.value_lengths(), values.type.value_type.byte_width)
+    else:
+        sizes = pc.binary_length(values)
+    return cuts_by_size(sizes.fill_null(0).to_numpy(), limit)
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -12,8 +12,12 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardvigil.llm import bpe, toxicity
+from cardvigil.llm import bpe, html_extraction, randomness, secret_scan, spans, toxicity
+from cardvigil.llm.decontamination import LEAK_COLUMNS, flag_contaminated
 from cardvigil.llm.documents import text_of
+from cardvigil.llm.embedding_dedup import link_vectors
+from cardvigil.llm.near_dedup import near_duplicate_classes
+from cardvigil.llm.substring_dedup import remove_repeats
 from cardvigil.llm.token_counts import count_tokens
 from cardvigil.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from cardvigil.llm.vocabulary import Vocabulary, read_ranks, read_tokenizer_json
@@ -56,6 +60,43 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.9 or more, and the component that they form."""
+    linked = link_vectors(read_table(spark, data_dir, "embeddings"))
+    return linked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets: counts and a digest of those found by pattern, and all spans."""
+    docs = read_table(spark, data_dir, "documents")
+    model = randomness.train(randomness.labelled_samples(docs))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span.kind.isin(*kinds))
+
+    *patterns, learnt = secret_scan.KINDS
+    counts = {kind: F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.KINDS}
+    return secret_scan.scan_secrets(docs, model).select(
+        "doc_id",
+        *map(counts.get, patterns),
+        F.sha2(spans.describe(of_kinds(*patterns)), 256).alias("base_sha256"),
+        spans.describe(F.col("secrets")).alias("spans"),
+        counts[learnt],
+    )
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses, and a digest of what it keeps, once 100-byte repeats are cut."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it overflows the context."""
     vocabulary = read_tokenizer_json(tokenizer_file("byte_bpe_50k.json"))
@@ -79,6 +120,25 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which one it holds most of."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return flag_contaminated(docs, benchmark).select("doc_id", "contaminated", *LEAK_COLUMNS)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies, and whether it is the one that stays."""
+    classed = near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return classed.selectExpr("doc_id", "class_id", "doc_id <=> class_id AS kept")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's article as plain text."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = html_extraction.extract_main_text(pages, html_extraction.train(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which rule."""
     judged = judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)

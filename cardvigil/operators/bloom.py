@@ -7,6 +7,8 @@ key, and about one absent key in 400 is reported as present.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,22 +19,29 @@ from cardvigil.operators.skew import lookup
 KEYS_PER_BLOCK = 8
 BITS_PER_WORD = 4
 WORDS = ("word0", "word1")
+# A filter that is broadcast has at most this many blocks, of 24 bytes each.
+MAX_SCREEN_BLOCKS = 1 << 20
 BLOOM_SCHEMA = schema_of(blocks=LONG, block=LONG, **dict.fromkeys(WORDS, LONG))
 
 
-def _block(key: str, blocks: int) -> Column:
+def _blocks_for(capacity: int) -> int:
+    return capacity // KEYS_PER_BLOCK + 1
+
+
+def _block(key: Column | str, blocks: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block")
 
 
-def _mask(key: str, word: str) -> Column:
-    hashed = f"xxhash64('{word}', {key})"
-    bits = [f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))" for n in range(BITS_PER_WORD)]
-    return F.expr(" | ".join(bits))
+def _mask(key: Column | str, word: str) -> Column:
+    hashed, one = F.xxhash64(F.lit(word), key), F.lit(1).cast(LONG)
+    places = [F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(BITS_PER_WORD)]
+    bits = [F.call_function("shiftleft", one, place) for place in places]
+    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
 
 
 def build_filter(rows: DataFrame, key: str, capacity: int) -> DataFrame:
     """The filter of the rows' non-null keys, sized for ``capacity`` of them."""
-    blocks = capacity // KEYS_PER_BLOCK + 1
+    blocks = _blocks_for(capacity)
     return (
         rows.where(F.isnotnull(key))
         .groupBy(_block(key, blocks))
@@ -48,3 +57,18 @@ def probe_filter(rows: DataFrame, key: str, bloom: DataFrame, answer: str) -> Da
     masks = {word: _mask(key, word) for word in WORDS}
     present = all_of(F.col(word).bitwiseAND(mask) == mask for word, mask in masks.items())
     return lookup(placed, bloom, ["block"]).select(*rows.columns, holds(present).alias(answer))
+
+
+def screen(rows: DataFrame, key: Column | str, wanted: DataFrame, count: int) -> DataFrame:
+    """Without a shuffle, drop most rows whose key is not among the ``count`` that are ``wanted``.
+
+    ``wanted`` has one column. No row with such a key is lost, so this can precede any join on it.
+    The filter is broadcast and its size is bounded: with very many keys it just drops fewer rows.
+    """
+    capacity = min(count, (MAX_SCREEN_BLOCKS - 1) * KEYS_PER_BLOCK)
+    bloom = build_filter(wanted, wanted.columns[0], capacity)
+    bloom = bloom.select(F.struct("block", *WORDS).alias("_bloom_filter"))
+    entry, masks = F.col("_bloom_filter"), {word: _mask(key, word) for word in WORDS}
+    present = [entry[word].bitwiseAND(mask) == mask for word, mask in masks.items()]
+    in_block = entry["block"] == _block(key, _blocks_for(capacity))
+    return rows.join(F.broadcast(bloom), all_of([in_block, *present]), "semi")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardvigil.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _own_pins: ContextVar[list[str] | None] = ContextVar("own_pins", default=None)
 
@@ -64,3 +65,14 @@ def temporary_pins(spark: SparkSession) -> Iterator[None]:
         _own_pins.reset(outer)
         for path in made:
             files.remove(spark, path)
+
+
+@contextmanager
+def discarding_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark frees a query's shuffle files as it ends, not some time later."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)

@@ -18,6 +18,8 @@ ALPHABET = "".join(CLASSES)
 CHARACTER = "[A-Za-z0-9+/_=-]"
 # How many observations the estimate from character classes alone is worth.
 SMOOTHING = 200
+# The most that one pair may count, so that a rare pair alone decides nothing.
+MAX_LOG_RATIO = 4.0
 MAX_SAMPLE_TEXTS = 1_000
 MAX_SAMPLE_WORDS = 20_000
 
@@ -89,7 +91,8 @@ def train(samples: DataFrame) -> RandomnessModel:
     for is_random, pair, count in pairs.groupBy("random", "pair").count().collect():
         counts[is_random][pair] = count
     random, ordinary = _log_probabilities(counts[True]), _log_probabilities(counts[False])
-    return RandomnessModel(tuple(one - other for one, other in zip(random, ordinary)))
+    ratios = (one - other for one, other in zip(random, ordinary))
+    return RandomnessModel(tuple(max(-MAX_LOG_RATIO, min(r, MAX_LOG_RATIO)) for r in ratios))
 
 
 def labelled_samples(
@@ -119,7 +122,9 @@ def labelled_samples(
         word,
         F.upper(word),
         F.concat(parts[0], *map(F.initcap, parts[1:])),
-        F.concat(*map(F.initcap, parts), F.substring(number, 1, 2)),
+        F.concat(F.initcap(parts[0]), F.substring(number, 1, 2), *map(F.initcap, parts[1:])),
+        F.concat_ws("=", parts[0], F.concat_ws("+", word, F.concat(draw(6, 10), parts[2]))),
+        F.repeat(F.lit(list(CLASSES[-1]))[draw(7, len(CLASSES[-1]))], 4),
         F.concat_ws("_", *parts, number),
         F.upper(F.concat_ws("_", *parts)),
         F.concat_ws("-", number, draw(3, 13), draw(4, 32), *parts),

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardvigil.llm.arrays import list_array, mix
+from cardvigil.llm.arrays import list_array
 from cardvigil.llm.characters import Words
 from cardvigil.llm.documents import bounded_sample, project, text_of
 from cardvigil.llm.optimiser import Adam, sigmoid
@@ -30,17 +30,18 @@ from cardvigil.storage.scratch import pin, temporary_pins
 MAX_CONFIRMED = 5_000
 MAX_UNLABELLED = 15_000
 MAX_CUES = 1_000
-STEM_BYTES = 4
+STEM_BYTES = (4, 6)
 # The G statistic from which a term counts as more common among confirmed texts.
-MIN_EVIDENCE = 15.0
+MIN_EVIDENCE = 6.0
 THRESHOLD = 0.5
 
 
 def _terms(texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
     """The hashes of each text's words and of their beginnings, and its number of words."""
     words = Words(texts)
-    terms = np.column_stack([words.hashes(), mix(words.hashes(STEM_BYTES))])
-    return list_array(terms.ravel().view(np.int64), 2 * words.offsets), words.counts
+    stems = [words.hashes(length) + np.uint64(length) for length in STEM_BYTES]
+    terms = np.column_stack([words.hashes(), *stems]).view(np.int64)
+    return list_array(terms.ravel(), terms.shape[1] * words.offsets), words.counts
 
 
 def _all_terms(texts: pa.Array) -> pa.Array:
@@ -110,12 +111,12 @@ def minimise_risk(
     prior: float,
     width: int,
     steps: int = 400,
-    sparsity: float = 0.1,
+    sparsity: float = 0.04,
 ) -> tuple[np.ndarray, float]:
     """The weights, none of them negative, and the bias.
 
-    A unit of weight costs as much as missing ``sparsity`` confirmed texts, so a cue that explains
-    only one or two of them is dropped.
+    A unit of weight costs as much as missing ``sparsity`` confirmed texts, so cues that explain
+    nothing beyond the others are dropped.
     """
     weights, bias = np.ones(width), np.array([-2.0])
     optimiser = Adam([weights, bias], rate=0.1)

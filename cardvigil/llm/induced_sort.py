@@ -23,6 +23,8 @@ from cardvigil.llm.spill import BucketQueue, Budget, spill_file
 
 LENGTH_BITS = 16
 UNKNOWN = (1 << LENGTH_BITS) - 1
+# A code is rare if it takes this many of its kind to fill a batch.
+RARE_SHARE = 16
 
 
 def unpack(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -30,15 +32,17 @@ def unpack(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return entries >> LENGTH_BITS, entries & UNKNOWN
 
 
-def sort_suffixes(symbols: np.ndarray, alphabet: int, cap: int, budget: Budget) -> np.ndarray:
-    """The entries of all suffixes in order, with common prefixes counted up to ``cap``.
+def sort_suffixes(
+    symbols: np.ndarray, alphabet: int, cap: int, budget: Budget
+) -> Iterator[np.ndarray]:
+    """The entries of all suffixes in batches, greatest first, with common prefixes up to ``cap``.
 
     Symbols lie below ``alphabet``, and the last one is the only 0.
     """
     if not 0 < cap < UNKNOWN:
         raise ValueError(f"Common prefixes can be counted up to {UNKNOWN - 1}, not {cap}.")
     if len(symbols) == 1:
-        return np.zeros(1, np.int64)
+        return iter([np.zeros(1, np.int64)])
     text = _Text(symbols, alphabet, cap, budget)
     return text.induce(text.sorted_valleys(), measure=True)
 
@@ -52,7 +56,7 @@ def _matching(values: np.ndarray, left: np.ndarray, right: np.ndarray, limit) ->
         ours, theirs = (values.take(side[active] + steps, mode="clip") for side in (left, right))
         agreeing = np.logical_and.accumulate(ours == theirs)
         lengths[active] += agreeing.sum(axis=0)
-        done, width = done + width, min(2 * width, 32)
+        done, width = done + width, min(2 * width, 16)
         active = active[agreeing[-1] & (limit[active] > done)]
     return np.minimum(lengths, limit)
 
@@ -112,13 +116,15 @@ class _Text:
             small = small[np.minimum.accumulate(deciding[::-1])[::-1]]
             self._codes[part] = codes = 2 * here.astype(np.int64) + small
             np.add.at(counts, codes, 1)
-        # A bucket is a single code, or a range of codes whose suffixes all fit into one batch.
-        parts = budget.batches(len(counts))
-        cuts = [(part, cut) for part in parts for cut in cuts_by_size(counts[part], budget.batch)]
-        self._bounds = np.array([0, *[part.start + cut.stop for part, cut in cuts]])
+        # A bucket is one frequent code, or a range of rare ones whose suffixes fit into one batch.
+        bounds = [0]
+        for part in budget.batches(len(counts)):
+            sizes = np.where(counts[part] > budget.batch // RARE_SHARE, budget.batch + 1, counts[part])
+            bounds += [part.start + cut.stop for cut in cuts_by_size(sizes, budget.batch)]
+        self._bounds = np.array(bounds)
 
-    def _is_valley(self, positions: np.ndarray) -> np.ndarray:
-        return self._codes[positions] & 1 > self._codes[positions - 1] & 1
+    def _valleys_among(self, positions: np.ndarray) -> np.ndarray:
+        return positions.compress(self._codes.take(positions) & 1 > self._codes.take(positions - 1) & 1)
 
     def _gather(self, parts: Iterable[np.ndarray], most: int) -> np.ndarray:
         gathered, filled = self._budget.array(most, np.int64), 0
@@ -128,20 +134,20 @@ class _Text:
         return gathered[:filled]
 
     def sorted_valleys(self) -> Iterator[np.ndarray]:
-        """The valleys' entries in order, in batches."""
+        """The valleys' entries in batches, least first."""
         budget, size = self._budget, len(self._codes)
         everywhere = (np.arange(part.start, part.stop) for part in budget.batches(size))
-        valleys = self._gather((at[self._is_valley(at)] for at in everywhere), size // 2)
+        valleys = self._gather(map(self._valleys_among, everywhere), size // 2)
         names, distinct = self._name_stretches(valleys)
         if distinct < len(valleys):
-            entries = sort_suffixes(names, distinct, (self._cap + 1) // 2, budget)
+            falling = sort_suffixes(names, distinct, (self._cap + 1) // 2, budget)
+            falling = self._gather(falling, len(valleys))
         else:
-            entries = budget.array(len(valleys), np.int64)
+            falling = budget.array(len(valleys), np.int64)
             for part in budget.batches(len(valleys)):
-                entries[names[part]] = np.arange(part.start, part.stop) << LENGTH_BITS
+                falling[::-1][names[part]] = np.arange(part.start, part.stop) << LENGTH_BITS
         last = 0
-        for part in budget.batches(len(entries)):
-            numbers, stretches = unpack(entries[part])
+        for numbers, stretches in map(unpack, self._backwards(falling)):
             here = valleys[numbers]
             known = np.minimum(valleys[numbers + stretches] - here, self._cap)
             before, last = np.append(last, here[:-1]), here[-1]
@@ -154,27 +160,24 @@ class _Text:
         integer = np.min_scalar_type(len(valleys))
         number_at = budget.array(len(self._codes) // 2 + 1, integer)
         for part in parts:
-            number_at[valleys[part] // 2] = np.arange(part.start, part.stop)
-        entries = self.induce((valleys[part] << LENGTH_BITS for part in parts), measure=False)
-        names, distinct, last = budget.array(len(valleys), integer), 0, 0
-        for part in budget.batches(len(entries)):
-            here = entries[part] >> LENGTH_BITS
-            if len(here := here[self._is_valley(here)]):
-                numbers = number_at[here // 2]
+            number_at[valleys[part] >> 1] = np.arange(part.start, part.stop)
+        names, distinct, last = budget.array(len(valleys), integer), 0, len(self._codes) - 2
+        for entries in self.induce((valleys[part] << LENGTH_BITS for part in parts), measure=False):
+            if len(here := self._valleys_among(entries >> LENGTH_BITS)):
+                numbers = number_at[here >> 1]
                 lengths = valleys.take(numbers + 1, mode="clip") - here + 1
                 new = _matching(self._codes, np.append(last, here[:-1]), here, lengths) < lengths
-                names[numbers] = distinct + np.cumsum(new) - 1
+                names[numbers] = distinct + np.cumsum(new)
                 distinct, last = distinct + int(new.sum()), here[-1]
+        for part in parts:
+            names[part] = distinct - names[part]
         return names, distinct
 
-    def induce(self, valleys: Iterable[np.ndarray], measure: bool) -> np.ndarray:
-        """All entries, from those of the valleys. Unless they are to ``measure``, lengths are void."""
-        size = len(self._codes)
-        rising = self._gather(self._sweep(valleys, True, measure), size)
-        large = (e[self._codes[e >> LENGTH_BITS] & 1 == 0] for e in self._backwards(rising))
-        falling = self._gather(self._sweep(large, False, measure), size)
-        del rising
-        return self._gather(self._backwards(falling), size)
+    def induce(self, valleys: Iterable[np.ndarray], measure: bool) -> Iterator[np.ndarray]:
+        """All entries, greatest first, from the valleys'. Lengths are void unless it must ``measure``."""
+        rising = self._sweep(valleys, True, measure)
+        large = (part.compress(self._codes.take(part >> LENGTH_BITS) & 1 == 0) for part in rising)
+        return self._sweep(self._backwards(self._gather(large, len(self._codes))), False, measure)
 
     def _backwards(self, entries: np.ndarray) -> Iterator[np.ndarray]:
         """The entries in reverse, so that each takes over its former successor's length."""
@@ -191,7 +194,8 @@ class _Text:
             for entries in seeds:
                 codes, order = _by_key(self._codes[entries >> LENGTH_BITS], np.arange(len(entries)))
                 queue.push(codes, entries[order])
-            least, last = _LeastSince(self._bounds[-1], self._cap, self._budget), 0
+            least = _LeastSince(self._bounds[-1], self._cap, self._budget)
+            last = 0 if upward else len(self._codes) - 1
             for bucket in range(len(self._bounds) - 1)[:: 1 if upward else -1]:
                 low, high = self._bounds[bucket : bucket + 2]
                 for batch, entries in enumerate(queue.drain(bucket)):
@@ -237,12 +241,15 @@ class _Text:
             offset += len(earlier)
         positions, senders = np.concatenate(chains), np.concatenate(senders)
         codes = self._codes[positions].astype(np.int64)
-        ranks = codes - low if upward else high - codes
-        tie_breaks = np.minimum(np.arange(len(positions)), len(entries))
-        for _ in range((len(chains) - 2).bit_length() + 1):
-            keys, order = _by_key(ranks * (len(ranks) + 1) + tie_breaks, np.arange(len(ranks)))
-            ranks[order] = np.cumsum(changes(keys))
-            tie_breaks, senders = ranks[senders], senders[senders]
+        _, order = _by_key(codes - low if upward else high - codes, np.arange(len(codes)))
+        firsts = changes(codes[order])
+        starts = firsts | (order < len(entries)) | np.roll(order < len(entries), 1)
+        ranks, tied = np.empty_like(order), np.arange(len(order))
+        while len(tied):
+            ranks[order[tied]] = np.maximum.accumulate(tied * starts)
+            tied = tied.compress(~(starts & np.roll(starts, -1)))
+            members = order[tied]
+            keys, order[tied] = _by_key(ranks[members] * len(order) + ranks[senders[members]], members)
+            starts, senders[members] = changes(keys), senders[senders[members]]
         entries = np.append(entries, positions[len(entries) :] << LENGTH_BITS | UNKNOWN)[order]
-        entries[changes(codes[order])] |= UNKNOWN
-        return entries
+        return entries | firsts * UNKNOWN

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 import tempfile
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import BinaryIO
@@ -45,8 +45,8 @@ class BucketQueue:
 
     def __init__(self, bounds: np.ndarray, budget: Budget, file: BinaryIO) -> None:
         self._bounds, self._budget, self._file, self._resident = bounds, budget, file, 0
-        self._recent: list[deque[np.ndarray]] = [deque() for _ in bounds[1:]]
-        self._spilled: list[deque[tuple[int, int]]] = [deque() for _ in bounds[1:]]
+        self._recent: dict[int, deque[np.ndarray]] = defaultdict(deque)
+        self._spilled: dict[int, deque[tuple[int, int]]] = defaultdict(deque)  # offsets and sizes
 
     def push(self, keys: np.ndarray, items: np.ndarray) -> None:
         """Add items that come in order of their keys."""
@@ -58,9 +58,9 @@ class BucketQueue:
             self._spill()
 
     def _spill(self) -> None:
-        for recent, spilled in zip(self._recent, self._spilled):
+        for bucket, recent in self._recent.items():
             if recent:
-                items = np.concatenate(recent)
+                items, spilled = np.concatenate(recent), self._spilled[bucket]
                 for part in self._budget.batches(len(items)):
                     spilled.append((self._file.seek(0, os.SEEK_END), self._file.write(items[part])))
                 recent.clear()
@@ -81,3 +81,4 @@ class BucketQueue:
                     self._resident -= parts[-1].nbytes
                 taken += len(parts[-1])
             yield np.concatenate(parts)
+        del self._recent[bucket], self._spilled[bucket]

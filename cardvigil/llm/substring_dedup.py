@@ -1,212 +1,82 @@
 """Removing every repeat of a long byte string from a corpus, with sharded suffix arrays.
 
-A *window* is a string of the given length. Its *anchor* is the least hash among its shorter
-substrings, so equal windows have equal anchors. Neighbouring windows mostly share their anchor's
-place too, and then form one *passage*.
+Texts are cut into passages so that equal windows, the strings of the given length, always lie in
+passages with the same anchor (see ``passages``). That lets shards be sorted independently:
 
 1. A passage whose anchor occurs nowhere else can't hold a repeat, and is left alone.
-2. The others go to the shard of their anchor, identical ones only once.
-3. Each shard sorts its suffixes. Equal windows are then neighbours, and the earliest is the original.
+2. The other passages of an anchor go to one shard, identical ones only once.
+3. Each shard sorts its suffixes. Equal windows are then neighbours; the earliest is the original.
 4. All windows of those passages that no shard names as original are cut out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardvigil.llm import arrays
 from cardvigil.llm.documents import IDENTITY, attach, identity, project, unused_name, with_fields
-from cardvigil.llm.induced_sort import sort_suffixes, unpack
-from cardvigil.llm.spill import Budget, spill_file
+from cardvigil.llm.passages import WindowSearch
+from cardvigil.llm.spill import Budget
 from cardvigil.llm.workers import apply_model, ship_package
-from cardvigil.operators.skew import HotGroups, find_hot_groups
-from cardvigil.storage.scratch import pin
+from cardvigil.operators.skew import lookup
+from cardvigil.storage.scratch import discarding_shuffles, pin
 
 RUN_SCHEMA = "id long, fingerprint long, start int, windows int"
-SLAB_BYTES = 1 << 20
-HASHED_AT_ONCE = 1 << 15
-PLACE_BITS = 17
-
-
-def _covered(size: int, starts: np.ndarray, lengths, signs=1) -> np.ndarray:
-    """Whether the ranges that hold each position, each counted with its sign, add up above 0."""
-    steps = np.zeros(size + 1, np.int32)
-    np.add.at(steps, starts, np.int32(signs))
-    np.subtract.at(steps, starts + lengths, np.int32(signs))
-    return np.cumsum(steps[:-1], dtype=np.int32) > 0
-
-
-def _runs(marks: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The runs of marks within the stretches between offsets: stretch, start in it, and length."""
-    edges = np.flatnonzero(np.diff(np.insert(marks, offsets[1:], False), prepend=False))
-    spaced = offsets + np.arange(len(offsets))
-    owners = np.searchsorted(spaced, edges[::2], "right") - 1
-    return owners, edges[::2] - spaced[owners], edges[1::2] - edges[::2]
-
-
-def _run_batch(rows: pa.RecordBatch, owners, starts, windows, **more) -> pa.RecordBatch:
-    columns = {name: rows[name].take(owners) for name in IDENTITY}
-    runs = {"start": starts.astype(np.int32), "windows": windows.astype(np.int32)}
-    return pa.record_batch(columns | runs | more)
-
-
-def _in_slabs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[cut] for batch in batches for cut in arrays.slabs(batch["text"], SLAB_BYTES))
-
-
-@dataclass(frozen=True)
-class _Search:
-    """The steps that run inside tasks."""
-
-    length: int
-    budget: Budget
-
-    def _anchors(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The leftmost place of each window's least hash, and the hash at each place."""
-        hashes, width, factor = data.astype(np.uint64), 1, int(arrays.GOLDEN)
-        while 2 * width <= self.length // 3:
-            hashes = hashes[:-width] * np.uint64(factor) + hashes[width:]
-            width, factor = 2 * width, factor**2 % 2**64
-        least = arrays.mix(hashes) << np.uint64(PLACE_BITS) | np.arange(len(hashes), dtype=np.uint64)
-        done, wanted = 1, self.length - width + 1
-        while step := min(done, wanted - done):
-            least, done = np.minimum(least[:-step], least[step:]), done + step
-        return least.view(np.int64) & (1 << PLACE_BITS) - 1, hashes.view(np.int64)
-
-    def passages(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Where each text's passages lie, and their anchors."""
-        for rows in _in_slabs(batches):
-            data, offsets = arrays.flat_bytes(rows["text"])
-            places, anchors = np.zeros((2, len(data)), np.int64)
-            for first in range(0, len(data) - self.length + 1, HASHED_AT_ONCE):
-                at, hashes = self._anchors(data[first : first + HASHED_AT_ONCE + self.length - 1])
-                places[first : first + len(at)] = first + at
-                anchors[first : first + len(hashes)] = hashes
-            ends = np.maximum(offsets[1:] - self.length + 1, offsets[:-1])
-            cuts = np.append(arrays.changes(places), True)
-            cuts[offsets] = cuts[ends] = True
-            cuts = np.flatnonzero(cuts)
-            owners = np.searchsorted(offsets, cuts[:-1], "right") - 1
-            whole = cuts[:-1] < ends[owners]
-            owners, starts, windows = owners[whole], cuts[:-1][whole], np.diff(cuts)[whole]
-            anchor = anchors[places[starts]]
-            _, firsts, which, counts = np.unique_all(anchor)
-            echo, repeated = firsts[which] != np.arange(len(anchor)), counts[which] > 1
-            starts -= offsets[owners]
-            yield _run_batch(rows, owners, starts, windows, anchor=anchor, echo=echo, repeated=repeated)
-
-    def copy_out(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The bytes of each of the ``runs`` of windows listed beside a text."""
-        for rows in _in_slabs(batches):
-            data, offsets = arrays.flat_bytes(rows["text"])
-            owners = pc.list_parent_indices(rows["runs"]).to_numpy()
-            starts, windows, anchors = map(np.asarray, rows["runs"].flatten().flatten())
-            for part in arrays.cuts_by_size(windows + self.length, SLAB_BYTES):
-                firsts = offsets[owners[part]] + starts[part]
-                spans = zip(firsts.tolist(), (firsts + windows[part] + self.length - 1).tolist())
-                texts = pa.array([data.data[first:end] for first, end in spans], pa.binary())
-                runs = owners[part], starts[part], windows[part]
-                yield _run_batch(rows, *runs, anchor=anchors[part], text=texts)
-
-    def originals(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The runs of windows that occur in no earlier place, for a shard's passages in order."""
-        with spill_file() as file:
-            sizes, schema = [], None
-            for rows in _in_slabs(batches):
-                sizes.append(pc.sum(pc.binary_length(rows["text"])).as_py())
-                schema = rows.schema
-                file.write(rows.serialize())
-
-            def again() -> Iterator[tuple]:
-                file.seek(0)
-                for first, size in zip(arrays.offsets_of(sizes), sizes):
-                    rows = pa.ipc.read_record_batch(pa.ipc.read_message(file), schema)
-                    yield rows, slice(first, first + size), *arrays.flat_bytes(rows["text"])
-
-            symbols = self.budget.array(sum(sizes) + 1, np.uint16)
-            original = self.budget.array(len(symbols), bool)
-            for rows, part, data, offsets in again():
-                symbols[part] = data + np.uint16(1)
-                original[part] = _covered(len(data), offsets[:-1], rows["windows"].to_numpy())
-            self._strike_repeats(sort_suffixes(symbols, 257, self.length, self.budget), original)
-            for rows, part, _, offsets in again():
-                owners, starts, windows = _runs(original[part], offsets)
-                yield _run_batch(rows, owners, rows["start"].to_numpy()[owners] + starts, windows)
-
-    def _strike_repeats(self, entries: np.ndarray, windows: np.ndarray) -> None:
-        """Of each group of equal windows in the suffix array, leave only the earliest marked."""
-        leader = entries[:0]
-        for part in self.budget.batches(len(entries)):
-            positions, lengths = unpack(entries[part])
-            groups, marked = np.cumsum(lengths < self.length), windows[positions]
-            members = np.append(leader, positions[marked])
-            member_groups = np.append(np.zeros_like(leader), groups[marked])
-            starts = np.flatnonzero(arrays.changes(member_groups))
-            leaders = np.minimum.reduceat(members, starts)
-            windows[members] = False
-            windows[leaders] = True
-            leader = leaders[member_groups[starts] == groups[-1]]
-
-    def cut(self, texts: pa.Array, runs: pa.Array) -> pa.Array:
-        """Remove the windows that the runs add with sign 1 and don't take back with sign -1."""
-        data, offsets = arrays.flat_bytes(texts)
-        starts, windows, signs = map(np.asarray, runs.flatten().flatten())
-        starts = offsets[pc.list_parent_indices(runs).to_numpy()] + starts
-        owners, starts, windows = _runs(_covered(len(data), starts, windows, signs), offsets)
-        gone = _covered(len(data), offsets[owners] + starts, windows + self.length - 1)
-        owners, starts, lengths = _runs(gone, offsets)
-        per_text = np.searchsorted(owners, np.arange(len(offsets)))
-        spans = pa.StructArray.from_arrays([starts, starts + lengths], ["start", "end"])
-        kept = arrays.binary_array(data[~gone], offsets - arrays.offsets_of(lengths)[per_text])
-        columns = [arrays.list_array(spans, per_text), kept]
-        return pa.StructArray.from_arrays(columns, ["removed", "kept_bytes"])
-
-
-def _suspects(texts: DataFrame, search: _Search) -> DataFrame:
+# An anchor with more distinct passages gets a shard key of its own.
+FEW_PASSAGES = 16
+MAX_ANCHOR_PASSAGES = 100_000
+
+
+def _suspects(texts: DataFrame, search: WindowSearch) -> DataFrame:
     """The passages whose anchor occurs more than once.
 
-    Where a slab of text holds an anchor again, that *echo* needn't meet the others, and is sent
-    elsewhere. So a very common anchor brings only one row per slab to its task.
+    Echoes needn't meet the others and are salted, so even a very common anchor brings its task only
+    one row for each slab of texts.
     """
-    schema = f"{RUN_SCHEMA}, anchor long, echo boolean, repeated boolean"
-    salt = F.when(F.col("echo"), F.xxhash64(*IDENTITY, "start", F.spark_partition_id()))
+    schema = f"{RUN_SCHEMA}, anchor long, digest long, repeated boolean, echo boolean"
+    salt = F.when(F.col("echo"), F.hash(*IDENTITY, "start", F.spark_partition_id()))
     passages = texts.mapInArrow(search.passages, schema).withColumn("salt", salt)
     shared = F.col("repeated") | (F.count("*").over(Window.partitionBy("anchor", "salt")) > 1)
     suspects = passages.withColumn("shared", shared).where("shared")
-    return suspects.select(*IDENTITY, "start", "windows", "anchor")
+    return suspects.select(*IDENTITY, "start", "windows", "anchor", "digest")
+
 
+def _earliest(runs: DataFrame, *alike: str) -> DataFrame:
+    place = F.min(F.struct(F.isnull("id"), *IDENTITY, "start")).alias("place")
+    earliest = runs.groupBy(*alike, "windows").agg(place)
+    return earliest.select("place.id", "place.fingerprint", "place.start", "windows", *alike)
 
-def _earliest_copies(passages: DataFrame) -> DataFrame:
-    place = F.struct(F.isnull("id"), *IDENTITY, "start")
-    earliest = passages.groupBy("anchor", "windows", "text").agg(F.min(place).alias("place"))
-    return earliest.select("place.id", "place.fingerprint", "place.start", "windows", "anchor", "text")
 
+def _routed(suspects: DataFrame, max_anchor_passages: int) -> DataFrame:
+    """The distinct passages, each with its ``shard`` key and whether its anchor is ``crowded``.
 
-def _spread(passages: DataFrame, hot: HotGroups, length: int) -> DataFrame:
-    """Cut the passages of very common anchors into single windows, each anchored by its own hash."""
-    step = F.col("step")
-    steps = F.explode(F.sequence(F.lit(0), F.when(hot.member, F.col("windows") - 1).otherwise(0)))
+    An anchor's key is the least fingerprint among the texts that hold it. All anchors of a long
+    repeat therefore go to the same shard, where their overlapping passages are stored only once.
+    """
+    passages = _earliest(suspects, "anchor", "digest")
+    count = F.count("*")
+    routes = passages.groupBy("anchor").agg(
+        F.when(count > FEW_PASSAGES, F.col("anchor")).otherwise(F.min("fingerprint")).alias("shard"),
+        (count > max(max_anchor_passages, FEW_PASSAGES)).alias("crowded"),
+    )
+    return lookup(passages, routes, ["anchor"], "inner").drop("anchor", "digest")
+
+
+def _spread(runs: DataFrame, length: int) -> DataFrame:
+    """Cut the passages of crowded anchors into single windows, each sharded by its own hash."""
+    step, crowded = F.col("step"), F.col("crowded")
+    steps = F.explode(F.sequence(F.lit(0), F.when(crowded, F.col("windows") - 1).otherwise(0)))
     window = F.substring("text", step + 1, length)
-    single = {"text": window, "anchor": F.xxhash64(window), "windows": F.lit(1)}
-    changed = {name: F.when(hot.member, new).otherwise(F.col(name)) for name, new in single.items()}
-    windows = passages.withColumn("step", steps).withColumns(changed)
-    return _earliest_copies(windows.withColumn("start", F.col("start") + step))
+    single = {"text": window, "shard": F.xxhash64(window), "windows": F.lit(1)}
+    changed = {name: F.when(crowded, new).otherwise(F.col(name)) for name, new in single.items()}
+    windows = runs.withColumn("step", steps).withColumns(changed)
+    return _earliest(windows.withColumn("start", F.col("start") + step), "shard", "text")
 
 
-def _by_document(runs: DataFrame, name: str, label: str) -> DataFrame:
+def _by_document(runs: DataFrame, name: str, *labels: str) -> DataFrame:
     """A document has fewer distinct runs than bytes, so each set is bounded by one row's size."""
-    return runs.groupBy(*IDENTITY).agg(F.collect_set(F.struct("start", "windows", label)).alias(name))
-
-
-def _bytes_of(text_column: str) -> Column:
-    return F.coalesce(F.col(text_column).cast("binary"), F.lit(b""))
+    listed = F.sort_array(F.collect_set(F.struct("start", "windows", *labels)))
+    return runs.groupBy(*IDENTITY).agg(listed.alias(name))
 
 
 def remove_repeats(
@@ -215,6 +85,7 @@ def remove_repeats(
     id_column: str = "doc_id",
     text_column: str = "text",
     budget: Budget = Budget(),
+    max_anchor_passages: int = MAX_ANCHOR_PASSAGES,
 ) -> DataFrame:
     """Append the ``removed`` byte spans ``(start, end)`` of each whole text, and its ``kept_bytes``.
 
@@ -225,25 +96,28 @@ def remove_repeats(
     Null, empty and shorter texts lose nothing. Repeated rows are one document, and so take nothing
     from each other. Different texts under one id are ordered by their hash.
 
-    There are as many shards as shuffle partitions. One that exceeds ``budget`` is sorted on disk.
+    There are as many shards as shuffle partitions. One that exceeds ``budget`` is sorted on disk,
+    and an anchor with more than ``max_anchor_passages`` is spread over all. Neither alters a result.
     """
-    spark, search = docs.sparkSession, _Search(length, budget)
+    spark, search = docs.sparkSession, WindowSearch(length, budget)
     ship_package(spark)
-    keys, text, name = identity(id_column, text_column), _bytes_of(text_column), unused_name()
-    suspects = pin(_suspects(project(docs, **keys, text=text), search), "suspects")
-
-    listed = attach(docs, _by_document(suspects, name, "anchor"), keys).where(F.isnotnull(name))
-    listed = project(listed, **keys, text=text, runs=F.col(name))
-    passages = listed.mapInArrow(search.copy_out, f"{RUN_SCHEMA}, anchor long, text binary")
-    passages = _earliest_copies(passages)
-    if hot := find_hot_groups(suspects, ["anchor"]):
-        passages = _spread(passages, hot, length)
-    shards = passages.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "anchor")
+    keys, name = identity(id_column, text_column), unused_name()
+    text = F.coalesce(F.col(text_column).cast("binary"), F.lit(b""))
+    with discarding_shuffles(spark):
+        suspects = pin(_suspects(project(docs, **keys, text=text), search), "suspects")
+        routed = pin(_routed(suspects, max_anchor_passages), "routes")
+
+    listed = attach(docs, _by_document(routed, name, "shard", "crowded"), keys)
+    listed = project(listed.where(F.isnotnull(name)), **keys, text=text, runs=F.col(name))
+    runs = listed.mapInArrow(search.copy_out, f"{RUN_SCHEMA}, shard long, crowded boolean, text binary")
+    if not routed.where("crowded").isEmpty():
+        runs = _spread(runs, length)
+    shards = runs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "shard")
     shards = shards.sortWithinPartitions(F.asc_nulls_last("id"), "fingerprint", "start")
     originals = shards.mapInArrow(search.originals, RUN_SCHEMA)
 
-    runs = suspects.drop("anchor").withColumn("sign", F.lit(1))
-    runs = runs.unionByName(originals.withColumn("sign", F.lit(-1)))
+    signed = suspects.select(*originals.columns, F.lit(1).alias("sign"))
+    signed = signed.union(originals.withColumn("sign", F.lit(-1)))
     result_type = "removed array<struct<start: long, end: long>>, kept_bytes binary"
     cut = apply_model(spark, search.cut, result_type, text, F.col(name))
-    return with_fields(attach(docs, _by_document(runs, name, "sign"), keys), cut).drop(name)
+    return with_fields(attach(docs, _by_document(signed, name, "sign"), keys), cut).drop(name)

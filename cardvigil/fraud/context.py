@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from cardvigil.fraud.enrichment import valid_periods
 from cardvigil.fraud.rules import document_rules
+from cardvigil.fraud.scope import Scope
 from cardvigil.functions.measures import success_total
 from cardvigil.model import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TERMINALS
 from cardvigil.operators.frames import with_labels
 from cardvigil.operators.periods import FROM, TO, Periods
-from cardvigil.operators.skew import find_hot_groups, lookup
+from cardvigil.operators.skew import HotGroups, find_hot_groups, lookup
 from cardvigil.session import run_together
 from cardvigil.sources.export import Stored
 
@@ -34,14 +35,29 @@ def with_listed_dt(rows: DataFrame, stored: Stored) -> DataFrame:
     return lookup(rows, first, ["passport_num"])
 
 
-def holder_timeline(stored: Stored) -> Periods:
-    """Each card's account, client and document limits over time. A broken link leaves nulls."""
+def _bank_periods(stored: Stored) -> list[Periods]:
     shapes = {
         CARDS: _keeping("card_num", "account"),
         ACCOUNTS: _keeping("account", "valid_to", "client_id"),
         CLIENTS: _keeping("client_id", "passport_num", "passport_valid_to"),
     }
-    cards, accounts, clients = valid_periods(stored, shapes)
+    return valid_periods(stored, shapes)
+
+
+def holder_timeline(stored: Stored) -> Periods:
+    """Each card's account, client and document limits over time. A broken link leaves nulls."""
+    return _holders(stored, *_bank_periods(stored))
+
+
+def _holders_in_scope(transactions: DataFrame, stored: Stored) -> tuple[Periods, Scope]:
+    """The same, only for the cards and times of some transactions."""
+    steps = [partial(Scope.of, transactions), partial(_bank_periods, stored)]
+    scope, periods = run_together(stored.spark, steps)
+    cards, *others = (history.transform(scope.meanwhile) for history in periods)
+    return _holders(stored, cards.transform(scope.used_cards), *others), scope
+
+
+def _holders(stored: Stored, cards: Periods, accounts: Periods, clients: Periods) -> Periods:
     return (
         cards.timeline()
         .follow(accounts.timeline(with_gaps=True), keep_unlinked=True)
@@ -57,24 +73,26 @@ def city_timeline(stored: Stored) -> Periods:
     return terminals.timeline().pinned()
 
 
-def as_of(transactions: DataFrame, *timelines: Periods, how: str = "left") -> DataFrame:
-    """Add to transactions what each timeline holds at their time, salting its hot keys."""
-    searches = [partial(find_hot_groups, transactions, [timeline.key]) for timeline in timelines]
-    for timeline, hot in zip(timelines, run_together(transactions.sparkSession, searches)):
-        transactions = timeline.attach(transactions, "trans_date", how, hot=hot)
-    return transactions
+def as_of(transactions: DataFrame, timeline: Periods, how: str = "left") -> DataFrame:
+    """Add to transactions what a timeline holds at their time, salting its hot keys."""
+    hot = find_hot_groups(transactions, [timeline.key])
+    return timeline.attach(transactions, "trans_date", how, hot=hot)
 
 
 def with_context(transactions: DataFrame, stored: Stored) -> DataFrame:
     """Every transaction once, with its account, client, passport, limits and city."""
-    steps = [partial(city_timeline, stored), partial(holder_timeline, stored)]
-    return as_of(transactions, *run_together(stored.spark, steps))
+    steps = [partial(city_timeline, stored), partial(_holders_in_scope, transactions, stored)]
+    cities, (holders, scope) = run_together(stored.spark, steps)
+    located = cities.attach(transactions, "trans_date", "left", hot=scope.hot_terminals)
+    return holders.attach(located, "trans_date", "left", hot=scope.hot_cards)
 
 
-def document_breaches(transactions: DataFrame, holders: Periods) -> DataFrame:
+def document_breaches(
+    transactions: DataFrame, holders: Periods, hot_cards: HotGroups | None
+) -> DataFrame:
     """One row per transaction of a known client and ``reason`` for which it was not allowed."""
     owned = holders.transform(lambda rows: rows.where(F.isnotnull("client_id") & _ever_invalid()))
-    held = as_of(transactions, owned, how="inner")
+    held = owned.attach(transactions, "trans_date", hot=hot_cards)
     return with_labels(held, "reason", document_rules("listed_dt"))
 
 
@@ -83,8 +101,10 @@ def _ever_invalid() -> Column:
     return F.least("valid_to", "listed_dt", "passport_valid_to") < F.col(TO)
 
 
-def document_exposure(breaches: DataFrame) -> DataFrame:
+def document_exposure(transactions: DataFrame, stored: Stored) -> DataFrame:
     """Totals of the operations that each client made for each reason."""
+    holders, scope = _holders_in_scope(transactions, stored)
+    breaches = document_breaches(transactions, holders, scope.hot_cards)
     return breaches.groupBy("client_id", "reason").agg(
         F.count("*").alias("operations"),
         F.count_distinct("card_num").alias("cards"),

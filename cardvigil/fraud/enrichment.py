@@ -1,25 +1,25 @@
 """Joining transactions to their card, account, client, terminal and blacklist entries.
 
-Card, account, client and blacklist are joined to each other first, as the cards' *holders*. The
-far larger transaction table then takes part in two joins instead of five, and the second shares
-its shuffle with the windows by card.
+Card, account, client and blacklist are joined to each other first, as the *holders* of the cards in
+use. The far larger transaction table then takes part in two joins instead of five, and the second
+shares its shuffle with the windows by card.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from enum import Enum
 from functools import partial
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardvigil.fraud.rules import ROWS_BACK, document_limits, guess_pattern, looking_back
+from cardvigil.fraud.scope import JOIN_COLUMNS, Scope
 from cardvigil.functions.measures import all_of, flag
 from cardvigil.functions.text import strip_padding
-from cardvigil.functions.times import day_of, seconds_between
+from cardvigil.functions.times import day_of, moment, seconds_between
 from cardvigil.functions.versions import not_deleted
 from cardvigil.model import (
     ACCOUNTS,
@@ -33,9 +33,16 @@ from cardvigil.model import (
     Dimension,
 )
 from cardvigil.operators.copies import fold_copies, unfold_copies
-from cardvigil.operators.periods import FROM, TO, Periods
+from cardvigil.operators.frames import with_labels
+from cardvigil.operators.periods import FROM, TO, Periods, max_key_versions
 from cardvigil.operators.sequences import Sequences, running_sum
-from cardvigil.operators.skew import HotGroups, find_hot_groups, salted_join
+from cardvigil.operators.skew import (
+    HotGroups,
+    find_hot_groups,
+    hot_groups_by,
+    multiplying_join,
+    salted_join,
+)
 from cardvigil.session import run_together
 from cardvigil.sources.export import Stored
 from cardvigil.storage.scratch import pin
@@ -70,8 +77,11 @@ _SITE = [*TERMINALS.attributes, "terminals_to", "terminals_deleted"]
 
 
 def linkable(stored: Stored, dimension: Dimension) -> DataFrame:
+    return as_linked(dimension, stored.read(dimension))
+
+
+def as_linked(dimension: Dimension, history: DataFrame) -> DataFrame:
     """A history with its link columns named and written as on the side that points to it."""
-    history = stored.read(dimension)
     if dimension is CARDS:
         history = history.withColumns(
             {"stored_card_num": F.col("card_num"), "card_num": strip_padding("card_num")}
@@ -104,14 +114,24 @@ class EveryVersion:
 
     rows: DataFrame
     key: str
+    crowded: HotGroups | None = None
 
     @classmethod
     def of(cls, stored: Stored, dimension: Dimension) -> EveryVersion:
         versions = _labelled(dimension, linkable(stored, dimension))
         return cls(versions.drop(FROM, TO), LINKS[dimension])
 
+    def measured(self) -> EveryVersion:
+        """Find the keys with very many versions, so that joins to them are shared between tasks."""
+        limit = max_key_versions(self.rows.sparkSession)
+        keyed = self.rows.where(F.isnotnull(self.key))
+        return replace(self, crowded=find_hot_groups(keyed, [self.key], limit))
+
+    def joined_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        return multiplying_join(rows, self.rows, self.key, how, self.crowded)
+
     def follow(self, linked: EveryVersion) -> EveryVersion:
-        return replace(self, rows=self.rows.join(linked.rows, linked.key))
+        return self.transform(linked.joined_to)
 
     def transform(self, row_wise: Callable[[DataFrame], DataFrame]) -> EveryVersion:
         return replace(self, rows=row_wise(self.rows))
@@ -120,35 +140,39 @@ class EveryVersion:
         return salted_join(events, self.rows, [self.key], "inner", hot)
 
 
-def _histories(
-    stored: Stored, versions: Versions, *dimensions: Dimension
-) -> list[EveryVersion] | list[Periods]:
+History = EveryVersion | Periods
+
+
+def _histories(stored: Stored, versions: Versions, *dimensions: Dimension) -> list[History]:
+    def every_version(dimension: Dimension) -> EveryVersion:
+        history = EveryVersion.of(stored, dimension)
+        return history.measured() if dimension in (ACCOUNTS, CLIENTS) else history
+
     if versions is Versions.ALL:
-        return [EveryVersion.of(stored, dimension) for dimension in dimensions]
+        return run_together(stored.spark, [partial(every_version, d) for d in dimensions])
     return valid_periods(stored, {d: partial(_labelled, d) for d in dimensions})
 
 
-def card_holders(stored: Stored, versions: Versions) -> EveryVersion | Periods:
+def _within(scope: Scope, cards: History, *others: History) -> list[History]:
+    """The parts of the card history and of others that the transactions in scope can meet."""
+    if isinstance(cards, EveryVersion):
+        return [cards.transform(scope.used_cards), *others]
+    return [cards.transform(scope.while_used), *[h.transform(scope.meanwhile) for h in others]]
+
+
+def card_holders(stored: Stored, versions: Versions) -> History:
     """The chains from a card version through a version of its account to one of its client."""
     cards, accounts, clients = _histories(stored, versions, *BANK_DIMENSIONS)
     return cards.follow(accounts).follow(clients)
 
 
-def join_blacklist(rows: DataFrame, stored: Stored) -> DataFrame:
-    """Add ``entry_dt``, once for each blacklist entry of the row's passport, or else null."""
-    return rows.join(stored.read(BLACKLIST), "passport_num", "left")
-
+def _blacklist(stored: Stored) -> EveryVersion:
+    return EveryVersion(stored.read(BLACKLIST), BLACKLIST.key).measured()
 
-def _packed_holders(stored: Stored, versions: Versions) -> EveryVersion | Periods:
-    def packed(rows: DataFrame) -> DataFrame:
-        return pin(_pack(join_blacklist(rows, stored), "holder", _HOLDER), "holders")
 
-    return card_holders(stored, versions).transform(packed)
-
-
-def _packed_terminals(stored: Stored, versions: Versions) -> EveryVersion | Periods:
-    (terminals,) = _histories(stored, versions, TERMINALS)
-    return terminals.transform(lambda rows: _pack(rows, "site", _SITE))
+def join_blacklist(rows: DataFrame, stored: Stored) -> DataFrame:
+    """Add ``entry_dt``, once for each blacklist entry of the row's passport, or else null."""
+    return _blacklist(stored).joined_to(rows, "left")
 
 
 def _pack(rows: DataFrame, name: str, columns: list[str]) -> DataFrame:
@@ -160,27 +184,6 @@ def _unpack(rows: DataFrame) -> DataFrame:
     return rows.select("*", "holder.*", "site.terminal_city")
 
 
-class _Sized(NamedTuple):
-    """The transactions that can be joined, with floods of copies folded, and their hot keys."""
-
-    rows: DataFrame
-    floods: HotGroups | None
-    hot_cards: HotGroups | None
-    hot_terminals: HotGroups | None
-
-
-def _sized(transactions: DataFrame) -> _Sized:
-    def hot_groups(rows: DataFrame, *key_sets: list[str]) -> list[HotGroups | None]:
-        searches = [partial(find_hot_groups, rows, keys) for keys in key_sets]
-        return run_together(rows.sparkSession, searches)
-
-    links, by_key = ["trans_date", "card_num", "terminal"], (["card_num"], ["terminal"])
-    usable = transactions.where(all_of(map(F.isnotnull, links)))
-    floods, *hot = hot_groups(usable, links, *by_key)
-    folded = fold_copies(usable, floods, leading=ROWS_BACK, trailing=1)
-    return _Sized(folded, floods, *(hot_groups(folded, *by_key) if floods else hot))
-
-
 class Enrichment:
     """Transactions joined to their dimensions: one row per combination of versions, by ``day``.
 
@@ -189,27 +192,34 @@ class Enrichment:
 
     def __init__(self, transactions: DataFrame, stored: Stored, versions: Versions = Versions.ALL):
         self._spark = stored.spark
+        usable = transactions.where(all_of(map(F.isnotnull, JOIN_COLUMNS)))
         steps = [
-            partial(_packed_holders, stored, versions),
-            partial(_packed_terminals, stored, versions),
-            partial(_sized, transactions),
+            partial(Scope.of, usable),
+            partial(_histories, stored, versions, *DIMENSIONS),
+            partial(_blacklist, stored),
         ]
-        self._holders, self._terminals, sized = run_together(self._spark, steps)
-        self._transactions, self._floods, self._hot_cards, self._hot_terminals = sized
+        scope, histories, blacklist = run_together(self._spark, steps)
+        cards, accounts, clients, terminals = _within(scope, *histories)
 
-    def card_days(self) -> Sequences:
-        """Each card's rows of each day in order, with what the rules ask about their neighbours."""
-        features = {
-            "gap_next_s": seconds_between("trans_date", "next_dt"),
-            "span_three_s": seconds_between("date_back3", "trans_date"),
-            "guess_flag": flag(guess_pattern(rejects=2)),
-        }
-        ahead = {"next_dt": ("trans_date", 1), "next_city": ("site.terminal_city", 1)}
-        return (
-            self._by_card_and_day()
-            .shift(**ahead, **looking_back(ROWS_BACK))
-            .transform(lambda rows: _unpack(rows).withColumns(features))
-        )
+        def packed(chains: DataFrame) -> DataFrame:
+            return pin(_pack(blacklist.joined_to(chains, "left"), "holder", _HOLDER), "holders")
+
+        self._holders = cards.follow(accounts).follow(clients).transform(packed)
+        self._terminals = terminals.transform(lambda rows: _pack(rows, "site", _SITE))
+        self._last_operation, self._floods = scope.last, scope.floods
+        self._transactions = fold_copies(usable, scope.floods, leading=ROWS_BACK, trailing=1)
+        hot = scope.hot_cards, scope.hot_terminals
+        if scope.floods:
+            hot = hot_groups_by(self._transactions, [["card_num"], ["terminal"]])
+        self._hot_cards, self._hot_terminals = hot
+
+    def card_days(self, *columns: str) -> DataFrame:
+        """Some columns of every row, among them what the rules ask about its card's other rows."""
+        return self._unfolded(self._folded_days().rows().select(*columns, "copies")).select(*columns)
+
+    def card_findings(self, rules: Mapping[str, Column]) -> DataFrame:
+        """The rows of ``card_days``, once for each rule that they break, named in ``event_type``."""
+        return self._unfolded(with_labels(self._folded_days().rows(), "event_type", rules))
 
     def first_rows_at_risk(self) -> DataFrame:
         """The first row of each day, across cards, of every client with a limit that has passed.
@@ -217,8 +227,7 @@ class Enrichment:
         The few clients at risk are picked before the transactions are joined. Spark then applies
         the rank limit within each task before it shuffles, so a hot client costs nothing.
         """
-        last_operation = self._transactions.agg(F.max("trans_date")).scalar()
-        passed = F.least(*document_limits().values()) < last_operation
+        passed = F.least(*document_limits().values()) < moment(self._last_operation)
         limits = self._holders.rows.select("holder.*", "entry_dt")
         clients = limits.where(passed).select("client_id").distinct()
         theirs = F.col("holder.client_id").eqNullSafe(F.col("client_id"))
@@ -233,12 +242,29 @@ class Enrichment:
         # The place among the card's rows settles all remaining ties, the same way in both orders.
         keys, order = ["client_id", "day"], [*_LEADING_ORDER, "card_place"]
         needed = dict.fromkeys([*columns, *keys, *order, "copies"])
-        rows = pin(self.card_days().with_places("card_place").rows().select(*needed), "card-days")
-        rows = Sequences.of(rows, keys, order).running(client_seq=running_sum("copies")).rows()
-        if self._floods:
-            rows = unfold_copies(rows, self._floods.pieces)
-            rows = rows.withColumn("client_seq", F.col("client_seq") - F.col("copy_offset"))
-        return rows.select(*columns, "client_seq")
+        rows = self._folded_days().with_places("card_place").rows()
+        rows = Sequences.of(pin(rows.select(*needed), "card-days"), keys, order)
+        rows = self._unfolded(rows.running(client_seq=running_sum("copies")).rows())
+        return rows.select(*columns, F.expr("client_seq - copy_offset AS client_seq"))
+
+    def _unfolded(self, rows: DataFrame) -> DataFrame:
+        if not self._floods:
+            return rows.withColumn("copy_offset", F.lit(0))
+        return unfold_copies(rows, self._floods.pieces)
+
+    def _folded_days(self) -> Sequences:
+        """Each card's rows of each day in order. In a flood, one row stands for many ``copies``."""
+        features = {
+            "gap_next_s": seconds_between("trans_date", "next_dt"),
+            "span_three_s": seconds_between("date_back3", "trans_date"),
+            "guess_flag": flag(guess_pattern(rejects=2)),
+        }
+        ahead = {"next_dt": ("trans_date", 1), "next_city": ("site.terminal_city", 1)}
+        return (
+            self._by_card_and_day()
+            .shift(**ahead, **looking_back(ROWS_BACK))
+            .transform(lambda rows: _unpack(rows).withColumns(features))
+        )
 
     def _by_card_and_day(self) -> Sequences:
         """Group sizes follow from the transactions, unless a dimension multiplies them hugely."""

@@ -42,7 +42,7 @@ def detect_events(
     """
     enriched = Enrichment(transactions, stored, versions)
     by_document = with_labels(enriched.first_rows_at_risk(), "event_type", document_rules())
-    by_card = with_labels(enriched.card_days().rows(), "event_type", card_rules(thresholds))
+    by_card = enriched.card_findings(card_rules(thresholds))
     return stack(as_events(flagged).select(*EVENT_COLUMNS) for flagged in (by_document, by_card))
 
 

@@ -19,7 +19,7 @@ from cardvigil.functions.times import DAY_SECONDS, MINUTE, second_number, second
 from cardvigil.model import INT, SUCCESS, TRANSACTIONS, schema_of
 from cardvigil.operators.frames import literal_frame, stack
 from cardvigil.operators.sequences import Sequences, running_min
-from cardvigil.operators.skew import HotGroups, find_hot_groups, lookup
+from cardvigil.operators.skew import HotGroups, find_hot_groups, hot_groups_by, lookup
 from cardvigil.session import run_together
 from cardvigil.storage.scratch import pin
 
@@ -52,10 +52,9 @@ def _near_rejects(transactions: DataFrame, rejects: int, seconds: int) -> Sequen
     )
     steps = [
         partial(pin, suspect_cells, "suspect-slots"),
-        partial(find_hot_groups, operations, cell),
-        partial(find_hot_groups, operations, ["card_num"]),
+        partial(hot_groups_by, operations, [cell, ["card_num"]]),
     ]
-    cells, hot_cells, hot_cards = run_together(transactions.sparkSession, steps)
+    cells, (hot_cells, hot_cards) = run_together(transactions.sparkSession, steps)
 
     def suspects(rows: DataFrame, hot: HotGroups | None) -> DataFrame:
         return lookup(rows, cells, cell, "semi", hot and hot_cells).drop("slot")

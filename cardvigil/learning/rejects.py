@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardvigil.functions.measures import flag, rejected, succeeded
 from cardvigil.functions.times import moment
 from cardvigil.learning.training import fit_probability, log_amount
-from cardvigil.operators.skew import HotGroups, find_hot_groups, lookup
+from cardvigil.operators.skew import hot_groups_by, lookup
 from cardvigil.session import run_together
 from cardvigil.storage.scratch import pin
 
@@ -44,17 +44,21 @@ class _Profiles:
     """The training rows' totals per value of each factor."""
 
     def __init__(self, training: DataFrame, scored: DataFrame):
-        def profile(factor: str) -> tuple[DataFrame, HotGroups | None]:
-            totals = training.where(F.isnotnull(factor)).groupBy(factor).agg(
-                F.count("*").alias("seen"),
-                F.count_if("rejected").alias("rejects"),
-                F.count("size").alias("sized"),
-                F.sum("size").alias("size_sum"),
-            )
-            return pin(totals, "profile"), find_hot_groups(scored, [factor])
-
-        steps = [partial(profile, factor) for factor in FACTORS]
-        self.by_factor = dict(zip(FACTORS, run_together(training.sparkSession, steps)))
+        totals = training.groupingSets([[factor] for factor in FACTORS], *FACTORS).agg(
+            F.count("*").alias("seen"),
+            F.count_if("rejected").alias("rejects"),
+            F.count("size").alias("sized"),
+            F.sum("size").alias("size_sum"),
+        )
+        steps = [
+            partial(pin, totals, "profiles"),
+            partial(hot_groups_by, scored, [[factor] for factor in FACTORS]),
+        ]
+        totals, hot_groups = run_together(training.sparkSession, steps)
+        self.by_factor = {
+            factor: (totals.where(F.isnotnull(factor)).drop(*FACTORS.keys() - {factor}), hot)
+            for factor, hot in zip(FACTORS, hot_groups)
+        }
         every_hour, _ = self.by_factor["hour"]
         overall = every_hour.agg(
             (F.sum("rejects") + 0.5) / (F.sum("seen") + 1),

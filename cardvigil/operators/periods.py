@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardvigil.functions.measures import holds
@@ -39,6 +39,10 @@ BLOCK_SHIFTS = range(0, 10 * BLOCK_BITS, BLOCK_BITS)
 BLOCK = ["_shift", "_block"]
 
 
+def max_key_versions(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_VERSIONS_SETTING, str(DEFAULT_MAX_VERSIONS)))
+
+
 @dataclass(frozen=True)
 class Periods:
     """Rows that hold for a ``key`` from ``effective_from`` to ``effective_to``, both included.
@@ -54,7 +58,7 @@ class Periods:
     def of(cls, rows: DataFrame, key: str) -> Periods:
         """Leave out what can match nothing, and count the versions of each key."""
         rows = rows.where(F.col(key).isNotNull() & (F.col(FROM) <= F.col(TO)))
-        limit = int(rows.sparkSession.conf.get(MAX_VERSIONS_SETTING, str(DEFAULT_MAX_VERSIONS)))
+        limit = max_key_versions(rows.sparkSession)
         crowded = rows.groupBy(key).count().where(F.col("count") > limit).select(key)
         return cls(rows, key, None if crowded.isEmpty() else pin(crowded, "crowded-keys"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_GROUP_ROWS_SETTING = "spark.cardvigil.maxGroupRows"
@@ -30,6 +30,14 @@ class HotGroups:
     pieces: int
 
 
+def max_group_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+
+
+def sample_fraction(spark: SparkSession, limit: int | None = None) -> float:
+    return min(1.0, SAMPLE_HITS / (limit or max_group_rows(spark)))
+
+
 def find_hot_groups(
     rows: DataFrame, keys: Sequence[str], limit: int | None = None
 ) -> HotGroups | None:
@@ -37,27 +45,64 @@ def find_hot_groups(
 
     The answer only chooses between exact plans, so sampling error never changes a result.
     """
-    spark = rows.sparkSession
-    limit = limit or int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    fraction = min(1.0, SAMPLE_HITS / limit)
-    sample = rows.sample(fraction=fraction, seed=0)
-    fingerprint = f"xxhash64({', '.join(keys)})"
+    return hot_groups_by(rows, [keys], limit)[0]
+
+
+def hot_groups_by(
+    rows: DataFrame, key_sets: Sequence[Sequence[str]], limit: int | None = None
+) -> list[HotGroups | None]:
+    """The same for several ways of grouping, in a single scan."""
+    sample = rows.sample(fraction=sample_fraction(rows.sparkSession, limit), seed=0)
+    return hot_groups_in(sample, key_sets, limit)
+
+
+def hot_groups_in(
+    sample: DataFrame, key_sets: Sequence[Sequence[str]], limit: int | None = None
+) -> list[HotGroups | None]:
+    """The same from a sample that was already drawn, with ``sample_fraction``."""
+    spark = sample.sparkSession
+    hits = (limit or max_group_rows(spark)) * sample_fraction(spark, limit)
+    fingerprints = [f"xxhash64({', '.join(keys)})" for keys in key_sets]
     largest = (
-        sample.groupBy(F.expr(f"{fingerprint} AS fingerprint"))
+        sample.selectExpr(f"posexplode(array({', '.join(fingerprints)})) AS (way, fingerprint)")
+        .groupBy("way", "fingerprint")
         .count()
-        .where(f"count > {limit * fraction}")
+        .where(f"count > {hits}")
         .orderBy(F.desc("count"))
-        .limit(MAX_HOT_GROUPS)
+        .limit(MAX_HOT_GROUPS * len(key_sets))
         .collect()
     )
-    if not largest:
-        return None
-    member = F.expr(f"{fingerprint} IN ({', '.join(f'{row.fingerprint}L' for row in largest)})")
-    sampled = sum(row["count"] for row in largest)
-    cores = spark.sparkContext.defaultParallelism
-    wanted = max(sampled / fraction / limit, PIECES_PER_CORE * cores)
-    pieces = max(int(min(wanted, sampled / 2, MAX_PIECES)), 2)
-    return HotGroups(member, sample.where(member), pieces)
+
+    def described(way: int) -> HotGroups | None:
+        if not (groups := [row for row in largest if row.way == way]):
+            return None
+        listed = ", ".join(f"{group.fingerprint}L" for group in groups)
+        member = F.expr(f"{fingerprints[way]} IN ({listed})")
+        sampled = sum(group["count"] for group in groups)
+        wanted = max(sampled / hits, PIECES_PER_CORE * spark.sparkContext.defaultParallelism)
+        pieces = max(int(min(wanted, sampled / 2, MAX_PIECES)), 2)
+        return HotGroups(member, sample.where(member), pieces)
+
+    return list(map(described, range(len(key_sets))))
+
+
+def multiplying_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str, crowded: HotGroups | None
+) -> DataFrame:
+    """Join on a key for which the table has very many rows in its ``crowded`` groups.
+
+    Spark sizes tasks by what they read, and so leaves a small input with a huge output in one task.
+    Here the rows that meet such a group are dealt out over a fixed number of tasks.
+    """
+    if not crowded:
+        return rows.join(table, key, how)
+    salts = min(crowded.pieces, MAX_SALTS)
+    own_salt = F.when(crowded.member, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(crowded.member, salts - 1).otherwise(0)))
+    tasks = max(salts, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = rows.withColumn("_salt", own_salt).repartition(tasks, key, "_salt")
+    salted = table.withColumn("_salt", every_salt).hint("merge")
+    return dealt.join(salted, [key, "_salt"], how).drop("_salt")
 
 
 def salted_join(

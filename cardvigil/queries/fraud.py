@@ -35,8 +35,8 @@ def _document_rule(export: Export, rule: str, *evidence: str) -> DataFrame:
 
 
 def _card_rule(export: Export, rule: str, *evidence: str, **thresholds: int) -> DataFrame:
-    rows = Enrichment(latest_transactions(export), export).card_days().rows()
-    flagged = rows.where(rules.card_rules(rules.Thresholds(**thresholds))[rule])
+    condition = rules.card_rules(rules.Thresholds(**thresholds))[rule]
+    flagged = Enrichment(latest_transactions(export), export).card_findings({rule: condition})
     return as_events(flagged).select(*EVENT, *evidence)
 
 
@@ -126,8 +126,7 @@ def transactions_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def invalid_document_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's totals under an ended contract, or a blacklisted or expired passport."""
     export = Export(spark, data_dir)
-    holders = context.holder_timeline(export)
-    return context.document_exposure(context.document_breaches(export.read(TRANSACTIONS), holders))
+    return context.document_exposure(export.read(TRANSACTIONS), export)
 
 
 def multi_city_operations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,8 +83,8 @@ def client_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _card_features(export: Export, *features: str) -> DataFrame:
-    days = enrichment.Enrichment(latest_transactions(export), export).card_days()
-    return days.rows().select(*OPERATION, *features)
+    enriched = enrichment.Enrichment(latest_transactions(export), export)
+    return enriched.card_days(*OPERATION, *features)
 
 
 def gaps_to_next(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,18 +30,18 @@ def remove(spark: SparkSession, path: str) -> None:
     file_system.delete(location, True)
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file. Fails if it already exists."""
+def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool = False) -> None:
+    """Write a small file. Unless told to overwrite, this fails if the file exists."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
+    stream = file_system.create(location, overwrite)
     try:
         stream.write(content)
     finally:
         stream.close()
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    write_bytes(spark, path, text.encode())
+def write_note(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
+    write_bytes(spark, path, text.encode(), overwrite)
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:

@@ -7,14 +7,16 @@ have it, and a rerun overwrites a folder that doesn't. Each table expects one wr
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardvigil.functions.times import day_of, on_days
+from cardvigil.operators.bloom import screen
 from cardvigil.operators.frames import distinct_days, empty_frame, stack
 from cardvigil.operators.skew import lookup
 from cardvigil.storage import files
@@ -23,6 +25,9 @@ from cardvigil.storage.scratch import pin
 STORED_DAY = "day"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+MAX_BATCHES_SETTING = "spark.cardvigil.maxStateBatches"
+DEFAULT_MAX_BATCHES = 64
+
 
 @dataclass(frozen=True)
 class Table(ABC):
@@ -81,7 +86,8 @@ class Table(ABC):
     ) -> DataFrame:
         if days is not None:
             # Spark would list the files of every day before it pruned any.
-            folders = [path for path, day in self._day_folders(folders).items() if day in days]
+            wanted = "{" + ",".join(map(date.isoformat, days)) + "}"
+            folders = list(self._day_folders(folders, wanted)) if days else []
         if folders:
             reader = self.spark.read.schema(self.schema).option("basePath", self.path)
             rows = reader.parquet(*folders).selectExpr(*self.schema.names)
@@ -92,8 +98,8 @@ class Table(ABC):
         base = self.base if days is None else self.base.where(on_days(self.by_day, days))
         return stack([rows, base])
 
-    def _day_folders(self, folders: Sequence[str]) -> dict[str, date]:
-        levels = "".join(f"{name}=*/" for name in self.partitions) + f"{STORED_DAY}=????-??-??"
+    def _day_folders(self, folders: Sequence[str], days: str = "????-??-??") -> dict[str, date]:
+        levels = "".join(f"{name}=*/" for name in self.partitions) + f"{STORED_DAY}={days}"
         found = [path for top in folders for path in files.glob(self.spark, f"{top}/{levels}")]
         return {path: date.fromisoformat(path.rpartition("=")[2]) for path in found}
 
@@ -143,12 +149,18 @@ class _NumberedFolders(Table):
     def _first_folder(self) -> str:
         return self._folder(0)
 
-    def _numbers(self) -> list[int]:
-        markers = files.glob(self.spark, f"{self._folder('*')}/_SUCCESS")
-        return sorted(int(marker.split("/")[-2].split("=")[1]) for marker in markers)
+    def _begun(self) -> list[int]:
+        return [int(path.rpartition("=")[2]) for path in files.glob(self.spark, self._folder("*"))]
+
+    def _is_whole(self, number: int) -> bool:
+        return files.exists(self.spark, f"{self._folder(number)}/_SUCCESS")
+
+    def _last_whole(self, numbers: Iterable[int]) -> int | None:
+        return next(filter(self._is_whole, sorted(numbers, key=abs, reverse=True)), None)
 
-    def _next_number(self) -> int:
-        return max(self._numbers(), default=0) + 1
+    def last_number(self) -> int:
+        """The number of the latest finished write, or 0."""
+        return abs(self._last_whole(self._begun()) or 0)
 
 
 class SnapshotTable(_NumberedFolders):
@@ -157,14 +169,22 @@ class SnapshotTable(_NumberedFolders):
     label = "snapshot"
 
     def replace(self, rows: DataFrame) -> None:
-        self._save(rows, self._folder(self._next_number()))
+        self._save(rows, self._folder(self.last_number() + 1))
+
+    def read_at(self, number: int) -> DataFrame:
+        """The table as it was when ``last_number`` gave that number."""
+        return self._load([self._folder(number)] if number else [], None, with_base=not number)
 
     def _folders(self) -> list[str]:
-        return [self._folder(number) for number in self._numbers()[-1:]]
+        last = self._last_whole(self._begun())
+        return [] if last is None else [self._folder(last)]
 
 
 class BatchTable(_NumberedFolders):
-    """An insert-only table of numbered batches. Writing a number again replaces that batch."""
+    """A table of numbered batches. Writing a number again replaces that batch.
+
+    The folder with number ``-n`` is a *fold*: it takes the place of all rows before batch ``n``.
+    """
 
     label = "batch"
 
@@ -172,29 +192,54 @@ class BatchTable(_NumberedFolders):
         self._save(rows, self._folder(batch))
 
     def append(self, rows: DataFrame) -> None:
-        self.write(self._next_number(), rows)
+        self.write(self.last_number() + 1, rows)
 
     def append_new(self, rows: DataFrame) -> None:
-        """Append the rows that the table doesn't hold yet."""
+        """Append the rows that the table doesn't hold yet. Hardly any others are shuffled."""
         if self.exists():
-            rows = lookup(rows, self.read().distinct(), self.schema.names, "anti")
+            if not (count := rows.count()):
+                return
+            fingerprint = F.xxhash64(*self.schema.names)
+            alike = screen(self.read(), fingerprint, rows.select(fingerprint.alias("key")), count)
+            rows = lookup(rows, alike.distinct(), self.schema.names, "anti")
         self.append(rows)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the whole table. Readers see the old rows until the new ones are complete."""
+        self.write(-self.last_number() - 1, rows)
+
+    def fold_before(self, batch: int, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Fold the earlier batches into one folder, if there have come to be many."""
+        most = int(self.spark.conf.get(MAX_BATCHES_SETTING, str(DEFAULT_MAX_BATCHES)))
+        if sum(0 <= number < batch for number in self._numbers()) >= most:
+            earlier = self.read_before(batch)
+            self.write(-batch, reduce(earlier) if reduce else earlier)
+
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
-        return self._load(self._folders(), days, with_base=True)
+        return self._read(self._numbers(), days)
 
     def has_batch_before(self, batch: int) -> bool:
         return any(number < batch for number in self._numbers())
 
     def read_before(self, batch: int, days: Sequence[date] | None = None) -> DataFrame:
         """The table without the given batch, which an interrupted run may have left behind."""
-        folders = [self._folder(number) for number in self._numbers() if number < batch]
-        return self._load(folders, days, with_base=True)
+        return self._read([number for number in self._numbers() if number < batch], days)
 
     def read_from(self, batch: int) -> DataFrame:
         """The rows added by the given batch and later ones."""
-        folders = [self._folder(number) for number in self._numbers() if number >= batch]
-        return self._load(folders, None, with_base=False)
+        numbers = filter(self._is_whole, (number for number in self._begun() if number >= batch))
+        return self._load(list(map(self._folder, numbers)), None, with_base=False)
+
+    def _read(self, numbers: Sequence[int], days: Sequence[date] | None) -> DataFrame:
+        folded = any(number < 0 for number in numbers)
+        return self._load(list(map(self._folder, numbers)), days, with_base=not folded)
+
+    def _numbers(self) -> list[int]:
+        """The latest fold, if any, and the finished batches that it doesn't hold."""
+        begun = self._begun()
+        fold = self._last_whole(number for number in begun if number < 0) or 0
+        later = sorted(filter(self._is_whole, (number for number in begun if number >= -fold)))
+        return [fold, *later] if fold else later
 
     def _folders(self) -> list[str]:
         return [self._folder(number) for number in self._numbers()]

@@ -15,11 +15,11 @@ from pyspark.sql.types import StructType
 from cardvigil.analytics import activity
 from cardvigil.fraud import cities, guessing
 from cardvigil.fraud.context import document_breaches
-from cardvigil.functions.times import HOUR, day_of, floor_time, moment, plus_seconds
+from cardvigil.functions.times import HOUR, day_of, floor_time, plus_seconds
 from cardvigil.model import AMOUNT, DAY, LONG, TEXT, TIME, TOTAL, TRANSACTIONS, schema_of
 from cardvigil.operators.frames import distinct_days, stack
 from cardvigil.operators.periods import Periods
-from cardvigil.operators.skew import lookup
+from cardvigil.operators.skew import find_hot_groups, lookup
 from cardvigil.storage.changelog import ChangeLog
 from cardvigil.storage.scratch import pin
 from cardvigil.storage.tables import BatchTable
@@ -62,6 +62,7 @@ class NeighbourhoodMonitor(Monitor):
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
         self.evidence.write(batch, self.summarise(rows))
+        self.evidence.fold_before(batch)
         arrived = self.evidence.read_from(batch)
         if not self.evidence.has_batch_before(batch):
             self.alerts.revise(batch, self.alerts.read_before(batch), self.judge(arrived))
@@ -145,34 +146,33 @@ class RejectWindowMonitor(NeighbourhoodMonitor):
 class BurstMonitor(Monitor):
     """A card makes at least ``min_operations`` with no long pause between them.
 
-    A burst can last any time, so the state is every burst so far, however small. New rows can only
-    extend or join bursts; the rows themselves needn't be kept.
+    A burst can last any time, so the state is every burst so far, however small, stored by its last
+    day. New rows can only extend or join bursts; the rows themselves needn't be kept.
     """
 
     def __init__(self, spark: SparkSession, root: str, min_operations: int = 4):
         super().__init__(spark, root)
         self.min_operations = min_operations
-        self.bursts = ChangeLog(spark, f"{root}/bursts", activity.BURST_SCHEMA)
+        self.bursts = ChangeLog(spark, f"{root}/bursts", activity.BURST_SCHEMA, "last_dt")
         self.alerts = ChangeLog(spark, f"{root}/alerts", activity.BURST_SCHEMA)
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
         pieces = activity.burst_pieces(rows)
-        old = self.bursts.read_before(batch)
         if self.bursts.changes.has_batch_before(batch):
             pieces = pin(pieces, "burst-pieces")
-            old = pin(self._reachable(old, pieces), "open-bursts")
+            old = pin(self._reachable(batch, pieces), "open-bursts")
+        else:
+            old = self.bursts.read_before(batch)
         self.bursts.revise(batch, old, activity.merge_bursts(stack([pieces, old])))
         changes = self.bursts.changes.read_from(batch)
-        self.alerts.changes.write(batch, changes.where(F.col("operations") >= self.min_operations))
+        self.alerts.record(batch, changes.where(F.col("operations") >= self.min_operations))
 
-    @staticmethod
-    def _reachable(bursts: DataFrame, pieces: DataFrame) -> DataFrame:
-        """The bursts that end late enough for their card's new rows to join them."""
+    def _reachable(self, batch: int, pieces: DataFrame) -> DataFrame:
+        """The earlier bursts that end late enough for their card's new rows to join them."""
         since = plus_seconds(F.min("first_dt"), -activity.BURST_PAUSE).alias("since")
         earliest = pieces.agg(since).first().since
-        if earliest is None:
-            return bursts.limit(0)
-        recent = bursts.where(F.col("last_dt") > moment(earliest))
+        days = [d for d in self.bursts.changes.written_days() if earliest and d >= earliest.date()]
+        recent = self.bursts.read_before(batch, days)
         per_card = lookup(recent, pieces.groupBy("card_num").agg(since), ["card_num"], "inner")
         return per_card.where("last_dt > since").drop("since")
 
@@ -189,7 +189,8 @@ class DocumentMonitor(Monitor):
         self.alerts = ChangeLog(spark, f"{root}/alerts", self.alert_schema, "event_dt")
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
-        breaches = document_breaches(rows, self.holders).select(
+        hot_cards = find_hot_groups(rows, ["card_num"])
+        breaches = document_breaches(rows, self.holders, hot_cards).select(
             "client_id",
             day_of("trans_date").alias("event_day"),
             F.col("reason").alias("event_type"),

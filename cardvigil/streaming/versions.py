@@ -68,6 +68,7 @@ class VersionStream(StreamJob):
     def absorb(self, rows: DataFrame, batch: int) -> None:
         key = self.dimension.key
         self.changes.write(batch, rows.where(F.isnotnull(key) & F.isnotnull("update_dt")))
+        self.changes.fold_before(batch)
         touched = self.changes.read_from(batch).select(key).distinct()
 
         def of_touched(table: DataFrame) -> DataFrame:

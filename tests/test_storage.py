@@ -16,9 +16,9 @@ from cardvigil.sources.export import Export
 from cardvigil.storage.changelog import ChangeLog
 from cardvigil.storage.control import Marks
 from cardvigil.storage.scratch import pin, scratch_path, temporary_pins
-from cardvigil.storage.tables import BatchTable, PlainTable, SnapshotTable
+from cardvigil.storage.tables import MAX_BATCHES_SETTING, BatchTable, PlainTable, SnapshotTable
 from cardvigil.storage.warehouse import Warehouse
-from tests.support import assert_same, at, frame
+from tests.support import assert_same, at, frame, settings
 
 SCHEMA = schema_of(time=TIME, value=LONG)
 FIRST, SECOND, UNDATED = (at("1 10:00"), 1), (at("2 10:00"), 2), (None, 3)
@@ -70,6 +70,27 @@ def test_a_change_log_stores_only_differences(spark, tmp_path, rows):
     assert_same(log.changes.read_from(0), [(*FIRST, -1), (*SECOND, 2)])
 
 
+def test_the_folders_that_a_batch_reads_do_not_grow_in_number(spark, tmp_path, rows):
+    log = ChangeLog(spark, str(tmp_path), SCHEMA, base=rows(FIRST, UNDATED))
+    with settings(spark, {MAX_BATCHES_SETTING: "2"}):
+        for batch in (0, 1, 2, 2, 3, 4, 5, 6, 6):
+            old = log.read_before(batch)
+            assert len({Path(file).parent for file in old.inputFiles()}) <= 3
+            log.revise(batch, old, rows(FIRST, (at("2"), batch)))
+    assert_same(log.read(), [FIRST, (at("2"), 6)])
+    assert_same(log.read_before(6), [FIRST, (at("2"), 5)])
+
+
+def test_a_replaced_batch_table_takes_further_batches(spark, tmp_path, rows):
+    table = BatchTable(spark, str(tmp_path), SCHEMA, by_day="time", base=rows(FIRST))
+    table.append(rows(SECOND))
+    for _ in range(2):
+        table.replace(table.read().where("value != 1"))
+    table.append_new(rows(SECOND, UNDATED))
+    table.append_new(rows(UNDATED))
+    assert_same(table.read(), [SECOND, UNDATED])
+
+
 def test_marks_only_rise_and_other_schemas_stay(spark, tmp_path):
     stored = [("dwh", "a", at("5")), ("dwh", "b", None), ("dwh", "c", at("5")), ("x", "a", at("9"))]
     base = frame(spark, stored, MARKS_SCHEMA)
@@ -97,7 +118,8 @@ def test_only_pins_made_inside_the_block_are_removed(spark, rows):
     assert kept.exists() and not passing.exists()
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", applicationId="1", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, applicationId="1", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(conf={}, sparkContext=context), "anything")

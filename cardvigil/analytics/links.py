@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardvigil.model import ACCOUNTS, BLACKLIST, CLIENTS
-from cardvigil.operators.graph import connected_components, nearest_sources, personalised_rank
+from cardvigil.operators.graph import linked_groups, nearest_sources, personalised_rank
 from cardvigil.operators.skew import lookup
 from cardvigil.sources.export import Stored
 
@@ -34,13 +34,9 @@ def _identifiers(stored: Stored) -> DataFrame:
 
 def client_groups(stored: Stored) -> DataFrame:
     """Each client with the group of all who are tied to them by shared passports or phones."""
-    identifiers = _identifiers(stored)
-    # Tying everyone to one holder connects the same clients as all pairs of holders would.
-    first_holders = identifiers.groupBy("link").agg(F.min("node").alias("holder"))
-    edges = lookup(identifiers, first_holders, ["link"], "inner").select("node", "holder")
     members = (
         _clients(stored)
-        .join(connected_components(edges), "node", "left")
+        .join(linked_groups(_identifiers(stored)), "node", "left")
         .selectExpr("node AS client_id", "coalesce(root, node) AS group_id", "listed")
     )
     groups = members.groupBy("group_id").agg(

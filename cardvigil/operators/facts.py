@@ -8,18 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardvigil.functions.times import calendar_day
+from cardvigil.operators.bloom import screen
 from cardvigil.operators.frames import stack
 from cardvigil.operators.skew import lookup
 
 
-def stored_matches(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose non-null key also occurs among the incoming ones.
+def stored_candidates(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """Without a shuffle: the stored rows whose non-null key also comes in, and very few others.
 
     Parquet skips the row groups outside the incoming keys' range, which is nearly all of them where
-    keys grow with time. The rest isn't shuffled if the incoming keys are few enough to broadcast.
+    keys grow with time. One old key undoes that, so a Bloom filter screens what is read.
     """
-    in_range = F.col(key).between(*incoming.agg(F.min(key), F.max(key)).first())
-    return lookup(stored.where(in_range), incoming.select(key).distinct(), [key], "semi")
+    *span, count = incoming.agg(F.min(key), F.max(key), F.count(key)).first()
+    return screen(stored.where(F.col(key).between(*span)), key, incoming.select(key), count)
+
+
+def stored_matches(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """Exactly the stored rows whose non-null key also occurs among the incoming ones."""
+    candidates = stored_candidates(stored, incoming, key)
+    return lookup(candidates, incoming.select(key).distinct(), [key], "semi")
 
 
 def unseen_rows(
@@ -35,7 +42,7 @@ def unseen_rows(
     claims = incoming.where(F.isnotnull(key)).select(key, "file_date")
     long_ago = calendar_day(date.min)
     stored_on = F.coalesce("file_date", long_ago) if resume_dates else long_ago
-    known = stored_matches(stored, claims, key).select(key, stored_on.alias("stored_on"))
+    known = stored_candidates(stored, claims, key).select(key, stored_on.alias("stored_on"))
     dates = (
         stack([claims, known])
         .groupBy(key)

@@ -1,21 +1,25 @@
 """Graph algorithms as repeated joins and aggregations.
 
-Nothing ever gathers a node's neighbours: minima and sums are aggregated before the shuffle, and
+No task gathers a group of unchecked size: minima and sums are aggregated before the shuffle, and
 joins on a node go through ``lookup``, so that a hub is shared between tasks.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardvigil.operators.frames import stack
-from cardvigil.operators.skew import find_hot_groups, lookup
+from cardvigil.operators.skew import find_hot_groups, lookup, max_group_rows
 from cardvigil.storage.scratch import pin, scratch_path
 
 PASSES_PER_QUERY = 10
+# A search splits what is left of its graph after this many hops, and after each power of that.
+SPLIT_HOPS = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -54,29 +58,78 @@ def _only_stars(edges: DataFrame) -> bool:
     return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
+def linked_groups(memberships: DataFrame) -> DataFrame:
+    """The ``connected_components`` of nodes that share links."""
+    # Tying everyone to one holder connects the same nodes as all pairs of holders would.
+    holders = memberships.groupBy("link").agg(F.min("node").alias("holder"))
+    return connected_components(lookup(memberships, holders, ["link"]).select("node", "holder"))
+
+
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` that a source can reach, with its ``hops`` and smallest ``nearest`` source.
 
-    Two nodes are one hop apart if ``memberships`` gives them the same ``link``. The search passes
-    through links instead of pairing their members. Only the last two levels can be met again, so a
-    pass never looks at older ones.
+    Two nodes are one hop apart if ``memberships`` gives them the same ``link``. A pass goes one hop,
+    through links instead of pairing their members. If that doesn't end the search soon, the nodes
+    left are split into components: unreachable ones are dropped, each small one is finished by a
+    single task however deep it is, and only large ones get further passes.
     """
     spark = memberships.sparkSession
     memberships = pin(memberships, "memberships")
     folder = scratch_path(spark, "levels")
     level = sources.select("node", F.col("node").alias("nearest"))
     reader = spark.read.schema(level.schema)
-    recent = []
+    recent, finished, next_split = [], [], SPLIT_HOPS
     for hops in count():
         level.write.parquet(f"{folder}/hops={hops}")
         frontier = reader.parquet(f"{folder}/hops={hops}")
         if frontier.isEmpty():
             break
+        if hops == next_split:
+            settled = spark.read.parquet(folder).where(F.col("hops") < hops)
+            small, memberships = _split(memberships.join(settled, "node", "anti"), frontier)
+            finished.append(_finish(small, hops))
+            next_split *= SPLIT_HOPS
+        # Only the last two levels can be met again.
         recent = [frontier, *recent[:1]]
         links = _pass_on(lookup(memberships, frontier, ["node"], "inner"), "link")
         reached = _pass_on(lookup(memberships, links, ["link"], "inner"), "node")
         level = reached.join(stack(recent), "node", "anti")
-    return spark.read.parquet(folder)
+    return stack([spark.read.parquet(folder), *finished])
+
+
+def _split(memberships: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The memberships of the small components that touch the frontier, and those of large ones."""
+    memberships = pin(memberships, "memberships")
+    rooted = lookup(lookup(memberships, linked_groups(memberships), ["node"]), frontier, ["node"])
+    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
+    small = F.count("*") <= max_group_rows(memberships.sparkSession)
+    sizes = rooted.groupBy("root").agg(F.when(F.count("nearest") > 0, small).alias("small"))
+    reachable = pin(lookup(rooted, sizes.dropna(), ["root"], "inner"), "components")
+    return reachable.where("small"), reachable.where("NOT small").select("node", "link")
+
+
+def _finish(components: DataFrame, hops_so_far: int) -> DataFrame:
+    """Search on from the frontier, the nodes that have a ``nearest``, within each component."""
+    result = components.select("node", "nearest", F.lit(None).cast("int").alias("hops")).schema
+
+    def search(rows: pa.Table) -> pa.Table:
+        links_of, members, level = defaultdict(list), defaultdict(list), {}
+        for node, link, nearest in zip(*rows.select(["node", "link", "nearest"]).to_pydict().values()):
+            links_of[node].append(link)
+            members[link].append(node)
+            level |= {} if nearest is None else {node: nearest}
+        seen, found, hops = set(level), [], hops_so_far
+        while level:
+            hops, passing, level = hops + 1, sorted(level.items(), key=lambda item: item[1]), {}
+            for node, nearest in passing:
+                reached = {other for link in links_of[node] for other in members.pop(link, [])} - seen
+                level |= dict.fromkeys(reached, nearest)
+                seen |= reached
+            found += [{"node": node, "nearest": level[node], "hops": hops} for node in level]
+        schema = rows.select(["node", "nearest"]).schema.append(pa.field("hops", pa.int32()))
+        return pa.Table.from_pylist(found, schema)
+
+    return components.groupBy("root").applyInArrow(search, result)
 
 
 def _pass_on(rows: DataFrame, receiver: str) -> DataFrame:

@@ -2,23 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardvigil.functions.measures import total
-from cardvigil.functions.times import day_of, moment
-from cardvigil.functions.versions import is_live, is_open
-from cardvigil.model import BLACKLIST, DIMENSIONS, FACTS, TRANSACTIONS, Entity
+from cardvigil.functions.times import calendar_day, day_of, moment
+from cardvigil.functions.versions import is_live, is_open, not_deleted
+from cardvigil.model import (
+    BLACKLIST,
+    DAY,
+    DIMENSIONS,
+    FACTS,
+    INT,
+    LONG,
+    TEXT,
+    TRANSACTIONS,
+    Dimension,
+    Entity,
+    schema_of,
+)
 from cardvigil.operators.frames import stack
 from cardvigil.session import run_together
 from cardvigil.sources.export import Stored
-from cardvigil.storage.tables import Table
+from cardvigil.storage.tables import BatchTable, Table
 from cardvigil.storage.warehouse import Warehouse
 
 FACT_TIMES = {TRANSACTIONS: "trans_date", BLACKLIST: "entry_dt"}
+STAGING_LOG_SCHEMA = schema_of(
+    run_no=INT, table_name=TEXT, file_date=DAY, row_count=LONG, key_count=LONG
+)
 
 
 def _labelled(entity: Entity, rows: DataFrame) -> DataFrame:
@@ -73,19 +89,57 @@ def table_states(warehouse: Warehouse) -> DataFrame:
     return stack(_labelled(entity, state) for entity, state in states.items())
 
 
-def changes_since(original: Stored, copy: Warehouse) -> DataFrame:
-    """Every row that was ``appended``, ``opened``, ``closed`` or ``deleted`` in a copy."""
+def changes_since(
+    warehouse: Warehouse, state: Mapping[str, int], entities: Sequence[Entity] = (*FACTS, *DIMENSIONS)
+) -> DataFrame:
+    """Every row ``appended``, ``opened``, ``closed`` or ``deleted`` since a ``Warehouse.state``."""
+
+    def changes(entity: Entity) -> DataFrame:
+        if isinstance(entity, Dimension):
+            table = warehouse.history(entity)
+            return _version_changes(entity, table.read_at(state[entity.table]), table.read())
+        appended = warehouse.facts(entity).read_from(state[entity.table] + 1)
+        return appended.select(entity.key, F.lit("appended"), FACT_TIMES[entity])
+
     names = ["row_key", "action", "action_dt"]
-    changes = {
-        entity: copy.facts(entity).read_from(1).select(entity.key, F.lit("appended"), time)
-        for entity, time in FACT_TIMES.items()
-    }
-    action = F.when(is_live(), "opened").when(is_open(), "deleted").otherwise("closed")
-    action_dt = F.when(is_open(), F.col("effective_from")).otherwise(F.col("effective_to"))
-    for dimension in DIMENSIONS:
-        altered = copy.read(dimension).exceptAll(original.read(dimension))
-        changes[dimension] = altered.select(dimension.key, action, action_dt)
-    return stack(_labelled(entity, rows.toDF(*names)) for entity, rows in changes.items())
+    return stack(_labelled(entity, changes(entity).toDF(*names)) for entity in entities)
+
+
+def _version_changes(dimension: Dimension, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Loads only add versions and end open ones. A new one counts as such even if it has ended."""
+    sign, was_open = F.col("sign"), F.col("was_open")
+    versions = (
+        stack([before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))])
+        .groupBy(*dimension.history_schema.names)
+        .agg(F.sum(sign).alias("sign"))
+        .where(sign != 0)
+    )
+    same_version = Window.partitionBy(*dimension.columns, "effective_from", "deleted_flg")
+    added = versions.withColumn("was_open", F.min(sign).over(same_version) < 0).where(sign > 0)
+    return added.withColumn("repeat", F.explode(F.sequence(F.lit(1), sign))).select(
+        dimension.key,
+        F.when(was_open, "closed").when(not_deleted(), "opened").otherwise("deleted"),
+        F.when(was_open, F.col("effective_to")).otherwise(F.col("effective_from")),
+    )
+
+
+def staging_log(warehouse: Warehouse) -> BatchTable:
+    return BatchTable(warehouse.spark, warehouse.path("staging_log"), STAGING_LOG_SCHEMA)
+
+
+def log_staging(warehouse: Warehouse, file_date: date | None) -> None:
+    """Append to the staging log, as its next run, the rows and keys in each staging table now."""
+    log = staging_log(warehouse)
+    counts = stack(
+        table.read().agg(
+            F.lit(table.name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(table.schema.names[0]).alias("key_count"),
+        )
+        for table in warehouse.staging_tables()
+    )
+    run = {"run_no": F.lit(log.last_number() + 1), "file_date": calendar_day(file_date)}
+    log.append(counts.withColumns(run).repartition(1))
 
 
 def daily_growth(warehouse: Warehouse) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import SparkSession
 
 from cardvigil.fraud.enrichment import Versions
 from cardvigil.fraud.rules import Thresholds
-from cardvigil.model import BANK_DIMENSIONS, DIMENSIONS
-from cardvigil.plans import report
+from cardvigil.model import BANK_DIMENSIONS, DIMENSIONS, REPAIRS_SCHEMA
+from cardvigil.plans import repairs, report
 from cardvigil.plans.cycle import catch_up
 from cardvigil.plans.load import run_daily_load
 from cardvigil.plans.maintenance import repair_stored_history
@@ -74,11 +74,31 @@ def _catch_up(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _rebuild(warehouse: Warehouse, options: Namespace) -> None:
-    """Report all stored days, or some of them again, into the rebuilt mart."""
+    """Report all stored days, or some of them again, into the rebuilt mart or in place."""
+    judging = options.at, *_rules(options)
     if options.days:
-        report.correct_mart(warehouse, options.days, options.at)
+        report.correct_mart(warehouse, options.days, *judging, in_place=options.in_place)
     else:
-        report.rebuild_mart(warehouse, options.at)
+        report.rebuild_mart(warehouse, *judging, in_place=options.in_place)
+
+
+def _cases(warehouse: Warehouse, options: Namespace) -> None:
+    """Write the case table, or correct it for what was loaded since."""
+    if report.case_table(warehouse).exists() and not options.afresh:
+        report.revise_case_file(warehouse)
+    else:
+        report.write_case_file(warehouse)
+
+
+def _reload_lines(warehouse: Warehouse, options: Namespace) -> None:
+    """Load the quarantined transaction lines that senders have repaired."""
+    lines = warehouse.spark.read.schema(REPAIRS_SCHEMA).parquet(options.repairs)
+    repairs.reload_repaired_lines(warehouse, lines, options.at)
+
+
+def _late_parts(warehouse: Warehouse, options: Namespace) -> None:
+    """Correct the terminal history for workbooks that came after their date was loaded."""
+    repairs.load_late_parts(warehouse, _inbox(warehouse.spark, options), options.at)
 
 
 def _repair(warehouse: Warehouse, options: Namespace) -> None:
@@ -118,7 +138,13 @@ def _parser() -> ArgumentParser:
     command("load", _load, bank, inbox, clock)
     command("report", _report, clock, rules)
     command("catch-up", _catch_up, bank, inbox, rules)
-    command("rebuild", _rebuild, clock).add_argument("--days", nargs="+", type=date.fromisoformat)
+    rebuild = command("rebuild", _rebuild, clock, rules)
+    rebuild.add_argument("--days", nargs="+", type=date.fromisoformat)
+    rebuild.add_argument("--in-place", action="store_true", help="correct the daily reports' mart")
+    command("cases", _cases).add_argument("--afresh", action="store_true", help="judge all days")
+    lines = command("reload-lines", _reload_lines, clock)
+    lines.add_argument("--repairs", required=True, help="a Parquet table of repaired lines")
+    command("late-parts", _late_parts, inbox, clock)
     command("repair", _repair).add_argument("history", choices=[d.name for d in DIMENSIONS])
     watch = command("watch", _watch)
     watch.add_argument("--inbox", required=True, help="the folder to watch")

@@ -143,4 +143,5 @@ REPORT_SCHEMA = schema_of(
     event_dt=TIME, passport_num=TEXT, fio=TEXT, phone=TEXT, event_type=TEXT, report_dt=TIME
 )
 LINES_SCHEMA = schema_of(file_name=TEXT, line_no=LONG, line=TEXT)
+REPAIRS_SCHEMA = schema_of(LINES_SCHEMA, received_dt=TIME)
 WORKBOOKS_SCHEMA = schema_of(file_name=TEXT, content=BinaryType())

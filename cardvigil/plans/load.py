@@ -3,6 +3,9 @@
 A load stages its batch, writes the tables, advances the marks and finally records its files. It
 stops at the first error. Each step gives the same result when repeated, so a load that stopped
 anywhere is recovered by starting it again.
+
+A workbook that can't be used is refused and not recorded. It holds up no other date, and is tried
+again as soon as it is replaced, or its date gains or loses a file.
 """
 
 from __future__ import annotations
@@ -12,16 +15,17 @@ from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardvigil.functions.times import calendar_day, start_of_day
+from cardvigil.functions.times import calendar_day, moment, start_of_day
 from cardvigil.model import BLACKLIST, TERMINALS, TEXT, TRANSACTIONS, Dimension, Entity, schema_of
 from cardvigil.operators import history as versioning
 from cardvigil.operators.facts import unseen_rows
-from cardvigil.operators.frames import distinct_days
+from cardvigil.operators.frames import distinct_days, stack
 from cardvigil.plans import staging
 from cardvigil.session import run_together
+from cardvigil.sources import workbooks
 from cardvigil.sources.bank import BankSource
 from cardvigil.sources.inbox import (
     BLACKLIST_FEED,
@@ -29,6 +33,7 @@ from cardvigil.sources.inbox import (
     TERMINAL_FEED,
     TRANSACTION_FEED,
     Inbox,
+    archived_dates,
     oldest_files,
     pending_files,
 )
@@ -40,6 +45,7 @@ log = logging.getLogger(__name__)
 
 LOAD_TIME = time(10)
 FACT_FEEDS = {TRANSACTION_FEED: TRANSACTIONS, BLACKLIST_FEED: BLACKLIST}
+FEED_ENTITIES = FACT_FEEDS | {TERMINAL_FEED: TERMINALS}
 
 
 def scheduled_run(file_date: date) -> datetime:
@@ -47,8 +53,25 @@ def scheduled_run(file_date: date) -> datetime:
     return datetime.combine(file_date + timedelta(days=1), LOAD_TIME)
 
 
-def waiting_files(warehouse: Warehouse, inbox: Inbox, feeds: Sequence[str] = FEEDS) -> DataFrame:
-    return pending_files(inbox, feeds, warehouse.ledger.table.read())
+def waiting_files(
+    warehouse: Warehouse, inbox: Inbox, feeds: Sequence[str] = FEEDS, until: date = date.max
+) -> DataFrame:
+    """The pending files dated up to ``until``, except where a date is just as it was refused."""
+    files = pending_files(inbox, feeds, warehouse.ledger.table.read())
+    files = files.where(F.col("file_date") <= calendar_day(until))
+    if set(feeds) == {TRANSACTION_FEED} or not warehouse.ledger.refused.exists():
+        return files
+    delivery, refused = ["feed", "file_date"], warehouse.ledger.refused.read()
+    tried = files.join(refused, delivery, "semi")
+    unchanged = _with_digests(inbox, tried).join(refused, [*delivery, "digest"], "semi")
+    return pin(files.join(unchanged, delivery, "anti"), "waiting-files")
+
+
+def _with_digests(inbox: Inbox, files: DataFrame) -> DataFrame:
+    """Add a ``digest`` of the names and contents of all these workbooks of one feed and date."""
+    contents = inbox.workbooks(files).select("file_name", workbooks.fingerprint().alias("own"))
+    digest = F.bit_xor("own").over(Window.partitionBy("feed", "file_date"))
+    return files.join(contents, "file_name").withColumn("digest", digest).drop("own")
 
 
 def change_quarantine(warehouse: Warehouse, dimension: Dimension) -> BatchTable:
@@ -63,11 +86,13 @@ def append_facts(warehouse: Warehouse, entity: Entity, load_no: int, resume_date
     facts.write(load_no, unseen_rows(staged, stored, entity.key, resume_dates=resume_dates))
 
 
-def merge_history(warehouse: Warehouse, dimension: Dimension, run_time: datetime) -> None:
+def merge_history(
+    warehouse: Warehouse, dimension: Dimension, run_time: datetime, deletes: bool = True
+) -> None:
     """Merge the staged changes and deletions. A history that they don't alter isn't rewritten."""
     table = warehouse.history(dimension)
     history, batch = table.read(), warehouse.staging(dimension).read()
-    keys = warehouse.key_set(dimension).read()
+    keys = warehouse.key_set(dimension).read() if deletes else None
     changes = pin(versioning.decide_changes(dimension, history, batch, keys, run_time), "changes")
 
     def rewrite() -> None:
@@ -83,7 +108,8 @@ class Load:
     """One load of some waiting ``files`` and some bank ``sources``. The inputs run side by side.
 
     The files may span several dates, except that terminal snapshots must come one at a time.
-    ``resume_dates`` treats files as the rest of a date that is already partly loaded.
+    ``resume_dates`` treats files as the rest of a date that is already partly loaded. Those of
+    ``feeds`` that have no file get empty staging tables.
     """
 
     def __init__(
@@ -94,6 +120,7 @@ class Load:
         inbox: Inbox | None = None,
         files: DataFrame | None = None,
         sources: Sequence[BankSource] = (),
+        feeds: Sequence[str] = (),
         resume_dates: bool = False,
     ):
         self.warehouse = warehouse
@@ -101,10 +128,14 @@ class Load:
         self.inbox = inbox
         self.files = files
         self.sources = sources
+        self.feeds = feeds
         self.resume_dates = resume_dates
         self._load_numbers: dict[str, int] = {}
         # The dimensions to merge, each with the time that its mark may reach afterwards.
         self._staged: dict[Dimension, datetime | None] = {}
+        self._refused: list[DataFrame] = []
+        # The dimensions of which only a part was staged, so that a missing key means nothing.
+        self._partial: set[Dimension] = set()
 
     def run(self) -> None:
         with temporary_pins(self.warehouse.spark):
@@ -126,16 +157,28 @@ class Load:
             for feed, number in self._load_numbers.items()
             if feed in FACT_FEEDS
         ]
-        steps += [partial(merge_history, self.warehouse, d, self.run_time) for d in self._staged]
+        steps += [
+            partial(merge_history, self.warehouse, d, self.run_time, d not in self._partial)
+            for d in self._staged
+        ]
         run_together(self.warehouse.spark, steps)
 
     def commit(self) -> None:
         """Advance the marks, and last of all record the files."""
         self.warehouse.load_marks.advance({d.name: reached for d, reached in self._staged.items()})
         if self._load_numbers:
-            self.warehouse.ledger.record(self.files, self._load_numbers, self.run_time)
+            self.warehouse.ledger.record(self._accepted_files(), self._load_numbers, self.run_time)
         log.info("Load of %s committed.", self.run_time)
 
+    def _accepted_files(self) -> DataFrame:
+        """Note what the refused files hold now, and return the others."""
+        if not self._refused:
+            return self.files
+        names = stack(self._refused)
+        refused = _with_digests(self.inbox, self.files.join(names, "file_name", "semi"))
+        self.warehouse.ledger.refused.append(refused.withColumn("tried_dt", moment(self.run_time)))
+        return self.files.join(names, "file_name", "anti")
+
     def _stage_source(self, source: BankSource) -> None:
         changes = staging.stage_source(self.warehouse, source)
         self._staged[source.dimension] = changes.agg(F.max("update_dt")).first()[0]
@@ -149,6 +192,8 @@ class Load:
             raise ValueError("A load takes at most one terminal snapshot.")
         self._load_numbers = self.warehouse.ledger.next_load_numbers(feeds)
         steps = [partial(self._stage_feed, feed) for feed in self._load_numbers]
+        idle = [FEED_ENTITIES[feed] for feed in self.feeds if feed not in feeds]
+        steps += [partial(staging.clear, self.warehouse, entity) for entity in idle]
         run_together(self.warehouse.spark, steps)
 
     def _stage_feed(self, feed: str) -> None:
@@ -156,34 +201,66 @@ class Load:
         if feed == TRANSACTION_FEED:
             staging.stage_transactions(self.warehouse, self.inbox.lines(files))
         elif feed == BLACKLIST_FEED:
-            staging.stage_blacklist(self.warehouse, self.inbox.workbooks(files))
+            refused = staging.stage_blacklist(self.warehouse, self.inbox.workbooks(files)).refused
+            if not refused.isEmpty():
+                self._refused.append(refused)
         else:
-            _, whole_dates = staging.stage_terminals(self.warehouse, self.inbox.workbooks(files))
-            if whole_dates:
-                self._staged[TERMINALS] = start_of_day(whole_dates[0])
-            else:
-                log.warning("The terminal snapshot is incomplete; terminals stay as they are.")
+            self._stage_snapshot(files)
+
+    def _stage_snapshot(self, files: DataFrame) -> None:
+        """The rest of a date that has an archived part is merged, but deletes nothing."""
+        steps = [
+            partial(staging.stage_terminals, self.warehouse, self.inbox.workbooks(files)),
+            partial(archived_dates, self.inbox, TERMINAL_FEED),
+        ]
+        staged, archived = run_together(self.warehouse.spark, steps)
+        if not staged.whole_dates:
+            log.warning("The terminal snapshot is incomplete or late; terminals stay as they are.")
+            self._refused.append(staged.refused)
+            return
+        (day,) = staged.whole_dates
+        self._staged[TERMINALS] = start_of_day(day)
+        if day in archived:
+            self._partial.add(TERMINALS)
+        deletes_at = None if day in archived else self.run_time
+        load_no = self._load_numbers[TERMINAL_FEED]
+        staging.keep_snapshot(self.warehouse, load_no, staged.rows, deletes_at)
 
 
 def next_daily_load(
-    warehouse: Warehouse, inbox: Inbox, sources: Sequence[BankSource], run_time: datetime
+    warehouse: Warehouse,
+    inbox: Inbox,
+    sources: Sequence[BankSource],
+    run_time: datetime,
+    until: date | None = None,
 ) -> Load:
-    """The load of each feed's oldest waiting date and of the bank's changes. Later files wait."""
-    files = pin(oldest_files(waiting_files(warehouse, inbox)), "next-files")
-    return Load(warehouse, run_time, inbox=inbox, files=files, sources=sources)
+    """The load of each feed's oldest waiting date and of the bank's changes.
+
+    Later files wait, and so do any dated after ``until``, which by default is the day of the run.
+    """
+    waiting = waiting_files(warehouse, inbox, until=until or run_time.date())
+    files = pin(oldest_files(waiting), "next-files")
+    return Load(warehouse, run_time, inbox=inbox, files=files, sources=sources, feeds=FEEDS)
 
 
 def run_daily_load(
-    warehouse: Warehouse, inbox: Inbox, sources: Sequence[BankSource], run_time: datetime
+    warehouse: Warehouse,
+    inbox: Inbox,
+    sources: Sequence[BankSource],
+    run_time: datetime,
+    until: date | None = None,
 ) -> None:
     """Run the next daily load."""
     with temporary_pins(warehouse.spark):
-        next_daily_load(warehouse, inbox, sources, run_time).run()
+        next_daily_load(warehouse, inbox, sources, run_time, until).run()
 
 
-def load_fact_feed(warehouse: Warehouse, inbox: Inbox, feed: str, run_time: datetime) -> None:
+def load_fact_feed(
+    warehouse: Warehouse, inbox: Inbox, feed: str, run_time: datetime, until: date = date.max
+) -> None:
     """Load all waiting dates of the transaction or blacklist feed in one pass."""
-    Load(warehouse, run_time, inbox=inbox, files=waiting_files(warehouse, inbox, [feed])).run()
+    files = waiting_files(warehouse, inbox, [feed], until)
+    Load(warehouse, run_time, inbox=inbox, files=files).run()
 
 
 def loads_by_date(
@@ -191,16 +268,27 @@ def loads_by_date(
     inbox: Inbox,
     feeds: Sequence[str] = FEEDS,
     sources: Sequence[BankSource] = (),
+    run_time: datetime | None = None,
 ) -> list[Load]:
-    """One load per waiting file date, oldest first, each at the time at which it was due."""
-    waiting = waiting_files(warehouse, inbox, feeds)
+    """One load per waiting file date, oldest first. Files dated in the future wait.
+
+    The loads run at ``run_time``, or without one each at the time at which it was due.
+    """
+    waiting = waiting_files(warehouse, inbox, feeds, (run_time or datetime.now()).date())
     return [
         Load(
             warehouse,
-            scheduled_run(day),
+            run_time or scheduled_run(day),
             inbox=inbox,
             files=waiting.where(F.col("file_date") == calendar_day(day)),
             sources=sources,
+            feeds=feeds,
         )
         for day in distinct_days(waiting, "file_date")
     ]
+
+
+def load_snapshots(warehouse: Warehouse, inbox: Inbox, run_time: datetime | None = None) -> None:
+    """Apply the waiting terminal snapshots in turn."""
+    for load in loads_by_date(warehouse, inbox, [TERMINAL_FEED], run_time=run_time):
+        load.run()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime
@@ -11,13 +12,15 @@ from pyspark.sql import functions as F
 
 from cardvigil.fraud.enrichment import Versions
 from cardvigil.fraud.events import CASE_SCHEMA, case_file, detect_events, report_rows
+from cardvigil.fraud.revision import Revision
 from cardvigil.fraud.rules import Thresholds
 from cardvigil.fraud.summaries import event_corrections
-from cardvigil.functions.times import moment
+from cardvigil.functions.times import moment, on_days
 from cardvigil.model import TRANSACTIONS
-from cardvigil.operators.frames import distinct_days
+from cardvigil.operators.frames import distinct_days, stack
 from cardvigil.session import run_together
 from cardvigil.sources.export import latest_transactions
+from cardvigil.storage import files
 from cardvigil.storage.control import REPORT_MARK
 from cardvigil.storage.scratch import pin, temporary_pins
 from cardvigil.storage.tables import PlainTable
@@ -27,6 +30,8 @@ log = logging.getLogger(__name__)
 
 # The control row that holds the time of the last finished report.
 REPORT_RUN_MARK = "rep_fraud_run"
+# The file that holds the warehouse state on which the case table was judged.
+JUDGED_NOTE = "_fraud_cases_state"
 
 
 def run_daily_report(
@@ -76,11 +81,22 @@ def latest_event(mart: DataFrame) -> DataFrame:
     return mart.agg(F.max("event_dt").alias("latest_event_dt"))
 
 
-def rebuild_mart(warehouse: Warehouse, report_time: datetime) -> None:
-    """Report every stored day in one job, including days whose report never ran."""
+def rebuild_mart(
+    warehouse: Warehouse,
+    report_time: datetime,
+    versions: Versions = Versions.ALL,
+    thresholds: Thresholds = Thresholds(),
+    *,
+    in_place: bool = False,
+) -> None:
+    """Report every stored day in one job, including days whose report never ran.
+
+    The events replace the rebuilt mart, or ``in_place`` the one that the daily reports fill.
+    """
     with temporary_pins(warehouse.spark):
-        events = detect_events(warehouse.read(TRANSACTIONS), warehouse)
-        warehouse.rebuilt_mart.replace(report_rows(events, report_time))
+        events = detect_events(warehouse.read(TRANSACTIONS), warehouse, versions, thresholds)
+        mart = warehouse.mart if in_place else warehouse.rebuilt_mart
+        mart.replace(report_rows(events, report_time))
 
 
 def days_with_late_rows(warehouse: Warehouse, first_load: int, reported: date | None) -> list[date]:
@@ -89,18 +105,58 @@ def days_with_late_rows(warehouse: Warehouse, first_load: int, reported: date |
     return [day for day in distinct_days(arrived, "trans_date") if reported and day <= reported]
 
 
-def correct_mart(warehouse: Warehouse, days: Sequence[date], report_time: datetime) -> DataFrame:
-    """Report some days again, replace only those in the rebuilt mart, and return what changed."""
-    mart = warehouse.rebuilt_mart
+def correct_mart(
+    warehouse: Warehouse,
+    days: Sequence[date],
+    report_time: datetime,
+    versions: Versions = Versions.ALL,
+    thresholds: Thresholds = Thresholds(),
+    *,
+    in_place: bool = False,
+) -> DataFrame:
+    """Like ``rebuild_mart``, but replace only some days, and return what changed on them."""
+    mart = warehouse.mart if in_place else warehouse.rebuilt_mart
     before = pin(mart.read(days), "replaced-events")
-    events = detect_events(warehouse.transactions_on(days), warehouse)
-    mart.replace_days(report_rows(events, report_time), days)
+    events = detect_events(warehouse.transactions_on(days), warehouse, versions, thresholds)
+    rows = report_rows(events, report_time)
+    if in_place:
+        mart.replace(stack([mart.read().where(~on_days("event_dt", days)), rows]))
+    else:
+        mart.replace_days(rows, days)
     return event_corrections(before, mart.read(days))
 
 
+def case_table(warehouse: Warehouse) -> PlainTable:
+    """The investigators' event table, stored by event day."""
+    return PlainTable(warehouse.spark, warehouse.path("fraud_cases"), CASE_SCHEMA, "event_dt")
+
+
+def _note_judged(warehouse: Warehouse, state: dict[str, int]) -> None:
+    files.write_note(warehouse.spark, warehouse.path(JUDGED_NOTE), json.dumps(state), overwrite=True)
+
+
 def write_case_file(warehouse: Warehouse) -> DataFrame:
-    """Replace the investigators' event table, stored by event day, and return it."""
-    table = PlainTable(warehouse.spark, warehouse.path("fraud_cases"), CASE_SCHEMA, "event_dt")
+    """Replace the case table, and return it."""
+    table, state = case_table(warehouse), warehouse.state()
     with temporary_pins(warehouse.spark):
         table.replace(case_file(warehouse.read(TRANSACTIONS), warehouse))
+    _note_judged(warehouse, state)
     return table.read()
+
+
+def revise_case_file(warehouse: Warehouse) -> DataFrame:
+    """Bring the case table in step with all loads since it was written or last revised.
+
+    Returns the events that this ``raised`` or has ``withdrawn``, as told by ``action``.
+    """
+    if not (judged := files.read_note(warehouse.spark, warehouse.path(JUDGED_NOTE))):
+        raise FileNotFoundError("There is no case table to revise; write it first.")
+    table, state = case_table(warehouse), warehouse.state()
+    revision = Revision.since(warehouse, json.loads(judged))
+    stored, new = pin(table.read(revision.days), "old-cases"), pin(revision.cases(), "new-cases")
+    if revision.days:
+        table.replace_days(stack([revision.replaces(stored, "anti"), new]), revision.days)
+    _note_judged(warehouse, state)
+    old = revision.replaces(stored)
+    actions = {"raised": new.subtract(old), "withdrawn": old.subtract(new)}
+    return stack(rows.select(F.lit(name).alias("action"), "*") for name, rows in actions.items())

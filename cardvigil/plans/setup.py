@@ -27,11 +27,11 @@ def history_template(staging: DataFrame) -> DataFrame:
 def set_up_warehouse(spark: SparkSession, root: str, sources: Sequence[BankSource]) -> Warehouse:
     """Create whichever tables are missing at ``root``. Existing tables and marks are left alone.
 
-    The staging tables of the bank's sources copy those sources' columns, and key sets and
-    histories are derived from the staging tables.
+    The staging tables of the bank's sources copy those sources' real columns, and key sets and
+    histories are derived from the staging tables. A source that lacks a column is refused.
     """
     warehouse = Warehouse(spark, root)
-    staging = {source.dimension: source.changes(FIRST_MARK).limit(0) for source in sources}
+    staging = {source.dimension: source.layout() for source in sources}
     staging[TERMINALS] = empty_frame(spark, TERMINALS.staging_schema)
 
     steps = [
@@ -59,8 +59,7 @@ def _start_marks(marks: Marks, tables: Sequence[str]) -> None:
 def core_tables(warehouse: Warehouse) -> list[Table]:
     """The tables that setup creates. The ledger and the quarantines appear when first needed."""
     return [
-        *[warehouse.staging(entity) for entity in (*FACTS, *DIMENSIONS)],
-        *[warehouse.key_set(dimension) for dimension in DIMENSIONS],
+        *warehouse.staging_tables(),
         *[warehouse.facts(entity) for entity in FACTS],
         *[warehouse.history(dimension) for dimension in DIMENSIONS],
         warehouse.mart,

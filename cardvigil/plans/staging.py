@@ -5,25 +5,41 @@ Whatever cannot be staged goes to a quarantine table, once, however often it is
 
 from __future__ import annotations
 
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardvigil.functions.times import among_days, calendar_day
-from cardvigil.model import BLACKLIST, TERMINALS, TRANSACTIONS, Entity
-from cardvigil.operators.frames import stack
+from cardvigil.functions.measures import holds
+from cardvigil.functions.times import among_days, calendar_day, day_of, moment
+from cardvigil.model import BLACKLIST, TERMINALS, TIME, TRANSACTIONS, Dimension, Entity
+from cardvigil.operators.frames import empty_frame, stack
 from cardvigil.session import run_together
 from cardvigil.sources import transactions, workbooks
 from cardvigil.sources.bank import BankSource
 from cardvigil.sources.inbox import TERMINAL_FEED
+from cardvigil.storage.quarantine import SETTLED_SCHEMA, LineQuarantine
 from cardvigil.storage.scratch import pin
 from cardvigil.storage.tables import BatchTable
 from cardvigil.storage.warehouse import Warehouse
 
 
-def line_quarantine(warehouse: Warehouse) -> BatchTable:
-    return warehouse.quarantine("transaction_lines", transactions.REJECTED_SCHEMA)
+class StagedWorkbooks(NamedTuple):
+    """The staged ``rows`` with their origin, and the ``file_name`` of each ``refused`` workbook."""
+
+    rows: DataFrame
+    refused: DataFrame
+    whole_dates: tuple[date, ...] = ()
+
+
+def line_quarantine(warehouse: Warehouse) -> LineQuarantine:
+    return LineQuarantine(
+        warehouse.quarantine("transaction_lines", transactions.REJECTED_SCHEMA),
+        warehouse.quarantine("settled_lines", SETTLED_SCHEMA),
+        warehouse.ledger,
+    )
 
 
 def workbook_quarantine(warehouse: Warehouse, entity: Entity) -> BatchTable:
@@ -31,12 +47,19 @@ def workbook_quarantine(warehouse: Warehouse, entity: Entity) -> BatchTable:
 
 
 def quarantine_lines(warehouse: Warehouse, parsed: DataFrame) -> None:
-    line_quarantine(warehouse).append_new(transactions.invalid_lines(parsed))
+    line_quarantine(warehouse).rejected.append_new(transactions.invalid_lines(parsed))
+
+
+def clear(warehouse: Warehouse, entity: Entity) -> None:
+    """Empty an entity's staging table, and its key set if it has one."""
+    key_sets = [warehouse.key_set(entity)] if isinstance(entity, Dimension) else []
+    for table in (warehouse.staging(entity), *key_sets):
+        table.replace(empty_frame(warehouse.spark, table.schema))
 
 
 def stage_transactions(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Stage the valid lines, and return them with their origin."""
-    parsed = transactions.parse_lines(lines)
+    """Stage the valid lines, and return them with their origin. Each line is parsed once."""
+    parsed = pin(transactions.checked_lines(lines), "checked-lines")
     valid = transactions.valid_rows(parsed)
     steps = [
         lambda: warehouse.staging(TRANSACTIONS).replace(valid),
@@ -46,8 +69,8 @@ def stage_transactions(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return valid
 
 
-def stage_blacklist(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Stage the rows with a usable date, and return them with their origin."""
+def stage_blacklist(warehouse: Warehouse, files: DataFrame) -> StagedWorkbooks:
+    """Stage the rows with a usable date. Unreadable files are refused."""
     parsed = pin(workbooks.parse_blacklist(files), "blacklist-rows")
     valid = parsed.where(F.isnull("reason"))
     quarantine = workbook_quarantine(warehouse, BLACKLIST)
@@ -56,26 +79,27 @@ def stage_blacklist(warehouse: Warehouse, files: DataFrame) -> DataFrame:
         lambda: quarantine.append_new(workbooks.rejected_rows(parsed)),
     ]
     run_together(warehouse.spark, steps)
-    return valid.select("file_name", "row_no", "file_date", *BLACKLIST.columns)
+    rows = valid.select("file_name", "row_no", "file_date", *BLACKLIST.columns)
+    return StagedWorkbooks(rows, workbooks.unreadable_files(parsed))
 
 
-def stage_terminals(warehouse: Warehouse, files: DataFrame) -> tuple[DataFrame, list[date]]:
-    """Stage all readable rows. Return them with their origin, and the dates of whole snapshots.
+def stage_terminals(warehouse: Warehouse, files: DataFrame) -> StagedWorkbooks:
+    """Stage all readable rows, and refuse the files of each date that is not a whole snapshot.
 
-    A snapshot deletes every terminal that it lacks. A date is therefore not whole if it has an
-    unreadable file or no terminal, or if its files trail in after that date or a later one was
-    loaded. Its files are then quarantined as ``incomplete_snapshot``.
+    A snapshot deletes every terminal that it lacks. A date with an unreadable file or no terminal
+    is therefore an ``incomplete_snapshot``. A file that trails in after its date or a later one was
+    applied is a ``late_part``, which only ``repairs.load_late_parts`` can put into its place.
     """
     parsed = pin(workbooks.parse_terminals(files), "terminal-rows")
     readable = parsed.where(F.isnotnull("row_no"))
-    is_whole = F.every(F.isnotnull("row_no")) & (F.count(TERMINALS.key) > 0)
-    if last_loaded := warehouse.ledger.last_file_date(TERMINAL_FEED):
-        is_whole &= F.col("file_date") > calendar_day(last_loaded)
+    last_applied = warehouse.ledger.last_file_date(TERMINAL_FEED)
+    late = holds(F.col("file_date") <= calendar_day(last_applied))
+    is_whole = F.every(F.isnotnull("row_no")) & (F.count(TERMINALS.key) > 0) & ~late
     verdicts = parsed.groupBy("file_date").agg(is_whole.alias("whole")).where("whole").collect()
-    whole_dates = sorted(verdict.file_date for verdict in verdicts)
-    skipped = files.where(~among_days("file_date", whole_dates)).select(
-        "file_name", "file_date", F.lit("incomplete_snapshot").alias("reason")
-    )
+    whole_dates = tuple(sorted(verdict.file_date for verdict in verdicts))
+    reason = F.when(late, "late_part").otherwise("incomplete_snapshot").alias("reason")
+    skipped = files.where(~among_days("file_date", whole_dates))
+    skipped = skipped.select("file_name", "file_date", reason)
     quarantine = workbook_quarantine(warehouse, TERMINALS)
     steps = [
         lambda: warehouse.staging(TERMINALS).replace(readable),
@@ -83,14 +107,29 @@ def stage_terminals(warehouse: Warehouse, files: DataFrame) -> tuple[DataFrame,
         lambda: quarantine.append_new(stack([workbooks.rejected_rows(parsed), skipped])),
     ]
     run_together(warehouse.spark, steps)
-    columns = TERMINALS.staging_schema.names
-    return readable.select("file_name", "row_no", *columns), whole_dates
+    rows = readable.select("file_name", "row_no", *TERMINALS.staging_schema.names)
+    return StagedWorkbooks(rows, skipped.select("file_name"), whole_dates)
+
+
+def keep_snapshot(
+    warehouse: Warehouse, load_no: int, rows: DataFrame, deletes_at: datetime | None
+) -> None:
+    """Keep terminal rows that are about to be merged, so that their merge can be done over."""
+    if not warehouse.terminals_at_start.exists():
+        warehouse.terminals_at_start.replace(warehouse.read(TERMINALS))
+    time = moment(deletes_at) if deletes_at else F.lit(None).cast(TIME)
+    dated = rows.withColumns({"file_date": day_of("update_dt"), "deletes_at": time})
+    warehouse.applied_snapshots.write(load_no, dated)
 
 
 def stage_changes(warehouse: Warehouse, source: BankSource) -> DataFrame:
-    """Stage the rows of a bank table that changed since its mark, and return them."""
-    staging = warehouse.staging(source.dimension)
-    staging.replace(source.changes(warehouse.load_marks.get(source.dimension.name)))
+    """Stage the rows of a bank table that changed since its mark, and return them.
+
+    The table takes the source's present layout. Columns that aren't stored are left empty.
+    """
+    layout, staging = source.layout(), warehouse.staging(source.dimension)
+    changes = source.changes(warehouse.load_marks.get(source.dimension.name))
+    replace(staging, schema=layout.schema).replace(stack([layout, changes]))
     return staging.read()
 
 

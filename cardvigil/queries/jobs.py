@@ -5,13 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardvigil.audits.loads import changes_since, table_columns, table_extents, table_states
+from cardvigil.audits import loads
 from cardvigil.functions.times import moment
+from cardvigil.operators.frames import distinct_days
 from cardvigil.plans import report
 from cardvigil.plans.cycle import catch_up
-from cardvigil.plans.load import load_fact_feed, next_daily_load, run_daily_load
+from cardvigil.plans.load import (
+    load_fact_feed,
+    next_daily_load,
+    run_daily_load,
+    scheduled_run,
+    waiting_files,
+)
 from cardvigil.plans.setup import core_tables, set_up_warehouse
-from cardvigil.queries.workspace import NEXT_LOAD, REPORT_TIME, warehouse_copy
+from cardvigil.queries.workspace import LAST_LOAD, NEXT_LOAD, REPORT_TIME, warehouse_copy
 from cardvigil.sources.export import Export
 from cardvigil.sources.inbox import TRANSACTION_FEED
 from cardvigil.storage.control import REPORT_MARK
@@ -23,7 +30,7 @@ def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create an empty warehouse, and list the columns and row counts of its tables."""
     sources = Export(spark, data_dir).sources()
     warehouse = set_up_warehouse(spark, scratch_path(spark, "warehouse"), sources)
-    return table_columns(core_tables(warehouse))
+    return loads.table_columns(core_tables(warehouse))
 
 
 def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,15 +38,30 @@ def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     export = Export(spark, data_dir)
     warehouse = set_up_warehouse(spark, scratch_path(spark, "warehouse"), export.sources())
     run_daily_load(warehouse, export.inbox(), export.sources(), NEXT_LOAD)
-    return table_extents(warehouse)
+    return loads.table_extents(warehouse)
 
 
 def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the next daily load, and list every row that it added or changed."""
     export = Export(spark, data_dir)
     warehouse = warehouse_copy(export)
+    before = warehouse.state()
     run_daily_load(warehouse, export.inbox(), export.sources(), NEXT_LOAD)
-    return changes_since(export, warehouse)
+    return loads.changes_since(warehouse, before)
+
+
+def staging_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each waiting date and then once more without files, and count what each run staged."""
+    export = Export(spark, data_dir)
+    warehouse, inbox, sources = warehouse_copy(export), export.inbox(), export.sources()
+    run_time = LAST_LOAD
+    for day in distinct_days(waiting_files(warehouse, inbox), "file_date"):
+        run_time = scheduled_run(day)
+        run_daily_load(warehouse, inbox, sources, run_time, until=day)
+        loads.log_staging(warehouse, day)
+    run_daily_load(warehouse, inbox, sources, scheduled_run(run_time.date()))
+    loads.log_staging(warehouse, None)
+    return loads.staging_log(warehouse).read()
 
 
 def daily_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +73,7 @@ def daily_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     warehouse = Warehouse(spark, abandoned.warehouse.root)
     run_daily_load(warehouse, export.inbox(), export.sources(), NEXT_LOAD)
-    return table_states(warehouse)
+    return loads.table_states(warehouse)
 
 
 def daily_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:

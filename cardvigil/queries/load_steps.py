@@ -1,6 +1,7 @@
 """The intermediate results of the next load, for checking a load before or after it runs.
 
-Each is made by the same operator that the load itself uses.
+Most come from the load's own operators. The load compares a batch with its history in a single
+aggregation, so the three views that show them side by side are joins made for inspection only.
 """
 
 from __future__ import annotations

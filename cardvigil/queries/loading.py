@@ -23,7 +23,7 @@ from cardvigil.model import (
 )
 from cardvigil.operators.frames import stack
 from cardvigil.plans import staging
-from cardvigil.plans.load import Load, load_fact_feed, loads_by_date
+from cardvigil.plans.load import Load, load_fact_feed, load_snapshots
 from cardvigil.plans.maintenance import copy_transactions_by_day
 from cardvigil.queries.workspace import NEXT_LOAD, blank_warehouse, warehouse_copy, with_text_end
 from cardvigil.session import run_together
@@ -73,14 +73,13 @@ def transaction_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_terminal_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the waiting terminal workbooks, and return their rows."""
     workbooks = _pending_workbooks(Export(spark, data_dir), TERMINAL_FEED)
-    rows, _ = staging.stage_terminals(blank_warehouse(spark), workbooks)
-    return rows
+    return staging.stage_terminals(blank_warehouse(spark), workbooks).rows
 
 
 def read_blacklist_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the waiting blacklist workbooks, and return their rows with a usable date."""
     workbooks = _pending_workbooks(Export(spark, data_dir), BLACKLIST_FEED)
-    return staging.stage_blacklist(blank_warehouse(spark), workbooks)
+    return staging.stage_blacklist(blank_warehouse(spark), workbooks).rows
 
 
 def extract_source_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,8 +146,7 @@ def load_terminal_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the waiting terminal snapshots in turn, and return the whole terminal history."""
     export = Export(spark, data_dir)
     warehouse = warehouse_copy(export)
-    for load in loads_by_date(warehouse, export.inbox(), [TERMINAL_FEED]):
-        load.run()
+    load_snapshots(warehouse, export.inbox())
     return with_text_end(warehouse.read(TERMINALS))
 
 

@@ -60,25 +60,31 @@ PENDING_FILES = f"""
 SELECT file_name, feed, file_date FROM ({FILE_MANIFEST}) WHERE file_status = 'pending'
 """
 
-CHECKED_LINES = f"""
-SELECT file_name, line_no, file_date, line,
-       nullif(f[2], '') AS time_text, nullif(f[3], '') AS amount_text,
-       nullif(f[1], '') AS trans_id,
-       CASE WHEN strftime(try_strptime(f[2], '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S') = f[2]
-            THEN try_strptime(f[2], '%Y-%m-%d %H:%M:%S') END AS trans_date,
-       nullif(f[4], '') AS card_num, nullif(f[5], '') AS oper_type,
-       CASE WHEN regexp_full_match(f[3], '-?[0-9]+([,.][0-9]+)?')
-            THEN try_cast(replace(f[3], ',', '.') AS DECIMAL(10, 2)) END AS amt,
-       nullif(f[6], '') AS oper_result, nullif(f[7], '') AS terminal,
-       CASE WHEN len(f) <> 7 THEN 'field_count'
-            WHEN f[2] <> '' AND trans_date IS NULL THEN 'bad_time'
-            WHEN f[3] <> '' AND amt IS NULL THEN 'bad_amount'
-            WHEN length(f[1]) > 15 OR length(f[4]) > 19 OR length(f[5]) > 10
-                 OR length(f[6]) > 10 OR length(f[7]) > 8 THEN 'too_long' END AS reason
-FROM (SELECT *, string_split(line, ';') AS f
-      FROM transaction_lines JOIN ({PENDING_FILES}) USING (file_name)
-      WHERE line_no <> 1 AND feed = 'transactions')
-"""
+
+def checked(lines: str) -> str:
+    return f"""
+    SELECT * EXCLUDE (f),
+           nullif(f[2], '') AS time_text, nullif(f[3], '') AS amount_text,
+           nullif(f[1], '') AS trans_id,
+           CASE WHEN strftime(try_strptime(f[2], '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S') = f[2]
+                THEN try_strptime(f[2], '%Y-%m-%d %H:%M:%S') END AS trans_date,
+           nullif(f[4], '') AS card_num, nullif(f[5], '') AS oper_type,
+           CASE WHEN regexp_full_match(f[3], '-?[0-9]+([,.][0-9]+)?')
+                THEN try_cast(replace(f[3], ',', '.') AS DECIMAL(10, 2)) END AS amt,
+           nullif(f[6], '') AS oper_result, nullif(f[7], '') AS terminal,
+           CASE WHEN len(f) <> 7 THEN 'field_count'
+                WHEN f[2] <> '' AND trans_date IS NULL THEN 'bad_time'
+                WHEN f[3] <> '' AND amt IS NULL THEN 'bad_amount'
+                WHEN length(f[1]) > 15 OR length(f[4]) > 19 OR length(f[5]) > 10
+                     OR length(f[6]) > 10 OR length(f[7]) > 8 THEN 'too_long' END AS reason
+    FROM (SELECT *, string_split(line, ';') AS f FROM ({lines}))"""
+
+
+CHECKED_LINES = checked(f"""
+SELECT file_name, line_no, file_date, line
+FROM transaction_lines JOIN ({PENDING_FILES}) USING (file_name)
+WHERE line_no <> 1 AND feed = 'transactions'
+""")
 
 VALID_LINES = f"""
 SELECT file_name, line_no, file_date, {TRANSACTION_COLUMNS}

@@ -15,6 +15,8 @@ from cardvigil.storage.warehouse import Warehouse
 LAST_LOAD = datetime(2024, 3, 30, 10, 0)
 REPORT_TIME = datetime(2024, 3, 30, 10, 5)
 NEXT_LOAD = datetime(2024, 3, 31, 10, 0)
+# The load by which the senders' repairs and late files have arrived.
+REPAIR_LOAD = datetime(2024, 4, 4, 10, 0)
 
 
 def blank_warehouse(spark: SparkSession) -> Warehouse:

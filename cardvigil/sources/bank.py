@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
@@ -10,7 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardvigil.functions.times import moment
-from cardvigil.model import Dimension
+from cardvigil.model import CLIENTS, Dimension
+
+
+class MissingColumns(ValueError):
+    """A bank table lacks columns that the warehouse stores. Loading it would erase their values."""
+
+    def __init__(self, dimension: Dimension, columns: Sequence[str]):
+        super().__init__(f"The source of {dimension.name} has no column {', '.join(columns)}.")
+        self.columns = columns
 
 
 class BankSource(Protocol):
@@ -18,6 +27,9 @@ class BankSource(Protocol):
 
     dimension: Dimension
 
+    def layout(self) -> DataFrame:
+        """Its staging table without rows, made from the columns and types that it really has."""
+
     def changes(self, mark: datetime) -> DataFrame:
         """The staging rows of everything that changed strictly after the mark."""
 
@@ -32,6 +44,12 @@ class FrameSource:
     dimension: Dimension
     rows: DataFrame
 
+    def __post_init__(self):
+        _require_columns(self.dimension, self.rows)
+
+    def layout(self) -> DataFrame:
+        return staging_layout(self.dimension, self.rows)
+
     def changes(self, mark: datetime) -> DataFrame:
         changed = staging_rows(self.rows.where(changed_after(mark)))
         return changed.select(*self.dimension.staging_schema.names)
@@ -40,6 +58,18 @@ class FrameSource:
         return self.rows.select(self.dimension.key)
 
 
+def _require_columns(dimension: Dimension, source: DataFrame) -> None:
+    if missing := [name for name in dimension.source_schema.names if name not in source.columns]:
+        raise MissingColumns(dimension, missing)
+
+
+def staging_layout(dimension: Dimension, source: DataFrame) -> DataFrame:
+    """Clients are staged in all columns of their source, cards and accounts in the stored ones."""
+    _require_columns(dimension, source)
+    whole = source.drop("create_dt").limit(0)
+    return whole if dimension is CLIENTS else whole.select(*dimension.staging_schema.names)
+
+
 def change_time() -> Column:
     """When a row was last edited, or else created."""
     return F.coalesce("update_dt", "create_dt")

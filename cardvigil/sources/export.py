@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,14 @@ from cardvigil.model import (
     Dimension,
     Entity,
 )
+from cardvigil.session import run_together
 from cardvigil.sources.bank import FrameSource
 from cardvigil.sources.inbox import TableInbox
 from cardvigil.storage.control import read_marks
 
+MAX_BATCH_BYTES_SETTING = "spark.cardvigil.maxBatchBytes"
+BATCH_BYTES_PER_CORE = 128 << 20
+
 
 class Stored(Protocol):
     """What reports need of stored data. Both an ``Export`` and a ``Warehouse`` provide it."""
@@ -57,11 +62,14 @@ class Export:
     def table(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
-    def stream(self, name: str, schema: StructType, **options) -> DataFrame:
-        """A table as a stream of its files."""
+    def stream(self, name: str, schema: StructType) -> DataFrame:
+        """A table as a stream of its files, in batches of bounded size however many wait."""
+        limit = self.spark.conf.get(MAX_BATCH_BYTES_SETTING, None)
+        limit = limit or BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         # A stream takes a single file only if its path is written as a pattern.
         pattern = f"{self.folder}/{{{name}}}.parquet"
-        return self.spark.readStream.schema(schema).options(**options).parquet(pattern)
+        reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", limit)
+        return reader.parquet(pattern)
 
     def read(self, entity: Entity) -> DataFrame:
         schema = entity.history_schema if isinstance(entity, Dimension) else entity.schema
@@ -77,11 +85,12 @@ class Export:
         return rows.agg(day_of(F.max("trans_date"))).first()[0]
 
     def source(self, dimension: Dimension) -> FrameSource:
-        """The bank's operational table of cards, accounts or clients."""
-        return FrameSource(dimension, self.table(f"bank_{dimension.name}", dimension.source_schema))
+        """The bank's operational table of cards, accounts or clients, with its real columns."""
+        rows = self.spark.read.parquet(f"{self.folder}/bank_{dimension.name}.parquet")
+        return FrameSource(dimension, rows)
 
     def sources(self) -> list[FrameSource]:
-        return [self.source(dimension) for dimension in BANK_DIMENSIONS]
+        return run_together(self.spark, [partial(self.source, d) for d in BANK_DIMENSIONS])
 
     def marks(self) -> DataFrame:
         return self.table("load_marks", MARKS_SCHEMA)
@@ -94,7 +103,7 @@ class Export:
         return self.source(dimension).changes(self.mark(dimension.name))
 
     def change_stream(self, dimension: Dimension) -> DataFrame:
-        rows = self.stream(f"bank_{dimension.name}", dimension.source_schema)
+        rows = self.stream(f"bank_{dimension.name}", self.source(dimension).rows.schema)
         return FrameSource(dimension, rows).changes(self.mark(dimension.name))
 
     def inbox(self) -> TableInbox:

@@ -32,6 +32,9 @@ FEEDS = (TRANSACTION_FEED, TERMINAL_FEED, BLACKLIST_FEED)
 ARCHIVE_FOLDER = "archive"
 ARCHIVED_NAME = rf"(?s)\A{ARCHIVE_FOLDER}/(.*)\.backup\z"
 
+# Only a line feed ends a line. By default Spark would also split at a bare carriage return.
+LINE_END = "\n"
+
 STREAM_SCHEMAS = {
     "text": "value string",
     "binaryFile": "path string, modificationTime timestamp, length long, content binary",
@@ -98,8 +101,9 @@ class FolderInbox:
 
     def stream(self, file_format: str, feed: str, **options) -> DataFrame:
         """A feed's files as they arrive, read as ``text`` or as ``binaryFile``."""
-        reader = self.spark.readStream.options(pathGlobFilter=f"{feed}*", **options)
-        return with_origin(reader.load(self.folder, file_format, STREAM_SCHEMAS[file_format]))
+        reader = self.spark.readStream.options(pathGlobFilter=f"{feed}*", lineSep=LINE_END)
+        arrived = reader.load(self.folder, file_format, STREAM_SCHEMAS[file_format], **options)
+        return with_origin(arrived)
 
     def _listing(self, prefix: str) -> DataFrame:
         paths = []
@@ -109,8 +113,8 @@ class FolderInbox:
         return self.spark.createDataFrame(pa.table({"file_name": names}))
 
     def _scan(self, file_format: str, prefix: str) -> DataFrame:
-        found = self.spark.read.load(self.folder, file_format, pathGlobFilter=f"{prefix}*")
-        return with_origin(found)
+        reader = self.spark.read.options(pathGlobFilter=f"{prefix}*", lineSep=LINE_END)
+        return with_origin(reader.load(self.folder, file_format))
 
 
 def with_origin(scan: DataFrame) -> DataFrame:
@@ -123,7 +127,8 @@ def with_origin(scan: DataFrame) -> DataFrame:
 def number_lines(text: DataFrame) -> DataFrame:
     """Number each file's lines from 1, although several tasks may read one file.
 
-    A line's number is its place in its split plus the lengths of the file's earlier splits.
+    A line's number is its place in its split plus the lengths of the file's earlier splits. A
+    carriage return counts as part of the line ending only directly before the line feed.
     """
     serial = F.monotonically_increasing_id().alias("serial")
     lines = pin(text.select("file_name", "split_start", serial, "value"), "lines")
@@ -133,8 +138,10 @@ def number_lines(text: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("length"), F.max("serial").alias("last_serial"))
         .withColumn("last_line_no", F.sum("length").over(so_far))
     )
-    return lines.join(splits, ["file_name", "split_start"]).selectExpr(
-        "file_name", "last_line_no - (last_serial - serial) AS line_no", "value AS line"
+    return lines.join(splits, ["file_name", "split_start"]).select(
+        "file_name",
+        F.expr("last_line_no - (last_serial - serial) AS line_no"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
 
 
@@ -193,6 +200,12 @@ def pending_files(
     return pin(waiting, "pending-files")
 
 
+def archived_dates(inbox: Inbox, feed: str) -> list[date]:
+    """The dates of which the archive holds a file of the feed."""
+    name = F.regexp_extract("file_name", ARCHIVED_NAME, 1)
+    return distinct_days(inbox.names(feed).where(name.startswith(feed)), parse_file_date(name))
+
+
 def mark_next(files: DataFrame, pending: Column) -> DataFrame:
     """Add ``is_next``: whether a file is pending and has its feed's oldest pending date."""
     oldest = files.where(pending).groupBy("feed").agg(F.min("file_date").alias("oldest"))

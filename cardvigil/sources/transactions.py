@@ -15,6 +15,7 @@ from cardvigil.model import LONG, TEXT, TRANSACTION_WIDTHS, TRANSACTIONS, schema
 SEPARATOR = ";"
 FILE_COLUMNS = ("trans_id", "trans_date", "amt", "card_num", "oper_type", "oper_result", "terminal")
 
+ORIGIN = ("file_name", "line_no", "file_date")
 REJECTED_SCHEMA = schema_of(file_name=TEXT, line_no=LONG, reason=TEXT, line=TEXT)
 
 
@@ -56,9 +57,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Just what ``valid_rows`` and ``invalid_lines`` need: only invalid lines keep their text."""
+    text = F.when(F.isnotnull("reason"), F.col("line")).alias("line")
+    return parse_lines(lines).select(*ORIGIN, *TRANSACTIONS.columns, "reason", text)
+
+
 def valid_rows(parsed: DataFrame) -> DataFrame:
-    origin = ["file_name", "line_no", "file_date"]
-    return parsed.where(F.isnull("reason")).select(*origin, *TRANSACTIONS.columns)
+    return parsed.where(F.isnull("reason")).select(*ORIGIN, *TRANSACTIONS.columns)
 
 
 def invalid_lines(parsed: DataFrame) -> DataFrame:

@@ -67,3 +67,12 @@ def parse_blacklist(workbooks: DataFrame) -> DataFrame:
 
 def rejected_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("reason")).select(*REJECTED_SCHEMA.names)
+
+
+def unreadable_files(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("reason") == UNREADABLE).select("file_name")
+
+
+def fingerprint() -> Column:
+    """A hash of a workbook's name and content."""
+    return F.xxhash64("file_name", "content")

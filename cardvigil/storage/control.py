@@ -18,7 +18,9 @@ from cardvigil.storage.tables import BatchTable, SnapshotTable
 SCHEMA_NAME = "dwh"
 REPORT_MARK = "rep_fraud"
 
-LEDGER_SCHEMA = schema_of(file_name=TEXT, feed=TEXT, file_date=DAY, load_no=LONG, loaded_dt=TIME)
+FILE_SCHEMA = schema_of(file_name=TEXT, feed=TEXT, file_date=DAY)
+LEDGER_SCHEMA = schema_of(FILE_SCHEMA, load_no=LONG, loaded_dt=TIME)
+REFUSED_SCHEMA = schema_of(FILE_SCHEMA, digest=LONG, tried_dt=TIME)
 
 
 def _marks_of(tables: Iterable[str]) -> Column:
@@ -69,9 +71,13 @@ class Marks:
 
 @dataclass(frozen=True)
 class Ledger:
-    """The files already loaded. Recording them is the last step of a load, and commits it."""
+    """The files already loaded. Recording them is the last step of a load, and commits it.
+
+    ``refused`` has the workbooks that a load could not use, with a digest of their delivery.
+    """
 
     table: BatchTable
+    refused: BatchTable
 
     def next_load_numbers(self, feeds: Iterable[str]) -> dict[str, int]:
         """The number of each feed's next load. It stays the same until that load is recorded."""
@@ -86,7 +92,8 @@ class Ledger:
         return self.table.read().where(F.col("feed") == feed).agg(F.max("file_date")).first()[0]
 
     def last_run_time(self) -> datetime | None:
-        return self.table.read().agg(F.max("loaded_dt")).first()[0]
+        runs = self.table.read().select("loaded_dt").union(self.refused.read().select("tried_dt"))
+        return runs.agg(F.max("loaded_dt")).first()[0]
 
     def record(self, files: DataFrame, load_numbers: Mapping[str, int], run_time: datetime) -> None:
         numbers = F.map_from_arrays(F.lit(list(load_numbers)), F.lit(list(load_numbers.values())))

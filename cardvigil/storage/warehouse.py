@@ -11,8 +11,12 @@ from pyspark.sql.types import StructType
 
 from cardvigil.model import (
     DAY,
+    DIMENSIONS,
+    FACTS,
     MARKS_SCHEMA,
     REPORT_SCHEMA,
+    TERMINALS,
+    TIME,
     TRANSACTIONS,
     Dimension,
     Entity,
@@ -20,7 +24,7 @@ from cardvigil.model import (
 )
 from cardvigil.sources.export import Export
 from cardvigil.storage import files
-from cardvigil.storage.control import LEDGER_SCHEMA, REPORT_MARK, Ledger, Marks
+from cardvigil.storage.control import LEDGER_SCHEMA, REFUSED_SCHEMA, REPORT_MARK, Ledger, Marks
 from cardvigil.storage.tables import BatchTable, PlainTable, SnapshotTable
 
 BASE_NOTE = "_base"
@@ -66,6 +70,11 @@ class Warehouse:
         adopted = self._base.latest_day(after=loaded) if self._base else None
         return adopted or loaded
 
+    def state(self) -> dict[str, int]:
+        """The number of the latest write to each fact table and history."""
+        tables = [*map(self.facts, FACTS), *map(self.history, DIMENSIONS)]
+        return {table.name: table.last_number() for table in tables}
+
     def facts(self, entity: Entity) -> BatchTable:
         """A fact table. Loaded rows lie in folders by the ``file_date`` that brought them."""
         return BatchTable(
@@ -94,6 +103,9 @@ class Warehouse:
         path = self.path(f"stg_{dimension.name}_del")
         return PlainTable(self.spark, path, dimension.schema[:1])
 
+    def staging_tables(self) -> list[PlainTable]:
+        return [*map(self.staging, (*FACTS, *DIMENSIONS)), *map(self.key_set, DIMENSIONS)]
+
     def quarantine(self, name: str, schema: StructType) -> BatchTable:
         """Input that could not be loaded, kept with the reason."""
         return BatchTable(self.spark, self.path(f"quarantine_{name}"), schema)
@@ -118,7 +130,21 @@ class Warehouse:
 
     @property
     def ledger(self) -> Ledger:
-        return Ledger(BatchTable(self.spark, self.path("loaded_files"), LEDGER_SCHEMA))
+        return Ledger(
+            BatchTable(self.spark, self.path("loaded_files"), LEDGER_SCHEMA),
+            BatchTable(self.spark, self.path("refused_files"), REFUSED_SCHEMA),
+        )
+
+    @property
+    def applied_snapshots(self) -> BatchTable:
+        """The rows of each terminal load, and when it deleted the terminals that they lack."""
+        schema = schema_of(TERMINALS.staging_schema, file_date=DAY, deletes_at=TIME)
+        return BatchTable(self.spark, self.path("terminal_snapshots"), schema)
+
+    @property
+    def terminals_at_start(self) -> SnapshotTable:
+        """The terminal history to which the first of those snapshots was applied."""
+        return SnapshotTable(self.spark, self.path("terminals_at_start"), TERMINALS.history_schema)
 
     def _marks(self, name: str, own_rows: Column) -> Marks:
         base = self._base.marks().where(own_rows) if self._base else None

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from cardvigil.session import start_session
+from cardvigil.sources.export import Export
 from tests import hostile, support
+from tests.sql_warehouse import SqlWarehouse
 
 # Tests run many tiny plans, for which the JVM's optimising compiler never pays off.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -42,3 +44,13 @@ def dirty_export(tmp_path_factory) -> str:
 @pytest.fixture
 def dirty_database(dirty_export):
     return support.open_database(dirty_export)
+
+
+@pytest.fixture
+def export(spark, dirty_export) -> Export:
+    return Export(spark, dirty_export)
+
+
+@pytest.fixture
+def expected(dirty_database) -> SqlWarehouse:
+    return SqlWarehouse(dirty_database)

@@ -117,6 +117,17 @@ class _Maker:
             files.append((f"passport_blacklist_{day}_x", workbook(*[entry() for _ in range(9)])))
         return files
 
+    def repairs(self, lines: list) -> list:
+        """Other lines of the same files, good and bad, often several for a line in one second."""
+        chosen = self.random.choices(lines, k=len(lines))
+        return [(*line[:2], self.pick(lines, 0)[2], self.pick([at("30"), at("31")], 0)) for line in chosen]
+
+    def late_workbooks(self) -> list:
+        days = ("28032024", "29032024", "30032024", "01042024", "04042024", "05042024")
+        parts = [workbook(self.terminal(), self.terminal()) for _ in days]
+        names = [f"terminals_{day}_y.xlsx" for day in days]
+        return [*zip(names, parts), ("terminals_31032024_y.xlsx", b"cut off")]
+
 
 def hostile_tables(seed: int) -> dict[str, list]:
     maker = _Maker(seed)
@@ -128,11 +139,14 @@ def hostile_tables(seed: int) -> dict[str, list]:
             tables[f"bank_{name}s"] = maker.source(entity, history)
     entries = [(maker.pick(PASSPORTS[:2], 0.2), maker.moment(0.2)) for _ in range(4)]
     stored = maker.transactions()
+    lines = maker.lines(stored)
     return tables | {
         "fact_transactions": stored,
         "fact_blacklist": entries,
-        "transaction_lines": maker.lines(stored),
+        "transaction_lines": lines,
         "feed_workbooks": maker.workbooks(),
+        "repaired_lines": maker.with_copies(maker.repairs(lines)),
+        "late_workbooks": maker.late_workbooks(),
     }
 
 

@@ -27,22 +27,35 @@ class SqlWarehouse:
         return dict(self.rows(f"SELECT feed, min(file_date) FROM ({sql.PENDING_FILES}) GROUP BY 1"))
 
     def load(self, dates: Mapping[str, date], run_time: datetime) -> None:
-        self._append(TRANSACTIONS, sql.VALID_LINES, dates["transactions"])
-        self._append(BLACKLIST, sql.BLACKLIST_ROWS, dates["passport_blacklist"])
+        self.append_transactions(dates["transactions"])
+        self.append_blacklist(dates["passport_blacklist"])
         self.apply_snapshot(dates["terminals"], run_time)
+        self.merge_bank(run_time)
+
+    def append_transactions(self, day: date) -> None:
+        self._append(TRANSACTIONS, sql.VALID_LINES, day)
+
+    def append_blacklist(self, day: date) -> None:
+        self._append(BLACKLIST, sql.BLACKLIST_ROWS, day)
+
+    def merge_bank(self, run_time: datetime) -> None:
         for dimension in BANK_DIMENSIONS:
             self._merge(dimension, sql.bank_versions(dimension, f"TIMESTAMP '{run_time}'"))
             latest = f"SELECT max(update_dt) FROM ({sql.staged_changes(dimension)})"
             self._advance(dimension.name, latest)
 
-    def apply_snapshot(self, day: date, run_time: datetime) -> None:
+    def apply_snapshot(self, day: date, run_time: datetime) -> bool:
         snapshot = f"FROM ({sql.TERMINAL_ROWS}) WHERE update_dt = '{day}' AND terminal_id NOT NULL"
         unreadable = f"""FROM sheet_cells JOIN ({sql.PENDING_FILES}) USING (file_name)
                          WHERE feed = 'terminals' AND file_date = '{day}' AND row_no IS NULL"""
-        if self.rows(snapshot) and not self.rows(unreadable):
-            run = f"TIMESTAMP '{run_time}'"
-            self._merge(TERMINALS, sql.new_versions(TERMINALS, snapshot, snapshot, run))
-            self._advance("terminals", f"TIMESTAMP '{day}'")
+        if not self.rows(snapshot) or self.rows(unreadable):
+            return False
+        archived = f"FROM feed_workbooks WHERE file_name LIKE 'archive/terminals_{day:%d%m%Y}%'"
+        present = "FROM terminal_history" if self.rows(archived) else snapshot
+        run = f"TIMESTAMP '{run_time}'"
+        self._merge(TERMINALS, sql.new_versions(TERMINALS, snapshot, present, run))
+        self._advance("terminals", f"TIMESTAMP '{day}'")
+        return True
 
     def report(self, report_time: datetime) -> None:
         stamp = f"TIMESTAMP '{report_time}'"

@@ -24,10 +24,13 @@ from pyspark.sql.types import StructType
 from cardvigil import model
 from cardvigil.operators.periods import MAX_VERSIONS_SETTING
 from cardvigil.operators.skew import MAX_GROUP_ROWS_SETTING
+from cardvigil.storage.tables import Table
 
 SCHEMAS = {
     "transaction_lines": model.LINES_SCHEMA,
     "feed_workbooks": model.WORKBOOKS_SCHEMA,
+    "repaired_lines": model.REPAIRS_SCHEMA,
+    "late_workbooks": model.WORKBOOKS_SCHEMA,
     "load_marks": model.MARKS_SCHEMA,
     **{entity.table: entity.schema for entity in model.FACTS},
     **{dimension.table: dimension.history_schema for dimension in model.DIMENSIONS},
@@ -61,6 +64,25 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+class Crash(Exception):
+    pass
+
+
+@contextmanager
+def crashing_at(folder: str):
+    """Expect the block to fail, because every write to the given folder does."""
+    save = Table._save
+
+    def failing(table, rows, target, **options):
+        if folder in target:
+            raise Crash(target)
+        save(table, rows, target, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(Table, "_save", failing)
+        yield
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -122,13 +144,19 @@ def open_database(folder: str):
     database = duckdb.connect()
     for name in SCHEMAS:
         database.execute(f"CREATE TABLE {name} AS FROM '{folder}/{name}.parquet'")
-    workbooks = pq.read_table(f"{folder}/feed_workbooks.parquet").to_pylist()
-    cells = [(book["file_name"], *row) for book in workbooks for row in _skim(book["content"])]
+    unpack_workbooks(database)
+    return database
+
+
+def unpack_workbooks(database) -> None:
+    workbooks = database.sql("FROM feed_workbooks").fetchall()
+    cells = [(name, *row) for name, content in workbooks for row in _skim(content)]
     texts = dict.fromkeys("abcd", model.TEXT)
     schema = model.schema_of(file_name=model.TEXT, row_no=model.INT, **texts, number=model.INT)
     database.register("skimmed", arrow_table(cells, schema))
-    database.execute("CREATE TABLE sheet_cells AS SELECT *, number = 1 AS a_is_number FROM skimmed")
-    return database
+    database.execute(
+        "CREATE OR REPLACE TABLE sheet_cells AS SELECT *, number = 1 AS a_is_number FROM skimmed"
+    )
 
 
 def _skim(content: bytes) -> list[tuple]:

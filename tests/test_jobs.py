@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from collections import Counter
-from contextlib import contextmanager
 from datetime import timedelta
 
-import pytest
-
 from cardvigil.audits.loads import FACT_TIMES
-from cardvigil.model import DIMENSIONS, FACTS, FIRST_MARK, OPEN_END, TERMINALS, TRANSACTIONS
+from cardvigil.model import (
+    BANK_DIMENSIONS,
+    DIMENSIONS,
+    FACTS,
+    FIRST_MARK,
+    OPEN_END,
+    TERMINALS,
+    TRANSACTIONS,
+)
 from cardvigil.plans import report, staging
 from cardvigil.plans.cycle import catch_up
 from cardvigil.plans.load import load_fact_feed, run_daily_load, scheduled_run, waiting_files
@@ -17,40 +22,8 @@ from cardvigil.plans.maintenance import copy_transactions_by_day
 from cardvigil.plans.setup import set_up_warehouse
 from cardvigil.queries import jobs, loading, loading_sql
 from cardvigil.queries.workspace import NEXT_LOAD, REPORT_TIME, blank_warehouse, warehouse_copy
-from cardvigil.sources.export import Export
 from cardvigil.sources.inbox import FEEDS, TRANSACTION_FEED, FolderInbox
-from cardvigil.storage.tables import Table
-from tests.sql_warehouse import SqlWarehouse
-from tests.support import assert_matches, assert_same, at, bag, workbook
-
-
-class Crash(Exception):
-    pass
-
-
-@contextmanager
-def crashing_at(folder: str):
-    """Expect the block to fail, because every write to the given folder does."""
-    save = Table._save
-
-    def failing(table, rows, target, **options):
-        if folder in target:
-            raise Crash(target)
-        save(table, rows, target, **options)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(Table, "_save", failing)
-        yield
-
-
-@pytest.fixture
-def export(spark, dirty_export) -> Export:
-    return Export(spark, dirty_export)
-
-
-@pytest.fixture
-def expected(dirty_database) -> SqlWarehouse:
-    return SqlWarehouse(dirty_database)
+from tests.support import assert_matches, assert_same, at, bag, crashing_at, workbook
 
 
 def test_setup_creates_nineteen_tables(spark, dirty_export):
@@ -165,7 +138,9 @@ def test_catching_up_resumes_with_the_report_that_was_missed(export, expected):
     assert len(expected.rows("SELECT DISTINCT report_dt FROM mart")) == 3
     assert waiting_files(warehouse, export.inbox()).isEmpty()
     recorded = warehouse.ledger.table.read().select("file_name", "feed", "file_date")
-    assert_matches(recorded, expected.database, loading_sql.PENDING_FILES)
+    usable = f"""{loading_sql.PENDING_FILES} AND (feed, file_date) != ('terminals', '2024-04-02')
+                 AND file_name NOT IN (SELECT file_name FROM sheet_cells WHERE row_no IS NULL)"""
+    assert_matches(recorded, expected.database, usable)
     quarantined = staging.workbook_quarantine(warehouse, TERMINALS).read().collect()
     reasons = Counter(row.reason for row in quarantined)
     assert (reasons["unreadable"], reasons["incomplete_snapshot"]) == (1, 2)
@@ -185,7 +160,7 @@ def test_a_late_part_of_a_snapshot_deletes_nothing(spark, tmp_path):
         run_daily_load(warehouse, inbox, [], NEXT_LOAD)
     assert_same(warehouse.read(TERMINALS), [("early", None, None, None, at("1"), OPEN_END, "N")])
     quarantined = staging.workbook_quarantine(warehouse, TERMINALS).read()
-    assert_same(quarantined.select("reason"), [("incomplete_snapshot",)])
+    assert_same(quarantined.select("reason"), [("late_part",)])
 
 
 def test_a_report_that_crashes_before_its_mark_repeats_nothing(export, expected):
@@ -205,3 +180,22 @@ def test_second_runs_double_nothing(export, expected):
     appended = expected.rows(loading_sql.APPENDED_TRANSACTIONS)
     assert any(row[0] is None for row in appended)
     assert copy.read().count() == export.read(TRANSACTIONS).count() + len(appended)
+
+
+def test_all_staging_holds_only_the_batch_of_its_run(spark, dirty_export, expected):
+    counts = []
+    for run_no, day in enumerate([*expected.pending_dates(), None], start=1):
+        dated = f"= '{day}'" if day else "IS NULL"
+        terminals = f"SELECT terminal_id FROM ({loading_sql.TERMINAL_ROWS}) WHERE update_dt {dated}"
+        keys = {
+            "transactions": f"SELECT trans_id FROM ({loading_sql.VALID_LINES} AND file_date {dated})",
+            "blacklist": f"SELECT #4 FROM ({loading_sql.BLACKLIST_ROWS} AND file_date {dated})",
+            **dict.fromkeys(["terminals", "terminals_del"], terminals),
+        }
+        for d in BANK_DIMENSIONS:
+            keys[d.name] = f"SELECT {d.key} FROM ({loading_sql.staged_changes(d)} AND {run_no} = 1)"
+            keys[f"{d.name}_del"] = f"SELECT {d.key} FROM bank_{d.name}"
+        for name, rows in keys.items():
+            (sizes,) = expected.rows(f"SELECT count(*), count(DISTINCT key) FROM ({rows}) t(key)")
+            counts.append((run_no, f"stg_{name}", day, *sizes))
+    assert_same(jobs.staging_run_log(spark, dirty_export), counts)

@@ -18,6 +18,8 @@ from cardvigil.queries import (
     fraud_sql,
     jobs,
     jobs_sql,
+    late_arrivals,
+    late_arrivals_sql,
     load_steps,
     load_steps_sql,
     loading,
@@ -36,6 +38,7 @@ STATEMENTS = {
     jobs.fraud_report_all_days: jobs_sql.ALL_DAYS_REPORT,
     jobs.late_row_report_corrections: jobs_sql.LATE_ROW_CORRECTIONS,
     jobs.fraud_case_file: fraud_sql.CASE_FILE,
+    late_arrivals.reload_repaired_lines: late_arrivals_sql.REPAIR_OUTCOMES,
     loading.feed_file_manifest: loading_sql.FILE_MANIFEST,
     loading.read_transaction_files: loading_sql.VALID_LINES,
     loading.transaction_file_rejects: loading_sql.INVALID_LINES,
@@ -144,19 +147,9 @@ STATEMENTS = {
     report_steps.marks_after_report: report_steps_sql.MARKS_AFTER_REPORT,
 }
 
-# The queries that switch plans for hot keys, or for keys with very many versions.
-SWITCHING = [
-    fraud.fraud_enriched_transactions,
-    fraud.fraud_report_as_of,
-    fraud.transactions_as_of,
-    fraud.multi_city_operations,
-    fraud.guessing_chains,
-    audits.history_integrity_audit,
-    audits.repair_client_history,
-    audits.orphan_transaction_audit,
-    analytics.card_ownership_timeline,
-    analytics.card_velocity_features,
-]
+# Every query that can switch plans for hot keys or very many versions: all but those of the load.
+LOADING = {module.__name__ for module in (loading, load_steps, late_arrivals)}
+SWITCHING = [query for query in STATEMENTS if query.__module__ not in LOADING]
 
 # The queries that take a decision from their data, and so need care when there is none.
 DECIDING = [
@@ -179,7 +172,7 @@ def run_selected(request, spark, folder: str) -> dict:
     """Run the queries of all selected cases that use a fixture, side by side to save time."""
     cases = [item for item in request.session.items if request.fixturename in item.fixturenames]
     queries = [case.callspec.params["query"] for case in cases]
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=6) as pool:
         return {q: pool.submit(lambda query: query(spark, folder).toArrow(), q) for q in queries}
 
 
@@ -217,7 +210,7 @@ def test_a_group_that_only_the_join_makes_hot_is_sliced(spark, tmp_path):
     )
     export = Export(spark, folder)
     with settings(spark, {MAX_GROUP_ROWS_SETTING: "1000"}):
-        assert Enrichment(export.read(TRANSACTIONS), export).card_days().whole.isEmpty()
+        assert Enrichment(export.read(TRANSACTIONS), export)._folded_days().whole.isEmpty()
         enriched = fraud.fraud_enriched_transactions(spark, folder)
     assert assert_matches(enriched, open_database(folder), fraud_sql.ENRICHED_LATEST_DAY) == 4_000
 

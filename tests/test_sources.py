@@ -9,7 +9,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from cardvigil.model import ACCOUNTS, OPEN_END, TRANSACTION_WIDTHS, TRANSACTIONS
+from cardvigil.plans.load import Load
+from cardvigil.plans.setup import set_up_warehouse
+from cardvigil.queries.workspace import blank_warehouse
 from cardvigil.sources import inbox as deliveries
+from cardvigil.sources.bank import FrameSource, MissingColumns
 from cardvigil.sources.database import DatabaseSource, embedded_database
 from cardvigil.sources.export import Export
 from cardvigil.sources.workbooks import parse_blacklist, sheet_rows
@@ -73,8 +77,8 @@ def test_folder_manifest_goes_by_date_and_sees_empty_files(spark, tmp_path):
     assert {row.file_name: (row.file_status, row.is_next) for row in found} == expected
 
 
-def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
-    lines = [f"строка {number}" if number % 7 else "" for number in range(1, 501)]
+def test_lines_are_numbered_across_splits_and_end_only_at_line_feeds(spark, tmp_path):
+    lines = [f"строка\r{number}" if number % 7 else "" for number in range(1, 501)]
     files = {"transactions_01032024 a+b.txt": "\n", "transactions_01032024_c.txt": "\r\n"}
     for name, ending in files.items():
         (tmp_path / name).write_bytes(ending.join(lines).encode())
@@ -89,6 +93,26 @@ def test_changes_are_filtered_in_the_parquet_scan(spark, dirty_export):
     assert "PushedFilters: [Or(GreaterThan(update_dt" in plan_of(changes)
 
 
+def test_a_source_that_lost_a_column_is_refused(spark, export, tmp_path):
+    renamed = export.source(ACCOUNTS).rows.withColumnRenamed("client", "owner")
+    renamed.write.parquet(f"{tmp_path}/bank_accounts.parquet")
+    with pytest.raises(MissingColumns, match="accounts has no column client"):
+        Export(spark, str(tmp_path)).source(ACCOUNTS)
+    database = embedded_database(spark)
+    database.replace_rows("accounts", renamed)
+    with pytest.raises(MissingColumns, match="accounts has no column client"):
+        set_up_warehouse(spark, f"{tmp_path}/new", [DatabaseSource(ACCOUNTS, database, "accounts")])
+
+
+def test_a_column_that_became_a_date_is_staged_as_such_and_still_loads(spark):
+    rows = frame(spark, [("a", at("9"), "c", at("1"), None)], ACCOUNTS.source_schema)
+    source = FrameSource(ACCOUNTS, rows.withColumn("valid_to", rows.valid_to.cast("date")))
+    warehouse = blank_warehouse(spark)
+    Load(warehouse, at("2"), sources=[source]).run()
+    assert warehouse.staging(ACCOUNTS).stored_schema()["valid_to"].dataType.typeName() == "date"
+    assert_same(warehouse.read(ACCOUNTS), [("a", at("9"), "c", at("1"), OPEN_END, "N")])
+
+
 def test_database_extract_equals_the_extract_from_parquet(spark, dirty_export):
     source, database = Export(spark, dirty_export).source(ACCOUNTS), embedded_database(spark)
     database.replace_rows("bank.accounts", source.rows)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 from itertools import groupby
 from pathlib import Path
 from random import Random
@@ -13,24 +14,35 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardvigil.fraud.context import city_timeline, holder_timeline
+from cardvigil.fraud.rules import BLOCKED_PASSPORT, DIFFERENT_CITIES
 from cardvigil.model import ACCOUNTS, BLACKLIST, OPEN_END, TRANSACTIONS
 from cardvigil.plans.staging import line_quarantine, workbook_quarantine
 from cardvigil.queries import fraud_sql, loading_sql, streams_sql
 from cardvigil.queries.workspace import warehouse_copy
-from cardvigil.sources.export import Export
+from cardvigil.sources.export import MAX_BATCH_BYTES_SETTING, Export
 from cardvigil.sources.inbox import FEEDS, FolderInbox
+from cardvigil.storage.tables import MAX_BATCHES_SETTING
 from cardvigil.streaming import monitors
 from cardvigil.streaming.continuous import ChangeFeed, ContinuousCycle
 from cardvigil.streaming.feeds import BlacklistFeed, TransactionFeed
 from cardvigil.streaming.job import StreamJob
 from cardvigil.streaming.versions import VersionStream
 from tests.sql_warehouse import SqlWarehouse
-from tests.support import arrow_table, assert_matches, assert_same, at
+from tests.support import (
+    arrow_table,
+    assert_matches,
+    assert_same,
+    at,
+    settings,
+    workbook,
+    write_export,
+)
 
 
-@pytest.fixture
-def export(spark, dirty_export) -> Export:
-    return Export(spark, dirty_export)
+@pytest.fixture(autouse=True)
+def folding_all_the_time(spark):
+    with settings(spark, {MAX_BATCHES_SETTING: "1"}):
+        yield
 
 
 def drain_with_a_crash(new_job: Callable[[], StreamJob], stream, crash_after: int) -> StreamJob:
@@ -95,7 +107,8 @@ def test_alerts_do_not_depend_on_arrival(spark, export, dirty_database, tmp_path
 
     job = drain_with_a_crash(lambda: monitor_type(spark, f"{tmp_path}/job", *lookups), stream, 1)
     assert assert_matches(job.alerts.read(), dirty_database, statement) > 0
-    assert not job.alerts.changes.read().where("change < 0").isEmpty(), "late rows revise alerts"
+    withdrawn = job.alerts.changes.read_from(0).where("change < 0")
+    assert not withdrawn.isEmpty(), "late rows revise alerts"
 
 
 def test_late_changes_fall_into_place_in_the_history(spark, export, tmp_path):
@@ -161,10 +174,59 @@ def test_the_continuous_cycle_ends_where_daily_loads_would(export, dirty_databas
     job = drain_with_a_crash(new_job, new_job().arrivals(), 0)
 
     expected = SqlWarehouse(dirty_database)
-    appended = loading_sql.APPENDED_TRANSACTIONS
-    dirty_database.execute(f"CREATE TABLE touched AS SELECT trans_date::DATE FROM ({appended})")
     for day in expected.pending_dates():
         expected.load(dict.fromkeys(FEEDS, day), now)
     expected.assert_equals(warehouse)
-    cases = f"{fraud_sql.CASE_FILE} WHERE event_dt::DATE IN (FROM touched)"
-    assert assert_matches(job.alerts.read(), dirty_database, cases) > 0
+    assert assert_matches(job.alerts.read(), dirty_database, fraud_sql.CASE_FILE) > 0
+
+
+def test_the_continuous_cycle_alerts_alike_however_arrivals_are_cut(spark, tmp_path):
+    live, now = (at("1"), OPEN_END, "N"), at("1 12:00")
+    bank = write_export(
+        tmp_path / "bank",
+        card_history=[("k", "a", *live)],
+        account_history=[("a", None, "c", *live)],
+        client_history=[("c", *[None] * 4, "p", None, None, *live)],
+        terminal_history=[("t1", "POS", "Aton", None, *live)],
+    )
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def deliver_day(day: int, *operations: tuple[str, str]) -> None:
+        lines = [f"{time};{at(time)};1;k;PAYMENT;SUCCESS;{shop}" for time, shop in operations]
+        (inbox / f"transactions_{day:02}032024.txt").write_text("\n".join(["header", *lines]))
+
+    def alerts_of(warehouse, crash_after: int | None = None) -> list[tuple]:
+        new_job = partial(ContinuousCycle, warehouse, FolderInbox(spark, str(inbox)), [], lambda: now)
+        if crash_after:
+            drain_with_a_crash(new_job, new_job().arrivals(), crash_after)
+        else:
+            new_job().drain(new_job().arrivals())
+        return sorted(map(tuple, new_job().alerts.read().select("event_dt", "event_type").collect()))
+
+    stepwise, at_once = (warehouse_copy(Export(spark, bank)) for _ in range(2))
+    deliver_day(1, ("1 10:00", "t1"), ("1 10:30", "t2"))
+    terminals = workbook(("t1", "POS", "Aton"), ("t2", "POS", "Bton"))
+    (inbox / "terminals_01032024.xlsx").write_bytes(terminals)
+    assert alerts_of(stepwise) == []
+
+    now, hop = at("2 00:01"), (at("1 10:00"), DIFFERENT_CITIES)
+    assert alerts_of(stepwise) == [hop], "the snapshot falls due although nothing arrives"
+
+    now = at("3 12:00")
+    deliver_day(3, ("3 09:00", "t1"))
+    (inbox / "passport_blacklist_03032024.xlsx").write_bytes(workbook(("2024-03-01", "p")))
+    final = [(at("1 10:00"), BLOCKED_PASSPORT), hop, (at("3 09:00"), BLOCKED_PASSPORT)]
+    assert alerts_of(stepwise, crash_after=2) == final == alerts_of(at_once)
+
+
+def test_a_backlog_is_taken_in_several_batches(spark, dirty_export, dirty_database, tmp_path):
+    facts, files = pq.read_table(f"{dirty_export}/fact_transactions.parquet"), 3
+    (folder := tmp_path / "fact_transactions.parquet").mkdir()
+    for number in range(files):
+        pq.write_table(facts.take(list(range(number, len(facts), files))), folder / f"{number}")
+    monitor = monitors.GuessingMonitor(spark, f"{tmp_path}/job")
+    with settings(spark, {MAX_BATCH_BYTES_SETTING: "1"}):
+        monitor.drain(Export(spark, str(tmp_path)).stream(TRANSACTIONS.table, TRANSACTIONS.schema))
+    assert monitor.evidence.last_number() == files - 1
+    assert_matches(monitor.alerts.read(), dirty_database, streams_sql.GUESSING_ALERTS)

@@ -25,6 +25,7 @@ from cardvigil.llm import darts
 from cardvigil.llm.arrays import join_components, list_array, mix
 from cardvigil.llm.documents import attach, project, text_of, unused_name, with_fields
 from cardvigil.llm.workers import apply_model
+from cardvigil.operators.bloom import screen
 from cardvigil.operators.graph import connected_components
 from cardvigil.operators.skew import lookup
 from cardvigil.storage.scratch import pin
@@ -174,8 +175,9 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     nodes = pin(nodes.withColumn("node", F.monotonically_increasing_id()), "sketches")
 
     members = pin(_bucket_members(nodes), "members")
-    met = nodes.select("digest", "id", "node", "weight").join(members, "node", "semi")
-    texts = lookup(texts, pin(met, "met"), ["digest", "id"], "inner")
+    met = pin(nodes.select("digest", "id", "node", "weight").join(members, "node", "semi"), "met")
+    texts = screen(texts, "digest", met.select("digest"), met.count())
+    texts = lookup(texts, met, ["digest", "id"], "inner")
     texts = pin(texts.select("node", "weight", "text").dropDuplicates(["node"]), "texts")
 
     stars = connected_components(_links(_centre_tiles(members, similarity), texts, similarity))

@@ -94,7 +94,7 @@ def build(vectors: np.ndarray, leaf_points: int = LEAF_POINTS) -> tuple[np.ndarr
 
 
 class Matches(NamedTuple):
-    """Points of two trees that match pair by pair, or each with each if the match is ``complete``."""
+    """Points of two trees that match pair by pair, or each with each if ``complete``."""
 
     left: np.ndarray
     right: np.ndarray
@@ -127,7 +127,8 @@ def traverse(left: CoverTree, right: CoverTree, threshold: float) -> Iterator[Ma
         ours, theirs = np.append(our_children, our_copies), np.append(their_copies, their_children)
 
 
-def _open(tree: CoverTree, nodes: np.ndarray, partners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _open(tree: CoverTree, nodes: np.ndarray, partners: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The nodes' children, each beside its parent's partner."""
     parents, places = enumerate_runs(nodes["children"])
     return tree.nodes[nodes["first_child"][parents] + places], partners[parents]
 
@@ -135,7 +136,7 @@ def _open(tree: CoverTree, nodes: np.ndarray, partners: np.ndarray) -> tuple[np.
 def _compare(
     left: CoverTree, one: np.void, right: CoverTree, other: np.void, threshold: float
 ) -> Iterator[Matches]:
-    """Compare two leaves. Cosines next to the threshold are taken again from the vectors as given."""
+    """Compare two leaves. Cosines next to the threshold are taken again from the given vectors."""
     columns = right.points[other["start"] : other["stop"]]
     for first in range(one["start"], one["stop"], ROWS_AT_ONCE):
         cosines = (left.points[first : min(first + ROWS_AT_ONCE, one["stop"])] @ columns.T).ravel()

@@ -123,7 +123,7 @@ def signatures(sets: WeightedSets, length: int) -> np.ndarray:
 
 
 def overlaps(sets: WeightedSets, probes: np.ndarray, columns_at_once: int = 4096) -> np.ndarray:
-    """The weight that each of the ``probes`` shares with each set. Weights must be whole numbers."""
+    """The weight that each of the ``probes`` shares with each set. Weights must be integers."""
     places, repeat = enumerate_runs(sets.weights)
     units = sets.elements[places] + repeat.view(np.uint64)
     order = np.argsort(units)

@@ -27,7 +27,9 @@ UNIT_NAMES = """
     kilometre yard mile milligram gram kilogram ounce ton tonne milliliter millilitre liter litre
     gallon pint cup second minute hour day week month year degree
 """.split()
-UNIT_SIGNS = "$ € £ ¥ % percent inch inches foot feet mm cm km ft mg kg lb lbs oz ml mph kph".split()
+UNIT_SIGNS = """
+    $ € £ ¥ % percent inch inches foot feet mm cm km ft mg kg lb lbs oz ml mph kph
+""".split()
 # Pronouns that change along with a name.
 PRONOUNS = "he she him her his hers himself herself".split()
 
@@ -95,7 +97,8 @@ def _substitutions() -> Column:
 
 def _one_to_one(substitutions: Column) -> Column:
     def distinct(side: str) -> Column:
-        return F.size(F.array_distinct(F.transform(substitutions, lambda s: F.concat(s.slot, s[side]))))
+        values = F.transform(substitutions, lambda s: F.concat(s.slot, s[side]))
+        return F.size(F.array_distinct(values))
 
     return F.least(distinct("old"), distinct("new")) == F.size(substitutions)
 
@@ -137,7 +140,8 @@ def find_leaks(
         F.collect_set(F.when(F.expr("words = item_words"), F.col("item_start"))).alias("copied"),
         F.array_distinct(F.flatten(F.collect_set(_substitutions()))).alias("substitutions"),
     )
-    counted = F.when(_one_to_one(F.col("substitutions")), F.col("starts")).otherwise(F.col("copied"))
+    consistent = _one_to_one(F.col("substitutions"))
+    counted = F.when(consistent, F.col("starts")).otherwise(F.col("copied"))
     judged = alignments.withColumn("counted", counted).withColumns(
         {
             "matched_tokens": _covered(F.col("counted"), window),

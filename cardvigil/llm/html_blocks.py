@@ -20,8 +20,8 @@ HEADINGS = "h1 h2 h3 h4 h5 h6".split()
 BLOCK_TAGS = frozenset(HEADINGS) | frozenset(
     """
     address article aside blockquote body button caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form head header hr html legend li main menu nav ol option p pre section
-    select summary table tbody td tfoot th thead tr ul
+    figcaption figure footer form head header hr html legend li main menu nav ol option p pre
+    section select summary table tbody td tfoot th thead tr ul
     """.split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())

@@ -81,7 +81,9 @@ def train(
     return fit(examples)
 
 
-def extract_main_text(pages: DataFrame, extractor: Extractor, html_column: str = "html") -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, extractor: Extractor, html_column: str = "html"
+) -> DataFrame:
     """Append ``text``: the chosen blocks of each whole page in order, a blank line between them.
 
     Character references are decoded, and white space within a block becomes one space. Scripts,

@@ -84,16 +84,18 @@ class _LeastSince:
 
     def __init__(self, codes: int, cap: int, budget: Budget) -> None:
         self._cap = cap
-        self._batch, self._to_its_end = budget.array(codes, np.int32), budget.array(codes, np.uint16)
+        self._batch = budget.array(codes, np.int32)
+        self._to_its_end = budget.array(codes, np.uint16)
         self._after_batch = np.zeros(1, np.int64)
 
     def induce(self, lengths: np.ndarray, codes: np.ndarray, senders: np.ndarray) -> np.ndarray:
-        """The common prefixes of the suffixes that a batch sends in, which come in order of code."""
+        """The common prefixes of the suffixes that a batch sends in, given in order of code."""
         first = changes(codes)
         last, seen = np.roll(first, -1), codes[first]
         starts = np.append(np.where(first, 0, np.roll(senders, 1) + 1), senders[last] + 1)
         ends = np.append(senders, np.full(len(seen), len(lengths)))
-        least, rest = np.split(_range_minima(np.append(lengths, self._cap), starts, ends), [len(codes)])
+        minima = _range_minima(np.append(lengths, self._cap), starts, ends)
+        least, rest = minima[: len(codes)], minima[len(codes) :]
         earlier = np.minimum(self._to_its_end[seen], self._after_batch[self._batch[seen]])
         least[first] = np.minimum(least[first], earlier)
         self._to_its_end[seen], self._batch[seen] = rest, len(self._after_batch)
@@ -119,12 +121,14 @@ class _Text:
         # A bucket is one frequent code, or a range of rare ones whose suffixes fit into one batch.
         bounds = [0]
         for part in budget.batches(len(counts)):
-            sizes = np.where(counts[part] > budget.batch // RARE_SHARE, budget.batch + 1, counts[part])
+            frequent = counts[part] > budget.batch // RARE_SHARE
+            sizes = np.where(frequent, budget.batch + 1, counts[part])
             bounds += [part.start + cut.stop for cut in cuts_by_size(sizes, budget.batch)]
         self._bounds = np.array(bounds)
 
     def _valleys_among(self, positions: np.ndarray) -> np.ndarray:
-        return positions.compress(self._codes.take(positions) & 1 > self._codes.take(positions - 1) & 1)
+        small, after_small = self._codes.take(positions) & 1, self._codes.take(positions - 1) & 1
+        return positions.compress(small > after_small)
 
     def _gather(self, parts: Iterable[np.ndarray], most: int) -> np.ndarray:
         gathered, filled = self._budget.array(most, np.int64), 0
@@ -174,7 +178,7 @@ class _Text:
         return names, distinct
 
     def induce(self, valleys: Iterable[np.ndarray], measure: bool) -> Iterator[np.ndarray]:
-        """All entries, greatest first, from the valleys'. Lengths are void unless it must ``measure``."""
+        """All entries, greatest first, from the valleys'. Without ``measure``, lengths are void."""
         rising = self._sweep(valleys, True, measure)
         large = (part.compress(self._codes.take(part >> LENGTH_BITS) & 1 == 0) for part in rising)
         return self._sweep(self._backwards(self._gather(large, len(self._codes))), False, measure)
@@ -187,7 +191,9 @@ class _Text:
             yield positions << LENGTH_BITS | np.append(length, lengths[:-1])
             length = lengths[-1]
 
-    def _sweep(self, seeds: Iterable[np.ndarray], upward: bool, measure: bool) -> Iterator[np.ndarray]:
+    def _sweep(
+        self, seeds: Iterable[np.ndarray], upward: bool, measure: bool
+    ) -> Iterator[np.ndarray]:
         """The seeds and all large suffixes rising, or the seeds and all small ones falling."""
         with spill_file() as file:
             queue = BucketQueue(self._bounds, self._budget, file)
@@ -249,7 +255,8 @@ class _Text:
             ranks[order[tied]] = np.maximum.accumulate(tied * starts)
             tied = tied.compress(~(starts & np.roll(starts, -1)))
             members = order[tied]
-            keys, order[tied] = _by_key(ranks[members] * len(order) + ranks[senders[members]], members)
+            keys = ranks[members] * len(order) + ranks[senders[members]]
+            keys, order[tied] = _by_key(keys, members)
             starts, senders[members] = changes(keys), senders[senders[members]]
         entries = np.append(entries, positions[len(entries) :] << LENGTH_BITS | UNKNOWN)[order]
         return entries | firsts * UNKNOWN

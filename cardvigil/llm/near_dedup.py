@@ -65,7 +65,8 @@ class Similarity:
         sets = darts.shingle_sets(tile["text"].combine_chunks(), self.shingle_words)
         probes, totals = np.flatnonzero(tile["probe"].to_numpy()), sets.totals()
         common = darts.overlaps(sets, probes)
-        left, right = np.nonzero(common / (totals[probes, None] + totals - common) >= self.threshold)
+        similarities = common / (totals[probes, None] + totals - common)
+        left, right = np.nonzero(similarities >= self.threshold)
         nodes = tile["node"].to_numpy()
         roots = nodes[join_components(np.arange(len(nodes)), probes[left], right)]
         return pa.table({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
@@ -90,11 +91,12 @@ def _with_roots(rows: DataFrame, stars: DataFrame) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """The members of each bucket with several, and its ``centre``: the one in the fullest buckets."""
+    """The members of each bucket with several, and its ``centre``: the one with most company."""
     members = nodes.select("node", "weight", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").count().where("count > 1")
     company = F.sum("count").over(Window.partitionBy("node"))
-    members = pin(lookup(members, sizes, ["bucket"], "inner").withColumn("count", company), "members")
+    members = lookup(members, sizes, ["bucket"], "inner")
+    members = pin(members.withColumn("count", company), "members")
     centre = F.max_by("node", F.struct("count", "node")).alias("centre")
     return lookup(members.drop("count"), members.groupBy("bucket").agg(centre), ["bucket"], "inner")
 
@@ -110,7 +112,7 @@ def _centre_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, stars: DataFrame) -> DataFrame:
-    """The members, centres aside, of buckets that span classes, and who is ``outside`` the centre's."""
+    """The other members of buckets that span classes, and who is ``outside`` the centre's class."""
     members = _with_roots(members.where("node != centre"), stars)
     centres = stars.toDF("centre", "centre_root")
     outside = F.col("root") != F.coalesce("centre_root", "centre")
@@ -171,7 +173,8 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
         texts.sparkSession, similarity.sketch, "weight long, buckets array<long>", F.col("text")
     )
     sketched = with_fields(texts, sketch).groupBy("digest")
-    nodes = sketched.agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("weight", "buckets")])
+    alike = [F.first(name).alias(name) for name in ("weight", "buckets")]
+    nodes = sketched.agg(F.min("id").alias("id"), *alike)
     nodes = pin(nodes.withColumn("node", F.monotonically_increasing_id()), "sketches")
 
     members = pin(_bucket_members(nodes), "members")
@@ -188,7 +191,8 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
         stars = connected_components(stars.union(_links(tiles, texts, similarity)))
 
     nodes = _with_roots(nodes.select("digest", "id", "node"), stars)
-    leaders = nodes.groupBy("root").agg(F.min(F.struct(F.isnull("id"), "id", "digest")).alias("first"))
+    first = F.min(F.struct(F.isnull("id"), "id", "digest"))
+    leaders = nodes.groupBy("root").agg(first.alias("first"))
     classes = lookup(nodes, leaders, ["root"], "inner")
     return classes.selectExpr("digest", "first.id AS class_id", "digest = first.digest AS leads")
 

@@ -15,7 +15,10 @@ class Adam:
     """Updates parameters in place (Kingma and Ba, 2015)."""
 
     def __init__(
-        self, parameters: Sequence[np.ndarray], rate: float, decays: tuple[float, float] = (0.9, 0.99)
+        self,
+        parameters: Sequence[np.ndarray],
+        rate: float,
+        decays: tuple[float, float] = (0.9, 0.99),
     ) -> None:
         self.rate, self._parameters, self._decays, self._steps = rate, parameters, decays, 0
         self._moments = [np.zeros((2, *values.shape), values.dtype) for values in parameters]

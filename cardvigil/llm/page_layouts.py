@@ -94,8 +94,9 @@ class _Layout:
         if kind == 1:
             return self._kept(self._random.choice(HEADINGS), 1, 10)
         if kind == 2:
-            outer, inner = self._random.choice([("ul", "li"), ("ol", "li"), ("dl", "dd"), ("dl", "dt")])
-            return self._element([outer], "".join(self._kept(inner, 1, 20) for _ in self._some(2, 4)))
+            outer, inner = self._random.choice(["ul li", "ol li", "dl dd", "dl dt"]).split()
+            items = [self._kept(inner, 1, 20) for _ in self._some(2, 4)]
+            return self._element([outer], "".join(items))
         if kind == 3:
             cells = "".join(self._kept(tag, 1, 8) for tag in ("th", "td", "td"))
             return f"<table>{self._element(['tbody', 'thead', 'tr'], f'<tr>{cells}</tr>')}</table>"
@@ -121,7 +122,8 @@ class _Layout:
             terms = likely * 4 + CLUTTER_TERMS
             return "".join(self._clutter(terms) for _ in self._some(0, 4))
 
-        above, below = furniture(["nav", *HEADER_TERMS]), furniture(["footer", "aside", ".comments"])
+        above = furniture(["nav", *HEADER_TERMS])
+        below = furniture(["footer", "aside", ".comments"])
         body = self._wrapped(above + (self._article() if self._chance(0.95) else "") + below)
         return f"<html><body>{body}</body></html>" if self._chance(0.85) else body
 

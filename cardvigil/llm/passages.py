@@ -83,7 +83,7 @@ class WindowSearch:
     def passages(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every text's passages, each with its anchor and a digest of its bytes.
 
-        An anchor is ``repeated`` if its slab of texts has it again, and all but the first are echoes.
+        An anchor is ``repeated`` if its slab of texts has it again; all but the first are echoes.
         """
         for rows in _in_slabs(batches):
             data, offsets = arrays.flat_bytes(rows["text"])
@@ -118,7 +118,8 @@ class WindowSearch:
             skipped = offsets[owners] + starts - arrays.offsets_of(windows)[:-1]
             apart = arrays.changes(owners) | arrays.changes(skipped) | arrays.changes(shards)
             firsts = np.flatnonzero(apart | crowded)
-            owners, starts, windows = owners[firsts], starts[firsts], np.add.reduceat(windows, firsts)
+            owners, starts = owners[firsts], starts[firsts]
+            windows = np.add.reduceat(windows, firsts)
             texts = pa.array(self._bytes(data, offsets[owners] + starts, windows), pa.binary())
             more = {"shard": shards[firsts], "crowded": crowded[firsts], "text": texts}
             yield _run_batch(rows, owners, starts, windows, **more)

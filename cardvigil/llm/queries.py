@@ -74,14 +74,16 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
+    def count(kind: str) -> Column:
+        return F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}")
+
     *patterns, learnt = secret_scan.KINDS
-    counts = {kind: F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.KINDS}
     return secret_scan.scan_secrets(docs, model).select(
         "doc_id",
-        *map(counts.get, patterns),
+        *map(count, patterns),
         F.sha2(spans.describe(of_kinds(*patterns)), 256).alias("base_sha256"),
         spans.describe(F.col("secrets")).alias("spans"),
-        counts[learnt],
+        count(learnt),
     )
 
 
@@ -136,7 +138,7 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's article as plain text."""
     pages = read_table(spark, data_dir, "pages")
     extracted = html_extraction.extract_main_text(pages, html_extraction.train(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,11 +29,11 @@ CODE_WORDS = """
     cache callback change check class client column config connection context controller copy count
     create current customer data default delete document download element error event exception
     execute factory field file find format function get group handler header http image import index
-    input instance item job json key length list load log manager map max message method model module
-    name network next node number object offset option output page parse path pool project property
-    provider proxy query queue read request response result retry row schema search server service
-    session set size source sql start state status stream string system table task test text thread
-    timeout type update url user util value version view window worker write xml zone
+    input instance item job json key length list load log manager map max message method model
+    module name network next node number object offset option output page parse path pool project
+    property provider proxy query queue read request response result retry row schema search server
+    service session set size source sql start state status stream string system table task test text
+    thread timeout type update url user util value version view window worker write xml zone
 """.split()
 
 

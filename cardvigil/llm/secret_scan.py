@@ -16,7 +16,8 @@ from cardvigil.llm.randomness import CHARACTER, RandomnessModel
 from cardvigil.llm.spans import let, locate, reach_before, replace_spans
 
 ASSIGN, ACCESS, HEX, RANDOM = KINDS = ("assign", "access", "hex", "random")
-ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+KEYWORDS = "password|passwd|secret|token|api_?key"
+ASSIGNMENT = rf"""(?i)({KEYWORDS})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 MIN_ASSIGNED_LENGTH = 12
 ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
 HEX_STRING = "[0-9a-f]{16,}"
@@ -25,7 +26,9 @@ MIN_EVIDENCE = 12.0
 MARKER = "[SECRET]"
 
 
-def secret_spans(text: Column, model: RandomnessModel, min_evidence: float = MIN_EVIDENCE) -> Column:
+def secret_spans(
+    text: Column, model: RandomnessModel, min_evidence: float = MIN_EVIDENCE
+) -> Column:
     """The secrets of a non-null text as ``(start, end, kind)``, by start and then as in ``KINDS``.
 
     The span of an assignment covers the whole match, from its keyword on. Spans of different kinds
@@ -77,7 +80,7 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, text_column: str = "te
 def redact_secrets(
     docs: DataFrame, model: RandomnessModel, text_column: str = "text", marker: str = MARKER
 ) -> DataFrame:
-    """Put a marker in the place of each secret. Null texts and all other columns stay as they are."""
+    """Put a marker in the place of each secret. Null texts and other columns stay as they are."""
 
     def redacted(text: Column) -> Column:
         return let(secret_spans(text, model), lambda spans: replace_spans(text, spans, marker))

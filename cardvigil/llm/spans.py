@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 SCAN_BLOCK = 512
 BYTES_PER_POINT = 4
-BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -60,7 +60,7 @@ def reach_before(spans: Column) -> Column:
 
 
 def replace_spans(text: Column, spans: Column, marker: str) -> Column:
-    """Put the marker in the place of each run of overlapping spans, which come in order of start."""
+    """Put the marker in the place of each run of overlapping spans, given in order of start."""
 
     def between(points: Column, start: Column, end: Column) -> Column:
         part = F.substring(points, BYTES_PER_POINT * start + 1, BYTES_PER_POINT * (end - start))

@@ -17,7 +17,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 
 # A symbol is a character's class, plus four times its code if the pattern names that character.
-NAMED = np.array([4 * byte * (chr(byte) in " ".join(CONTRACTIONS)) for byte in range(256)], np.int16)
+NAMED = np.array([4 * code * (chr(code) in " ".join(CONTRACTIONS)) for code in range(256)], "i2")
 END_OF_TEXT = 512
 RUNS = {LETTER: "letters", NUMBER: "digits", OTHER: "marks"}
 STARTS_HERE, STARTED_BEFORE = 1, 2

@@ -31,13 +31,13 @@ def _suspects(texts: DataFrame, search: WindowSearch) -> DataFrame:
     """The passages whose anchor occurs more than once.
 
     Echoes needn't meet the others and are salted, so even a very common anchor brings its task only
-    one row for each slab of texts.
+    one row for each slab of texts. Sorting the texts makes a retried task pick the same echoes.
     """
     schema = f"{RUN_SCHEMA}, anchor long, digest long, repeated boolean, echo boolean"
     salt = F.when(F.col("echo"), F.hash(*IDENTITY, "start", F.spark_partition_id()))
-    passages = texts.mapInArrow(search.passages, schema).withColumn("salt", salt)
+    passages = texts.sortWithinPartitions(*IDENTITY).mapInArrow(search.passages, schema)
     shared = F.col("repeated") | (F.count("*").over(Window.partitionBy("anchor", "salt")) > 1)
-    suspects = passages.withColumn("shared", shared).where("shared")
+    suspects = passages.withColumn("salt", salt).withColumn("shared", shared).where("shared")
     return suspects.select(*IDENTITY, "start", "windows", "anchor", "digest")
 
 
@@ -55,8 +55,9 @@ def _routed(suspects: DataFrame, max_anchor_passages: int) -> DataFrame:
     """
     passages = _earliest(suspects, "anchor", "digest")
     count = F.count("*")
+    shard = F.when(count > FEW_PASSAGES, F.col("anchor")).otherwise(F.min("fingerprint"))
     routes = passages.groupBy("anchor").agg(
-        F.when(count > FEW_PASSAGES, F.col("anchor")).otherwise(F.min("fingerprint")).alias("shard"),
+        shard.alias("shard"),
         (count > max(max_anchor_passages, FEW_PASSAGES)).alias("crowded"),
     )
     return lookup(passages, routes, ["anchor"], "inner").drop("anchor", "digest")
@@ -87,7 +88,7 @@ def remove_repeats(
     budget: Budget = Budget(),
     max_anchor_passages: int = MAX_ANCHOR_PASSAGES,
 ) -> DataFrame:
-    """Append the ``removed`` byte spans ``(start, end)`` of each whole text, and its ``kept_bytes``.
+    """Append each whole text's ``removed`` byte spans ``(start, end)``, and its ``kept_bytes``.
 
     A byte goes if it lies in a string of ``length`` bytes that also starts earlier: in a document
     with a smaller id, or earlier in the same one. Strings may overlap, never cross documents, and
@@ -97,7 +98,7 @@ def remove_repeats(
     from each other. Different texts under one id are ordered by their hash.
 
     There are as many shards as shuffle partitions. One that exceeds ``budget`` is sorted on disk,
-    and an anchor with more than ``max_anchor_passages`` is spread over all. Neither alters a result.
+    and an anchor with over ``max_anchor_passages`` is spread over all. Neither alters a result.
     """
     spark, search = docs.sparkSession, WindowSearch(length, budget)
     ship_package(spark)
@@ -109,7 +110,8 @@ def remove_repeats(
 
     listed = attach(docs, _by_document(routed, name, "shard", "crowded"), keys)
     listed = project(listed.where(F.isnotnull(name)), **keys, text=text, runs=F.col(name))
-    runs = listed.mapInArrow(search.copy_out, f"{RUN_SCHEMA}, shard long, crowded boolean, text binary")
+    schema = f"{RUN_SCHEMA}, shard long, crowded boolean, text binary"
+    runs = listed.mapInArrow(search.copy_out, schema)
     if not routed.where("crowded").isEmpty():
         runs = _spread(runs, length)
     shards = runs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "shard")

@@ -36,7 +36,7 @@ class Run(NamedTuple):
 
 
 class _StateMaps(NamedTuple):
-    """For each lane: the state in which it ends, the next chunk's lane for that, and its outputs."""
+    """For each lane: the state in which it ends, the next chunk's lane for that, its outputs."""
 
     exits: np.ndarray
     successors: np.ndarray

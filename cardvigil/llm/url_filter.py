@@ -112,7 +112,7 @@ def judge_urls(
     """
     rules = list(islice(rules, max_rules + 1))
     if len(rules) > max_rules:
-        raise ValueError(f"More than {max_rules} rules; raise max_rules if executors can hold them.")
+        raise ValueError(f"More than {max_rules} rules; raise max_rules if workers can hold them.")
     trie = RuleTrie(rules, default)
     judgement = apply_model(
         rows.sparkSession, trie.judge, "rule string, verdict string", F.col("path"), F.col("host")

@@ -72,7 +72,7 @@ def read_ranks(path: str | Path) -> Vocabulary:
 
 
 def read_tokenizer_json(path: str | Path) -> Vocabulary:
-    """Read a plain byte-level BPE tokenizer. One with any option that alters its work is refused."""
+    """Read a plain byte-level BPE tokenizer. One with an option that alters its work is refused."""
     tokenizer = json.loads(Path(path).read_text(encoding="utf-8"))
     model, splitter = tokenizer["model"], tokenizer["pre_tokenizer"] or {}
     added = tokenizer["added_tokens"]

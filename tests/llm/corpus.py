@@ -32,7 +32,7 @@ def _word(number: int) -> str:
 
 
 def documents(spark: SparkSession, rows: Sequence[tuple] | Sequence[str | None]) -> DataFrame:
-    """Rows of id and text, or texts to be numbered, with an extra column under each clashing name."""
+    """Rows of id and text, or texts to be numbered, with a column under each clashing name."""
     numbered = [row if isinstance(row, tuple) else (place, row) for place, row in enumerate(rows)]
     return with_clashing(frame(spark, numbered, DOCUMENTS).repartition(3))
 
@@ -47,12 +47,3 @@ def results(rows: DataFrame, *names: str) -> list[tuple]:
     collected = rows.collect()
     assert all(row[name] == name for row in collected for name in CLASHING)
     return [tuple(row[name] for name in names) for row in collected]
-
-
-def smallest_connected(count: int, links: Sequence[tuple[int, int]]) -> list[int]:
-    """For each of the nodes below ``count``, the smallest that the links lead to."""
-    labels = list(range(count))
-    for one, other in links:
-        if (low := min(labels[one], labels[other])) != (high := max(labels[one], labels[other])):
-            labels = [low if label == high else label for label in labels]
-    return labels

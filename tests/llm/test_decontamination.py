@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import re
 
-from cardvigil.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
+from cardvigil.llm.decontamination import (
+    LEAK_COLUMNS,
+    drop_contaminated,
+    find_leaks,
+    flag_contaminated,
+)
 from tests import support
 from tests.llm.corpus import documents, prose, results
 
@@ -13,7 +18,10 @@ QUESTION = (
     "of the apples to {b} and walks {z} more {far}. How many apples does {c} have left?"
 )
 ORIGINAL = QUESTION.format(a="Tom", b="Mary", c="Tom", x=3, y=12, z=3, far="miles")
-ITEMS = [(1, ORIGINAL), (2, prose(40, 1)), (3, prose(40, 1)), (4, None), (5, "too short"), (None, prose(30, 2))]
+ITEMS = [
+    *enumerate([ORIGINAL, prose(40, 1), prose(40, 1), None, "too short"], start=1),
+    (None, prose(30, 2)),
+]
 
 
 def benchmark(spark, items=ITEMS):
@@ -39,7 +47,7 @@ def test_copies_and_reparameterised_questions_are_caught(spark):
         *[(text, False, None, None, None) for text in (None, "", "too short", prose(500, 4))],
     ]
     flagged = flag_contaminated(documents(spark, [case[0] for case in cases]), benchmark(spark))
-    found = results(flagged, "doc_id", "contaminated", "item_id", "matched_tokens", "reparameterised")
+    found = results(flagged, "doc_id", "contaminated", *LEAK_COLUMNS)
     assert sorted(found) == [(place, *case[1:]) for place, case in enumerate(cases)]
     assert not re.search("Python|Pandas|Arrow", support.plan_of(flagged))
 

@@ -8,7 +8,8 @@ import pytest
 from cardvigil.llm import cover_tree
 from cardvigil.llm.embedding_dedup import Search, link_vectors, similar_pairs
 from tests import support
-from tests.llm.corpus import results, smallest_connected, with_clashing
+from tests.llm.brute_force import smallest_connected
+from tests.llm.corpus import results, with_clashing
 
 COLUMNS = "vec_id", "n_links", "component_id", "kept"
 
@@ -21,7 +22,8 @@ def clustered(count: int, length: int, seed: int) -> np.ndarray:
     """Tight, loose and hardly any clusters around a few centres."""
     random = np.random.default_rng(seed)
     centres = np.random.default_rng(length).normal(size=(5, length))[random.integers(5, size=count)]
-    return centres + random.choice([0.02, 0.35, 3], (count, 1)) * random.normal(size=(count, length))
+    spreads = random.choice([0.02, 0.35, 3], (count, 1))
+    return centres + spreads * random.normal(size=(count, length))
 
 
 def linked(left: np.ndarray, right: np.ndarray, threshold: float = 0.9) -> np.ndarray:
@@ -47,7 +49,8 @@ def test_traversal_gives_each_close_pair_once(length, leaf_points, threshold):
 def test_nodes_cover_their_points_and_children_share_them_out():
     tree = tree_of(clustered(1000, 3, 0), 4)
     for centre, start, stop, first, count, radius in tree.nodes:
-        assert cover_tree.angles(tree.points[start:stop] @ tree.points[centre]).max() < radius + 1e-7
+        furthest = cover_tree.angles(tree.points[start:stop] @ tree.points[centre]).max()
+        assert furthest < radius + 1e-7
         if count:
             children = tree.nodes[first : first + count]
             assert [start, *children["stop"]] == [*children["start"], stop]

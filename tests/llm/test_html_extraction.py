@@ -20,14 +20,17 @@ SEMANTIC = f"""<!DOCTYPE html><html><head><title>Site</title><style>p {{margin:
 <body class="has-sidebar"><header><h2>The Daily Example</h2><nav>{MENU}</nav></header>
 <div id="cookie-notice"><p>{prose(25, 3)}.</p><button>Accept</button></div>
 <main><article><header><h1>Fish &amp; chips</h1></header><p>{ONE}
-<div class="ad-slot">{prose(20, 4)}.</div><h2>Next</h2><ul><li>salt<li>vinegar</ul><p>{TWO}</article>
+<div class="ad-slot">{prose(20, 4)}.</div>
+<h2>Next</h2><ul><li>salt<li>vinegar</ul><p>{TWO}</article>
 <section id="comments"><h3>2 comments</h3><article><p>{prose(50, 5)}.</p></article>
 <form><label>Your name</label><textarea><p>x</textarea></form></section></main>
 <aside><p>{prose(40, 6)}.</p></aside><footer>&copy; 2024</footer></body></html>"""
 NAMED = f"""<body><div id="header">Example</div><div class="mainMenu">{MENU}</div>
 <div class="post-body"><h1>Title</h1><p>{ONE}</p><p>{TWO}</p></div>
 <div class="comment-list"><p>{prose(50, 7)}.</p></div><div class="site-footer">Imprint</div>"""
-NAMELESS = f"<body><div>{MENU}</div><div><h1>Title</h1><p>{ONE}</p><p>{TWO}</p></div><div>{MENU}</div>"
+NAMELESS = f"""<body><div>{MENU}</div>
+<div><h1>Title</h1><p>{ONE}</p><p>{TWO}</p></div><div>{MENU}</div>"""
+LONG = f"<nav>{MENU}</nav><article>{f'<p>{ONE}' * 5000}</article><footer>Bye</footer>"
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +46,7 @@ def extractor(spark):
         ('<script>s = "</p><p>x"</SCRIPT >a<!-- <p>y -->b<svg/><?c?>', ["ab"]),
         ("<a title='>' href=x>1 < 2</a> <3<div> </div></nothing>z<p unfinished", ["1 < 2 <3", "z"]),
         ("a<script>never closed<p>b", ["a"]),
-        (f"&#{'9' * 5000}; &#{'0' * 5000}65;", ["� A"]),
+        (f"&#{'9' * 5000}; &#{'0' * 5000}65;", ["\ufffd A"]),
         ("<div><b>" * 50_000 + "deep" + "</i>" * 50_000, ["deep"]),
     ],
     ids=["inline", "hidden", "broken", "unclosed", "references", "nested"],
@@ -62,7 +65,8 @@ def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     small = lstm.SequenceLabeller.untrained(3, random, dense=4, hidden=2)
     model = lstm.SequenceLabeller(*[5 * values.astype(float) for values in small.parameters])
-    items, lengths, labels = random.normal(size=(9, 3)), np.array([2, 0, 6, 1]), random.random(9) < 0.5
+    items, labels = random.normal(size=(9, 3)), random.random(9) < 0.5
+    lengths = np.array([2, 0, 6, 1])
 
     def loss() -> float:
         return -np.log(np.abs(model.probabilities(items, lengths) - ~labels)).mean()
@@ -97,7 +101,7 @@ def test_hand_written_and_odd_pages(spark, extractor):
         (SEMANTIC, ["Fish & chips", ONE, "Next", "salt", "vinegar", TWO]),
         (NAMED, ["Title", ONE, TWO]),
         *[(NAMELESS, ["Title", ONE, TWO])] * 2,
-        (f"<nav>{MENU}</nav><article>{f'<p>{ONE}' * 5000}</article><footer>Bye</footer>", [ONE] * 5000),
+        (LONG, [ONE] * 5000),
         *[(source, []) for source in (None, "", f"<nav>{MENU}</nav>")],
     ]
     pages = support.frame(spark, list(enumerate(source for source, _ in cases)), PAGES)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -13,24 +11,8 @@ import pytest
 from cardvigil.llm import darts
 from cardvigil.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
 from tests import support
-from tests.llm.corpus import documents, prose, results, smallest_connected
-
-
-def shingles(text: str | None) -> Counter:
-    words = (text or "").lower().split()
-    return Counter(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1)))
-
-
-def brute_force(texts: list[str | None]) -> list[int]:
-    bags = list(map(shingles, texts))
-    totals = [bag.total() for bag in bags]
-
-    def similarity(one: int, other: int) -> float:
-        common = sum(min(bags[one][s], bags[other][s]) for s in bags[one].keys() & bags[other].keys())
-        return common / (totals[one] + totals[other] - common)
-
-    pairs = combinations(range(len(texts)), 2)
-    return smallest_connected(len(texts), [pair for pair in pairs if similarity(*pair) >= 0.8])
+from tests.llm import brute_force
+from tests.llm.corpus import documents, prose, results
 
 
 def edited(text: str, edits: int, random: Random) -> str:
@@ -42,10 +24,11 @@ def edited(text: str, edits: int, random: Random) -> str:
 
 def weighted(*rows: np.ndarray) -> darts.WeightedSets:
     owners, elements = np.nonzero(rows)
-    return darts.WeightedSets(owners, darts.mix(elements), np.array(rows)[owners, elements], len(rows))
+    weights = np.array(rows)[owners, elements]
+    return darts.WeightedSets(owners, darts.mix(elements), weights, len(rows))
 
 
-@pytest.mark.parametrize("size, scale", [(3, 1.0), (200, 0.001), (200, 1.0), (40, 5000.0), (30_000, 2.0)])
+@pytest.mark.parametrize("size, scale", [(3, 1), (200, 0.001), (200, 1), (40, 5000), (30_000, 2)])
 def test_signatures_agree_as_often_as_the_sets_are_similar(size, scale):
     random = np.random.default_rng(size)
     one = scale * random.exponential(size=size)
@@ -65,8 +48,8 @@ def test_a_signature_depends_on_its_own_text_alone():
 def test_overlaps_are_exact():
     texts = [prose(400, seed, vocabulary=4) for seed in range(6)]
     common = darts.overlaps(darts.shingle_sets(pa.array(texts), 5), np.array([1, 4]), 16)
-    expected = [[(shingles(texts[n]) & shingles(text)).total() for text in texts] for n in (1, 4)]
-    assert common.tolist() == expected
+    bags = list(map(brute_force.shingles, texts))
+    assert common.tolist() == [[(bags[probe] & bag).total() for bag in bags] for probe in (1, 4)]
 
 
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(tile_texts=5, tile_words=400)])
@@ -82,7 +65,7 @@ def test_no_link_is_lost_among_groups_chains_and_shared_passages(spark, similari
         *[prose(80, seed) for seed in range(100, 120)],
     ]
     random.shuffle(texts)
-    expected = brute_force(texts)
+    expected = brute_force.near_duplicate_classes(texts)
     assert 60 < len(set(expected)) < 150
     with support.settings(spark, support.NO_BROADCASTS):
         classes = near_duplicate_classes(documents(spark, texts), similarity)
@@ -105,10 +88,12 @@ def test_odd_rows_get_a_class_and_one_of_each_stays(spark):
         (9, edited(long, 200, Random(0)), 9),
     ]
     docs = documents(spark, [row[:2] for row in classed])
-    support.assert_same(results(near_duplicate_classes(docs), "doc_id", "text", "class_id"), classed)
+    found = results(near_duplicate_classes(docs), "doc_id", "text", "class_id")
+    support.assert_same(found, classed)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    support.assert_same(results(kept, "doc_id", "text"), [classed[n][:2] for n in (1, 3, 5, 7, 8, 10)])
+    leaders = [classed[place][:2] for place in (1, 3, 5, 7, 8, 10)]
+    support.assert_same(results(kept, "doc_id", "text"), leaders)
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -12,25 +12,9 @@ from pyspark.sql import functions as F
 from cardvigil.llm import randomness
 from cardvigil.llm.secret_scan import redact_secrets, scan_secrets
 from tests import support
+from tests.llm import brute_force
 from tests.llm.corpus import documents, prose, results
 
-PATTERNS = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12),
-    ("access", "AKIA[A-Z0-9]+", 0, 18),
-    ("hex", "[0-9a-f]+", 0, 16),
-]
-
-
-def brute_force(text: str | None) -> list[tuple]:
-    """The spans that the three patterns give, as ``(start, end, kind)``."""
-    spans = [
-        (*match.span(), kind)
-        for kind, pattern, group, least in PATTERNS
-        for match in re.finditer(pattern, text or "")
-        if len(match[group]) >= least
-    ]
-    return sorted(spans, key=lambda span: span[0])
-
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -44,10 +28,11 @@ def scanned(spark, model, texts) -> list[list[tuple]]:
 
 def test_patterns_match_plain_regular_expressions(spark, model):
     random = Random(0)
-    parts = ["ToKen", "api_key", "ſecret", "passwd", "AKIA", "0123abcd", "ZZ99ZZ9", "=", *"\"' :=\né😀."]
+    parts = ["ToKen", "api_key", "ſecret", "passwd", "AKIA", "0123abcd", "ZZ99ZZ9"]
+    parts += "=\"' :=\né😀."
     texts = [None, "", *["".join(random.choices(parts, k=120)) for _ in range(400)]]
     texts += [texts[-1], "😀 0123456789abcdef," * 20_000, "a" * 300_000]
-    expected = list(map(brute_force, texts))
+    expected = list(map(brute_force.secret_spans, texts))
     assert {kind for spans in expected for *_, kind in spans} == {"assign", "access", "hex"}
     found = scanned(spark, model, texts)
     assert [[span for span in spans if span[2] != "random"] for spans in found] == expected
@@ -55,14 +40,16 @@ def test_patterns_match_plain_regular_expressions(spark, model):
 
 def test_random_tokens_are_found_and_identifiers_are_not(spark, model):
     random = Random(1)
-    alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + "234567", "0123456789ABCDEF"]
+    base62, base32 = string.ascii_letters + string.digits, string.ascii_uppercase + "234567"
+    alphabets = [base62, base32, "0123456789ABCDEF"]
     keys = ["".join(random.choices(alphabet, k=32)) for alphabet in alphabets for _ in range(100)]
     found = scanned(spark, model, [f"é {key}." for key in keys])
     assert found.count([(2, 34, "random")]) >= 0.97 * len(keys)
     ordinary = """
         getElementsByClassName AbstractSingletonProxyFactoryBean MAXIMUM_RECURSION_DEPTH
         internationalization Donaudampfschifffahrtsgesellschaft quarterly_report_2023_final
-        usr/local/share/applications state-of-the-art-performance 4111-2222-3333-4444 INCOMPREHENSIBILITIES
+        usr/local/share/applications state-of-the-art-performance
+        4111-2222-3333-4444 INCOMPREHENSIBILITIES
         XMLHttpRequestUpload convertUtf8ToBase64String ================ 2024-03-30-release-notes
     """
     assert scanned(spark, model, [ordinary, prose(3000, 9).replace("a ", "a")]) == [[], []]
@@ -71,7 +58,8 @@ def test_random_tokens_are_found_and_identifiers_are_not(spark, model):
 def test_the_model_follows_its_labels(spark):
     rows = [("abab" * 50, True), ("aabb" * 50, False), (None, True), ("abab", None), ("é", True)]
     model = randomness.train(support.frame(spark, rows, "sample string, random boolean"))
-    evidence = spark.range(1).select(*[model.evidence(F.lit(t)) for t in ("ababab", "aaabbb")]).first()
+    scores = [model.evidence(F.lit(token)) for token in ("ababab", "aaabbb")]
+    evidence = spark.range(1).select(*scores).first()
     assert evidence[0] > 0 > evidence[1]
 
 
@@ -79,7 +67,7 @@ def test_redaction_replaces_overlapping_spans_once(spark, model):
     key = "0123456789abcdef" * 2
     cases = [
         (f'😀 token = "{key}" end', '😀 [SECRET]" end'),
-        (f"{key}﻿é {key}", "[SECRET]﻿é [SECRET]"),
+        (f"{key}\ufeffé {key}", "[SECRET]\ufeffé [SECRET]"),
         (f"é {key}," * 2000, "é [SECRET]," * 2000),
         *[(text, text) for text in (None, "", "token = short", "token = short")],
     ]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import tracemalloc
-from itertools import groupby
 from random import Random
 
 import numpy as np
@@ -16,6 +15,7 @@ from cardvigil.llm.induced_sort import sort_suffixes, unpack
 from cardvigil.llm.spill import Budget
 from cardvigil.llm.substring_dedup import remove_repeats
 from tests import support
+from tests.llm import brute_force
 from tests.llm.corpus import documents, prose, results
 
 
@@ -23,26 +23,10 @@ def symbols_of(text: bytes) -> np.ndarray:
     return np.append(np.frombuffer(text, np.uint8) + np.uint16(1), np.uint16(0))
 
 
-def brute_force(rows: list[tuple], length: int) -> dict[tuple, tuple]:
-    """Each distinct row's removed spans and kept bytes."""
-    seen, expected = set(), {}
-    for row in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
-        text = (row[1] or "").encode()
-        gone = bytearray(len(text))
-        for start in range(len(text) - length + 1):
-            if (window := text[start : start + length]) in seen:
-                gone[start : start + length] = b"\1" * length
-            seen.add(window)
-        runs = [list(run) for cut, run in groupby(range(len(text)), gone.__getitem__) if cut]
-        kept = bytes(byte for byte, cut in zip(text, gone) if not cut)
-        expected[row] = tuple((run[0], run[-1] + 1) for run in runs), kept
-    return expected
-
-
 def assert_exact(spark, rows: list[tuple], length: int, **options) -> None:
     cut = remove_repeats(documents(spark, rows), length, **options)
     found = results(cut, "doc_id", "text", "removed", "kept_bytes")
-    expected = brute_force(rows, length)
+    expected = brute_force.without_repeats(rows, length)
     support.assert_same(
         [(number, text, tuple(map(tuple, spans)), kept) for number, text, spans, kept in found],
         [(*row, *expected[row]) for row in rows],
@@ -57,7 +41,8 @@ def assert_exact(spark, rows: list[tuple], length: int, **options) -> None:
 )
 def test_suffixes_and_common_prefixes_under_any_budget(repeats, cap, budget):
     text = "".join(part * times for part, times in repeats).encode()
-    positions, lengths = unpack(np.concatenate([*sort_suffixes(symbols_of(text), 257, cap, budget)]))
+    entries = list(sort_suffixes(symbols_of(text), 257, cap, budget))
+    positions, lengths = unpack(np.concatenate(entries))
     suffixes = sorted((text[start:] for start in range(len(text) + 1)), reverse=True)
     assert positions.tolist() == [len(text) - len(suffix) for suffix in suffixes]
     common = [len(os.path.commonprefix(pair)) for pair in zip([b"", *suffixes], suffixes)]
@@ -107,7 +92,8 @@ def test_dense_repeats_with_crowded_anchors_and_shards_on_disk(spark, length):
 
 def test_of_two_texts_under_one_id_just_one_keeps_a_shared_passage(spark):
     rows = [(1, prose(40, 1) + "!"), (1, prose(40, 1) + "?")]
-    kept = sorted(len(text) for (text,) in results(remove_repeats(documents(spark, rows)), "kept_bytes"))
+    cut = remove_repeats(documents(spark, rows))
+    kept = sorted(len(text) for (text,) in results(cut, "kept_bytes"))
     assert kept == [1, len(rows[0][1])]
 
 

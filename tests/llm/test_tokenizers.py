@@ -24,9 +24,10 @@ from cardvigil.llm.vocabulary import Vocabulary, read_ranks, read_tokenizer_json
 from tests.llm.corpus import documents, prose, results
 from tests.support import plan_of
 
-FRAGMENTS = [*"  ''\n\t 　strevmldaé1²!=日😀\x00\x1c", "the", "'ll", "<|endoftext|>", "<|end"]
+FRAGMENTS = [*"  ''\n\t \u3000strevmldaé1²!=日😀\x00\x1c", "the", "'ll", "<|endoftext|>", "<|end"]
 tricky_texts = st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)
-ODD_TEXTS = [None, "", " ", "same", "same", "a" * 40_001, "=" * 9_003, " " * 999 + "x", prose(60_000, 1)]
+LONG_TEXTS = ["a" * 40_001, "=" * 9_003, " " * 999 + "x", prose(60_000, 1)]
+ODD_TEXTS = [None, "", " ", "same", "same", *LONG_TEXTS]
 
 
 def tiktoken_for(vocabulary: Vocabulary) -> tiktoken.Encoding:
@@ -58,7 +59,8 @@ def expected_count():
 @settings(deadline=None, max_examples=40)
 @given(st.lists(tricky_texts, min_size=1))
 def test_pieces_are_the_matches_of_the_pattern(texts):
-    lengths = [len(piece.encode()) for text in texts for piece in regex.findall(SPLIT_PATTERN, text)]
+    pieces = [piece for text in texts for piece in regex.findall(SPLIT_PATTERN, text)]
+    lengths = [len(piece.encode()) for piece in pieces]
     starts = np.flatnonzero(piece_starts(*flat_bytes(pa.array(texts))))
     assert starts.tolist() == np.cumsum([0, *lengths])[:-1].tolist()
 
@@ -67,7 +69,8 @@ def test_pieces_are_the_matches_of_the_pattern(texts):
 @given(st.lists(tricky_texts | st.text(), min_size=1))
 def test_any_texts_match_both_libraries(ranks, merges, expected_ids, expected_count, texts):
     assert Encoder(ranks).encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
-    assert TokenCounter(merges).count(pa.array(texts)).to_pylist() == list(map(expected_count, texts))
+    counts = TokenCounter(merges).count(pa.array(texts))
+    assert counts.to_pylist() == list(map(expected_count, texts))
 
 
 def test_another_vocabulary_matches_too():

@@ -28,7 +28,8 @@ def model(spark):
     """Learnt from a third of the toxic texts; the others hide among the unlabelled."""
     labels = [(n, int(n % 10 == 0)) for n in range(400)] + [(0, 0), (0, 1), (None, 1), (401, None)]
     docs = documents(spark, [*map(text_for, range(1200)), None, "", (None, "no id")])
-    return toxicity.train_from_labels(docs, support.frame(spark, labels, LABELS), max_unlabelled=900)
+    labels = support.frame(spark, labels, LABELS)
+    return toxicity.train_from_labels(docs, labels, max_unlabelled=900)
 
 
 def test_held_out_texts_are_classed_well(spark, model):
@@ -60,7 +61,8 @@ def test_training_steps_back_once_the_estimated_loss_on_clean_texts_is_negative(
 def test_without_confirmed_texts_nothing_is_toxic(spark):
     empty = documents(spark, [])
     model = toxicity.train_from_labels(empty, support.frame(spark, [], LABELS))
-    assert results(toxicity.score_texts(documents(spark, [text_for(0)]), model), "score") == [(0.0,)]
+    scored = toxicity.score_texts(documents(spark, [text_for(0)]), model)
+    assert results(scored, "score") == [(0.0,)]
     assert toxicity.score_texts(empty, model).collect() == []
 
 

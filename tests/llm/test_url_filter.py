@@ -20,7 +20,8 @@ rules = st.builds(Rule, st.sampled_from([ALLOW, BLOCK]), st.text("ab.", max_size
 def test_the_trie_finds_the_longest_fitting_rule(rules, urls):
     trie = RuleTrie(rules)
     for host, path in urls:
-        fitting = [r for r in rules if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+        own = [rule for rule in rules if f".{host}".endswith(f".{rule.host}")]
+        fitting = [rule for rule in own if path.startswith(rule.path)]
         assert trie.longest_match(host, path) == max(fitting, key=Rule.precedence, default=None)
 
 
@@ -33,7 +34,7 @@ def test_a_block_wins_a_tie():
 def test_odd_urls(spark):
     deep = "/en/" + "x/" * 100_000
     cases = [
-        ("https://WWW.Example.NET/en/1?a=/b#c", "www.example.net", "/en/1", "example.net/en/", ALLOW),
+        ("https://W.Example.NET/en/1?a=/b#c", "w.example.net", "/en/1", "example.net/en/", ALLOW),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", BLOCK),
         ("http://notexample.net/en/", "notexample.net", "/en/", "net/", BLOCK),
         ("http://example.net?x=/en/", "example.net", "", None, ALLOW),

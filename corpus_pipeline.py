@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardvigil.llm import bpe, decontamination, near_dedup, randomness, secret_scan, toxicity
+from cardvigil.llm.documents import text_of, unused_name
 from cardvigil.llm.queries import read_table, toxicity_model, training_vocabulary
 from cardvigil.session import start_session
 from cardvigil.storage.scratch import pin
@@ -37,10 +38,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a marker in the place of each secret, and count ``n_chars`` anew. All rows stay."""
-    model = randomness.train(randomness.labelled_samples(docs))
-    redacted = secret_scan.redact_secrets(docs, model)
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    """Put a marker in the place of each secret, and adjust ``n_chars``. All rows stay."""
+    model, before = randomness.train(randomness.labelled_samples(docs)), unused_name()
+    length = F.length(text_of("text"))
+    redacted = secret_scan.redact_secrets(docs.withColumn(before, length), model)
+    return redacted.withColumn("n_chars", F.col("n_chars") + length - F.col(before)).drop(before)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +52,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return bpe.encode_texts(docs, vocabulary).withColumns(
         {
             "n_tokens": F.size("token_ids").cast("long"),
-            "round_trips": decoded == F.coalesce("text", F.lit("")).cast("binary"),
+            "round_trips": decoded == text_of("text").cast("binary"),
         }
     )
 
@@ -65,7 +67,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to shared storage and read again."""
+    """Apply all stages to ``documents``. Each result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = pin(stage(spark, docs, sf_dir), name)

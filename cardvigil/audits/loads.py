@@ -90,7 +90,9 @@ def table_states(warehouse: Warehouse) -> DataFrame:
 
 
 def changes_since(
-    warehouse: Warehouse, state: Mapping[str, int], entities: Sequence[Entity] = (*FACTS, *DIMENSIONS)
+    warehouse: Warehouse,
+    state: Mapping[str, int],
+    entities: Sequence[Entity] = (*FACTS, *DIMENSIONS),
 ) -> DataFrame:
     """Every row ``appended``, ``opened``, ``closed`` or ``deleted`` since a ``Warehouse.state``."""
 

@@ -25,7 +25,9 @@ TRIAL_SCHEMA = schema_of(
 )
 
 
-def staging_trial(warehouse: Warehouse, open_source: Callable[[Dimension], BankSource]) -> DataFrame:
+def staging_trial(
+    warehouse: Warehouse, open_source: Callable[[Dimension], BankSource]
+) -> DataFrame:
     """Stage each bank table, and list the columns ``staged`` with their number of values.
 
     A table that is refused stages nothing, and is listed by the columns that are ``missing``.

@@ -215,10 +215,11 @@ class Enrichment:
 
     def card_days(self, *columns: str) -> DataFrame:
         """Some columns of every row, among them what the rules ask about its card's other rows."""
-        return self._unfolded(self._folded_days().rows().select(*columns, "copies")).select(*columns)
+        folded = self._folded_days().rows().select(*columns, "copies")
+        return self._unfolded(folded).select(*columns)
 
     def card_findings(self, rules: Mapping[str, Column]) -> DataFrame:
-        """The rows of ``card_days``, once for each rule that they break, named in ``event_type``."""
+        """The rows of ``card_days``, once for each rule that they break, as ``event_type``."""
         return self._unfolded(with_labels(self._folded_days().rows(), "event_type", rules))
 
     def first_rows_at_risk(self) -> DataFrame:

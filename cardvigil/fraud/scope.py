@@ -1,4 +1,4 @@
-"""One pass over the transactions that tells which cards and times matter, and which keys are hot."""
+"""One pass over the transactions that finds the cards and times that matter, and the hot keys."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ class Scope:
 
     @classmethod
     def of(cls, transactions: DataFrame) -> Scope:
-        """Every row counts for its card, and a few are drawn as a sample in the same aggregation."""
+        """Every row counts for its card, and the same aggregation draws a few as a sample."""
         spark = transactions.sparkSession
         also_drawn = F.array(F.lit(None), F.struct("trans_date", "terminal"))
         roles = F.when(F.rand(0) < sample_fraction(spark), also_drawn)

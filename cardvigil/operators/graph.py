@@ -68,7 +68,7 @@ def linked_groups(memberships: DataFrame) -> DataFrame:
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` that a source can reach, with its ``hops`` and smallest ``nearest`` source.
 
-    Two nodes are one hop apart if ``memberships`` gives them the same ``link``. A pass goes one hop,
+    Two nodes are one hop apart if ``memberships`` gives them the same ``link``. A pass goes a hop,
     through links instead of pairing their members. If that doesn't end the search soon, the nodes
     left are split into components: unreachable ones are dropped, each small one is finished by a
     single task however deep it is, and only large ones get further passes.
@@ -114,7 +114,8 @@ def _finish(components: DataFrame, hops_so_far: int) -> DataFrame:
 
     def search(rows: pa.Table) -> pa.Table:
         links_of, members, level = defaultdict(list), defaultdict(list), {}
-        for node, link, nearest in zip(*rows.select(["node", "link", "nearest"]).to_pydict().values()):
+        columns = rows.select(["node", "link", "nearest"]).to_pydict()
+        for node, link, nearest in zip(*columns.values()):
             links_of[node].append(link)
             members[link].append(node)
             level |= {} if nearest is None else {node: nearest}
@@ -122,7 +123,7 @@ def _finish(components: DataFrame, hops_so_far: int) -> DataFrame:
         while level:
             hops, passing, level = hops + 1, sorted(level.items(), key=lambda item: item[1]), {}
             for node, nearest in passing:
-                reached = {other for link in links_of[node] for other in members.pop(link, [])} - seen
+                reached = set().union(*[members.pop(link, []) for link in links_of[node]]) - seen
                 level |= dict.fromkeys(reached, nearest)
                 seen |= reached
             found += [{"node": node, "nearest": level[node], "hops": hops} for node in level]

@@ -132,7 +132,8 @@ def case_table(warehouse: Warehouse) -> PlainTable:
 
 
 def _note_judged(warehouse: Warehouse, state: dict[str, int]) -> None:
-    files.write_note(warehouse.spark, warehouse.path(JUDGED_NOTE), json.dumps(state), overwrite=True)
+    path = warehouse.path(JUDGED_NOTE)
+    files.write_note(warehouse.spark, path, json.dumps(state), overwrite=True)
 
 
 def write_case_file(warehouse: Warehouse) -> DataFrame:

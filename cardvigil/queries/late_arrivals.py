@@ -55,7 +55,7 @@ def late_snapshot_part(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backdated_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge all transactions before the other inputs are loaded, and list what those then change."""
+    """Judge the transactions before the other inputs are loaded, and list what those change."""
     export = Export(spark, data_dir)
     warehouse, inbox = warehouse_copy(export), export.inbox()
     load_fact_feed(warehouse, inbox, TRANSACTION_FEED, NEXT_LOAD)

@@ -32,4 +32,5 @@ class LineQuarantine:
         if not self.settled.exists():
             return self.rejected.read()
         loads = self.ledger.table.read().where(F.col("file_name") == REPAIRS)
-        return self.rejected.read().join(self.settled.read().join(loads, "load_no", "semi"), LINE, "anti")
+        settled = self.settled.read().join(loads, "load_no", "semi")
+        return self.rejected.read().join(settled, LINE, "anti")

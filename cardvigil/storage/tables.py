@@ -208,7 +208,9 @@ class BatchTable(_NumberedFolders):
         """Replace the whole table. Readers see the old rows until the new ones are complete."""
         self.write(-self.last_number() - 1, rows)
 
-    def fold_before(self, batch: int, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    def fold_before(
+        self, batch: int, reduce: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
         """Fold the earlier batches into one folder, if there have come to be many."""
         most = int(self.spark.conf.get(MAX_BATCHES_SETTING, str(DEFAULT_MAX_BATCHES)))
         if sum(0 <= number < batch for number in self._numbers()) >= most:

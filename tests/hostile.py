@@ -120,7 +120,8 @@ class _Maker:
     def repairs(self, lines: list) -> list:
         """Other lines of the same files, good and bad, often several for a line in one second."""
         chosen = self.random.choices(lines, k=len(lines))
-        return [(*line[:2], self.pick(lines, 0)[2], self.pick([at("30"), at("31")], 0)) for line in chosen]
+        times = [at("30"), at("31")]
+        return [(*line[:2], self.pick(lines, 0)[2], self.pick(times, 0)) for line in chosen]
 
     def late_workbooks(self) -> list:
         days = ("28032024", "29032024", "30032024", "01042024", "04042024", "05042024")

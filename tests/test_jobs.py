@@ -187,9 +187,10 @@ def test_all_staging_holds_only_the_batch_of_its_run(spark, dirty_export, expect
     for run_no, day in enumerate([*expected.pending_dates(), None], start=1):
         dated = f"= '{day}'" if day else "IS NULL"
         terminals = f"SELECT terminal_id FROM ({loading_sql.TERMINAL_ROWS}) WHERE update_dt {dated}"
+        of_day = f"AND file_date {dated}"
         keys = {
-            "transactions": f"SELECT trans_id FROM ({loading_sql.VALID_LINES} AND file_date {dated})",
-            "blacklist": f"SELECT #4 FROM ({loading_sql.BLACKLIST_ROWS} AND file_date {dated})",
+            "transactions": f"SELECT trans_id FROM ({loading_sql.VALID_LINES} {of_day})",
+            "blacklist": f"SELECT passport_num FROM ({loading_sql.BLACKLIST_ROWS} {of_day})",
             **dict.fromkeys(["terminals", "terminals_del"], terminals),
         }
         for d in BANK_DIMENSIONS:

@@ -17,7 +17,7 @@ from cardvigil.plans.load import (
 )
 from cardvigil.queries import fraud_sql, late_arrivals, loading_sql
 from cardvigil.queries.workspace import NEXT_LOAD, REPAIR_LOAD, blank_warehouse, warehouse_copy
-from cardvigil.sources.inbox import BLACKLIST_FEED, TRANSACTION_FEED, FolderInbox
+from cardvigil.sources.inbox import BLACKLIST_FEED, TERMINAL_FEED, TRANSACTION_FEED, FolderInbox
 from tests.support import (
     assert_matches,
     assert_same,
@@ -52,25 +52,25 @@ def test_late_parts_give_the_history_that_timely_ones_would(spark, export, wareh
     for day in (date(2024, 3, 29), date(2024, 3, 30), date(2024, 3, 31), date(2024, 4, 1)):
         assert expected.apply_snapshot(day, scheduled_run(day))
     history = loading_sql.with_text_end("FROM terminal_history")
-    assert_matches(late_arrivals.late_snapshot_part(spark, export.folder), expected.database, history)
+    corrected = late_arrivals.late_snapshot_part(spark, export.folder)
+    assert_matches(corrected, expected.database, history)
 
-    state = warehouse.state()
-    repairs.load_late_parts(warehouse, late_arrivals.later_inbox(export, replacing=False), REPAIR_LOAD)
+    state, inbox = warehouse.state(), late_arrivals.later_inbox(export, replacing=False)
+    repairs.load_late_parts(warehouse, inbox, REPAIR_LOAD)
     assert warehouse.state() == state
 
 
 def test_repaired_workbooks_load_once(spark, export, warehouse, expected):
-    def load_all(run_time=None) -> list[date]:
+    def load_all(run_time=None, after: date = date.min) -> list[date]:
         days = [day for day in expected.pending_dates() if day <= REPAIR_LOAD.date()]
         for day in days:
             expected.append_blacklist(day)
-        fresh = [day for day in days if not applied or day > applied[-1]]
-        return [day for day in fresh if expected.apply_snapshot(day, run_time or scheduled_run(day))]
+        fresh = [day for day in days if day > after]
+        return [d for d in fresh if expected.apply_snapshot(d, run_time or scheduled_run(d))]
 
     def content() -> list:
         return [bag(expected.rows(f"FROM {entity.table}")) for entity in (BLACKLIST, TERMINALS)]
 
-    applied = []
     applied = load_all()
     old_entries, old_versions = content()
     expected.database.execute(
@@ -80,10 +80,11 @@ def test_repaired_workbooks_load_once(spark, export, warehouse, expected):
             DELETE FROM feed_workbooks WHERE file_name IN (SELECT file_name FROM late_workbooks)"""
     )
     let_late_workbooks_arrive(expected.database)
-    assert load_all(REPAIR_LOAD) == [date(2024, 4, 2), date(2024, 4, 4)]
+    assert load_all(REPAIR_LOAD, applied[-1]) == [date(2024, 4, 2), date(2024, 4, 4)]
     entries, versions = content()
 
-    changes = [(BLACKLIST.table, key, "appended", day) for key, day in (entries - old_entries).elements()]
+    appended = (entries - old_entries).elements()
+    changes = [(BLACKLIST.table, key, "appended", day) for key, day in appended]
     for *values, start, end, flag in (versions - old_versions).elements():
         was_open = (*values, start, OPEN_END, flag) in old_versions
         action = ("closed", end) if was_open else ({"N": "opened", "Y": "deleted"}[flag], start)
@@ -92,7 +93,8 @@ def test_repaired_workbooks_load_once(spark, export, warehouse, expected):
     assert_same(late_arrivals.reload_repaired_workbooks(spark, export.folder), changes)
 
     inbox = late_arrivals.later_inbox(export, replacing=True)
-    assert waiting_files(warehouse, inbox, until=REPAIR_LOAD.date()).where("feed != 'transactions'").isEmpty()
+    feeds = [BLACKLIST_FEED, TERMINAL_FEED]
+    assert waiting_files(warehouse, inbox, feeds, REPAIR_LOAD.date()).isEmpty()
 
 
 def test_backdated_changes_raise_and_withdraw_events(spark, export, warehouse, expected):
@@ -116,7 +118,8 @@ def test_backdated_changes_raise_and_withdraw_events(spark, export, warehouse, e
 def test_broken_and_misdated_workbooks_block_nothing_and_load_once_replaced(spark, tmp_path):
     warehouse, inbox = blank_warehouse(spark), FolderInbox(spark, str(tmp_path))
     broken = tmp_path / "terminals_02032024_b.xlsx", tmp_path / "passport_blacklist_02032024.xlsx"
-    for path in (*broken, tmp_path / "terminals_01032024.xlsx", tmp_path / "terminals_01032042.xlsx"):
+    never_replaced = tmp_path / "terminals_01032024.xlsx", tmp_path / "terminals_01032042.xlsx"
+    for path in (*broken, *never_replaced):
         path.write_bytes(b"cut off")
     (tmp_path / "terminals_02032042.xlsx").write_bytes(workbook(["misdated"]))
     (tmp_path / "terminals_02032024_a.xlsx").write_bytes(workbook(["a"]))

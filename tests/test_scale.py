@@ -67,10 +67,10 @@ def test_holders_are_built_only_where_needed_and_in_many_tasks(spark, tmp_path,
 
 
 def test_one_old_id_does_not_bring_the_stored_ids_to_a_shuffle(spark):
-    stored = spark.range(100_000).select(F.lpad("id", 9, "0").alias("key"))
-    incoming = spark.range(100_000, 101_000).union(spark.range(1))
+    key = F.lpad("id", 9, "0").alias("key")
+    incoming = spark.range(100_000, 101_000).union(spark.range(1)).select(key)
     with settings(spark, NO_BROADCASTS):
-        candidates = stored_candidates(stored, incoming.select(F.lpad("id", 9, "0").alias("key")), "key")
+        candidates = stored_candidates(spark.range(100_000).select(key), incoming, "key")
         assert "Exchange" not in plan_of(candidates).partition("BroadcastExchange")[0]
         keys = [row.key for row in candidates.collect()]
     assert "000000000" in keys and len(keys) < 1_000

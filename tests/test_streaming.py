@@ -197,12 +197,13 @@ def test_the_continuous_cycle_alerts_alike_however_arrivals_are_cut(spark, tmp_p
         (inbox / f"transactions_{day:02}032024.txt").write_text("\n".join(["header", *lines]))
 
     def alerts_of(warehouse, crash_after: int | None = None) -> list[tuple]:
-        new_job = partial(ContinuousCycle, warehouse, FolderInbox(spark, str(inbox)), [], lambda: now)
+        folder = FolderInbox(spark, str(inbox))
+        new_job = partial(ContinuousCycle, warehouse, folder, [], lambda: now)
         if crash_after:
             drain_with_a_crash(new_job, new_job().arrivals(), crash_after)
         else:
             new_job().drain(new_job().arrivals())
-        return sorted(map(tuple, new_job().alerts.read().select("event_dt", "event_type").collect()))
+        return sorted((row.event_dt, row.event_type) for row in new_job().alerts.read().collect())
 
     stepwise, at_once = (warehouse_copy(Export(spark, bank)) for _ in range(2))
     deliver_day(1, ("1 10:00", "t1"), ("1 10:30", "t2"))

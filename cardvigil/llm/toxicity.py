@@ -31,7 +31,8 @@ MAX_CONFIRMED = 5_000
 MAX_UNLABELLED = 15_000
 MAX_CUES = 1_000
 STEM_BYTES = (4, 6)
-# The G statistic from which a term counts as more common among confirmed texts.
+# A cue is this many times as common among confirmed texts, with at least this G statistic.
+MIN_LIFT = 2.0
 MIN_EVIDENCE = 6.0
 THRESHOLD = 0.5
 
@@ -80,7 +81,7 @@ class Cues:
         owners = np.searchsorted(terms.offsets, found, "right") - 1
         pairs, counts = np.unique(owners << 32 | cues[found], return_counts=True)
         rows, columns = np.divmod(pairs, 1 << 32)
-        strengths = counts / (counts + 1 + lengths[rows] / 500)
+        strengths = 2 * counts / (counts + 3 + lengths[rows] / 300)
         entries = pa.StructArray.from_arrays([columns, strengths], ["cue", "strength"])
         return list_array(entries, np.searchsorted(rows, np.arange(len(texts) + 1)))
 
@@ -97,12 +98,13 @@ class ToxicityModel:
 
 
 def risk_slopes(margins: np.ndarray, confirmed: np.ndarray, prior: float) -> np.ndarray:
-    """How the non-negative risk, under the sigmoid loss, changes with each example's margin."""
+    """How the non-negative risk, under the logistic loss, changes with each example's margin."""
     scores = sigmoid(margins)
     as_toxic = confirmed * prior / confirmed.sum()
     as_clean = ~confirmed / (~confirmed).sum() - as_toxic
-    shares = as_clean - as_toxic if as_clean @ scores >= 0 else -as_clean
-    return shares * scores * (1 - scores)
+    if as_clean @ np.logaddexp(0, margins) < 0:
+        return -as_clean * scores
+    return as_clean * scores - as_toxic * (1 - scores)
 
 
 def minimise_risk(
@@ -111,12 +113,12 @@ def minimise_risk(
     prior: float,
     width: int,
     steps: int = 400,
-    sparsity: float = 0.04,
+    sparsity: float = 0.5,
 ) -> tuple[np.ndarray, float]:
     """The weights, none of them negative, and the bias.
 
-    A unit of weight costs as much as missing ``sparsity`` confirmed texts, so cues that explain
-    nothing beyond the others are dropped.
+    A unit of weight costs as much as a loss of ``sparsity`` on one confirmed text, so cues that
+    explain nothing beyond the others are dropped.
     """
     weights, bias = np.ones(width), np.array([-2.0])
     optimiser = Adam([weights, bias], rate=0.1)
@@ -145,9 +147,9 @@ def _find_cues(examples: DataFrame, sizes: dict[bool, int], max_cues: int) -> Cu
     toxic, unlabelled = F.col("toxic"), F.col("any")
     share = (toxic + unlabelled) / sum(sizes.values())
     evidence = _divergence(toxic, sizes[True], share) + _divergence(unlabelled, sizes[False], share)
-    best = counts.where((toxic > sizes[True] * share) & (evidence >= MIN_EVIDENCE))
-    best = best.orderBy(evidence.desc(), "term").limit(max_cues)
-    return Cues(pa.array([row.term for row in best.collect()], pa.int64()))
+    lifted = toxic / sizes[True] >= MIN_LIFT * unlabelled / sizes[False]
+    best = counts.where(lifted & (evidence >= MIN_EVIDENCE)).orderBy(evidence.desc(), "term")
+    return Cues(pa.array([row.term for row in best.take(max_cues)], pa.int64()))
 
 
 def train(
@@ -181,7 +183,8 @@ def train(
         entries = apply_model(
             spark, cues.features, "array<struct<cue: long, strength: double>>", F.col("text")
         )
-        rows = examples.select("confirmed", F.xxhash64("text").alias("order"), entries.alias("cues"))
+        order = F.xxhash64("text").alias("order")
+        rows = examples.select("confirmed", order, entries.alias("cues"))
         table = rows.toArrow().sort_by([("confirmed", "ascending"), ("order", "ascending")])
     features, is_confirmed = Features.of(table["cues"].combine_chunks()), table["confirmed"]
     fitted = minimise_risk(features, is_confirmed.to_numpy(), prior, len(cues.hashes))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+import hypothesis
 import pytest
 
 from cardvigil.session import start_session
@@ -12,6 +15,16 @@ from tests.sql_warehouse import SqlWarehouse
 # Tests run many tiny plans, for which the JVM's optimising compiler never pays off.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
+# Queries run in the background, so the time that an example takes says nothing about it.
+hypothesis.settings.register_profile(
+    "busy", deadline=None, suppress_health_check=[hypothesis.HealthCheck.too_slow]
+)
+hypothesis.settings.load_profile("busy")
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=lambda item: item.get_closest_marker("runs_ahead") is not None)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -41,6 +54,31 @@ def dirty_export(tmp_path_factory) -> str:
     return hostile.mixed_export(tmp_path_factory.mktemp("dirty"), support.data_dir("sf0.001"))
 
 
+@pytest.fixture(scope="session", autouse=True)
+def runs_ahead(request):
+    """Run the ``query`` of each test with this mark, under the mark's settings, in the background.
+
+    Tiny Spark jobs leave most cores idle, so the other tests go on meanwhile and these come last.
+    """
+    marks = {item: item.get_closest_marker("runs_ahead") for item in request.session.items}
+    cases = {item: mark.args[0] for item, mark in marks.items() if mark}
+    shared = [request.getfixturevalue(name) for name in ("spark", "dirty_export") if cases]
+
+    def run(query, settings, spark, folder):
+        session = spark.newSession()
+        with support.settings(session, settings):
+            return query(session, folder).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {i: pool.submit(run, i.callspec.params["query"], cases[i], *shared) for i in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, runs_ahead):
+    return runs_ahead[request.node].result()
+
+
 @pytest.fixture
 def dirty_database(dirty_export):
     return support.open_database(dirty_export)

@@ -10,6 +10,7 @@ import zipfile
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import datetime
 from pathlib import Path
 
@@ -70,11 +71,12 @@ class Crash(Exception):
 
 @contextmanager
 def crashing_at(folder: str):
-    """Expect the block to fail, because every write to the given folder does."""
-    save = Table._save
+    """Expect the block to fail, because each of its own writes to the given folder does."""
+    save, doomed = Table._save, ContextVar("doomed", default=False)
+    doomed.set(True)
 
     def failing(table, rows, target, **options):
-        if folder in target:
+        if doomed.get() and folder in target:
             raise Crash(target)
         save(table, rows, target, **options)
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from cardvigil.fraud.enrichment import Enrichment
@@ -168,34 +166,16 @@ def name_of(query) -> str:
     return query.__name__
 
 
-def run_selected(request, spark, folder: str) -> dict:
-    """Run the queries of all selected cases that use a fixture, side by side to save time."""
-    cases = [item for item in request.session.items if request.fixturename in item.fixturenames]
-    queries = [case.callspec.params["query"] for case in cases]
-    with ThreadPoolExecutor(max_workers=6) as pool:
-        return {q: pool.submit(lambda query: query(spark, folder).toArrow(), q) for q in queries}
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, dirty_export) -> dict:
-    return run_selected(request, spark, dirty_export)
-
-
-@pytest.fixture(scope="module")
-def results_as_if_huge(request, spark, dirty_export) -> dict:
-    with settings(spark, AS_IF_HUGE):
-        return run_selected(request, spark, dirty_export)
-
-
+@pytest.mark.runs_ahead({})
 @pytest.mark.parametrize("query", STATEMENTS, ids=name_of)
-def test_result_equals_sql(results, dirty_database, query):
-    rows = assert_matches(results[query].result(), dirty_database, STATEMENTS[query])
-    assert rows > 0
+def test_result_equals_sql(result, dirty_database, query):
+    assert assert_matches(result, dirty_database, STATEMENTS[query]) > 0
 
 
+@pytest.mark.runs_ahead(AS_IF_HUGE)
 @pytest.mark.parametrize("query", SWITCHING, ids=name_of)
-def test_plans_for_hot_keys_give_the_same_result(results_as_if_huge, dirty_database, query):
-    assert_matches(results_as_if_huge[query].result(), dirty_database, STATEMENTS[query])
+def test_plans_for_hot_keys_give_the_same_result(result, dirty_database, query):
+    assert_matches(result, dirty_database, STATEMENTS[query])
 
 
 def test_a_group_that_only_the_join_makes_hot_is_sliced(spark, tmp_path):

@@ -14,7 +14,8 @@ from cardvigil.llm.documents import IDENTITY, attach, identity, project, text_of
 from cardvigil.storage.scratch import pin
 
 NUMBER, NAME, UNIT, PRONOUN = SLOTS = ("<number>", "<name>", "<unit>", "<pronoun>")
-TOKEN = r"\p{L}[\p{L}\p{M}]*|[0-9]+(?:[.,][0-9]+){0,8}|[\p{Sc}%]"
+# Words, numbers, and the currency or percent sign of a number.
+TOKEN = r"\p{L}[\p{L}\p{M}]*|[0-9]+(?:[.,][0-9]+){0,8}|[\p{Sc}%](?:(?=[0-9])|(?<=[0-9] ?.))"
 CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen

@@ -37,8 +37,9 @@ def test_copies_and_reparameterised_questions_are_caught(spark):
     changed = {"a": "Élise", "b": "Omar", "x": "2.5", "y": "twenty", "z": "1,000", "far": "km"}
     cases = [
         (inside(ORIGINAL), True, 1, length, False),
-        (inside(ORIGINAL.upper().replace(" ", " \n")), True, 1, length, False),
+        (inside(ORIGINAL.upper().replace(" ", "!$%\n")), True, 1, length, False),
         (inside(QUESTION.format(**changed, c="Élise")), True, 1, length, True),
+        (inside(QUESTION.format(**changed | {"far": "%"}, c="Élise")), True, 1, 29, True),
         (inside(QUESTION.format(**changed, c="Omar")), False, None, None, None),
         (inside(" ".join(prose(40, 1).split()[9:22])), True, 2, 13, False),
         (inside(" ".join(prose(40, 1).split()[9:21])), False, None, None, None),

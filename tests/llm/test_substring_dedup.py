@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import multiprocessing
 import os
 import tracemalloc
 from random import Random
@@ -49,15 +50,17 @@ def test_suffixes_and_common_prefixes_under_any_budget(repeats, cap, budget):
     assert lengths.tolist() == np.minimum(common, cap).tolist()
 
 
+def sort_and_measure(symbols: np.ndarray) -> tuple[int, int]:
+    tracemalloc.start()
+    count = sum(map(len, sort_suffixes(symbols, 257, 100, Budget(1 << 15, 1 << 11))))
+    return count, tracemalloc.get_traced_memory()[1]
+
+
 def test_a_text_is_sorted_in_less_memory_than_its_suffix_array():
     symbols = symbols_of(prose(160_000, 0, vocabulary=40).encode())
-    tracemalloc.start()
-    try:
-        sorted_count = sum(map(len, sort_suffixes(symbols, 257, 100, Budget(1 << 15, 1 << 11))))
-        _, peak = tracemalloc.get_traced_memory()
-    finally:
-        tracemalloc.stop()
-    assert sorted_count == len(symbols)
+    with multiprocessing.get_context("spawn").Pool(1) as undisturbed:
+        count, peak = undisturbed.apply(sort_and_measure, [symbols])
+    assert count == len(symbols)
     assert peak < 8 * len(symbols) / 3
 
 

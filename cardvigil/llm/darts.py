@@ -10,6 +10,7 @@ take about ``n + k log k`` darts instead of ``n k`` hashes.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from itertools import count
 from typing import NamedTuple
 
@@ -34,6 +35,9 @@ class WeightedSets(NamedTuple):
     def totals(self) -> np.ndarray:
         return np.bincount(self.owners, self.weights, self.size)
 
+    def reweighted(self, weigh: Callable[[np.ndarray], np.ndarray]) -> WeightedSets:
+        return self._replace(weights=weigh(self.weights))
+
     def part(self, sets: slice) -> WeightedSets:
         kept = slice(*np.searchsorted(self.owners, [sets.start, sets.stop]))
         owners = self.owners[kept] - sets.start
@@ -122,19 +126,32 @@ def signatures(sets: WeightedSets, length: int) -> np.ndarray:
     return np.concatenate([_earliest_darts(part, length, wanted) for part in parts])
 
 
-def overlaps(sets: WeightedSets, probes: np.ndarray, columns_at_once: int = 4096) -> np.ndarray:
-    """The weight that each of the ``probes`` shares with each set. Weights must be integers."""
-    places, repeat = enumerate_runs(sets.weights)
-    units = sets.elements[places] + repeat.view(np.uint64)
-    order = np.argsort(units)
-    owners, starts = sets.owners[places[order]], changes(units[order])
+def similarities(
+    counted: WeightedSets,
+    weigh: Callable[[np.ndarray], np.ndarray],
+    probes: np.ndarray,
+    columns_at_once: int = 2048,
+) -> np.ndarray:
+    """The exact weighted Jaccard similarity of each of the ``probes`` with each set.
+
+    The sets hold counts, which ``weigh`` turns into weights. Every occurrence of an element is a
+    column, worth what it adds to the weight, so the weight that two sets share is a dot product.
+    """
+    places, repeat = enumerate_runs(counted.weights)
+    occurrences = counted.elements[places] + repeat.view(np.uint64)
+    order = np.argsort(occurrences)
+    starts = changes(occurrences[order])
     shared = ~(starts & np.append(starts[1:], True))
-    owners, columns = owners[shared], np.cumsum(starts[shared]) - 1
-    common = np.zeros((len(probes), sets.size))
-    for first in range(0, starts[shared].sum(), columns_at_once):
-        part = slice(*np.searchsorted(columns, [first, first + columns_at_once]))
-        holds = np.zeros((sets.size, columns[part][-1] - first + 1), np.float32)
+    order, starts = order[shared], starts[shared]
+    owners, columns = counted.owners[places[order]], np.cumsum(starts) - 1
+    worth = weigh(repeat[order[starts]] + 1) - weigh(repeat[order[starts]])
+
+    common, totals = np.zeros((len(probes), counted.size)), counted.reweighted(weigh).totals()
+    for first in range(0, len(worth), columns_at_once):
+        values = worth[first : first + columns_at_once]
+        part = slice(*np.searchsorted(columns, [first, first + len(values)]))
+        holds = np.zeros((counted.size, len(values)))
         holds[owners[part], columns[part] - first] = 1
-        common += holds[probes] @ holds.T
-    common[np.arange(len(probes)), probes] = sets.totals()[probes]
-    return common
+        common += (holds[probes] * values) @ holds.T
+    common[np.arange(len(probes)), probes] = totals[probes]
+    return common / (totals[probes, None] + totals - common)

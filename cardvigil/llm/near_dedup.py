@@ -30,50 +30,59 @@ from cardvigil.operators.graph import connected_components
 from cardvigil.operators.skew import lookup
 from cardvigil.storage.scratch import pin
 
+# More than the rounding error in any sum of shares.
+ROUNDING = 1e-6
+
 
 @dataclass(frozen=True)
 class Similarity:
     """What makes near duplicates, and how they are searched.
 
+    A shingle weighs 1 if it occurs once, and up to ``1 + saturation`` if it occurs often, so a line
+    that is repeated again and again doesn't drown the rest of its text.
+
     With 25 bands of 5, a pair at 0.8 shares no bucket once in 20,000 times, and one at 0.85 once in
     two million. One side of a tile holds about ``tile_texts`` texts and ``tile_words`` at most.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
+    saturation: float = 0.5
     bands: int = 25
     band_size: int = 5
     tile_texts: int = 256
     tile_words: int = 250_000
 
+    def weigh(self, counts: np.ndarray) -> np.ndarray:
+        return counts * (1 + self.saturation) / (counts + self.saturation)
+
     def sketch(self, texts: pa.Array) -> pa.Array:
-        sets = darts.shingle_sets(texts, self.shingle_words)
-        signatures = darts.signatures(sets, self.bands * self.band_size)
+        counted = darts.shingle_sets(texts, self.shingle_words)
+        signatures = darts.signatures(counted.reweighted(self.weigh), self.bands * self.band_size)
         keys = mix(signatures.reshape(-1, self.band_size).sum(axis=1)).view(np.int64)
         buckets = list_array(keys, self.bands * np.arange(len(texts) + 1))
-        weights = pa.array(sets.totals().astype(np.int64))
-        return pa.StructArray.from_arrays([weights, buckets], ["weight", "buckets"])
+        words = pa.array(counted.totals().astype(np.int64))
+        return pa.StructArray.from_arrays([words, buckets], ["words", "buckets"])
 
     def shingles(self, texts: pa.Array) -> pa.Array:
-        sets = darts.shingle_sets(texts, self.shingle_words)
-        columns = [sets.elements.view(np.int64), sets.weights]
-        entries = pa.StructArray.from_arrays(columns, ["shingle", "times"])
+        """Each text's shingles with their shares of its weight."""
+        sets = darts.shingle_sets(texts, self.shingle_words).reweighted(self.weigh)
+        columns = [sets.elements.view(np.int64), sets.weights / sets.totals()[sets.owners]]
+        entries = pa.StructArray.from_arrays(columns, ["shingle", "share"])
         return list_array(entries, np.searchsorted(sets.owners, np.arange(len(texts) + 1)))
 
     def link(self, tile: pa.Table) -> pa.Table:
         """Compare a tile's probes with all its texts, and return just enough links to connect."""
-        sets = darts.shingle_sets(tile["text"].combine_chunks(), self.shingle_words)
-        probes, totals = np.flatnonzero(tile["probe"].to_numpy()), sets.totals()
-        common = darts.overlaps(sets, probes)
-        similarities = common / (totals[probes, None] + totals - common)
-        left, right = np.nonzero(similarities >= self.threshold)
+        counted = darts.shingle_sets(tile["text"].combine_chunks(), self.shingle_words)
+        probes = np.flatnonzero(tile["probe"].to_numpy())
+        left, right = np.nonzero(darts.similarities(counted, self.weigh, probes) >= self.threshold)
         nodes = tile["node"].to_numpy()
         roots = nodes[join_components(np.arange(len(nodes)), probes[left], right)]
         return pa.table({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
 
     def blocks(self, counted: Column) -> Column:
         """As an aggregate: into how many sides of tiles the counted rows must be cut."""
-        words = F.sum(F.when(counted, F.col("weight")).otherwise(0))
+        words = F.sum(F.when(counted, F.col("words")).otherwise(0))
         needed = F.greatest(F.count_if(counted) / self.tile_texts, words / self.tile_words)
         return F.least(F.ceil(needed), F.count_if(counted))
 
@@ -92,7 +101,7 @@ def _with_roots(rows: DataFrame, stars: DataFrame) -> DataFrame:
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """The members of each bucket with several, and its ``centre``: the one with most company."""
-    members = nodes.select("node", "weight", F.explode("buckets").alias("bucket"))
+    members = nodes.select("node", "words", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").count().where("count > 1")
     company = F.sum("count").over(Window.partitionBy("node"))
     members = lookup(members, sizes, ["bucket"], "inner")
@@ -103,7 +112,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
 def _centre_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles of one centre and a block of the nodes that meet it in any bucket."""
-    spokes = members.where("node != centre").select("centre", "node", "weight").distinct()
+    spokes = members.where("node != centre").select("centre", "node", "words").distinct()
     counts = spokes.groupBy("centre").agg(similarity.blocks(F.lit(True)).alias("blocks"))
     spokes = lookup(spokes, counts, ["centre"], "inner")
     tiles = spokes.select(F.struct("centre", _block("blocks").alias("block")).alias("tile"), "node")
@@ -119,7 +128,7 @@ def _unsettled(members: DataFrame, stars: DataFrame) -> DataFrame:
     members = lookup(members, centres, ["centre"]).withColumn("outside", outside)
     spans = members.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("mixed"))
     mixed = lookup(members, spans.where("mixed").select("bucket"), ["bucket"], "semi")
-    return mixed.select("bucket", "node", "weight", "outside")
+    return mixed.select("bucket", "node", "words", "outside")
 
 
 def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -127,16 +136,15 @@ def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
     shingles = apply_model(
         texts.sparkSession,
         similarity.shingles,
-        "array<struct<shingle: long, times: long>>",
+        "array<struct<shingle: long, share: double>>",
         F.col("text"),
     )
-    held = texts.select("node", "weight", shingles.alias("shingles"))
-    held = held.select("node", "weight", F.inline("shingles"))
+    held = texts.select("node", shingles.alias("shingles")).select("node", F.inline("shingles"))
     holders = held.groupBy("shingle").agg(
-        F.count("*").alias("holders"), *[F.min(c).alias(c) for c in ("node", "weight", "times")]
+        F.count("*").alias("holders"), F.min("node").alias("node"), F.min("share").alias("share")
     )
-    own = holders.where("holders = 1").groupBy("node", "weight").agg(F.sum("times").alias("own"))
-    return own.where(F.expr("(weight - own) / weight") < similarity.threshold).select("node")
+    own = holders.where("holders = 1").groupBy("node").agg(F.sum("share").alias("own"))
+    return own.where(F.col("own") > 1 - similarity.threshold + ROUNDING).select("node")
 
 
 def _outsider_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -170,18 +178,18 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
 def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """For each ``digest`` of ``texts(id, digest, text)``: its ``class_id``, and if it ``leads``."""
     sketch = apply_model(
-        texts.sparkSession, similarity.sketch, "weight long, buckets array<long>", F.col("text")
+        texts.sparkSession, similarity.sketch, "words long, buckets array<long>", F.col("text")
     )
     sketched = with_fields(texts, sketch).groupBy("digest")
-    alike = [F.first(name).alias(name) for name in ("weight", "buckets")]
+    alike = [F.first(name).alias(name) for name in ("words", "buckets")]
     nodes = sketched.agg(F.min("id").alias("id"), *alike)
     nodes = pin(nodes.withColumn("node", F.monotonically_increasing_id()), "sketches")
 
     members = pin(_bucket_members(nodes), "members")
-    met = pin(nodes.select("digest", "id", "node", "weight").join(members, "node", "semi"), "met")
+    met = pin(nodes.select("digest", "id", "node", "words").join(members, "node", "semi"), "met")
     texts = screen(texts, "digest", met.select("digest"), met.count())
     texts = lookup(texts, met, ["digest", "id"], "inner")
-    texts = pin(texts.select("node", "weight", "text").dropDuplicates(["node"]), "texts")
+    texts = pin(texts.select("node", "words", "text").dropDuplicates(["node"]), "texts")
 
     stars = connected_components(_links(_centre_tiles(members, similarity), texts, similarity))
     rest = pin(_unsettled(members, stars), "unsettled")

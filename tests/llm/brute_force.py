@@ -49,18 +49,19 @@ def without_repeats(rows: Sequence[tuple], length: int) -> dict[tuple, tuple]:
 
 def shingles(text: str | None) -> Counter:
     words = (text or "").lower().split()
-    return Counter(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1)))
+    counts = Counter(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1)))
+    return Counter({shingle: 1.5 * times / (times + 0.5) for shingle, times in counts.items()})
 
 
 def near_duplicate_classes(texts: Sequence[str | None]) -> list[int]:
     """For each text, the place of the first that a weighted Jaccard similarity of 0.8 leads to."""
     bags, holders, common = list(map(shingles, texts)), defaultdict(list), Counter()
     for place, bag in enumerate(bags):
-        for shingle, times in bag.items():
-            holders[shingle].append((place, times))
+        for shingle, weight in bag.items():
+            holders[shingle].append((place, weight))
     for group in holders.values():
-        for (one, times), (other, other_times) in combinations(group, 2):
-            common[one, other] += min(times, other_times)
+        for (one, weight), (other, other_weight) in combinations(group, 2):
+            common[one, other] += min(weight, other_weight)
     totals = [bag.total() for bag in bags]
     links = [(a, b) for (a, b), n in common.items() if n / (totals[a] + totals[b] - n) >= 0.8]
     return smallest_connected(len(texts), links)

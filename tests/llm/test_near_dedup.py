@@ -45,11 +45,20 @@ def test_a_signature_depends_on_its_own_text_alone():
         assert (darts.signatures(darts.shingle_sets(pa.array([text]), 5), 125) == signature).all()
 
 
-def test_overlaps_are_exact():
+def test_similarities_are_exact():
     texts = [prose(400, seed, vocabulary=4) for seed in range(6)]
-    common = darts.overlaps(darts.shingle_sets(pa.array(texts), 5), np.array([1, 4]), 16)
-    bags = list(map(brute_force.shingles, texts))
-    assert common.tolist() == [[(bags[probe] & bag).total() for bag in bags] for probe in (1, 4)]
+    counted, bags = darts.shingle_sets(pa.array(texts), 5), list(map(brute_force.shingles, texts))
+    found = darts.similarities(counted, Similarity().weigh, np.array([1, 4]), columns_at_once=16)
+    expected = [(a & b).total() / (a | b).total() for a in (bags[1], bags[4]) for b in bags]
+    assert found.ravel() == pytest.approx(expected)
+
+
+def test_the_threshold_itself_links_and_a_repeated_line_does_not(spark):
+    words, line = [f"w{number}" for number in range(105)], " all rights are reserved here" * 300
+    texts = [" ".join(words[:84]), " ".join(words[:104]), " ".join(words[21:])]
+    texts += [prose(40, 1) + line, prose(40, 2) + line]
+    classes = sorted(results(near_duplicate_classes(documents(spark, texts)), "doc_id", "class_id"))
+    assert classes == [(0, 0), (1, 0), (2, 2), (3, 3), (4, 4)]
 
 
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(tile_texts=5, tile_words=400)])

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache
 from uuid import uuid4
 
@@ -67,6 +67,13 @@ def temporary_pins(spark: SparkSession) -> Iterator[None]:
             files.remove(spark, path)
 
 
+def pin_result(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Pin the rows that ``build`` returns, and remove all that it pinned on the way."""
+    outside = copy_context()
+    with temporary_pins(spark):
+        return outside.run(pin, build(), purpose)
+
+
 @contextmanager
 def discarding_shuffles(spark: SparkSession) -> Iterator[None]:
     """Inside the block, Spark frees a query's shuffle files as it ends, not some time later."""

@@ -15,7 +15,7 @@ from cardvigil.session import run_together
 from cardvigil.sources.export import Export
 from cardvigil.storage.changelog import ChangeLog
 from cardvigil.storage.control import Marks
-from cardvigil.storage.scratch import pin, scratch_path, temporary_pins
+from cardvigil.storage.scratch import pin, pin_result, scratch_path, temporary_pins
 from cardvigil.storage.tables import MAX_BATCHES_SETTING, BatchTable, PlainTable, SnapshotTable
 from cardvigil.storage.warehouse import Warehouse
 from tests.support import assert_same, at, frame, settings
@@ -118,6 +118,12 @@ def test_only_pins_made_inside_the_block_are_removed(spark, rows):
     assert kept.exists() and not passing.exists()
 
 
+def test_a_result_outlives_the_pins_that_it_was_built_from(spark, rows, tmp_path):
+    result = pin_result(spark, lambda: pin(rows(FIRST), tmp_path.name), "result")
+    assert_same(result, [FIRST])
+    assert not list(Path(scratch_path(spark, "any")).parent.glob(f"{tmp_path.name}-*"))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, applicationId="1", getCheckpointDir=lambda: None)

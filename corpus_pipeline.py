@@ -11,6 +11,7 @@ columns that a stage doesn't know pass through it.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from cardvigil.llm import bpe, decontamination, near_dedup, randomness, secret_s
 from cardvigil.llm.documents import text_of, unused_name
 from cardvigil.llm.queries import read_table, toxicity_model, training_vocabulary
 from cardvigil.session import start_session
-from cardvigil.storage.scratch import pin
+from cardvigil.storage.scratch import pin_result
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,7 +71,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = pin(stage(spark, docs, sf_dir), name)
+        docs = pin_result(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cardvigil.llm.documents import IDENTITY, attach, identity, project, unused_name, with_fields
 from cardvigil.llm.passages import WindowSearch
 from cardvigil.llm.spill import Budget
-from cardvigil.llm.workers import apply_model, ship_package
+from cardvigil.llm.workers import apply_model, prepare_workers
 from cardvigil.operators.skew import lookup
 from cardvigil.storage.scratch import discarding_shuffles, pin
 
@@ -101,7 +101,7 @@ def remove_repeats(
     and an anchor with over ``max_anchor_passages`` is spread over all. Neither alters a result.
     """
     spark, search = docs.sparkSession, WindowSearch(length, budget)
-    ship_package(spark)
+    prepare_workers(spark)
     keys, name = identity(id_column, text_column), unused_name()
     text = F.coalesce(F.col(text_column).cast("binary"), F.lit(b""))
     with discarding_shuffles(spark):

@@ -18,10 +18,23 @@ from cardvigil.llm.arrays import slabs
 from cardvigil.storage import files
 from cardvigil.storage.scratch import scratch_path
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4_000_000
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this package, and keep the session's Arrow batches small unless their size is set.
+
+    Spark's default suits narrow rows. With whole texts, every worker would hold some hundred MB.
+    """
+    _ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, whether or not it is installed there."""
     if spark.sparkContext in _supplied:
         return
@@ -49,7 +62,7 @@ def apply_model(
 
     A worker keeps the model, and whatever that has cached, from one task to the next.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     def run_model(*arrays: pa.Array) -> pa.Array:

@@ -11,7 +11,7 @@ again as soon as it is replaced, or its date gains or loses a file.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, time, timedelta
 from functools import partial
 
@@ -131,11 +131,10 @@ class Load:
         self.feeds = feeds
         self.resume_dates = resume_dates
         self._load_numbers: dict[str, int] = {}
-        # The dimensions to merge, each with the time that its mark may reach afterwards.
-        self._staged: dict[Dimension, datetime | None] = {}
+        # What staging leaves to do: the writes, the marks to reach, and the files not to record.
+        self._writes: list[Callable[[], None]] = []
+        self._reached: dict[str, datetime | None] = {}
         self._refused: list[DataFrame] = []
-        # The dimensions of which only a part was staged, so that a missing key means nothing.
-        self._partial: set[Dimension] = set()
 
     def run(self) -> None:
         with temporary_pins(self.warehouse.spark):
@@ -152,20 +151,11 @@ class Load:
 
     def write_tables(self) -> None:
         """Append the staged facts and merge the staged dimensions."""
-        steps = [
-            partial(append_facts, self.warehouse, FACT_FEEDS[feed], number, self.resume_dates)
-            for feed, number in self._load_numbers.items()
-            if feed in FACT_FEEDS
-        ]
-        steps += [
-            partial(merge_history, self.warehouse, d, self.run_time, d not in self._partial)
-            for d in self._staged
-        ]
-        run_together(self.warehouse.spark, steps)
+        run_together(self.warehouse.spark, self._writes)
 
     def commit(self) -> None:
         """Advance the marks, and last of all record the files."""
-        self.warehouse.load_marks.advance({d.name: reached for d, reached in self._staged.items()})
+        self.warehouse.load_marks.advance(self._reached)
         if self._load_numbers:
             self.warehouse.ledger.record(self._accepted_files(), self._load_numbers, self.run_time)
         log.info("Load of %s committed.", self.run_time)
@@ -181,7 +171,8 @@ class Load:
 
     def _stage_source(self, source: BankSource) -> None:
         changes = staging.stage_source(self.warehouse, source)
-        self._staged[source.dimension] = changes.agg(F.max("update_dt")).first()[0]
+        self._reached[source.dimension.name] = changes.agg(F.max("update_dt")).first()[0]
+        self._writes.append(partial(merge_history, self.warehouse, source.dimension, self.run_time))
 
     def _stage_files(self) -> None:
         deliveries = self.files.groupBy("feed", "file_date").count().collect()
@@ -197,34 +188,40 @@ class Load:
         run_together(self.warehouse.spark, steps)
 
     def _stage_feed(self, feed: str) -> None:
-        files = self.files.where(F.col("feed") == feed)
+        files, load_no = self.files.where(F.col("feed") == feed), self._load_numbers[feed]
+        if feed == TERMINAL_FEED:
+            self._stage_snapshot(files, load_no)
+            return
         if feed == TRANSACTION_FEED:
             staging.stage_transactions(self.warehouse, self.inbox.lines(files))
-        elif feed == BLACKLIST_FEED:
+        else:
             refused = staging.stage_blacklist(self.warehouse, self.inbox.workbooks(files)).refused
             if not refused.isEmpty():
                 self._refused.append(refused)
-        else:
-            self._stage_snapshot(files)
+        self._writes.append(
+            partial(append_facts, self.warehouse, FACT_FEEDS[feed], load_no, self.resume_dates)
+        )
 
-    def _stage_snapshot(self, files: DataFrame) -> None:
+    def _stage_snapshot(self, files: DataFrame, load_no: int) -> None:
         """The rest of a date that has an archived part is merged, but deletes nothing."""
         steps = [
             partial(staging.stage_terminals, self.warehouse, self.inbox.workbooks(files)),
             partial(archived_dates, self.inbox, TERMINAL_FEED),
+            partial(staging.keep_start, self.warehouse),
         ]
-        staged, archived = run_together(self.warehouse.spark, steps)
+        staged, archived, _ = run_together(self.warehouse.spark, steps)
         if not staged.whole_dates:
             log.warning("The terminal snapshot is incomplete or late; terminals stay as they are.")
             self._refused.append(staged.refused)
             return
         (day,) = staged.whole_dates
-        self._staged[TERMINALS] = start_of_day(day)
-        if day in archived:
-            self._partial.add(TERMINALS)
-        deletes_at = None if day in archived else self.run_time
-        load_no = self._load_numbers[TERMINAL_FEED]
-        staging.keep_snapshot(self.warehouse, load_no, staged.rows, deletes_at)
+        deletes = day not in archived
+        deletes_at = self.run_time if deletes else None
+        self._reached[TERMINALS.name] = start_of_day(day)
+        self._writes += [
+            partial(staging.keep_snapshot, self.warehouse, load_no, staged.rows, deletes_at),
+            partial(merge_history, self.warehouse, TERMINALS, self.run_time, deletes),
+        ]
 
 
 def next_daily_load(

@@ -111,12 +111,16 @@ def stage_terminals(warehouse: Warehouse, files: DataFrame) -> StagedWorkbooks:
     return StagedWorkbooks(rows, skipped.select("file_name"), whole_dates)
 
 
+def keep_start(warehouse: Warehouse) -> None:
+    """Before the first snapshot is merged, keep the terminal history as it is."""
+    if not warehouse.terminals_at_start.exists():
+        warehouse.terminals_at_start.replace(warehouse.read(TERMINALS))
+
+
 def keep_snapshot(
     warehouse: Warehouse, load_no: int, rows: DataFrame, deletes_at: datetime | None
 ) -> None:
-    """Keep terminal rows that are about to be merged, so that their merge can be done over."""
-    if not warehouse.terminals_at_start.exists():
-        warehouse.terminals_at_start.replace(warehouse.read(TERMINALS))
+    """Keep the terminal rows that a load merges, so that their merge can be done over."""
     time = moment(deletes_at) if deletes_at else F.lit(None).cast(TIME)
     dated = rows.withColumns({"file_date": day_of("update_dt"), "deletes_at": time})
     warehouse.applied_snapshots.write(load_no, dated)

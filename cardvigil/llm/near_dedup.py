@@ -7,9 +7,9 @@ link is lost, but a bucket's pairs are never listed:
 1. Identical texts become one node.
 2. Each member of a bucket is compared with the bucket's most central one. That settles a group of
    near copies in linear time.
-3. Members still outside the centre's class are dropped if too much of them is theirs alone, as with
-   texts that merely share a passage.
-4. Those left are compared with the rest of their bucket, in tiles of bounded size.
+3. In buckets that still span classes, members are set aside if too much of them is found in no
+   other class, as with texts that merely share a passage.
+4. Those left outside the centre's class meet the rest of their bucket, in tiles of bounded size.
 """
 
 from __future__ import annotations
@@ -128,22 +128,22 @@ def _unsettled(members: DataFrame, stars: DataFrame) -> DataFrame:
     members = lookup(members, centres, ["centre"]).withColumn("outside", outside)
     spans = members.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("mixed"))
     mixed = lookup(members, spans.where("mixed").select("bucket"), ["bucket"], "semi")
-    return mixed.select("bucket", "node", "words", "outside")
+    return mixed.select("bucket", "node", "root", "words", "outside")
 
 
 def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes in which so many shingles are found in none of the other texts that none links."""
+    """The nodes in which so many shingles belong to their ``root`` alone that no other can link."""
     shingles = apply_model(
         texts.sparkSession,
         similarity.shingles,
         "array<struct<shingle: long, share: double>>",
         F.col("text"),
     )
-    held = texts.select("node", shingles.alias("shingles")).select("node", F.inline("shingles"))
-    holders = held.groupBy("shingle").agg(
-        F.count("*").alias("holders"), F.min("node").alias("node"), F.min("share").alias("share")
-    )
-    own = holders.where("holders = 1").groupBy("node").agg(F.sum("share").alias("own"))
+    held = texts.select("node", "root", shingles.alias("shingles"))
+    held = held.select("node", "root", F.inline("shingles"))
+    spread = held.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("crosses"))
+    private = lookup(held, spread.where("crosses").select("shingle"), ["shingle"], "anti")
+    own = private.groupBy("node").agg(F.sum("share").alias("own"))
     return own.where(F.col("own") > 1 - similarity.threshold + ROUNDING).select("node")
 
 
@@ -169,7 +169,7 @@ def _outsider_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    filled = lookup(tiles, texts.select("node", "text"), ["node"], "inner")
+    filled = lookup(tiles, texts, ["node"], "inner")
     return filled.groupBy("tile").applyInArrow(
         lambda tile: similarity.link(tile), "node long, root long"
     )
@@ -189,12 +189,13 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     met = pin(nodes.select("digest", "id", "node", "words").join(members, "node", "semi"), "met")
     texts = screen(texts, "digest", met.select("digest"), met.count())
     texts = lookup(texts, met, ["digest", "id"], "inner")
-    texts = pin(texts.select("node", "words", "text").dropDuplicates(["node"]), "texts")
+    texts = pin(texts.select("node", "text").dropDuplicates(["node"]), "texts")
 
     stars = connected_components(_links(_centre_tiles(members, similarity), texts, similarity))
     rest = pin(_unsettled(members, stars), "unsettled")
     if not rest.isEmpty():
-        loners = pin(_loners(texts.join(rest, "node", "semi"), similarity), "loners")
+        rooted = texts.join(rest.select("node", "root").distinct(), "node")
+        loners = pin(_loners(rooted, similarity), "loners")
         tiles = _outsider_tiles(rest.join(loners, "node", "anti"), similarity)
         stars = connected_components(stars.union(_links(tiles, texts, similarity)))
 

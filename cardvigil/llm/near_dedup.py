@@ -14,6 +14,7 @@ link is lost, but a bucket's pairs are never listed:
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,10 +29,11 @@ from cardvigil.llm.workers import apply_model
 from cardvigil.operators.bloom import screen
 from cardvigil.operators.graph import connected_components
 from cardvigil.operators.skew import lookup
-from cardvigil.storage.scratch import pin
+from cardvigil.storage.scratch import discarding_shuffles, pin
 
 # More than the rounding error in any sum of shares.
 ROUNDING = 1e-6
+LINKS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -80,19 +82,19 @@ class Similarity:
         roots = nodes[join_components(np.arange(len(nodes)), probes[left], right)]
         return pa.table({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
 
-    def blocks(self, counted: Column) -> Column:
-        """As an aggregate: into how many sides of tiles the counted rows must be cut."""
-        words = F.sum(F.when(counted, F.col("words")).otherwise(0))
-        needed = F.greatest(F.count_if(counted) / self.tile_texts, words / self.tile_words)
-        return F.least(F.ceil(needed), F.count_if(counted))
+    def load(self) -> Column:
+        """How much of one side of a tile a node fills."""
+        share = F.greatest(F.lit(1 / self.tile_texts), F.col("words") / self.tile_words)
+        # Decimals add up alike in any order, so a retried task cuts the same blocks.
+        return F.least(share, F.lit(1.0)).cast("decimal(7, 6)")
 
 
 def _digest(text_column: str) -> Column:
     return F.unhex(F.substring(F.sha2(text_of(text_column), 256), 1, 32))
 
 
-def _block(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("node"), F.col(blocks))
+def _block(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), blocks)
 
 
 def _with_roots(rows: DataFrame, stars: DataFrame) -> DataFrame:
@@ -100,24 +102,26 @@ def _with_roots(rows: DataFrame, stars: DataFrame) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """The members of each bucket with several, and its ``centre``: the one with most company."""
-    members = nodes.select("node", "words", F.explode("buckets").alias("bucket"))
-    sizes = members.groupBy("bucket").count().where("count > 1")
-    company = F.sum("count").over(Window.partitionBy("node"))
-    members = lookup(members, sizes, ["bucket"], "inner")
-    members = pin(members.withColumn("count", company), "members")
-    centre = F.max_by("node", F.struct("count", "node")).alias("centre")
-    return lookup(members.drop("count"), members.groupBy("bucket").agg(centre), ["bucket"], "inner")
+    """The members of each bucket with several, its ``centre``, and that centre's ``company``.
+
+    A node's company is the load of all its buckets, and the centre is the member with most.
+    """
+    members = nodes.select("node", "load", F.explode("buckets").alias("bucket"))
+    filled = F.when(F.count("*") > 1, F.sum("load")).alias("filled")
+    members = lookup(members, members.groupBy("bucket").agg(filled).dropna(), ["bucket"], "inner")
+    company = F.sum("filled").over(Window.partitionBy("node"))
+    members = pin(members.withColumn("company", company).drop("filled"), "members")
+    best = F.max(F.struct("company", F.col("node").alias("centre"))).alias("best")
+    centres = members.groupBy("bucket").agg(best).select("bucket", "best.*")
+    return lookup(members.drop("company"), centres, ["bucket"], "inner")
 
 
-def _centre_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _centre_tiles(members: DataFrame) -> DataFrame:
     """Tiles of one centre and a block of the nodes that meet it in any bucket."""
-    spokes = members.where("node != centre").select("centre", "node", "words").distinct()
-    counts = spokes.groupBy("centre").agg(similarity.blocks(F.lit(True)).alias("blocks"))
-    spokes = lookup(spokes, counts, ["centre"], "inner")
-    tiles = spokes.select(F.struct("centre", _block("blocks").alias("block")).alias("tile"), "node")
-    centres = tiles.select("tile", F.col("tile.centre").alias("node")).distinct()
-    return tiles.union(centres).withColumn("probe", F.expr("node = tile.centre"))
+    tile = F.struct("centre", _block(F.ceil("company").cast("long"))).alias("tile")
+    both = F.explode(F.array("node", "centre")).alias("node")
+    tiles = members.where("node != centre").select(tile, both).distinct()
+    return tiles.withColumn("probe", F.expr("node = tile.centre"))
 
 
 def _unsettled(members: DataFrame, stars: DataFrame) -> DataFrame:
@@ -128,7 +132,7 @@ def _unsettled(members: DataFrame, stars: DataFrame) -> DataFrame:
     members = lookup(members, centres, ["centre"]).withColumn("outside", outside)
     spans = members.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("mixed"))
     mixed = lookup(members, spans.where("mixed").select("bucket"), ["bucket"], "semi")
-    return mixed.select("bucket", "node", "root", "words", "outside")
+    return mixed.select("bucket", "node", "root", "load", "outside")
 
 
 def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -147,20 +151,24 @@ def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return own.where(F.col("own") > 1 - similarity.threshold + ROUNDING).select("node")
 
 
-def _outsider_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _outsider_tiles(members: DataFrame) -> DataFrame:
     """Tiles that pair each block of a bucket's outsiders with itself and all later blocks."""
-    outside = F.col("outside")
+
+    def blocks(counted: Column) -> Column:
+        return F.ceil(F.sum(F.when(counted, F.col("load")).otherwise(0))).cast("long")
+
+    outside, outer, inner = F.col("outside"), F.col("outer"), F.col("inner")
     counts = members.groupBy("bucket").agg(
-        similarity.blocks(outside).alias("outer"),
-        similarity.blocks(~outside).alias("inner"),
+        blocks(outside).alias("outer"),
+        blocks(~outside).alias("inner"),
         F.count("*").alias("members"),
         F.bit_xor(F.xxhash64("node", "outside")).alias("roll"),
     )
     # Other bands often bring just the same members together.
     counts = counts.where("outer > 0 AND members > 1").groupBy("roll", "members", "outer", "inner")
     counts = counts.agg(F.min("bucket").alias("bucket"))
-    own = F.when(outside, _block("outer")).otherwise(F.col("outer") + _block("inner"))
-    last = F.col("outer") + F.when(outside, F.col("inner")).otherwise(0) - 1
+    own = F.when(outside, _block(outer)).otherwise(outer + _block(inner))
+    last = outer + F.when(outside, inner).otherwise(0) - 1
     pairs = lookup(members, counts, ["bucket"], "inner").select(
         "bucket", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other")
     )
@@ -175,29 +183,44 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     )
 
 
+def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same connections as some links make, with each node tied straight to the smallest."""
+    if pairs := [np.column_stack(batch.columns) for batch in batches]:
+        nodes, ends = np.unique_inverse(np.concatenate(pairs))
+        roots = nodes[join_components(np.arange(len(nodes)), *ends.T)]
+        yield pa.record_batch({"node": nodes, "root": roots})
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """Contracting bounded parts of the graph first saves passes over all of it."""
+    links = pin(links, "links")
+    parts = links.coalesce(links.count() // LINKS_PER_TASK + 1)
+    return connected_components(parts.mapInArrow(_contract, links.schema))
+
+
 def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """For each ``digest`` of ``texts(id, digest, text)``: its ``class_id``, and if it ``leads``."""
     sketch = apply_model(
         texts.sparkSession, similarity.sketch, "words long, buckets array<long>", F.col("text")
     )
-    sketched = with_fields(texts, sketch).groupBy("digest")
-    alike = [F.first(name).alias(name) for name in ("words", "buckets")]
+    sketched = with_fields(texts, sketch).withColumn("load", similarity.load()).groupBy("digest")
+    alike = [F.first(name).alias(name) for name in ("load", "buckets")]
     nodes = sketched.agg(F.min("id").alias("id"), *alike)
     nodes = pin(nodes.withColumn("node", F.monotonically_increasing_id()), "sketches")
 
     members = pin(_bucket_members(nodes), "members")
-    met = pin(nodes.select("digest", "id", "node", "words").join(members, "node", "semi"), "met")
+    met = pin(nodes.select("digest", "id", "node").join(members, "node", "semi"), "met")
     texts = screen(texts, "digest", met.select("digest"), met.count())
     texts = lookup(texts, met, ["digest", "id"], "inner")
     texts = pin(texts.select("node", "text").dropDuplicates(["node"]), "texts")
 
-    stars = connected_components(_links(_centre_tiles(members, similarity), texts, similarity))
+    stars = _components(_links(_centre_tiles(members), texts, similarity))
     rest = pin(_unsettled(members, stars), "unsettled")
     if not rest.isEmpty():
         rooted = texts.join(rest.select("node", "root").distinct(), "node")
         loners = pin(_loners(rooted, similarity), "loners")
-        tiles = _outsider_tiles(rest.join(loners, "node", "anti"), similarity)
-        stars = connected_components(stars.union(_links(tiles, texts, similarity)))
+        tiles = _outsider_tiles(rest.join(loners, "node", "anti"))
+        stars = _components(stars.union(_links(tiles, texts, similarity)))
 
     nodes = _with_roots(nodes.select("digest", "id", "node"), stars)
     first = F.min(F.struct(F.isnull("id"), "id", "digest"))
@@ -206,9 +229,13 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return classes.selectExpr("digest", "first.id AS class_id", "digest = first.digest AS leads")
 
 
-def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+def _classes_of(
+    docs: DataFrame, similarity: Similarity, id_column: str, text_column: str
+) -> DataFrame:
     ids = F.col(id_column).cast("long")
-    return project(docs, id=ids, digest=_digest(text_column), text=text_of(text_column))
+    texts = project(docs, id=ids, digest=_digest(text_column), text=text_of(text_column))
+    with discarding_shuffles(docs.sparkSession):
+        return _classes(texts, similarity)
 
 
 def near_duplicate_classes(
@@ -223,7 +250,7 @@ def near_duplicate_classes(
     only if all their words are, so null, empty and blank texts form one class. Rows are classed by
     their text alone, whatever their id, and a class in which all ids are null has a null id.
     """
-    classes = _classes(_texts(docs, id_column, text_column), similarity).drop("leads")
+    classes = _classes_of(docs, similarity, id_column, text_column).drop("leads")
     return attach(docs, classes, {"digest": _digest(text_column)})
 
 
@@ -235,7 +262,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row of each class: the one with the smallest id, or any one of its repeats."""
     key, mark = unused_name(), unused_name()
-    classes = _classes(_texts(docs, id_column, text_column), similarity).where("leads")
+    classes = _classes_of(docs, similarity, id_column, text_column).where("leads")
     leaders = classes.select(F.struct("digest", F.col("class_id").alias("id")).alias(key))
     own = F.struct(_digest(text_column).alias("digest"), F.col(id_column).cast("long").alias("id"))
     # Spark keeps only a key's first row before the shuffle too, and the join reuses that shuffle.

@@ -58,8 +58,9 @@ def tables() -> dict[str, pa.Table]:
         EMPTY: "",
     }
     vectors = [vector, [0.3, *vector[1:]], None, [0.0] * len(vector), [None, *vector[1:]]]
+    rows = [{"doc_id": n, "text": text, "n_chars": len(text or "")} for n, text in planted.items()]
     return {
-        "documents": given("documents", *[{"doc_id": n, "text": planted[n]} for n in planted]),
+        "documents": given("documents", *rows),
         "embeddings": given(
             "embeddings", *[{"vec_id": -n, "embedding": v} for n, v in enumerate(vectors, start=1)]
         ),

@@ -69,7 +69,7 @@ def runs_ahead(request):
         with support.settings(session, settings):
             return query(session, folder).toArrow()
 
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=3)
     yield {i: pool.submit(run, i.callspec.params["query"], cases[i], *shared) for i in cases}
     pool.shutdown(cancel_futures=True)
 

@@ -145,9 +145,28 @@ STATEMENTS = {
     report_steps.marks_after_report: report_steps_sql.MARKS_AFTER_REPORT,
 }
 
-# Every query that can switch plans for hot keys or very many versions: all but those of the load.
+# Between them, these take each of the plans for hot keys and for keys with very many versions.
+MAIN_SWITCHING = [
+    fraud.fraud_enriched_transactions,
+    fraud.fraud_report_as_of,
+    fraud.transactions_as_of,
+    fraud.multi_city_operations,
+    fraud.guessing_chains,
+    audits.history_integrity_audit,
+    audits.repair_client_history,
+    audits.orphan_transaction_audit,
+    analytics.card_ownership_timeline,
+    analytics.card_velocity_features,
+    report_steps.gaps_to_next,
+    report_steps.card_holders,
+]
+# Any query but those of the load can switch plans. ``pytest -m exhaustive`` tries the rest too.
 LOADING = {module.__name__ for module in (loading, load_steps, late_arrivals)}
-SWITCHING = [query for query in STATEMENTS if query.__module__ not in LOADING]
+SWITCHING = [
+    pytest.param(query, marks=() if query in MAIN_SWITCHING else pytest.mark.exhaustive)
+    for query in STATEMENTS
+    if query.__module__ not in LOADING
+]
 
 # The queries that take a decision from their data, and so need care when there is none.
 DECIDING = [

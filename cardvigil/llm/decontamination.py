@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardvigil.llm.documents import IDENTITY, attach, identity, project, text_of, unused_name
+from cardvigil.operators.bloom import screen
+from cardvigil.operators.skew import lookup
 from cardvigil.storage.scratch import pin
 
 NUMBER, NAME, UNIT, PRONOUN = SLOTS = ("<number>", "<name>", "<unit>", "<pronoun>")
@@ -70,7 +72,7 @@ def _windows(texts: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _item_windows(benchmark: DataFrame, window: int, max_broadcast: int) -> DataFrame:
+def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The items' windows that hold enough fixed words. A copy in one case has no names."""
     forms = F.array(text_of("text"), F.lower(text_of("text")))
     items = benchmark.select("item_id", F.explode(forms).alias("text"))
@@ -78,8 +80,17 @@ def _item_windows(benchmark: DataFrame, window: int, max_broadcast: int) -> Data
     windows = _windows(items.withColumn("form", F.xxhash64("text")), window)
     fixed = F.size(F.filter("template", lambda token: ~token.isin(*SLOTS)))
     names = {"start": "item_start", "length": "item_length", "words": "item_words"}
-    windows = pin(windows.where(fixed >= MIN_FIXED_WORDS).withColumnsRenamed(names), "items")
-    return F.broadcast(windows) if windows.count() <= max_broadcast else windows
+    return pin(windows.where(fixed >= MIN_FIXED_WORDS).withColumnsRenamed(names), "items")
+
+
+def _hits(windows: DataFrame, items: DataFrame, max_broadcast: int) -> DataFrame:
+    """The documents' windows, each beside every window of an item with the same hash.
+
+    Together these windows are many times the size of the corpus, so they are never all shuffled.
+    """
+    if (count := items.count()) <= max_broadcast:
+        return windows.join(F.broadcast(items), "hash")
+    return lookup(screen(windows, "hash", items.select("hash"), count), items, ["hash"], "inner")
 
 
 def _substitutions() -> Column:
@@ -129,11 +140,12 @@ def find_leaks(
     is replaced by one of its own. Case and punctuation are ignored. Items that are null or shorter
     than a window match nothing, and items with one text go by their smallest id.
 
-    The items' windows are broadcast up to ``max_broadcast_windows``, and shuffled beyond that.
+    The items' windows are broadcast up to ``max_broadcast_windows``. Beyond that they are shuffled,
+    with those of the documents that pass a Bloom filter of bounded size.
     """
     texts = project(docs, **identity(id_column, text_column), text=text_of(text_column))
-    items = _item_windows(benchmark, window, max_broadcast_windows)
-    hits = _windows(texts, window).drop("template", "length").join(items, "hash")
+    windows = _windows(texts, window).drop("template", "length")
+    hits = _hits(windows, _item_windows(benchmark, window), max_broadcast_windows)
     hits = hits.withColumn("offset", F.col("start") - F.col("item_start"))
     # Each of these sets is bounded by the length of the item, however often a row repeats.
     alignments = hits.groupBy(*IDENTITY, "item_id", "form", "item_length", "offset").agg(

@@ -32,6 +32,17 @@ def inside(passage: str) -> str:
     return f"{prose(30, 7)} zzz {passage} zzz {prose(30, 8)}"
 
 
+def shuffled_rows(plan) -> int:
+    """How many rows a physical plan that has been run wrote to shuffles."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(n)) for n in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
 def test_copies_and_reparameterised_questions_are_caught(spark):
     length = len(ORIGINAL.split())
     changed = {"a": "Élise", "b": "Omar", "x": "2.5", "y": "twenty", "z": "1,000", "far": "km"}
@@ -60,11 +71,13 @@ def test_lists_of_numbers_and_names_are_no_evidence(spark):
 
 
 def test_a_benchmark_too_large_to_broadcast_gives_the_same_leaks(spark):
-    docs = documents(spark, [inside(ORIGINAL) + inside(prose(40, 1)), prose(100, 5)])
+    docs = documents(spark, [inside(ORIGINAL) + inside(prose(40, 1)), prose(20_000, 5)])
     with support.settings(spark, support.NO_BROADCASTS):
         shuffled = find_leaks(docs, benchmark(spark), max_broadcast_windows=10)
-        assert "Broadcast" not in support.plan_of(shuffled)
+        broadcast_joins = re.findall(r"Broadcast\w*Join.*", support.plan_of(shuffled))
+        assert all("_bloom_filter" in join for join in broadcast_joins)
         assert len(leaks := shuffled.collect()) == 2
+        assert 0 < shuffled_rows(shuffled._jdf.queryExecution().executedPlan()) < 1_000
         support.assert_same(leaks, find_leaks(docs, benchmark(spark)))
 
 

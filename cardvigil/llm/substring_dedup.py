@@ -25,6 +25,7 @@ RUN_SCHEMA = "id long, fingerprint long, start int, windows int"
 # An anchor with more distinct passages gets a shard key of its own.
 FEW_PASSAGES = 16
 MAX_ANCHOR_PASSAGES = 100_000
+SHARD_BYTES = 128 << 20
 
 
 def _suspects(texts: DataFrame, search: WindowSearch) -> DataFrame:
@@ -74,6 +75,18 @@ def _spread(runs: DataFrame, length: int) -> DataFrame:
     return _earliest(windows.withColumn("start", F.col("start") + step), "shard", "text")
 
 
+def _sharded(runs: DataFrame, routed: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    """The runs in shards, each in the order of the corpus. More text makes more shards."""
+    windows, crowded = F.col("windows").cast("long"), F.col("crowded")
+    most_bytes = F.when(crowded, windows * length).otherwise(windows + length - 1)
+    size, any_crowded = routed.agg(F.sum(most_bytes), F.bool_or(crowded)).first()
+    if any_crowded:
+        runs = _spread(runs, length)
+    fewest = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = runs.repartition(max(fewest, (size or 0) // shard_bytes + 1), "shard")
+    return shards.sortWithinPartitions(F.asc_nulls_last("id"), "fingerprint", "start")
+
+
 def _by_document(runs: DataFrame, name: str, *labels: str) -> DataFrame:
     """A document has fewer distinct runs than bytes, so each set is bounded by one row's size."""
     listed = F.sort_array(F.collect_set(F.struct("start", "windows", *labels)))
@@ -87,6 +100,7 @@ def remove_repeats(
     text_column: str = "text",
     budget: Budget = Budget(),
     max_anchor_passages: int = MAX_ANCHOR_PASSAGES,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Append each whole text's ``removed`` byte spans ``(start, end)``, and its ``kept_bytes``.
 
@@ -97,8 +111,9 @@ def remove_repeats(
     Null, empty and shorter texts lose nothing. Repeated rows are one document, and so take nothing
     from each other. Different texts under one id are ordered by their hash.
 
-    There are as many shards as shuffle partitions. One that exceeds ``budget`` is sorted on disk,
-    and an anchor with over ``max_anchor_passages`` is spread over all. Neither alters a result.
+    There are as many shards as shuffle partitions, or more if they would average over
+    ``shard_bytes``. One that exceeds ``budget`` is sorted on disk, and an anchor with over
+    ``max_anchor_passages`` is spread over all. None of this alters a result.
     """
     spark, search = docs.sparkSession, WindowSearch(length, budget)
     prepare_workers(spark)
@@ -111,11 +126,7 @@ def remove_repeats(
     listed = attach(docs, _by_document(routed, name, "shard", "crowded"), keys)
     listed = project(listed.where(F.isnotnull(name)), **keys, text=text, runs=F.col(name))
     schema = f"{RUN_SCHEMA}, shard long, crowded boolean, text binary"
-    runs = listed.mapInArrow(search.copy_out, schema)
-    if not routed.where("crowded").isEmpty():
-        runs = _spread(runs, length)
-    shards = runs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "shard")
-    shards = shards.sortWithinPartitions(F.asc_nulls_last("id"), "fingerprint", "start")
+    shards = _sharded(listed.mapInArrow(search.copy_out, schema), routed, length, shard_bytes)
     originals = shards.mapInArrow(search.originals, RUN_SCHEMA)
 
     signed = suspects.select(*originals.columns, F.lit(1).alias("sign"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import multiprocessing
 import os
+import re
 import tracemalloc
 from random import Random
 
@@ -11,6 +12,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 
 from cardvigil.llm.induced_sort import sort_suffixes, unpack
 from cardvigil.llm.spill import Budget
@@ -24,7 +26,7 @@ def symbols_of(text: bytes) -> np.ndarray:
     return np.append(np.frombuffer(text, np.uint8) + np.uint16(1), np.uint16(0))
 
 
-def assert_exact(spark, rows: list[tuple], length: int, **options) -> None:
+def assert_exact(spark, rows: list[tuple], length: int, **options) -> DataFrame:
     cut = remove_repeats(documents(spark, rows), length, **options)
     found = results(cut, "doc_id", "text", "removed", "kept_bytes")
     expected = brute_force.without_repeats(rows, length)
@@ -32,6 +34,7 @@ def assert_exact(spark, rows: list[tuple], length: int, **options) -> None:
         [(number, text, tuple(map(tuple, spans)), kept) for number, text, spans, kept in found],
         [(*row, *expected[row]) for row in rows],
     )
+    return cut
 
 
 @settings(deadline=None, max_examples=60)
@@ -93,6 +96,14 @@ def test_dense_repeats_with_crowded_anchors_and_shards_on_disk(spark, length):
         assert_exact(spark, rows, length, budget=Budget(512, 256), max_anchor_passages=30)
 
 
+def test_more_repeated_text_makes_more_shards(spark):
+    passages = [prose(200, seed) for seed in range(6)]
+    rows = list(enumerate(passages + [f"{passage} again" for passage in passages]))
+    cut = assert_exact(spark, rows, 100, shard_bytes=len("".join(passages)) // 10)
+    shards = re.search(r"hashpartitioning\(shard#\w+, (\d+)\)", support.plan_of(cut))[1]
+    assert int(shards) >= 10 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_of_two_texts_under_one_id_just_one_keeps_a_shared_passage(spark):
     rows = [(1, prose(40, 1) + "!"), (1, prose(40, 1) + "?")]
     cut = remove_repeats(documents(spark, rows))

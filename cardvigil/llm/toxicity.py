@@ -33,7 +33,7 @@ MAX_CUES = 1_000
 STEM_BYTES = (4, 6)
 # A cue is this many times as common among confirmed texts, with at least this G statistic.
 MIN_LIFT = 2.0
-MIN_EVIDENCE = 6.0
+MIN_EVIDENCE = 4.0
 THRESHOLD = 0.5
 
 
@@ -45,8 +45,29 @@ def _terms(texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
     return list_array(terms.ravel(), terms.shape[1] * words.offsets), words.counts
 
 
-def _all_terms(texts: pa.Array) -> pa.Array:
-    return _terms(texts)[0]
+def _strengths(
+    owners: np.ndarray, numbers: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct numbered terms of each text, their strengths, and the offsets between texts.
+
+    A strength grows with the term's count and levels off. It is less in a long text.
+    """
+    pairs, counts = np.unique(owners << 32 | numbers, return_counts=True)
+    rows, distinct = np.divmod(pairs, 1 << 32)
+    strengths = 2 * counts / (counts + 3 + lengths[rows] / 300)
+    return distinct, strengths, np.searchsorted(rows, np.arange(len(lengths) + 1))
+
+
+def _presences(texts: pa.Array) -> pa.Array:
+    """How far each text holds each of its terms, in whole percent, which add up in any order.
+
+    A long text holds many rare terms by chance, so a single mention there counts for little.
+    """
+    terms, lengths = _terms(texts)
+    owners, coded = terms.value_parent_indices().to_numpy(), terms.values.dictionary_encode()
+    numbers, strengths, offsets = _strengths(owners, coded.indices.to_numpy(), lengths)
+    columns = [coded.dictionary.take(numbers), np.rint(100 * strengths.clip(max=1)).astype("i4")]
+    return list_array(pa.StructArray.from_arrays(columns, ["term", "percent"]), offsets)
 
 
 class Features(NamedTuple):
@@ -74,16 +95,13 @@ class Cues:
     hashes: pa.Array
 
     def features(self, texts: pa.Array) -> pa.ListArray:
-        """Each text's cues with their strength: the count, less in a long text, levelling off."""
+        """Each text's cues with their strength."""
         terms, lengths = _terms(texts)
         cues = pc.index_in(terms.values, self.hashes).fill_null(-1).to_numpy()
         found = np.flatnonzero(cues >= 0)
         owners = np.searchsorted(terms.offsets, found, "right") - 1
-        pairs, counts = np.unique(owners << 32 | cues[found], return_counts=True)
-        rows, columns = np.divmod(pairs, 1 << 32)
-        strengths = 2 * counts / (counts + 3 + lengths[rows] / 300)
-        entries = pa.StructArray.from_arrays([columns, strengths], ["cue", "strength"])
-        return list_array(entries, np.searchsorted(rows, np.arange(len(texts) + 1)))
+        *columns, offsets = _strengths(owners, cues[found], lengths)
+        return list_array(pa.StructArray.from_arrays(columns, ["cue", "strength"]), offsets)
 
 
 @dataclass(frozen=True)
@@ -137,12 +155,16 @@ def _divergence(hits: Column, total: int, share: Column) -> Column:
 
 
 def _find_cues(examples: DataFrame, sizes: dict[bool, int], max_cues: int) -> Cues:
-    terms = apply_model(examples.sparkSession, _all_terms, "array<long>", F.col("text"))
-    held = project(examples, confirmed=F.col("confirmed"), terms=F.array_distinct(terms))
+    def holders(among: Column) -> Column:
+        return F.sum(F.when(among, F.col("percent")).otherwise(0)) / 100
+
+    confirmed, entries = F.col("confirmed"), "array<struct<term: long, percent: int>>"
+    terms = apply_model(examples.sparkSession, _presences, entries, F.col("text"))
     counts = (
-        held.select("confirmed", F.explode("terms").alias("term"))
+        project(examples, confirmed=confirmed, terms=terms)
+        .select(confirmed, F.inline("terms"))
         .groupBy("term")
-        .agg(F.count_if("confirmed").alias("toxic"), F.count_if(~F.col("confirmed")).alias("any"))
+        .agg(holders(confirmed).alias("toxic"), holders(~confirmed).alias("any"))
     )
     toxic, unlabelled = F.col("toxic"), F.col("any")
     share = (toxic + unlabelled) / sum(sizes.values())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +51,15 @@ def test_odd_rows_are_scored_and_dropped_by_their_text(spark, model):
     support.assert_same(kept, [(*row, "own") for row in clean])
 
 
+def test_words_that_long_confirmed_texts_share_by_chance_are_no_cues(spark):
+    rambling = [f"{prose(6_000, n)} bystander" + " quaggle" * 100 for n in range(5)]
+    curt = [f"{prose(20, n)} xorb xorb xorb xorb" for n in range(3)]
+    unlabelled = documents(spark, [prose(100, n) for n in range(10, 110)])
+    model = toxicity.train(documents(spark, rambling + curt), unlabelled, prior=0.05, max_cues=6)
+    cues = model.cues.features(pa.array(["quaggle", "xorb", "bystander"]))
+    assert cues.value_lengths().to_pylist() == [3, 3, 0]
+
+
 def test_training_steps_back_once_the_estimated_loss_on_clean_texts_is_negative():
     confirmed = np.array([True, False, False])
     usual = toxicity.risk_slopes(np.zeros(3), confirmed, prior=0.3)

@@ -56,6 +56,10 @@ class CoverTree:
     def points(self) -> np.ndarray:
         return directions(self.vectors)
 
+    @cached_property
+    def rough_points(self) -> np.ndarray:
+        return self.points.astype(np.float32)
+
 
 def _net(points: np.ndarray, scale: float) -> Iterator[np.ndarray]:
     """Groups that each take all free points within ``scale`` of the first one still free."""
@@ -133,15 +137,30 @@ def _open(tree: CoverTree, nodes: np.ndarray, partners: np.ndarray) -> tuple[np.
     return tree.nodes[nodes["first_child"][parents] + places], partners[parents]
 
 
+def _within_reach(
+    left: CoverTree, one: np.void, right: CoverTree, other: np.void, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Some points of one leaf at a time that may have a match, with those that they may match.
+
+    Single precision does here. The margin is twice the most by which rounding can change the dot
+    product of two unit vectors, so no match is lost.
+    """
+    least = threshold - (left.vectors.shape[1] + 3) * np.finfo(np.float32).eps
+    partners = right.rough_points[other["start"] : other["stop"]].T
+    for first in range(one["start"], one["stop"], ROWS_AT_ONCE):
+        near = left.rough_points[first : min(first + ROWS_AT_ONCE, one["stop"])] @ partners >= least
+        if len(rows := np.flatnonzero(near.any(axis=1))):
+            yield first + rows, other["start"] + np.flatnonzero(near[rows].any(axis=0))
+
+
 def _compare(
     left: CoverTree, one: np.void, right: CoverTree, other: np.void, threshold: float
 ) -> Iterator[Matches]:
     """Compare two leaves. Cosines next to the threshold are taken again from the given vectors."""
-    columns = right.points[other["start"] : other["stop"]]
-    for first in range(one["start"], one["stop"], ROWS_AT_ONCE):
-        cosines = (left.points[first : min(first + ROWS_AT_ONCE, one["stop"])] @ columns.T).ravel()
+    for rows, columns in _within_reach(left, one, right, other, threshold):
+        cosines = (left.points[rows] @ right.points[columns].T).ravel()
         if len(near := np.flatnonzero(cosines >= threshold - SLACK**2)):
-            ours, theirs = first + near // len(columns), other["start"] + near % len(columns)
+            ours, theirs = rows[near // len(columns)], columns[near % len(columns)]
             linked = cosines[near] >= threshold + SLACK**2
             a, b = rescaled(left.vectors[ours[~linked]]), rescaled(right.vectors[theirs[~linked]])
             linked[~linked] = _dots(a, b) / np.sqrt(_dots(a, a) * _dots(b, b)) >= threshold

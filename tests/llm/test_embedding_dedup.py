@@ -46,6 +46,19 @@ def test_traversal_gives_each_close_pair_once(length, leaf_points, threshold):
     assert (found == linked(left.vectors, right.vectors, threshold)).all()
 
 
+@pytest.mark.parametrize("length", [64, 1536])
+def test_pairs_too_near_the_threshold_for_single_precision_are_judged_exactly(length):
+    drawn = np.random.default_rng(0).normal(size=(2, 400, length))
+    points, across = map(cover_tree.directions, drawn)
+    across = cover_tree.directions(across - (across * points).sum(axis=1, keepdims=True) * points)
+    cosines = 0.9 + np.resize([1e-12, -1e-12], (400, 1))
+    partners = cosines * points + np.sqrt(1 - cosines**2) * across
+    left, right = tree_of(points, 32), tree_of(partners, 32)
+    found = [pair for match in cover_tree.traverse(left, right, 0.9) for pair in zip(*match[:2])]
+    assert len(found) == 200
+    assert sorted(found) == list(zip(*np.nonzero(linked(left.vectors, right.vectors))))
+
+
 def test_nodes_cover_their_points_and_children_share_them_out():
     tree = tree_of(clustered(1000, 3, 0), 4)
     for centre, start, stop, first, count, radius in tree.nodes:

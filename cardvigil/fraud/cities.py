@@ -22,7 +22,8 @@ def sightings(transactions: DataFrame, cities: Periods) -> DataFrame:
 
 def _journeys(seen: DataFrame, sized_by: DataFrame) -> Sequences:
     hot = find_hot_groups(sized_by.where(F.isnotnull("card_num")), ["card_num"])
-    ordered = Sequences.split(seen, SIGHTING[:1], SIGHTING[1:], hot, distinct=True)
+    size = sized_by.count()
+    ordered = Sequences.split(seen, SIGHTING[:1], SIGHTING[1:], hot, distinct=True, size=size)
     return ordered.shift(
         last_dt=("trans_date", -1),
         last_city=("terminal_city", -1),

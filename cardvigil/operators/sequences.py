@@ -65,6 +65,7 @@ class Sequences:
     order: Sequence[str]
     whole: DataFrame
     sliced: DataFrame | None = None
+    sliced_size: int = 0
 
     @classmethod
     def of(
@@ -82,15 +83,18 @@ class Sequences:
         hot: HotGroups | None,
         *,
         distinct: bool = False,
+        size: int = 0,
         expand: Callable[[DataFrame, HotGroups | None], DataFrame] = lambda rows, hot: rows,
     ) -> Sequences:
         """Sequence rows whose hot groups were found beforehand, by some or all of ``keys``.
 
         With ``distinct``, repeated rows count once. ``expand`` makes the rows to sequence out of
         the ordinary and the hot rows separately, so that it can join each in the best way.
+        ``size`` is about how many rows there are, if known; the tasks are then sized by it.
         """
         whole = expand(rows.where(~hot.member) if hot else rows, None)
-        whole = whole.repartition(*keys).distinct() if distinct else whole
+        whole = spread(whole, size, *keys) if size or distinct else whole
+        whole = whole.distinct() if distinct else whole
         if not hot:
             return cls(keys, order, whole)
 
@@ -102,7 +106,7 @@ class Sequences:
             oversized = oversized.distinct() if distinct else oversized
             sliced = _cut_by_rank(oversized, [*keys, *order], hot.pieces)
         sliced = spread(sliced.withColumn(PART, F.struct(SLICE, *keys)), hot.size, PART)
-        return cls(keys, order, whole, sliced.distinct() if distinct else sliced)
+        return cls(keys, order, whole, sliced.distinct() if distinct else sliced, hot.size)
 
     def shift(self, **features: tuple[Column | str, int]) -> Sequences:
         """Add ``name=(column, offset)``: its value that many rows later, or earlier if negative."""
@@ -163,6 +167,8 @@ class Sequences:
             name: f.merge(F.col(f"_carried_{name}"), f.aggregate(f.column).over(in_slice))
             for name, f in features.items()
         }
+        if sliced is not self.sliced:
+            sliced = spread(sliced, self.sliced_size, PART)
         # Each task hashes only the totals of its own slices, and so needn't sort for the join.
         sliced = sliced.join(carry.hint("shuffle_hash"), PART)
         sliced = sliced.withColumns(merged | self._positions(sliced)).drop(*carried)

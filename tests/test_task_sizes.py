@@ -12,6 +12,7 @@ from cardvigil.fraud.enrichment import Enrichment, Versions
 from cardvigil.model import OPEN_END, TRANSACTIONS
 from cardvigil.operators.sizing import MAX_TASK_ROWS_SETTING
 from cardvigil.operators.skew import MAX_GROUP_ROWS_SETTING
+from cardvigil.queries import fraud
 from cardvigil.sources.export import Export
 from tests.support import at, settings, write_export
 
@@ -58,3 +59,7 @@ def assert_small_tasks(rows: DataFrame, expected_rows: int) -> None:
 def test_ordinary_and_busy_cards_are_enriched_in_small_tasks(bank):
     enriched = Enrichment(bank.read(TRANSACTIONS), bank, Versions.AS_OF)
     assert_small_tasks(enriched.card_days("card_num", "next_city"), 2_000)
+
+
+def test_sightings_are_compared_in_small_tasks(spark, bank):
+    assert_small_tasks(fraud.multi_city_operations(spark, bank.folder), 2_000)

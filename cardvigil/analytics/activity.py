@@ -11,6 +11,7 @@ from cardvigil.functions.measures import rejected, success_total, total
 from cardvigil.functions.times import HOUR, MINUTE, day_of, floor_time, plus_seconds
 from cardvigil.model import LONG, TEXT, TIME, TOTAL, schema_of
 from cardvigil.operators.periods import Periods, merge_periods
+from cardvigil.operators.sizing import fine_totals
 
 BURST_PAUSE = 20 * MINUTE
 BURST_SCHEMA = schema_of(
@@ -60,23 +61,23 @@ def reject_windows(slots: DataFrame, min_rejects: int = 3, min_share: float = 0.
     )
 
 
-def burst_pieces(transactions: DataFrame) -> DataFrame:
-    """Each card's rows per slot as long as the pause, which always belong to one burst."""
-    return (
-        card_operations(transactions)
-        .groupBy("card_num", floor_time("trans_date", BURST_PAUSE))
-        .agg(
-            F.min("trans_date").alias("first_dt"),
-            F.max("trans_date").alias("last_dt"),
-            *_counts(),
-            success_total().alias("success_amt"),
-        )
-        .select(*BURST_SCHEMA.names)
-    )
+def burst_pieces(transactions: DataFrame, size: int = 0) -> DataFrame:
+    """Each card's rows per slot as long as the pause, which always belong to one burst.
+
+    ``size`` is about how many transactions there are, if known.
+    """
+    rows = card_operations(transactions).withColumn("slot", floor_time("trans_date", BURST_PAUSE))
+    measures = [
+        F.min("trans_date").alias("first_dt"),
+        F.max("trans_date").alias("last_dt"),
+        *_counts(),
+        success_total().alias("success_amt"),
+    ]
+    return fine_totals(rows, size, ["card_num", "slot"], *measures).select(*BURST_SCHEMA.names)
 
 
-def merge_bursts(pieces: DataFrame) -> DataFrame:
-    """Join pieces and bursts with no full pause between them.
+def merge_bursts(pieces: DataFrame, size: int = 0) -> DataFrame:
+    """Join pieces and bursts, about ``size`` if known, with no full pause between them.
 
     Even the busiest card has at most one piece per slot, so no group needs to be split.
     """
@@ -85,6 +86,7 @@ def merge_bursts(pieces: DataFrame) -> DataFrame:
         F.sum("rejects").alias("rejects"),
         total("success_amt").alias("success_amt"),
     ]
+    max_gap = BURST_PAUSE - 1
     return merge_periods(
-        pieces, ["card_num"], "first_dt", "last_dt", max_gap=BURST_PAUSE - 1, measures=measures
+        pieces, ["card_num"], "first_dt", "last_dt", max_gap=max_gap, size=size, measures=measures
     )

@@ -191,15 +191,17 @@ def merge_periods(
     *,
     max_gap: int,
     hot: HotGroups | None = None,
+    size: int = 0,
     measures: Sequence[Column] = (),
 ) -> DataFrame:
     """Merge a key's periods that overlap, or start at most ``max_gap`` seconds after another ends.
 
-    ``measures`` aggregate the rows that make up each merged period.
+    ``measures`` aggregate the rows that make up each merged period. ``size`` is about how many
+    rows there are, if known.
     """
     continues = holds(seconds_between("_reached", start) <= max_gap)
     return (
-        Sequences.split(rows, keys, [start, end], hot)
+        Sequences.split(rows, keys, [start, end], hot, size=size)
         .running(inclusive=False, _reached=running_max(end))
         .running(_opened=running_max(F.when(~continues, F.col(start))))
         .rows()

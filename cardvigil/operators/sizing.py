@@ -7,8 +7,12 @@ times as much room once they are joined, sorted or hashed.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from cardvigil.operators.frames import stack
+from cardvigil.operators.skew import find_hot_groups
 
 MAX_TASK_ROWS_SETTING = "spark.cardvigil.maxTaskRows"
 DEFAULT_MAX_TASK_ROWS = 250_000
@@ -25,3 +29,18 @@ def spread(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     if size <= limit:
         return rows.repartition(*keys)
     return rows.repartition(cores * math.ceil(size / limit / cores), *keys)
+
+
+def fine_totals(rows: DataFrame, size: int, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """Aggregate about ``size`` rows that make nearly as many groups.
+
+    Combining them before the shuffle would hold all that a task reads, and save next to nothing.
+    Only hot groups, which are few and do shrink, are combined first.
+    """
+    if size <= max_task_rows(rows.sparkSession):
+        parts = [rows]
+    elif hot := find_hot_groups(rows, keys):
+        parts = [spread(rows.where(~hot.member), size, *keys), rows.where(hot.member)]
+    else:
+        parts = [spread(rows, size, *keys)]
+    return stack(part.groupBy(*keys).agg(*measures) for part in parts)

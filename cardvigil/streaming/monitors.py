@@ -157,13 +157,15 @@ class BurstMonitor(Monitor):
         self.alerts = ChangeLog(spark, f"{root}/alerts", activity.BURST_SCHEMA)
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
-        pieces = activity.burst_pieces(rows)
+        size = rows.count()
+        pieces = activity.burst_pieces(rows, size)
         if self.bursts.changes.has_batch_before(batch):
             pieces = pin(pieces, "burst-pieces")
             old = pin(self._reachable(batch, pieces), "open-bursts")
+            size += old.count()
         else:
             old = self.bursts.read_before(batch)
-        self.bursts.revise(batch, old, activity.merge_bursts(stack([pieces, old])))
+        self.bursts.revise(batch, old, activity.merge_bursts(stack([pieces, old]), size))
         changes = self.bursts.changes.read_from(batch)
         self.alerts.record(batch, changes.where(F.col("operations") >= self.min_operations))
 

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from cardvigil.fraud.enrichment import Enrichment, Versions
 from cardvigil.model import OPEN_END, TRANSACTIONS
-from cardvigil.operators.sizing import MAX_TASK_ROWS_SETTING
+from cardvigil.operators.sizing import MAX_TASK_ROWS_SETTING, fine_totals
 from cardvigil.operators.skew import MAX_GROUP_ROWS_SETTING
 from cardvigil.queries import fraud
 from cardvigil.sources.export import Export
-from tests.support import at, settings, write_export
+from cardvigil.streaming.monitors import BurstMonitor
+from tests.support import assert_same, at, settings, write_export
 
 TASK_ROWS = 200
 KEYS = [str(number) for number in range(500)]
@@ -63,3 +64,23 @@ def test_ordinary_and_busy_cards_are_enriched_in_small_tasks(bank):
 
 def test_sightings_are_compared_in_small_tasks(spark, bank):
     assert_small_tasks(fraud.multi_city_operations(spark, bank.folder), 2_000)
+
+
+def test_bursts_are_merged_in_small_tasks(spark, bank, tmp_path):
+    monitor = BurstMonitor(spark, f"{tmp_path}/job")
+    revise = monitor.bursts.revise
+
+    def checked(batch: int, old: DataFrame, new: DataFrame) -> None:
+        assert_small_tasks(new, 501)
+        revise(batch, old, new)
+
+    monitor.bursts.revise = checked
+    monitor.absorb(bank.read(TRANSACTIONS), 0)
+    assert_same(monitor.alerts.read(), [("busy", at("3"), at("3 16:39"), 1_000, 0, 1_000)])
+
+
+def test_fine_totals_give_a_hot_group_and_a_null_key_one_row_each(spark):
+    rows = spark.range(2_000).selectExpr("nullif(least(id, 1000), 0) AS key")
+    totals = fine_totals(rows, 2_000, ["key"], F.count("*").alias("rows"))
+    assert_small_tasks(totals, 1_001)
+    assert_same(totals, [(None, 1), *[(key, 1) for key in range(1, 1_000)], (1_000, 1_000)])

@@ -20,6 +20,8 @@ from cardvigil.storage.scratch import pin
 FACTORS = {"oper_type": 50, "hour": 50, "terminal": 100, "card_num": 20}
 FEATURES = [*[f"{factor}_odds" for factor in FACTORS], "log_amt", "relative_amt"]
 USUAL_AMOUNT_WEIGHT = 2
+# The factors whose totals may be too large to broadcast come first, while the rows are narrow.
+JOIN_ORDER = ["terminal", "card_num", "oper_type", "hour"]
 
 
 def reject_probabilities(transactions: DataFrame, holdout: datetime) -> DataFrame:
@@ -29,7 +31,7 @@ def reject_probabilities(transactions: DataFrame, holdout: datetime) -> DataFram
     both as it is and relative to the card's usual one.
     """
     decided = transactions.where(succeeded() | rejected()).withColumns(
-        {"rejected": rejected(), "hour": F.hour("trans_date"), "size": log_amount()}
+        {"rejected": rejected(), "hour": F.hour("trans_date")}
     )
     earlier = decided.where(F.col("trans_date") < moment(holdout))
     later = decided.where(F.col("trans_date") >= moment(holdout))
@@ -40,6 +42,13 @@ def reject_probabilities(transactions: DataFrame, holdout: datetime) -> DataFram
     )
 
 
+def _factor_totals(totals: DataFrame, factor: str) -> DataFrame:
+    """Written on their own, the totals of a factor with few values can be broadcast."""
+    counts = [f"{count} AS {factor}_{count}" for count in ("seen", "rejects")]
+    amounts = ["sized", "size_sum"] if factor == "card_num" else []
+    return pin(totals.where(F.isnotnull(factor)).selectExpr(factor, *counts, *amounts), "profile")
+
+
 class _Profiles:
     """The training rows' totals per value of each factor."""
 
@@ -47,20 +56,18 @@ class _Profiles:
         totals = training.groupingSets([[factor] for factor in FACTORS], *FACTORS).agg(
             F.count("*").alias("seen"),
             F.count_if("rejected").alias("rejects"),
-            F.count("size").alias("sized"),
-            F.sum("size").alias("size_sum"),
+            F.count(log_amount()).alias("sized"),
+            F.sum(log_amount()).alias("size_sum"),
         )
         steps = [
             partial(pin, totals, "profiles"),
             partial(hot_groups_by, scored, [[factor] for factor in FACTORS]),
         ]
         totals, hot_groups = run_together(training.sparkSession, steps)
-        self.by_factor = {
-            factor: (totals.where(F.isnotnull(factor)).drop(*FACTORS.keys() - {factor}), hot)
-            for factor, hot in zip(FACTORS, hot_groups)
-        }
-        every_hour, _ = self.by_factor["hour"]
-        overall = every_hour.agg(
+        steps = [partial(_factor_totals, totals, factor) for factor in FACTORS]
+        tables = run_together(training.sparkSession, steps)
+        self.by_factor = dict(zip(FACTORS, zip(tables, hot_groups)))
+        overall = totals.where(F.isnotnull("hour")).agg(
             (F.sum("rejects") + 0.5) / (F.sum("seen") + 1),
             F.try_divide(F.sum("size_sum"), F.sum("sized")),
         )
@@ -74,14 +81,18 @@ class _Profiles:
             known = F.col(total) - own if own_rows else F.col(total)
             return F.coalesce(known, F.lit(0))
 
-        for factor, weight in FACTORS.items():
+        joined = rows
+        for factor in JOIN_ORDER:
             totals, hot = self.by_factor[factor]
-            rejects = others("rejects", flag(F.col("rejected"))) + weight * self.rate
-            rate = rejects / (others("seen", F.lit(1)) + weight)
-            added = [F.log(rate / (1 - rate)).alias(f"{factor}_odds")]
-            if factor == "card_num":
-                sizes = others("size_sum", F.col("size")) + USUAL_AMOUNT_WEIGHT * self.size
-                usual = sizes / (others("sized", flag(F.isnotnull("size"))) + USUAL_AMOUNT_WEIGHT)
-                added.append(F.coalesce(F.col("size") - usual, F.lit(0.0)).alias("relative_amt"))
-            rows = lookup(rows, totals, [factor], hot=hot).select(*rows.columns, *added)
-        return rows.withColumn("log_amt", F.coalesce("size", F.lit(self.size)))
+            joined = lookup(joined, totals, [factor], hot=hot)
+
+        added, size = {}, log_amount()
+        for factor, weight in FACTORS.items():
+            rejects = others(f"{factor}_rejects", flag(F.col("rejected"))) + weight * self.rate
+            rate = rejects / (others(f"{factor}_seen", F.lit(1)) + weight)
+            added[f"{factor}_odds"] = F.log(rate / (1 - rate))
+        sizes = others("size_sum", size) + USUAL_AMOUNT_WEIGHT * self.size
+        usual = sizes / (others("sized", flag(F.isnotnull(size))) + USUAL_AMOUNT_WEIGHT)
+        added["relative_amt"] = F.coalesce(size - usual, F.lit(0.0))
+        added["log_amt"] = F.coalesce(size, F.lit(self.size))
+        return joined.withColumns(added).select(*rows.columns, *added)

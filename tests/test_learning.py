@@ -18,7 +18,16 @@ from cardvigil.learning.volume import hourly_forecast
 from cardvigil.model import OPEN_END, TRANSACTIONS
 from cardvigil.queries import fraud_sql, learning
 from cardvigil.sources.export import Export
-from tests.support import assert_matches, assert_same, at, data_dir, open_database, write_export
+from tests.support import (
+    assert_matches,
+    assert_same,
+    at,
+    data_dir,
+    open_database,
+    plan_of,
+    settings,
+    write_export,
+)
 
 HOLDOUT = at("23")
 EARLIER = f"trans_date < '{HOLDOUT}'"
@@ -59,6 +68,21 @@ def test_reject_probability_beats_the_base_rate(spark, folder, database):
     assert log_loss(found.rejected, found.p_reject) < log_loss(found.rejected, base_rate)
 
 
+def test_many_cards_do_not_make_the_other_factors_shuffle(spark):
+    transactions = spark.range(20_000).selectExpr(
+        "string(id) AS trans_id",
+        "make_timestamp_ntz(2024, 3, 1 + id % 29, id % 24, 0, 0) AS trans_date",
+        "md5(string(id)) AS card_num",
+        "if(id % 2 = 0, 'PAYMENT', 'REFUND') AS oper_type",
+        "decimal(id) AS amt",
+        "if(id % 7 = 0, 'REJECT', 'SUCCESS') AS oper_result",
+        "string(id % 10) AS terminal",
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        plan = plan_of(reject_probabilities(transactions, HOLDOUT))
+    assert (plan.count("SortMergeJoin"), plan.count("BroadcastHashJoin")) == (1, 3)
+
+
 def test_attack_risk_ranks_the_attacked_cards_high(spark, folder, database):
     scored = learning.learn_card_fraud_risk(spark, folder)
     cards = f"""

@@ -77,6 +77,31 @@ def test_folder_manifest_goes_by_date_and_sees_empty_files(spark, tmp_path):
     assert {row.file_name: (row.file_status, row.is_next) for row in found} == expected
 
 
+def test_many_small_workbooks_share_few_tasks(spark, tmp_path):
+    for number in range(400):
+        (tmp_path / f"terminals_01032024_{number}.xlsx").write_bytes(b"x")
+    inbox = deliveries.FolderInbox(spark, str(tmp_path))
+    found = inbox.workbooks(deliveries.pending_files(inbox))
+    assert f"Coalesce {spark.sparkContext.defaultParallelism}" in plan_of(found)
+    assert found.where("content IS NOT NULL").count() == 400
+
+
+def test_archived_dates_are_found_without_listing_the_waiting_files(spark, tmp_path, monkeypatch):
+    (tmp_path / "archive").mkdir()
+    for name in ("terminals_02032024.xlsx", "archive/terminals_01032024.xlsx.backup"):
+        (tmp_path / name).touch()
+    scan, listed = deliveries.FolderInbox._scan, []
+
+    def noting(inbox, *arguments):
+        listed.append(inbox.folder)
+        return scan(inbox, *arguments)
+
+    monkeypatch.setattr(deliveries.FolderInbox, "_scan", noting)
+    dates = deliveries.archived_dates(deliveries.FolderInbox(spark, str(tmp_path)), "terminals")
+    assert [day.isoformat() for day in dates] == ["2024-03-01"]
+    assert str(tmp_path) not in listed
+
+
 def test_lines_are_numbered_across_splits_and_end_only_at_line_feeds(spark, tmp_path):
     lines = [f"строка\r{number}" if number % 7 else "" for number in range(1, 501)]
     files = {"transactions_01032024 a+b.txt": "\n", "transactions_01032024_c.txt": "\r\n"}

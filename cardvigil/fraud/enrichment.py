@@ -32,15 +32,17 @@ from cardvigil.model import (
     TRANSACTIONS,
     Dimension,
 )
+from cardvigil.operators.bloom import screen
 from cardvigil.operators.copies import fold_copies, unfold_copies
-from cardvigil.operators.frames import with_labels
+from cardvigil.operators.frames import stack, with_labels
 from cardvigil.operators.periods import FROM, TO, Periods, max_key_versions
 from cardvigil.operators.sequences import Sequences, running_sum
-from cardvigil.operators.sizing import spread
+from cardvigil.operators.sizing import max_task_rows, spread
 from cardvigil.operators.skew import (
     HotGroups,
     find_hot_groups,
     hot_groups_by,
+    lookup,
     multiplying_join,
     salted_join,
 )
@@ -181,6 +183,14 @@ def _pack(rows: DataFrame, name: str, columns: list[str]) -> DataFrame:
     return rows.selectExpr(f"* EXCEPT ({listed})", f"struct({listed}) AS {name}")
 
 
+def _sites(terminals: DataFrame) -> DataFrame:
+    """Pack each version's city as ``site``. Its other columns only break ties, as a rank does."""
+    rank = F.dense_rank().over(Window.partitionBy("terminal", "terminals_from").orderBy(*_SITE))
+    site = F.struct(rank.alias("site_no"), "terminal_city")
+    known = terminals.where(F.isnotnull("terminal"))
+    return pin(known.withColumn("site", site).drop(*_SITE), "sites")
+
+
 def _unpack(rows: DataFrame) -> DataFrame:
     return rows.select("*", "holder.*", "site.terminal_city")
 
@@ -205,8 +215,11 @@ class Enrichment:
         def packed(chains: DataFrame) -> DataFrame:
             return pin(_pack(blacklist.joined_to(chains, "left"), "holder", _HOLDER), "holders")
 
-        self._holders = cards.follow(accounts).follow(clients).transform(packed)
-        self._terminals = terminals.transform(lambda rows: _pack(rows, "site", _SITE))
+        steps = [
+            lambda: cards.follow(accounts).follow(clients).transform(packed),
+            lambda: terminals.transform(_sites),
+        ]
+        self._holders, self._terminals = run_together(self._spark, steps)
         self._scope, self._floods = scope, scope.floods
         self._transactions = fold_copies(usable, scope.floods, leading=ROWS_BACK, trailing=1)
         hot = scope.hot_cards, scope.hot_terminals
@@ -234,7 +247,7 @@ class Enrichment:
         clients = limits.where(passed).select("client_id").distinct()
         theirs = F.col("holder.client_id").eqNullSafe(F.col("client_id"))
         at_risk = self._holders.transform(lambda rows: rows.join(clients, theirs, "semi"))
-        rows = self._locate(at_risk.attach(self._transactions, "trans_date", hot=self._hot_cards))
+        rows = self._join_few(at_risk)
         client_day = Window.partitionBy("holder.client_id", "day").orderBy(*_ROW_ORDER)
         ranked = rows.withColumn("client_seq", F.row_number().over(client_day))
         return _unpack(ranked.where("client_seq = 1"))
@@ -278,17 +291,38 @@ class Enrichment:
         if any(run_together(self._spark, searches)):
             joined = self._holders.attach(self._locate(rows), "trans_date", hot=hot)
             return Sequences.of(pin(joined, "joined"), keys, _ROW_ORDER)
-        return Sequences.split(rows, keys, _ROW_ORDER, hot, expand=self._join_part)
-
-    def _join_part(self, transactions: DataFrame, hot: HotGroups | None) -> DataFrame:
-        """Join the transactions of the hot cards, or those of all the others."""
+        join = partial(self._join_part, self._holders, self._scope.size)
+        return Sequences.split(rows, keys, _ROW_ORDER, hot, expand=join)
+
+    def _join_few(self, holders: History) -> DataFrame:
+        """Join some of the holders. Of many transactions, hardly any but theirs are shuffled."""
+        rows, hot = self._transactions, self._hot_cards
+        if self._scope.size <= max_task_rows(self._spark):
+            return self._locate(holders.attach(rows, "trans_date", hot=hot))
+        holders = holders.transform(partial(pin, purpose="holders"))
+        cards = lookup(self._scope.cards, holders.rows.select("card_num"), ["card_num"], "semi")
+        hot_rows = F.sum(F.when(hot.member if hot else F.lit(False), F.col("rows")))
+        count, size, hot_size = cards.agg(F.count("*"), F.sum("rows"), hot_rows).first()
+        rows = screen(rows, "card_num", holders.rows.select("card_num"), count)
+        join = partial(self._join_part, holders, size or 0)
+        ordinary = join(rows.where(~hot.member) if hot else rows, None)
+        if not hot_size:
+            return ordinary
+        # A single file may hold all the rows of a hot card.
+        busy = spread(join(rows.where(hot.member), hot), hot_size, *TRANSACTIONS.columns)
+        return stack([ordinary, busy])
+
+    def _join_part(
+        self, holders: History, size: int, transactions: DataFrame, hot: HotGroups | None
+    ) -> DataFrame:
+        """Of ``size`` transactions, join those of the hot cards, or those of all the others."""
         located = self._locate(transactions)
         if hot:
             # Written on their own, the few hot holders show Spark that it can broadcast them.
-            holders = self._holders.transform(lambda rows: pin(rows.where(hot.member)))
+            holders = holders.transform(lambda rows: pin(rows.where(hot.member)))
             return holders.attach(located, "trans_date", hot=hot)
         # Shuffle while the rows are still narrow, even if the holders can be broadcast.
-        return self._holders.attach(spread(located, self._scope.size, "card_num"), "trans_date")
+        return holders.attach(spread(located, size, "card_num"), "trans_date")
 
     def _locate(self, transactions: DataFrame) -> DataFrame:
         located = self._terminals.attach(transactions, "trans_date", hot=self._hot_terminals)

@@ -12,10 +12,18 @@ from cardvigil.fraud.enrichment import Enrichment, Versions
 from cardvigil.model import OPEN_END, TRANSACTIONS
 from cardvigil.operators.sizing import MAX_TASK_ROWS_SETTING, fine_totals
 from cardvigil.operators.skew import MAX_GROUP_ROWS_SETTING
-from cardvigil.queries import fraud
+from cardvigil.queries import fraud, fraud_sql
 from cardvigil.sources.export import Export
 from cardvigil.streaming.monitors import BurstMonitor
-from tests.support import assert_same, at, settings, write_export
+from tests.support import (
+    NO_BROADCASTS,
+    assert_matches,
+    assert_same,
+    at,
+    plan_of,
+    settings,
+    write_export,
+)
 
 TASK_ROWS = 200
 KEYS = [str(number) for number in range(500)]
@@ -84,3 +92,21 @@ def test_fine_totals_give_a_hot_group_and_a_null_key_one_row_each(spark):
     totals = fine_totals(rows, 2_000, ["key"], F.count("*").alias("rows"))
     assert_small_tasks(totals, 1_001)
     assert_same(totals, [(None, 1), *[(key, 1) for key in range(1, 1_000)], (1_000, 1_000)])
+
+
+def test_neither_addresses_nor_the_rows_of_safe_clients_are_shuffled(spark, bank):
+    with settings(spark, NO_BROADCASTS):
+        first_rows = Enrichment(bank.read(TRANSACTIONS), bank).first_rows_at_risk()
+        plan = plan_of(first_rows)
+        assert_same(first_rows.select("client_id", "terminal_city"), [("7", "B")])
+    assert "_bloom_filter" in plan and "terminal_address" not in plan
+
+
+def test_a_busy_card_at_risk_is_ranked_in_small_tasks(bank):
+    enriched = Enrichment(bank.read(TRANSACTIONS), bank)
+    assert_small_tasks(enriched._join_few(enriched._holders).select("card_num"), 2_000)
+
+
+def test_screening_and_small_tasks_lose_no_event(spark, dirty_export, dirty_database):
+    effect = fraud.report_version_effect(spark, dirty_export)
+    assert assert_matches(effect, dirty_database, fraud_sql.VERSION_EFFECT) > 0

@@ -11,7 +11,7 @@ from cardvigil.functions.measures import rejected, success_total, total
 from cardvigil.functions.times import HOUR, MINUTE, day_of, floor_time, plus_seconds
 from cardvigil.model import LONG, TEXT, TIME, TOTAL, schema_of
 from cardvigil.operators.periods import Periods, merge_periods
-from cardvigil.operators.sizing import fine_totals
+from cardvigil.operators.sizing import fine_totals, spread
 
 BURST_PAUSE = 20 * MINUTE
 BURST_SCHEMA = schema_of(
@@ -39,18 +39,22 @@ def city_turnover(transactions: DataFrame, cities: Periods) -> DataFrame:
 
 def terminal_slots(transactions: DataFrame) -> DataFrame:
     """Each terminal's totals per window step. They can be added up across batches."""
-    return (
-        transactions.where(F.isnotnull("terminal") & F.isnotnull("trans_date"))
-        .groupBy("terminal", floor_time("trans_date", WINDOW_STEP).alias("slot_start"))
-        .agg(*_counts(), total(F.when(rejected(), F.col("amt"))).alias("rejected_amt"))
-    )
+    placed = transactions.where(F.isnotnull("terminal") & F.isnotnull("trans_date"))
+    rows = placed.withColumn("slot_start", floor_time("trans_date", WINDOW_STEP))
+    measures = [*_counts(), total(F.when(rejected(), F.col("amt"))).alias("rejected_amt")]
+    return fine_totals(rows, transactions.count(), ["terminal", "slot_start"], *measures)
 
 
 def reject_windows(slots: DataFrame, min_rejects: int = 3, min_share: float = 0.5) -> DataFrame:
-    """The sliding hours in which a terminal rejected often, in number and in share."""
-    offsets = F.lit(list(range(0, WINDOW_LENGTH, WINDOW_STEP)))
+    """The sliding hours in which a terminal rejected often, in number and in share.
+
+    Slots are shuffled before they are repeated for their windows. Even the busiest terminal has
+    one slot per step and batch, so no group needs to be split.
+    """
+    offsets = list(range(0, WINDOW_LENGTH, WINDOW_STEP))
     return (
-        slots.withColumn("offset", F.explode(offsets))
+        spread(slots, slots.count() * len(offsets), "terminal")
+        .withColumn("offset", F.explode(F.lit(offsets)))
         .groupBy("terminal", plus_seconds("slot_start", -F.col("offset")).alias("window_start"))
         .agg(
             F.sum("operations").alias("operations"),

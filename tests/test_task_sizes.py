@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardvigil.analytics import activity
 from cardvigil.fraud.enrichment import Enrichment, Versions
 from cardvigil.model import OPEN_END, TRANSACTIONS
 from cardvigil.operators.sizing import MAX_TASK_ROWS_SETTING, fine_totals
@@ -110,3 +111,13 @@ def test_a_busy_card_at_risk_is_ranked_in_small_tasks(bank):
 def test_screening_and_small_tasks_lose_no_event(spark, dirty_export, dirty_database):
     effect = fraud.report_version_effect(spark, dirty_export)
     assert assert_matches(effect, dirty_database, fraud_sql.VERSION_EFFECT) > 0
+
+
+def test_reject_windows_are_totalled_in_small_tasks(bank):
+    transactions = bank.read(TRANSACTIONS)
+    slots = activity.terminal_slots(transactions.union(transactions))
+    assert_small_tasks(slots, 1_500)
+    windows = activity.reject_windows(slots)
+    assert_small_tasks(windows, 1_500)
+    starts = [at(f"2 {time}") for time in ("09:20", "09:40", "10:00")]
+    assert_same(windows, [(key, start, 4, 4, 4) for key in KEYS for start in starts])

@@ -53,7 +53,7 @@ def append_new_events(
 ) -> None:
     """The whole day is judged before the mark applies, as new events depend on earlier rows."""
     steps = [
-        lambda: detect_events(latest_transactions(warehouse), warehouse, versions, thresholds),
+        lambda: detect_events(_day_to_report(warehouse), warehouse, versions, thresholds),
         lambda: reported_until(warehouse),
     ]
     with temporary_pins(warehouse.spark):
@@ -62,6 +62,17 @@ def append_new_events(
         warehouse.mart.append(report_rows(new_events, report_time))
 
 
+def _day_to_report(warehouse: Warehouse) -> DataFrame:
+    """The latest day's transactions, in a form that the rules can read several times.
+
+    Adopted facts aren't stored by day, so each read would scan all of them for that one day.
+    """
+    transactions = latest_transactions(warehouse)
+    if warehouse.facts(TRANSACTIONS).base is None:
+        return transactions
+    return pin(transactions, "report-day")
+
+
 def advance_report_mark(warehouse: Warehouse, report_time: datetime) -> None:
     reached = {REPORT_MARK: reported_until(warehouse), REPORT_RUN_MARK: report_time}
     warehouse.report_marks.advance(reached)

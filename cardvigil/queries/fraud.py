@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cardvigil.fraud import cities, context, guessing, rules, summaries
-from cardvigil.fraud.enrichment import Enrichment, Versions
+from cardvigil.fraud.enrichment import Enrichment, Prepared, Versions
 from cardvigil.fraud.events import as_events, case_file, detect_events, report_rows
 from cardvigil.model import TRANSACTIONS
 from cardvigil.queries.workspace import REPORT_TIME
@@ -89,7 +89,7 @@ def fraud_report_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_version_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the report differs between joining every version and only the valid ones."""
     export = Export(spark, data_dir)
-    detect = partial(detect_events, export.read(TRANSACTIONS), export)
+    detect = partial(detect_events, Prepared.shared(export.read(TRANSACTIONS)), export)
     reports = [partial(detect, Versions.ALL), partial(detect, Versions.AS_OF)]
     return summaries.version_effect(*run_together(spark, reports))
 

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from cardvigil import model
 from cardvigil.operators.periods import MAX_VERSIONS_SETTING
 from cardvigil.operators.skew import MAX_GROUP_ROWS_SETTING
+from cardvigil.sources.export import Export
 from cardvigil.storage.tables import Table
 
 SCHEMAS = {
@@ -85,6 +86,27 @@ def crashing_at(folder: str):
         yield
 
 
+@contextmanager
+def counting_reads(spark: SparkSession, folder: str):
+    """Count in an accumulator the rows that the block reads of an export's transactions."""
+    read, seen = Export.read, spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    def counted(export, entity):
+        rows = read(export, entity)
+        if entity is model.TRANSACTIONS and export.folder.endswith(folder):
+            return rows.mapInArrow(count, rows.schema)
+        return rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Export, "read", counted)
+        yield seen
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

daily_cycle_catch_up: stop rescanning adopted facts for each report

Symptom: Every day of a backlog scanned all adopted transactions twice for its report, once to find the latest day and once to copy that day out, even when the day lay after all of them.
Evidence: With four waiting days at sf0.01, the reports made 8 of the 11 scans of the 34,975 adopted rows, about half of all rows read.
Fix: Look up the last stored day once before the loads, and read any later day straight from its own folders. Days that the adopted facts may reach are read as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2411 -> 2240 s, shuffle 4.27 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 18.41 -> 6.17 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 8356 -> 6968 s, shuffle 29.46 -> 29.46 GB, spill 0.00 -> 0.00 GB, read 118.85 -> 36.91 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 394 -> 394 MB; with hot keys, at 1 GB of input CPU 2607 -> 2262 s, shuffle 4.26 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 17.94 -> 6.17 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from cardvigil.fraud.enrichment import Versions
 from cardvigil.fraud.rules import Thresholds
@@ -35,6 +35,9 @@ def catch_up(
 
     with temporary_pins(warehouse.spark):
         while loads := loads_by_date(warehouse, inbox, sources=sources):
+            # Loads never add to the adopted facts, so one look at them serves every report.
+            stored_until = warehouse.latest_day() or date.min
             for load in loads:
                 load.run()
-                run_daily_report(warehouse, load.run_time + REPORT_DELAY, versions, thresholds)
+                due = load.run_time + REPORT_DELAY
+                run_daily_report(warehouse, due, versions, thresholds, adopted_until=stored_until)

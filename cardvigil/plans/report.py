@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -39,9 +40,14 @@ def run_daily_report(
     report_time: datetime,
     versions: Versions = Versions.ALL,
     thresholds: Thresholds = Thresholds(),
+    *,
+    adopted_until: date = date.max,
 ) -> None:
-    """Append the latest day's new events to the mart, then move its mark. A rerun adds nothing."""
-    append_new_events(warehouse, report_time, versions, thresholds)
+    """Append the latest day's new events to the mart, then move its mark. A rerun adds nothing.
+
+    ``adopted_until`` is a day after which the adopted export is known to hold no transaction.
+    """
+    append_new_events(warehouse, report_time, versions, thresholds, adopted_until=adopted_until)
     advance_report_mark(warehouse, report_time)
 
 
@@ -50,10 +56,14 @@ def append_new_events(
     report_time: datetime,
     versions: Versions = Versions.ALL,
     thresholds: Thresholds = Thresholds(),
+    *,
+    adopted_until: date = date.max,
 ) -> None:
     """The whole day is judged before the mark applies, as new events depend on earlier rows."""
     steps = [
-        lambda: detect_events(_day_to_report(warehouse), warehouse, versions, thresholds),
+        lambda: detect_events(
+            _day_to_report(warehouse, adopted_until), warehouse, versions, thresholds
+        ),
         lambda: reported_until(warehouse),
     ]
     with temporary_pins(warehouse.spark):
@@ -62,13 +72,18 @@ def append_new_events(
         warehouse.mart.append(report_rows(new_events, report_time))
 
 
-def _day_to_report(warehouse: Warehouse) -> DataFrame:
+def _day_to_report(warehouse: Warehouse, adopted_until: date) -> DataFrame:
     """The latest day's transactions, in a form that the rules can read several times.
 
     Adopted facts aren't stored by day, so each read would scan all of them for that one day.
+    A day after ``adopted_until`` lies wholly in its own folders, and is read from those alone.
     """
+    facts = warehouse.facts(TRANSACTIONS)
+    last_loaded = max(facts.written_days(), default=date.min)
+    if last_loaded > adopted_until:
+        return replace(facts, base=None).read([last_loaded]).select(*TRANSACTIONS.columns)
     transactions = latest_transactions(warehouse)
-    if warehouse.facts(TRANSACTIONS).base is None:
+    if facts.base is None:
         return transactions
     return pin(transactions, "report-day")
 
